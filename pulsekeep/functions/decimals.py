@@ -19,11 +19,14 @@ def summable(percent: str) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """``total / count`` rounded once to two places, half away from zero; null if the count is 0."""
-    doubled_hundredths = total.cast("decimal(30,2)") * 200
-    half = F.when(total < 0, -count).otherwise(count)
-    hundredths = F.call_function("div", doubled_hundredths + half, F.when(count > 0, count * 2))
-    return (hundredths * Decimal("0.01")).cast(TWO_PLACES)
+    """``total / count`` rounded once to two places, half away from zero; null if the count is 0.
+
+    The total has at most two places. The division is done in whole hundredths, which is several
+    times faster than in decimals; twice the remainder reaches the count exactly when it rounds up.
+    """
+    hundredths, divisor = (total * 100).cast("bigint"), F.when(count > 0, count)
+    mean = F.call_function("div", hundredths, divisor) + F.call_function("div", hundredths % divisor * 2, divisor)
+    return (mean.cast("decimal(14,0)") * Decimal("0.01")).cast(TWO_PLACES)
 
 
 def narrowed(name: str, data_type: DataType) -> Column:

@@ -1,0 +1,33 @@
+"""Read the fields of a JSON document, quickly where it is written as usual and thoroughly where not."""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pulsekeep.functions.fields import Field
+from pulsekeep.functions.json_text import matched_tokens, parsed_tokens
+from pulsekeep.functions.sharing import let
+
+
+def usual_tokens(text: Column, fields: Mapping[str, Field | None]) -> Column:
+    """The first step of :func:`readings`, which should be a column of its own."""
+    return matched_tokens(text, {path: field and field.usual for path, field in fields.items()})
+
+
+def readings(text: Column, usual: Column, fields: Mapping[str, Field | None]) -> Column:
+    """A struct with the reading of the field at each path; null unless the text is one JSON object.
+
+    Members are named for the last part of their path. A path without a field is expected to hold an
+    object, and its member says whether it does.
+    """
+
+    def read_all(tokens: Column, read: Callable[[Field, Column], Column]) -> Column:
+        members = [
+            (read(field, tokens[index]) if field else tokens[index].startswith("{")).alias(path.rpartition(".")[2])
+            for index, (path, field) in enumerate(fields.items())
+        ]
+        return F.when(tokens.isNotNull(), F.struct(*members))
+
+    thoroughly = let(parsed_tokens(text, list(fields)), lambda tokens: read_all(tokens, lambda f, token: f.read(token)))
+    return read_all(usual, lambda field, token: field.read_usual(token)).otherwise(thoroughly)

@@ -2,6 +2,9 @@
 
 Fields are read from the tokens of :mod:`pulsekeep.functions.json_text`. Numbers stay text until
 they are judged, so range checks and rounding see the decimal as it was written.
+
+Each type also has a *usual* spelling, which nearly all senders use. It is narrow enough to be in
+range and to fit the table by its form alone, so a cast is all that it takes to read.
 """
 
 from abc import ABC, abstractmethod
@@ -11,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsekeep.functions.json_text import PLAIN_CHARACTER
 from pulsekeep.functions.sharing import let
 from pulsekeep.functions.times import MINUTE, SECOND, from_micros, instant, iso_text, shifted
 
@@ -35,6 +39,8 @@ _CALENDAR_TIME = (
     r'(?:[Zz]|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?"\z'
 )
 
+_BELOW_ZERO = r"\A-[0.]*+[1-9]"
+
 
 @dataclass(frozen=True)
 class Field(ABC):
@@ -51,6 +57,15 @@ class Field(ABC):
     def read(self, token: Column) -> Column:
         """A *reading*: a struct of the ``rule`` that the token breaks, if any, and its ``stored`` value."""
 
+    @property
+    @abstractmethod
+    def usual(self) -> str:
+        """The pattern of the usual spelling."""
+
+    @abstractmethod
+    def read_usual(self, token: Column) -> Column:
+        """What :meth:`read` gives for a token that is empty or in the usual spelling."""
+
     def archived(self, reading: Column) -> Column:
         """The value that the raw zone keeps."""
         return reading["stored"]
@@ -66,7 +81,14 @@ class Text(Field):
         def judge(text: Column) -> Column:
             return _reading(token, text, F.when(F.length(text) > self.max_length, "too_long"), stored=text)
 
-        return let(F.when(token.startswith('"'), F.substring(token, 2, F.length(token) - 2)), judge)
+        return let(F.when(token.startswith('"'), _unquoted(token)), judge)
+
+    @property
+    def usual(self) -> str:
+        return f'"{PLAIN_CHARACTER}{{0,{self.max_length}}}+"'
+
+    def read_usual(self, token: Column) -> Column:
+        return _usual_reading(token, stored=_unquoted(token))
 
 
 @dataclass(frozen=True)
@@ -77,7 +99,7 @@ class Percent(Field):
         def judge(digits: Column, value: Column) -> Column:
             # A double cannot tell the ends of the range from values a hair beyond them; the digits can.
             outside = (
-                F.when(value == 0, digits.rlike(r"\A-[0.]*+[1-9]"))
+                F.when(value == 0, digits.rlike(_BELOW_ZERO))
                 .when(value == 100, digits.rlike(r"\A\+?[0.]*+1[0.]*+[1-9]"))
                 .otherwise(~value.between(0, 100))
             )
@@ -90,6 +112,13 @@ class Percent(Field):
             lambda digits: let(digits.try_cast("double"), lambda value: judge(digits, value)),
         )
 
+    @property
+    def usual(self) -> str:
+        return r"(?:[1-9]\d?+|0)(?:\.\d{1,20}+)?+|100(?:\.0)?+"
+
+    def read_usual(self, token: Column) -> Column:
+        return _usual_reading(token, stored=token.cast("decimal(5,2)"), unrounded=token.cast("double"))
+
     def archived(self, reading: Column) -> Column:
         return reading["unrounded"]
 
@@ -106,6 +135,13 @@ class Count(Field):
         digits = F.when(_is_whole_number(token), token).otherwise(_spelled_number(token, _QUOTED_WHOLE))
         return let(digits.try_cast("double"), judge)
 
+    @property
+    def usual(self) -> str:
+        return r"[1-9]\d{0,8}+|0"
+
+    def read_usual(self, token: Column) -> Column:
+        return _usual_reading(token, stored=token.cast("int"))
+
 
 @dataclass(frozen=True)
 class Flag(Field):
@@ -123,6 +159,13 @@ class Flag(Field):
         )
         return let(flag, lambda value: _reading(token, value, F.lit(None), stored=value))
 
+    @property
+    def usual(self) -> str:
+        return "true|false"
+
+    def read_usual(self, token: Column) -> Column:
+        return _usual_reading(token, stored=token == "true")
+
 
 @dataclass(frozen=True)
 class Time(Field):
@@ -137,8 +180,7 @@ class Time(Field):
     def read(self, token: Column) -> Column:
         def judge(sent: Column) -> Column:
             local, offset = sent["local"], sent["offset"]
-            minutes = F.call_function("div", offset, F.lit(100)) * 60 + offset % 100
-            utc = F.when(offset != 0, shifted(local, minutes.cast("bigint") * -MINUTE)).otherwise(local)
+            utc = _in_utc(local, offset)
             first, last = instant(datetime.min), instant(datetime.max)
             existing = F.when(local.between(first, last) & utc.between(first, last), local)
             return _reading(token, existing, F.lit(None), stored=utc, local=local, offset=offset)
@@ -148,6 +190,17 @@ class Time(Field):
 
         return let(let(F.regexp_extract(token, _CALENDAR_TIME, 1), as_sent), judge)
 
+    @property
+    def usual(self) -> str:
+        return r'"[12]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?+"'
+
+    def read_usual(self, token: Column) -> Column:
+        has_offset, is_utc = F.substring(token, -7, 1).isin("+", "-"), token.endswith('Z"')
+        offset = F.when(is_utc, 0).when(has_offset, F.replace(F.substring(token, -7, 6), F.lit(":")).cast("int"))
+        local_length = F.octet_length(token) - F.when(is_utc, 3).when(has_offset, 8).otherwise(2)
+        local = F.substring(token, 2, local_length).try_cast("timestamp_ntz")
+        return _reading(token, local, F.lit(None), stored=_in_utc(local, offset), local=local, offset=offset)
+
     def archived(self, reading: Column) -> Column:
         offset = reading["offset"]
         signed = F.overlay(F.format_string("%+05d", offset), F.lit(":"), 4, 0)
@@ -160,6 +213,16 @@ def _reading(token: Column, readable: Column, broken_rule: Column, **values: Col
     return F.struct(rule.alias("rule"), *[value.alias(name) for name, value in values.items()])
 
 
+def _usual_reading(token: Column, **values: Column) -> Column:
+    is_present = token != ""
+    present = {name: F.when(is_present, value) for name, value in values.items()}
+    return _reading(token, F.when(is_present, True), F.lit(None), **present)
+
+
+def _unquoted(token: Column) -> Column:
+    return F.substring(token, 2, F.length(token) - 2)
+
+
 def _is_number(token: Column) -> Column:
     """Among tokens, only numbers start with a character from the minus sign to the nine."""
     return (token >= "-") & (token < ":")
@@ -184,6 +247,11 @@ def _spelled_number(token: Column, quoted_pattern: str) -> Column:
     return F.when(token == "true", "1").when(token == "false", "0").otherwise(_captured(token, quoted_pattern))
 
 
+def _in_utc(local: Column, offset: Column) -> Column:
+    minutes = F.call_function("div", offset, F.lit(100)) * 60 + offset % 100
+    return F.when(offset != 0, shifted(local, minutes * -MINUTE)).otherwise(local)
+
+
 def _calendar_time(token: Column, local_text: Column) -> Column:
     """The sender's ``local`` time, and its ``offset`` as the signed number HHMM or null if it gave none."""
     zone = F.substring_index(F.substring(token, F.length(local_text) + 2, 7), '"', 1)
@@ -197,7 +265,8 @@ def _epoch_time(token: Column) -> Column:
 
     def as_decimal(digits: Column) -> Column:
         size = F.abs(digits.try_cast("double"))
-        return F.when(size < 1e-14, "0").when(size < 1e15, digits).try_cast("decimal(30,14)")
+        almost_zero = F.when(digits.rlike(_BELOW_ZERO), "-1e-14").otherwise("0")
+        return F.when(size < 1e-14, almost_zero).when(size < 1e15, digits).try_cast("decimal(30,14)")
 
     def as_time(number: Column) -> Column:
         micros = F.when(F.abs(number) > MAX_EPOCH_SECONDS, number * 1000).otherwise(number * SECOND)

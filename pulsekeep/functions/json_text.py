@@ -4,12 +4,14 @@ Typed ``from_json`` cannot tell ``12`` from ``"12"``, passes numbers through dou
 trailing content. Fields are therefore taken out as *tokens*, which keep how a value was written:
 
 * a string is its decoded text between two quotes;
-* a number is exactly its digits, and ``true`` and ``false`` are those words;
+* a number is its exact digits, and ``true`` and ``false`` are those words;
 * an object or array is some text that starts with ``{`` or ``[``;
 * an absent or null field is the empty text.
+
+Fields are named by dotted paths. A path may reach into an object if that object's path is given too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,9 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.sharing import let
 
 # Pieces of the JSON grammar (RFC 8259).
+PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
 _SPACE = r"[ \t\r\n]*+"
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_PLAIN_VALUE = f"{_PLAIN_STRING}|{_NUMBER}|true|false"
 
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
@@ -56,44 +57,8 @@ def json_type(value: Column) -> Column:
     )
 
 
-def field_tokens(text: Column, paths: Sequence[str]) -> Column:
-    """The tokens at dotted ``paths``, as an array; null unless the text is exactly one JSON object.
-
-    A path may reach into an object only if the object's own path is listed too.
-
-    Nearly all bodies hold just scalars without escapes. One regular expression checks and splits
-    those several times faster than a parse; Spark's JSON parser decides on all the others.
-    """
-    return F.coalesce(_matched_tokens(text, paths), _parsed_tokens(text, paths))
-
-
-def _matched_tokens(text: Column, paths: Sequence[str]) -> Column:
-    """The tokens of a plain object; null for any other text."""
-    pattern = rf"(?s)\A(?:{_SPACE}\{{{_members_pattern(paths, '')}(?<end>\}}){_SPACE}\z|.*)"
-    lines = "\n".join(["${end}", *(f"${{p{index}}}" for index in range(len(paths)))])
-    parts = F.split(F.regexp_replace(text, pattern, lines), "\n")
-    return let(parts, lambda found: F.when(found[0] == "}", F.slice(found, 2, len(paths))))
-
-
-def _members_pattern(paths: Sequence[str], parent: str) -> str:
-    """The inside of a plain object, with one group for each wanted field, in any order."""
-    members = []
-    for index, path in enumerate(paths):
-        owner, _, name = path.rpartition(".")
-        if owner != parent:
-            continue
-        if any(other.startswith(f"{path}.") for other in paths):
-            # Only as the last member, so that a repeated object cannot leave its groups behind.
-            value = rf"(?<p{index}>\{{){_members_pattern(paths, path)}\}}(?={_SPACE}\}})"
-        else:
-            value = f"(?<p{index}>{_PLAIN_VALUE}|(?=null))(?:(?<=[:\\s])null)?"
-        members.append(f'"{name}"{_SPACE}:{_SPACE}{value}')
-    members.append(f"{_PLAIN_STRING}{_SPACE}:{_SPACE}(?:{_PLAIN_VALUE}|null)")
-    return rf'{_SPACE}(?:(?:{"|".join(members)}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))*+'
-
-
-def _parsed_tokens(text: Column, paths: Sequence[str]) -> Column:
-    """The tokens of any object; null for any other text."""
+def parsed_tokens(text: Column, paths: Sequence[str]) -> Column:
+    """The tokens at ``paths``, as an array; null unless the text is exactly one JSON object."""
 
     def values_in(document: Column, data_type: str) -> Column:
         return F.array(*[F.try_variant_get(document, f"$.{path}", data_type) for path in paths])
@@ -111,6 +76,38 @@ def _parsed_tokens(text: Column, paths: Sequence[str]) -> Column:
     return let(_only_object(text), tokens_of)
 
 
+def matched_tokens(text: Column, spellings: Mapping[str, str | None]) -> Column:
+    """A shortcut to :func:`parsed_tokens` for objects that hold no surprises; null for any other text.
+
+    ``spellings`` has a pattern of well-formed JSON for each path, or None for an object. The text
+    matches if the fields that are there keep to their patterns, in any order, and all other fields
+    are scalars without escapes. One regular expression then checks it and takes it apart.
+    """
+    groups: list[str] = []
+    pattern = rf"(?s)\A(?:\{{{_members_pattern(spellings, '', groups)}(\}}){_SPACE}\z|.*)"
+    # One line per token, and a last one for the closing brace, which only a match captures.
+    numbers = [groups.index(path) + 1 for path in spellings] + [len(groups) + 1]
+    lines = F.regexp_replace(text, pattern, "\n".join(f"${number}" for number in numbers))
+    return let(lines, lambda found: F.when(found.endswith("}"), F.split(found, "\n")))
+
+
+def _members_pattern(spellings: Mapping[str, str | None], parent: str, groups: list[str]) -> str:
+    """The inside of the object at ``parent``. The path of each capturing group is added to ``groups``."""
+    members = {}
+    for path, spelling in spellings.items():
+        owner, _, name = path.rpartition(".")
+        if owner == parent:
+            groups.append(path)
+            if spelling is not None:
+                members[name] = f"({spelling})"
+            else:
+                # Only as the last member, so that a repeated object cannot leave its groups behind.
+                members[name] = rf"(\{{){_members_pattern(spellings, path, groups)}\}}(?={_SPACE}\}})"
+    members[f'(?!(?:{"|".join(members)})"){PLAIN_CHARACTER}*+'] = f'(?:"{PLAIN_CHARACTER}*+"|{_NUMBER}|true|false|null)'
+    member = "|".join(f'{name}": ?+{value}' for name, value in members.items())
+    return rf'{_SPACE}(?:"(?:{member})(?:,{_SPACE}(?=")|{_SPACE}(?=\}})))*+'
+
+
 def _only_object(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON object.
 
@@ -119,9 +116,8 @@ def _only_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(
-        F.when(text.rlike(rf"\A{_SPACE}\{{"), sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(F.when(text.rlike(rf"\A{_SPACE}\{{"), sealed), first_if_sealed)

@@ -52,8 +52,7 @@ def repair_raw_zone(store: Store, now: datetime) -> DataFrame:
     missing = uncovered.withColumns({"seq": F.col("id"), "ingested_at": instant(now)})
 
     def repair(kind: Kind) -> DataFrame:
-        latest = store.raw.commits(kind).latest()
-        batch = f"repair-after-{0 if latest is None else latest.number}"
+        batch = f"repair-after-{store.raw.commits(kind).latest_number()}"
         rows = missing.where(F.col("event_type") == kind.name)
         if not rows.isEmpty():
             store.raw.archive(kind, wrap(rows.select("seq", "ingested_at", payload_of_row(kind)), kind, batch), batch)

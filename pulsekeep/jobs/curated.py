@@ -1,8 +1,7 @@
-"""The datasets of the curated zone, and the jobs that keep them current."""
+"""The batch jobs that keep the datasets of the curated zone current."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +9,26 @@ from pyspark.sql import functions as F
 from pulsekeep.operators.catalog import extend_history, first_versions
 from pulsekeep.operators.health import daily_service_health
 from pulsekeep.operators.ingest_quality import first_copies, later_copies
-from pulsekeep.operators.rollups import HOUR_KEYS, hourly_figures, hourly_totals
+from pulsekeep.operators.rollups import HOUR_KEYS, HOURLY_FIGURES, hourly_totals
 from pulsekeep.operators.sketches import latency_sketches, sketched_percentiles
 from pulsekeep.operators.totals import add_totals, means
 from pulsekeep.runtime import cached, concurrently, materialize
+from pulsekeep.schemas import INCIDENTS, METRICS, Kind
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import DATE_COLUMN, DailyTable, ReplacedTable
+from pulsekeep.sources.tables import DATE_COLUMN, DailyTable, ReplacedTable, dates_of
 
-DAILY_HEALTH = "daily_service_health"
-HOURLY_ROLLUP = "hourly_metric_rollup"
-LATENCY_SKETCHES = "latency_sketches"
-CHANGE_HISTORY = "service_change_history"
-WITHOUT_RETRIES = "without_retries"
 
+def publish_daily_health(store: Store, metrics: DataFrame, incidents: DataFrame) -> None:
+    """Score each service on each date of the input, and replace those dates."""
+    store.daily_health.replace_dates(daily_service_health(metrics, incidents))
 
-def publish_daily_health(store: Store, metrics: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Score each service on each date of the input, replace those dates, and return the whole table."""
-    table = DailyTable(store.curated / DAILY_HEALTH)
-    table.replace_dates(daily_service_health(metrics, incidents))
-    return table.read()
 
-
-def publish_hourly_rollup(store: Store, metrics: DataFrame) -> DataFrame:
-    """Roll samples up by service and hour, replace their dates, and return the whole table.
+def publish_hourly_rollup(store: Store, metrics: DataFrame) -> None:
+    """Roll samples up by service and hour, and replace their dates.
 
     The table keeps the sums beside the means, so that :func:`merge_late_metrics` stays exact.
     """
-    table = DailyTable(store.curated / HOURLY_ROLLUP)
-    table.replace_dates(hourly_totals(metrics).select("*", *means()))
-    return hourly_figures(table.read())
+    store.hourly_rollup.replace_dates(hourly_totals(metrics).select("*", *means()))
 
 
 def merge_late_metrics(store: Store, samples: DataFrame, batch: str) -> DataFrame:
@@ -47,15 +37,17 @@ def merge_late_metrics(store: Store, samples: DataFrame, batch: str) -> DataFram
     Returns the hours that received any, as stored afterwards, with ``added_count`` and the
     ``outcome`` ``inserted`` or ``updated``.
     """
-    table = DailyTable(store.curated / HOURLY_ROLLUP)
     added = materialize(hourly_totals(samples))
-    dates = merge_totals(table, added, HOUR_KEYS, means(), batch)
+    dates = merge_totals(store.hourly_rollup, added, HOUR_KEYS, means(), batch)
     counts = added.select("service_name", "hour_start", F.col("metric_count").alias("added_count"))
     outcome = F.when(F.col("metric_count") > F.col("added_count"), "updated").otherwise("inserted")
-    return hourly_figures(table.read(dates)).join(counts, ["service_name", "hour_start"]).withColumn("outcome", outcome)
+    merged = store.hourly_rollup.read(dates).select(*HOURLY_FIGURES)
+    return merged.join(counts, ["service_name", "hour_start"]).withColumn("outcome", outcome)
 
 
-def merge_totals(table: DailyTable, added: DataFrame, keys: Sequence[str], derived: Sequence[Column], batch: str) -> set[date]:
+def merge_totals(
+    table: DailyTable, added: DataFrame, keys: Sequence[str], derived: Sequence[Column], batch: str
+) -> set[date]:
     """Add totals to those in a table and work its ``derived`` columns out again, once per batch.
 
     Only the dates that are touched are read and written; they are returned.
@@ -66,20 +58,15 @@ def merge_totals(table: DailyTable, added: DataFrame, keys: Sequence[str], deriv
     return dates
 
 
-def dates_of(rows: DataFrame) -> set[date]:
-    """The distinct values of ``event_date``, of which the calendar allows only so many."""
-    return {row[0] for row in rows.select(DATE_COLUMN).distinct().collect()}
-
-
 def publish_latency_sketches(store: Store, metrics: DataFrame) -> None:
     """Summarise response times per service and date, and replace those dates."""
-    DailyTable(store.curated / LATENCY_SKETCHES).replace_dates(latency_sketches(metrics))
+    store.latency_sketches.replace_dates(latency_sketches(metrics))
 
 
 def estimate_latency_percentiles(store: Store, first_date: date = date.min, last_date: date = date.max) -> DataFrame:
     """Percentiles per service over a range of dates, from the stored sketches alone."""
-    sketches = DailyTable(store.curated / LATENCY_SKETCHES).read()
-    return sketched_percentiles(sketches.where(F.col(DATE_COLUMN).between(first_date.isoformat(), last_date.isoformat())))
+    in_range = F.col(DATE_COLUMN).between(first_date.isoformat(), last_date.isoformat())
+    return sketched_percentiles(store.latency_sketches.read().where(in_range))
 
 
 def update_change_history(store: Store, services: DataFrame, registrations: DataFrame, batch: str) -> None:
@@ -87,28 +74,27 @@ def update_change_history(store: Store, services: DataFrame, registrations: Data
 
     Batches must be given in ``seq`` order. ``services`` is the catalogue as it was before the first.
     """
-    table = ReplacedTable(store.curated / CHANGE_HISTORY)
+    table = store.change_history
     if not table.has_batch(batch):
         history = first_versions(services) if table.commits.latest() is None else table.read()
         with cached(registrations):
             table.replace(extend_history(history, registrations), batch)
 
 
-def read_change_history(store: Store) -> DataFrame:
-    """Every version of every service that :func:`update_change_history` has recorded."""
-    return ReplacedTable(store.curated / CHANGE_HISTORY).read()
-
-
-def remove_retried_rows(store: Store, tables: Mapping[str, DataFrame]) -> DataFrame:
+def remove_retried_rows(store: Store, metrics: DataFrame, incidents: DataFrame) -> DataFrame:
     """Write a copy of each event table that has every event once, and return the rows left out.
 
     A copy has the table's columns and ``copy_count``, the number of rows that each one stands for.
     """
 
-    def clean(name: str, events: DataFrame) -> DataFrame:
-        copy = ReplacedTable(store.curated / WITHOUT_RETRIES / name)
+    def clean(kind: Kind, events: DataFrame, copy: ReplacedTable) -> DataFrame:
         copy.replace(first_copies(events))
         removed = later_copies(events, copy.read())
-        return removed.select(F.lit(name).alias("table_name"), "id", "kept_id", "service_name", "event_time")
-
-    return reduce(DataFrame.unionByName, concurrently(store.spark, *[partial(clean, *table) for table in tables.items()]))
+        return removed.select(F.lit(kind.table).alias("table_name"), "id", "kept_id", "service_name", "event_time")
+
+    removed_metrics, removed_incidents = concurrently(
+        store.spark,
+        lambda: clean(METRICS, metrics, store.metrics_without_retries),
+        lambda: clean(INCIDENTS, incidents, store.incidents_without_retries),
+    )
+    return removed_metrics.unionByName(removed_incidents)

@@ -9,12 +9,9 @@ from pulsekeep.operators.health import HEALTH_COLUMNS, as_summary, health_score_
 from pulsekeep.operators.summaries import incidents_by_severity
 from pulsekeep.operators.totals import event_totals
 from pulsekeep.runtime import cached, concurrently
-from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.store import Store
 
-DASHBOARD = "dashboard"
-
 # Each chart with the columns that give its labels and its values.
 CHARTS = {
     "metric_counts_by_service": ("service_name", "metric_count"),
@@ -40,12 +37,12 @@ def refresh_dashboard(store: Store, metrics: DataFrame, incidents: DataFrame) ->
             writes = [partial(rows.hint("rebalance").write.parquet, (folder / chart).path) for chart, rows in datasets.items()]
             concurrently(store.spark, *writes)
 
-        Commits(store.curated / DASHBOARD).add(write)
+        store.dashboard.add(write)
 
 
 def read_dashboard(store: Store) -> dict[str, DataFrame]:
     """The datasets of the latest refresh, by chart."""
-    latest = Commits(store.curated / DASHBOARD).latest()
+    latest = store.dashboard.latest()
     if latest is None:
         raise FileNotFoundError(f"no dashboard has been published in {store.root.path}")
     reads = [partial(store.spark.read.parquet, (latest.folder / chart).pattern) for chart in CHARTS]

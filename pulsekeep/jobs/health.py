@@ -1,5 +1,6 @@
 """Publish health scores: in full, from increments, or for days gone by."""
 
+import re
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -12,12 +13,12 @@ from pulsekeep.jobs.ingest import ingest_all
 from pulsekeep.jobs.storage import init_tables
 from pulsekeep.operators.health import as_summary, end_of_day_health, scored, service_health, worst_first
 from pulsekeep.operators.totals import add_totals, event_totals
-from pulsekeep.runtime import cached, concurrently, work_folder
+from pulsekeep.runtime import cached, concurrently, materialize
 from pulsekeep.schemas import Kind
-from pulsekeep.sources.files import Folder
 from pulsekeep.sources.snapshots import Snapshot
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import ReplacedTable
+
+_COUNTED_UP_TO = re.compile(r"metrics-(\d+)-incidents-(\d+)")
 
 
 def replace_health_summary(store: Store, health: DataFrame, now: datetime) -> None:
@@ -59,32 +60,38 @@ def backfill_health_snapshots(
 
     A snapshot's clock is the midnight after its date. Snapshots of other times stay as they are.
     """
-    health = end_of_day_health(metrics, incidents, first_date, last_date)
-    staging = Folder(store.spark, work_folder(store.spark, "backfill"))
-    health.write.partitionBy("as_of_date").parquet(staging.path)
-    staged = store.spark.read.schema(health.schema).parquet(staging.pattern)
+    staged = materialize(end_of_day_health(metrics, incidents, first_date, last_date), "as_of_date")
 
     def write(day: date) -> Snapshot:
         return store.snapshots.write(staged.where(F.col("as_of_date") == day), as_utc(day + timedelta(days=1)))
 
     days = [first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1)]
     concurrently(store.spark, *[partial(write, day) for day in days])
-    return staged.select(*health.columns)
+    return staged
+
 
+def add_to_health_totals(store: Store, metrics: DataFrame, incidents: DataFrame, batch: str) -> DataFrame:
+    """Count new samples and incidents into the stored totals of each service, once per batch.
 
-class RunningHealth:
-    """All-history scores kept current from increments. The state is one row of totals per service."""
+    Returns the totals, means and all-history score of every service with samples.
+    """
+    totals = event_totals(metrics, incidents)
+    if store.health_totals.exists():
+        totals = add_totals(store.health_totals.read(), totals, ["service_name"])
+    store.health_totals.replace(totals, batch)
+    return scored(store.health_totals.read())
 
-    def __init__(self, store: Store):
-        self._totals = ReplacedTable(store.state / "health_totals")
 
-    def add(self, metrics: DataFrame, incidents: DataFrame, batch: str) -> None:
-        """Count in new samples and incidents, unless the batch has been counted already."""
-        totals = event_totals(metrics, incidents)
-        if self._totals.exists():
-            totals = add_totals(self._totals.read(), totals, ["service_name"])
-        self._totals.replace(totals, batch)
+def run_incremental_health_job(store: Store, now: datetime) -> Snapshot:
+    """Publish what :func:`run_health_job` would, reading only the events stored since the last such run.
 
-    def scores(self) -> DataFrame:
-        """The totals, means and score of each service with samples, as of now."""
-        return scored(self._totals.read())
+    The batch name of the totals says up to which commit of each table they count.
+    """
+    latest = store.health_totals.commits.latest()
+    counted = _COUNTED_UP_TO.fullmatch("metrics-0-incidents-0" if latest is None else latest.batch)
+    if counted is None:
+        raise ValueError(f"{store.health_totals.folder.path} holds totals that did not come from the store's tables")
+    until = store.metrics.commits.latest_number(), store.incidents.commits.latest_number()
+    metrics = store.metrics.read_commits(int(counted[1]), until[0])
+    incidents = store.incidents.read_commits(int(counted[2]), until[1])
+    return publish_health(store, add_to_health_totals(store, metrics, incidents, "metrics-{}-incidents-{}".format(*until)), now)

@@ -21,11 +21,18 @@ def service_load_clusters(metrics: DataFrame, clusters: int = CLUSTERS) -> DataF
     # Whole hundredths over a count make equal means equal doubles.
     means = [((F.col(f"sum_{name}") * 100).cast("double") / F.col("metric_count")).alias(name) for name in MEASURES]
     loads = materialize(sample_totals(metrics, ["service_name"]).select("service_name", "metric_count", *means))
-    if loads.isEmpty():
+    moments = loads.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES]).first()
+    if not any(deviation for _, deviation in moments):
         return loads.select("service_name", "metric_count", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    points = _standardised(loads).withColumn("features", array_to_vector(F.array(*MEASURES)))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id") for seed in range(STARTS)]
+    standardised = {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(MEASURES, moments)
+    }
+    points = loads.withColumns(standardised).withColumn("features", array_to_vector(F.array(*MEASURES)))
+    # The block solver fails where there are fewer distinct points than clusters.
+    settings = {"k": clusters, "maxIter": MAX_ITERATIONS, "solver": "row", "predictionCol": "cluster_id"}
+    starts = [KMeans(seed=seed, **settings) for seed in range(STARTS)]
     models = concurrently(metrics.sparkSession, *[partial(start.fit, points) for start in starts])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
@@ -34,11 +41,3 @@ def service_load_clusters(metrics: DataFrame, clusters: int = CLUSTERS) -> DataF
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "service_name", "metric_count", "cluster_id", distance.alias("distance")
     )
-
-
-def _standardised(loads: DataFrame) -> DataFrame:
-    """Each measure less its mean, over its population deviation; 0 if it is the same for all services."""
-    moments = loads.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES]).first()
-    return loads.withColumns(
-        {name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(MEASURES, moments)}
-    )

@@ -1,10 +1,21 @@
-"""Divide a backlog into batches."""
+"""Arrival order: number requests that have none, and divide a backlog into batches."""
 
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.functions.times import instant
+from pulsekeep.operators.ordered import ordered
+
+
+def as_requests(bodies: DataFrame, first_seq: int, received_at: datetime) -> DataFrame:
+    """Rows of ``place`` and ``body`` as requests, with ``seq`` counting up in the order of ``place``."""
+    received = bodies.withColumn("ingested_at", instant(received_at))
+    numbered = ordered(received, ["ingested_at"], ["place"]).running_sum(number=F.lit(1)).rows
+    return numbered.select((F.col("number") + (first_seq - 1)).alias("seq"), "ingested_at", "body")
+
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """All rows, in equally wide, consecutive ranges of their first column, which is ``seq`` or ``id``."""

@@ -1,16 +1,12 @@
 """Envelopes, the objects of the raw zone: ``{event_type, ingested_at, payload}`` under a dated key."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.fields import Field, Percent, Time
-from pulsekeep.functions.json_text import allow_repeated_fields, field_tokens
+from pulsekeep.functions.fields import Field, Percent, Text, Time
 from pulsekeep.functions.keys import dated_key, name_based_uuid
-from pulsekeep.functions.sharing import let
 from pulsekeep.functions.times import iso_text
-from pulsekeep.operators.validation import MALFORMED, is_accepted, with_verdict
+from pulsekeep.operators.validation import MALFORMED, is_accepted, with_readings, with_verdict
 from pulsekeep.schemas import EVENT_KINDS, Kind
 
 # What a raw object turns out to be.
@@ -29,7 +25,12 @@ ENVELOPE_SCHEMA = """
     >
 """
 
-_INGESTED_AT = Time("ingested_at", stored_as="ingested_at")
+_ENVELOPE_FIELDS = {
+    "event_type": Text("event_type", 50),
+    "ingested_at": Time("ingested_at", stored_as="ingested_at"),
+    "payload": None,
+    **{f"payload.{field.name}": field for field in EVENT_FIELDS},
+}
 
 
 def object_key(kind: Kind, batch: str) -> Column:
@@ -80,24 +81,30 @@ def check_objects(objects: DataFrame) -> DataFrame:
     Adds ``status``, ``errors``, the envelope's ``event_type`` and ``ingested_at``, and, where the
     status is :data:`OK`, the stored values and a struct of the ``unrounded`` percentages.
     """
-    allow_repeated_fields(objects.sparkSession)
-    envelope = F.col("_envelope")
+    envelope = F.col("_readings")
+    event_type = envelope["event_type"]["stored"]
     readings = {field: envelope[field.name] for field in EVENT_FIELDS}
+
+    def applies(field: Field) -> Column:
+        return event_type.isin([kind.name for kind in EVENT_KINDS if field in kind.fields])
+
+    is_known_type = event_type.isin([kind.name for kind in EVENT_KINDS])
     judged = with_verdict(
-        objects.withColumn("_envelope", _envelope_readings()),
-        envelope.isNotNull() & envelope["ingested_at"]["rule"].isNull(),
-        {field.name: reading["rule"] for field, reading in readings.items()},
+        with_readings(objects, _ENVELOPE_FIELDS),
+        (is_known_type & envelope["ingested_at"]["rule"].isNull() & envelope["payload"]).eqNullSafe(True),
+        {field.name: F.when(applies(field), reading["rule"]) for field, reading in readings.items()},
     )
     is_ok, is_envelope = is_accepted(), F.col("outcome") != MALFORMED
-    unrounded = [f.archived(reading).alias(f.name) for f, reading in readings.items() if isinstance(f, Percent)]
+    has_value = {field: is_ok & applies(field) for field in EVENT_FIELDS}
+    percents = [field for field in EVENT_FIELDS if isinstance(field, Percent)]
     return judged.select(
         *objects.columns,
         F.when(is_ok, OK).when(is_envelope, BAD_PAYLOAD).otherwise(NOT_ENVELOPE).alias("status"),
         "errors",
-        F.when(is_envelope, envelope["event_type"]).alias("event_type"),
+        F.when(is_envelope, event_type).alias("event_type"),
         F.when(is_envelope, envelope["ingested_at"]["stored"]).alias("ingested_at"),
-        *[F.when(is_ok, reading["stored"]).alias(field.column) for field, reading in readings.items()],
-        F.when(is_ok, F.struct(*unrounded)).alias("unrounded"),
+        *[F.when(has_value[f], readings[f]["stored"]).alias(f.column) for f in EVENT_FIELDS],
+        F.struct(*[F.when(has_value[f], f.archived(readings[f])).alias(f.name) for f in percents]).alias("unrounded"),
     )
 
 
@@ -105,32 +112,3 @@ def raw_events(objects: DataFrame) -> DataFrame:
     """Raw objects as typed events with their ``status``; percentages are as sent, not rounded."""
     values = [f"unrounded.{f.name}" if isinstance(f, Percent) else f.column for f in EVENT_FIELDS]
     return check_objects(objects).select("object_key", "status", "event_type", "ingested_at", *values)
-
-
-@cache
-def _envelope_readings() -> Column:
-    """``event_type`` and the readings of ``ingested_at`` and of that type's fields; else null."""
-    paths = ["event_type", "ingested_at", "payload", *(f"payload.{field.name}" for field in EVENT_FIELDS)]
-
-    def read(tokens: Column) -> Column:
-        token = {path: tokens[index] for index, path in enumerate(paths)}
-
-        def is_of(kinds: list[Kind]) -> Column:
-            return token["event_type"].isin([f'"{kind.name}"' for kind in kinds])
-
-        readings = [
-            F.when(
-                is_of([kind for kind in EVENT_KINDS if field in kind.fields]), field.read(token[f"payload.{field.name}"])
-            ).alias(field.name)
-            for field in EVENT_FIELDS
-        ]
-        return F.when(
-            is_of(list(EVENT_KINDS)) & token["payload"].startswith("{"),
-            F.struct(
-                F.replace(token["event_type"], F.lit('"')).alias("event_type"),
-                _INGESTED_AT.read(token["ingested_at"]).alias("ingested_at"),
-                *readings,
-            ),
-        )
-
-    return let(field_tokens(F.col("body"), paths), read)

@@ -20,8 +20,6 @@ SHORTEST_GAP = timedelta(minutes=4)
 
 ALLOWED_SILENCE = timedelta(hours=6)
 
-STREAK_SCHEMA = "service_name string, streak bigint"
-
 
 def error_rate_episodes(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
     """Sustained runs of high error rate in event-time order, and whether an incident touches each."""

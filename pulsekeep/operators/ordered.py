@@ -128,7 +128,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_s
     fixed = cuts.toArrow()
     if fixed.num_rows == 0:
         return None
-    return spark.createDataFrame(fixed), max(len(key_cuts) for key_cuts in fixed["_cuts"])
+    return spark.createDataFrame(fixed, cuts.schema), max(len(key_cuts) for key_cuts in fixed["_cuts"])
 
 
 def trailing_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], length: int, **values: Column) -> DataFrame:

@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import floor_to, from_micros, hour_start, in_micros, to_micros
-from pulsekeep.operators.totals import event_totals, mean_of, means, regrouped, sample_totals
+from pulsekeep.operators.totals import MEASURES, event_totals, mean_of, regrouped, sample_totals
 
 HOUR_KEYS = ("service_name", "hour_start", "event_date")
 WINDOW_KEYS = ("environment", "window_start", "event_date")
 
+# The columns of the stored rollups that are meant for readers. The others are sums to merge with.
+HOURLY_FIGURES = (
+    "service_name",
+    "hour_start",
+    "metric_count",
+    "total_requests",
+    *(f"avg_{measure}" for measure in MEASURES),
+    "max_response_time_ms",
+)
+WINDOW_FIGURES = ("environment", "window_start", "metric_count", "total_requests", "avg_error_rate", "max_response_time_ms")
+
 WINDOW_LENGTH = timedelta(minutes=15)
 WINDOW_SLIDE = timedelta(minutes=5)
 
@@ -20,11 +31,6 @@ def hourly_totals(metrics: DataFrame) -> DataFrame:
     return sample_totals(_with_hour(metrics), HOUR_KEYS)
 
 
-def hourly_figures(totals: DataFrame) -> DataFrame:
-    """Counts, means and the highest response time from :func:`hourly_totals`."""
-    return totals.select("service_name", "hour_start", "metric_count", "total_requests", *means(), "max_response_time_ms")
-
-
 def incident_hour_totals(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
     """Incidents, samples, errors and the highest response time per service and hour with either."""
     totals = event_totals(_with_hour(metrics), _with_hour(incidents), HOUR_KEYS)
@@ -57,13 +63,6 @@ def window_totals(metrics: DataFrame, services: DataFrame) -> DataFrame:
     return regrouped(windowed, WINDOW_KEYS)
 
 
-def window_figures(totals: DataFrame) -> DataFrame:
-    """Traffic, mean error rate and the highest response time from :func:`window_totals`."""
-    return totals.select(
-        "environment", "window_start", "metric_count", "total_requests", mean_of("error_rate"), "max_response_time_ms"
-    )
-
-
 def _with_hour(events: DataFrame) -> DataFrame:
     event_time = F.col("event_time")
     return events.withColumns({"hour_start": hour_start(event_time), "event_date": event_time.cast("date")})

@@ -9,9 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.fields import MODEL_RULES, TABLE_RULES
-from pulsekeep.functions.json_text import allow_repeated_fields, field_tokens, is_object
-from pulsekeep.functions.sharing import filter_barrier, let
+from pulsekeep.functions import documents
+from pulsekeep.functions.fields import MODEL_RULES, TABLE_RULES, Field
+from pulsekeep.functions.json_text import allow_repeated_fields, is_object
+from pulsekeep.functions.sharing import filter_barrier
 from pulsekeep.schemas import Kind
 
 # The outcomes of a request. All but the first are rejections, named for the stage that refused it.
@@ -30,10 +31,9 @@ def check_payloads(payloads: DataFrame, kind: Kind) -> DataFrame:
     * the kind's table columns: the stored values, null unless the payload is valid.
     * ``payload``: the fields as they are archived, null unless the payload is accepted.
     """
-    allow_repeated_fields(payloads.sparkSession)
     readings = {field: F.col("_readings")[field.name] for field in kind.fields}
     judged = with_verdict(
-        payloads.withColumn("_readings", _readings(kind)),
+        with_readings(payloads, {field.name: field for field in kind.fields}),
         F.col("_readings").isNotNull(),
         {field.name: reading["rule"] for field, reading in readings.items()},
     )
@@ -74,6 +74,13 @@ def error_text() -> Column:
     return F.array_join(F.transform("errors", lambda error: F.concat_ws(":", error["field"], error["rule"])), ",")
 
 
+def with_readings(rows: DataFrame, fields: Mapping[str, Field | None]) -> DataFrame:
+    """Add ``_readings``, the :func:`~pulsekeep.functions.documents.readings` of ``body``."""
+    allow_repeated_fields(rows.sparkSession)
+    usual, readings = _reading_steps(tuple(fields.items()))
+    return rows.withColumn("_usual", usual).select(*rows.columns, readings.alias("_readings"))
+
+
 def with_verdict(rows: DataFrame, well_formed: Column, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``outcome`` and ``errors``, given the rule that each named field breaks."""
     outcome = (
@@ -96,11 +103,7 @@ def _error(field: str, rule: Column) -> Column:
 
 
 @cache
-def _readings(kind: Kind) -> Column:
-    """The reading of each field of ``body``; null if that is no object. Built once, not per micro-batch."""
-
-    def read(tokens: Column) -> Column:
-        readings = [field.read(tokens[index]).alias(field.name) for index, field in enumerate(kind.fields)]
-        return F.when(tokens.isNotNull(), F.struct(*readings))
-
-    return let(field_tokens(F.col("body"), [field.name for field in kind.fields]), read)
+def _reading_steps(fields: tuple[tuple[str, Field | None], ...]) -> tuple[Column, Column]:
+    """These expressions are large, so they are built once rather than for every micro-batch."""
+    body = F.col("body")
+    return documents.usual_tokens(body, dict(fields)), documents.readings(body, F.col("_usual"), dict(fields))

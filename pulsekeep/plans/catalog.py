@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekeep.jobs.curated import read_change_history, update_change_history
+from pulsekeep.jobs.curated import update_change_history
 from pulsekeep.operators import catalog
 from pulsekeep.operators.batches import arrival_batches
 from pulsekeep.operators.validation import accepted_payloads
@@ -75,7 +75,7 @@ def service_change_history(spark: SparkSession, data_dir: str, runs: int = 2) ->
     data, store = Dataset(spark, data_dir), new_store(spark)
     for number, payloads in enumerate(arrival_batches(data.payloads(SERVICES), runs)):
         update_change_history(store, data.services, accepted_payloads(payloads, SERVICES), f"arrivals-{number}")
-    return read_change_history(store)
+    return store.change_history.read()
 
 
 INCIDENT_OWNER_AT_TIME_SQL = f"""

@@ -127,16 +127,15 @@ INCREMENTAL_SERVICE_HEALTH_SQL = f"""
 
 def incremental_service_health(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Score the stored tables, then take the payloads in over several runs; the scores before and after."""
-    data, running = Dataset(spark, data_dir), jobs.RunningHealth(new_store(spark))
-    running.add(data.metrics, data.incidents, "history")
-    before = running.scores().select("service_name", F.col("health_score").alias("previous_score"))
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    scores = jobs.add_to_health_totals(store, data.metrics, data.incidents, "history")
+    before = scores.select("service_name", F.col("health_score").alias("previous_score"))
     arrivals = zip(arrival_batches(data.payloads(METRICS), runs), arrival_batches(data.payloads(INCIDENTS), runs))
     for number, (metrics, incidents) in enumerate(arrivals):
-        running.add(accepted_payloads(metrics, METRICS), accepted_payloads(incidents, INCIDENTS), f"arrivals-{number}")
-    return (
-        running.scores()
-        .join(before, "service_name", "left")
-        .select("service_name", "metric_count", "incident_count", "previous_score", "health_score")
+        events = accepted_payloads(metrics, METRICS), accepted_payloads(incidents, INCIDENTS)
+        scores = jobs.add_to_health_totals(store, *events, f"arrivals-{number}")
+    return scores.join(before, "service_name", "left").select(
+        "service_name", "metric_count", "incident_count", "previous_score", "health_score"
     )
 
 
@@ -175,5 +174,6 @@ DAILY_SERVICE_HEALTH_SQL = f"""
 
 def daily_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each service's score for each day alone, and read it back."""
-    data = Dataset(spark, data_dir)
-    return publish_daily_health(new_store(spark), data.metrics, data.incidents)
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    publish_daily_health(store, data.metrics, data.incidents)
+    return store.daily_health.read()

@@ -8,7 +8,7 @@ from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.plans import sql_parts as sql
 from pulsekeep.plans.defaults import new_store
 from pulsekeep.runtime import materialize
-from pulsekeep.schemas import INCIDENTS, METRICS
+from pulsekeep.schemas import METRICS
 from pulsekeep.sources.dataset import Dataset
 
 INGEST_OUTCOMES_BY_HOUR_SQL = f"""
@@ -73,4 +73,4 @@ REMOVE_RETRIED_ROWS_SQL = f"""
 def remove_retried_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both event tables without the rows that retries stored twice; returns the rows left out."""
     data = Dataset(spark, data_dir)
-    return curated.remove_retried_rows(new_store(spark), {METRICS.table: data.metrics, INCIDENTS.table: data.incidents})
+    return curated.remove_retried_rows(new_store(spark), data.metrics, data.incidents)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsekeep.jobs.storage import load_tables
 from pulsekeep.operators.health import HEALTH_COLUMNS
 from pulsekeep.operators.monitoring import ALLOWED_SILENCE
+from pulsekeep.operators.rollups import WINDOW_FIGURES
 from pulsekeep.plans import sql_parts as sql
 from pulsekeep.plans.defaults import NOW, new_store
 from pulsekeep.schemas import INCIDENTS, METRICS, SERVICES, Kind
 from pulsekeep.sources.dataset import Dataset
+from pulsekeep.sources.tables import DATE_COLUMN
 from pulsekeep.streaming import alerts, health, incidents, ingest
 from pulsekeep.streaming.replay import replay
 
@@ -48,7 +50,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of the metric stream without the copies that clients sent again."""
     store = new_store(spark)
     replay(partial(ingest.stream_drop_retries, store), Dataset(spark, data_dir).payloads(METRICS))
-    return ingest.read_distinct_metrics(store)
+    return store.distinct_metrics.read().select(*METRICS.columns)
 
 
 STREAM_SERVICE_HEALTH_SQL = f"SELECT {sql.SUMMARY_VALUES} FROM {sql.health()}"
@@ -75,7 +77,7 @@ def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), new_store(spark)
     load_tables(store, services=data.services)
     replay(partial(health.stream_metric_windows, store), data.metrics)
-    return health.read_metric_windows(store)
+    return store.metric_windows.read().select(*WINDOW_FIGURES)
 
 
 STREAM_ERROR_ALERTS_SQL = """
@@ -91,7 +93,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts raised for lasting high error rates, and of their clearing."""
     store = new_store(spark)
     replay(partial(alerts.stream_error_alerts, store), Dataset(spark, data_dir).metrics)
-    return alerts.read_alert_log(store)
+    return store.error_alerts.read()
 
 
 STREAM_SILENT_SERVICES_SQL = f"""
@@ -108,7 +110,7 @@ def stream_silent_services(
     data, store = Dataset(spark, data_dir), new_store(spark)
     load_tables(store, services=data.services)
     replay(partial(alerts.stream_silent_services, store, now=now, allowed_silence=allowed_silence), data.metrics)
-    return alerts.read_silent_services(store)
+    return store.silent_services.read()
 
 
 STREAM_INCIDENT_BURSTS_SQL = """
@@ -128,7 +130,7 @@ def stream_incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident stream folded into bursts per service."""
     store = new_store(spark)
     replay(partial(incidents.stream_incident_bursts, store), Dataset(spark, data_dir).incidents)
-    return incidents.read_incident_bursts(store)
+    return store.incident_bursts.read().drop(DATE_COLUMN)
 
 
 STREAM_INCIDENT_METRICS_SQL = f"""
@@ -143,4 +145,4 @@ def stream_incident_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each service behaved in every hour in which it had incidents."""
     data, store = Dataset(spark, data_dir), new_store(spark)
     replay(partial(incidents.stream_incident_metrics, store), data.metrics, data.incidents)
-    return incidents.read_incident_hours(store)
+    return store.incident_hours.read().drop(DATE_COLUMN)

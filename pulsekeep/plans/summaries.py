@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsekeep.jobs import curated, dashboard
 from pulsekeep.operators import sketches, summaries
+from pulsekeep.operators.rollups import HOURLY_FIGURES
 from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.plans import sql_parts as sql
 from pulsekeep.plans.defaults import BATCH, new_store
@@ -123,7 +124,9 @@ HOURLY_METRIC_ROLLUP_SQL = _hourly_sql("service_metrics")
 
 def hourly_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the samples condensed by service and hour, and read them back."""
-    return curated.publish_hourly_rollup(new_store(spark), Dataset(spark, data_dir).metrics)
+    store = new_store(spark)
+    curated.publish_hourly_rollup(store, Dataset(spark, data_dir).metrics)
+    return store.hourly_rollup.read().select(*HOURLY_FIGURES)
 
 
 MERGE_LATE_METRICS_SQL = f"""

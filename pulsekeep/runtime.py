@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column triples the time it takes to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Result = TypeVar("Result")
 
 
 def create_session(name: str = "pulsekeep") -> SparkSession:
-    """A session for command-line runs. Master, memory and partitions come from spark-submit."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    """The running session, or a new one. Master, memory and partitions come from spark-submit."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,9 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pulsekeep-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pulsekeep-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -47,10 +52,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute rows once into a table in the shared folder, where they outlive any executor.
+
+    Unlike ``checkpoint()``, a table can be read by column and tells Spark its true size. A checkpoint
+    keeps the estimate of the plan behind it, which grows without bound in a loop of joins.
+    """
+    path = work_folder(rows.sparkSession, "step")
+    rows.write.partitionBy(list(partition_by)).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 @contextmanager

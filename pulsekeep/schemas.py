@@ -74,6 +74,9 @@ PAYLOAD_SCHEMA = _struct(seq=LongType(), ingested_at=TimestampNTZType(), body=St
 # One object of the raw zone.
 OBJECT_SCHEMA = _struct(object_key=StringType(), body=StringType())
 
+# How many samples in a row a service has reported a high error rate.
+STREAK_SCHEMA = _struct(service_name=StringType(), streak=LongType())
+
 SNAPSHOT_RECORD_SCHEMA = _struct(
     service_name=StringType(),
     avg_cpu_usage=DoubleType(),

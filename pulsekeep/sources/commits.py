@@ -40,25 +40,29 @@ class Commits:
     def latest(self) -> Commit | None:
         return next(self.newest_first(), None)
 
-    def of_batch(self, batch: str) -> Commit | None:
-        if not _BATCH_NAME.fullmatch(batch):
+    def latest_number(self) -> int:
+        """The number of the latest commit, or 0."""
+        latest = self.latest()
+        return 0 if latest is None else latest.number
+
+    def finished(self, batch: str | None = None) -> list[Commit]:
+        """All commits, oldest first, or that of one batch."""
+        if batch is not None and not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
-        markers = self.folder.find(f"commit={'?' * _DIGITS}-{batch}/{MARKER}")
-        return self._named(markers[0].partition("/")[0]) if markers else None
+        name = "*" if batch is None else f"{'?' * _DIGITS}-{batch}"
+        return [self._named(marker.partition("/")[0]) for marker in self.folder.find(f"commit={name}/{MARKER}")]
 
     def folders(self, batch: str | None = None) -> list[Folder]:
-        """The folders of all commits, or of that of one batch."""
-        commits = self.newest_first() if batch is None else [self.of_batch(batch)]
-        return [commit.folder for commit in commits if commit is not None]
+        """The folders of the :meth:`finished` commits."""
+        return [commit.folder for commit in self.finished(batch)]
 
     def add(self, write: Callable[[Folder], object], batch: str | None = None) -> Commit:
         """Let ``write`` fill a new folder, then make it count.
 
         A named ``batch`` is written only once: giving it again returns the earlier commit.
         """
-        earlier = None if batch is None else self.of_batch(batch)
-        if earlier is not None:
-            return earlier
+        if batch is not None and (earlier := self.finished(batch)):
+            return earlier[0]
         number = 1 + max((self._named(name).number for name in self.folder.find("commit=*")), default=0)
         commit = self._named(f"commit={number:0{_DIGITS}d}" + ("" if batch is None else f"-{batch}"))
         write(commit.folder)

@@ -1,61 +1,64 @@
-"""A folder of exported tables, one ``<name>.parquet`` file or folder each."""
+"""The input of a plan: a folder of exported tables, or a live store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pulsekeep.schemas import (
-    INCIDENTS_SCHEMA,
-    KINDS,
-    METRICS_SCHEMA,
-    OBJECT_SCHEMA,
-    PAYLOAD_SCHEMA,
-    SERVICES_SCHEMA,
-    Kind,
-)
-from pulsekeep.sources.files import Folder
+from pulsekeep.schemas import INCIDENTS, KINDS, METRICS, OBJECT_SCHEMA, PAYLOAD_SCHEMA, SERVICES, Kind
+from pulsekeep.sources.store import Store
 
-PAYLOAD_TABLES = {"services": "service_payloads", "metrics": "metric_payloads", "incidents": "incident_payloads"}
+PAYLOAD_LOGS = {SERVICES: "service_payloads", METRICS: "metric_payloads", INCIDENTS: "incident_payloads"}
 
 # Below this many bytes per core, a Parquet table has too few row groups to occupy every core.
 BYTES_PER_CORE = 16 << 20
+# Compressed bodies that are worth a task of their own.
+BYTES_PER_TASK = 128 << 10
 
 
 class Dataset:
-    """The catalogue, samples and incidents, the three request logs and the raw objects of one export."""
+    """The catalogue, samples, incidents, request logs and raw objects at a location.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    An export has one ``<name>.parquet`` file or folder for each. If the location is a store
+    instead, its own tables and raw zone are read.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._store = Store(spark, location)
+        self._is_store = self._store.metrics.exists()
 
     @property
     def services(self) -> DataFrame:
-        return self._read("services", SERVICES_SCHEMA)
+        return self._table(SERVICES)
 
     @property
     def metrics(self) -> DataFrame:
-        return self._read("service_metrics", METRICS_SCHEMA)
+        return self._table(METRICS)
 
     @property
     def incidents(self) -> DataFrame:
-        return self._read("incidents", INCIDENTS_SCHEMA)
+        return self._table(INCIDENTS)
 
     @property
     def raw_objects(self) -> DataFrame:
-        return self._read_bodies("raw_objects", OBJECT_SCHEMA, "object_key")
+        return self._store.raw.objects() if self._is_store else self._bodies("raw_objects", OBJECT_SCHEMA)
 
     @property
     def all_payloads(self) -> dict[Kind, DataFrame]:
         return {kind: self.payloads(kind) for kind in KINDS}
 
     def payloads(self, kind: Kind) -> DataFrame:
-        return self._read_bodies(PAYLOAD_TABLES[kind.name], PAYLOAD_SCHEMA, "seq")
+        return self._bodies(PAYLOAD_LOGS[kind], PAYLOAD_SCHEMA)
+
+    def _table(self, kind: Kind) -> DataFrame:
+        table = self._store.tables[kind.table]
+        return table.read() if self._is_store else self._exported(kind.table, table.schema)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((self.folder / f"{name}.parquet").pattern)
+    def _exported(self, name: str, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet((self._store.root / f"{name}.parquet").pattern)
 
-    def _read_bodies(self, name: str, schema: StructType, key: str) -> DataFrame:
-        """Bodies cost far more to parse than to read, so a small table is first spread over all cores."""
-        rows = self._read(name, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = (self.folder / f"{name}.parquet").size() < cores * BYTES_PER_CORE
-        return rows.repartition(cores, key) if is_small else rows
+    def _bodies(self, name: str, schema: StructType) -> DataFrame:
+        """Bodies cost far more to parse than to read, so a small table is first spread over the cores."""
+        rows = self._exported(name, schema)
+        size, cores = (self._store.root / f"{name}.parquet").size(), self._spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // BYTES_PER_TASK)
+        return rows.repartition(tasks, schema.names[0]) if tasks > 1 and size < cores * BYTES_PER_CORE else rows

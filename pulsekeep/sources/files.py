@@ -69,5 +69,5 @@ class Folder:
             stream.close()
 
     def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

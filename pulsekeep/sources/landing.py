@@ -34,6 +34,13 @@ def stream_payloads(spark: SparkSession, path: str) -> DataFrame:
     return _records(spark.readStream.text(path, recursiveFileLookup=True))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line that is not blank as a ``body``, with a ``place`` that sorts by file name and then by line."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    return lines.select(place.alias("place"), F.col("value").alias("body"))
+
+
 def _records(lines: DataFrame) -> DataFrame:
     record = F.col("record")
     intact = record["_damage"].isNull() & record["seq"].isNotNull() & record["ingested_at"].isNotNull()

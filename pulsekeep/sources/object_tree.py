@@ -32,7 +32,7 @@ def _files(root: Folder, folders: Sequence[str], column: str) -> DataFrame:
     key = _key(root, F.col("_metadata.file_path")).alias("object_key")
 
     # Spark lists empty files but yields no rows for them, and an empty upload is an object too.
-    listed_paths = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listed_paths = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(listed_paths, as_text).toDF(), spark)
     empty = listed.select(_key(root, F.col("value")).alias("object_key")).join(files.select(key), "object_key", "anti")

@@ -2,46 +2,54 @@
 
 from pyspark.sql import SparkSession
 
-from pulsekeep.schemas import (
-    INCIDENTS,
-    INCIDENTS_SCHEMA,
-    METRICS,
-    METRICS_SCHEMA,
-    SERVICES,
-    SERVICES_SCHEMA,
-    SUMMARY_SCHEMA,
-    SUMMARY_TABLE,
-    Kind,
-)
+from pulsekeep import schemas
+from pulsekeep.schemas import INCIDENTS, METRICS, SERVICES, SUMMARY_TABLE, Kind
+from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.raw_zone import RawZone
 from pulsekeep.sources.snapshots import Snapshots
-from pulsekeep.sources.tables import AppendTable, EventTable, ReplacedTable, Table
-
-ZONES = ("raw", "processed", "curated")
+from pulsekeep.sources.tables import AppendTable, DailyTable, EventTable, ReplacedTable, Table
 
 
 class Store:
-    """The tables and zones under a location on any Hadoop file system.
+    """The tables, zones and datasets under a location on any Hadoop file system.
 
-    ``tables/`` holds the four tables, and ``raw/``, ``processed/`` and ``curated/`` are the zones.
-    ``quarantine/`` holds refused input, ``state/`` what jobs remember between runs, and
-    ``models/`` trained models.
+    Opening a store reads and writes nothing. Curated datasets and job state appear when first written.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
+
         tables = self.root / "tables"
-        self.services = ReplacedTable(tables / SERVICES.table, SERVICES_SCHEMA)
-        self.metrics = EventTable(tables / METRICS.table, METRICS_SCHEMA)
-        self.incidents = EventTable(tables / INCIDENTS.table, INCIDENTS_SCHEMA)
-        self.summary = ReplacedTable(tables / SUMMARY_TABLE, SUMMARY_SCHEMA)
-        self.zones = {name: self.root / name for name in ZONES}
+        self.services = ReplacedTable(tables / SERVICES.table, schemas.SERVICES_SCHEMA)
+        self.metrics = EventTable(tables / METRICS.table, schemas.METRICS_SCHEMA)
+        self.incidents = EventTable(tables / INCIDENTS.table, schemas.INCIDENTS_SCHEMA)
+        self.summary = ReplacedTable(tables / SUMMARY_TABLE, schemas.SUMMARY_SCHEMA)
+
+        self.zones = {name: self.root / name for name in ("raw", "processed", "curated")}
         self.raw = RawZone(self.zones["raw"])
         self.snapshots = Snapshots(self.zones["processed"])
-        self.curated = self.zones["curated"]
-        self.state = self.root / "state"
+
+        curated = self.zones["curated"]
+        self.dashboard = Commits(curated / "dashboard")
+        self.daily_health = DailyTable(curated / "daily_service_health")
+        self.hourly_rollup = DailyTable(curated / "hourly_metric_rollup")
+        self.latency_sketches = DailyTable(curated / "latency_sketches")
+        self.change_history = ReplacedTable(curated / "service_change_history")
+        self.metrics_without_retries = ReplacedTable(curated / "metrics_without_retries")
+        self.incidents_without_retries = ReplacedTable(curated / "incidents_without_retries")
+        self.distinct_metrics = AppendTable(curated / "distinct_metrics")
+        self.metric_windows = DailyTable(curated / "metric_windows")
+        self.incident_bursts = DailyTable(curated / "incident_bursts")
+        self.incident_hours = DailyTable(curated / "incident_hours")
+        self.error_alerts = AppendTable(curated / "error_alerts")
+        self.silent_services = ReplacedTable(curated / "silent_services")
+
+        state = self.root / "state"
+        self.health_totals = ReplacedTable(state / "health_totals")
+        self.error_streaks = ReplacedTable(state / "error_streaks", schemas.STREAK_SCHEMA)
+
         self.models = self.root / "models"
 
     @property
@@ -61,3 +69,11 @@ class Store:
     def quarantine(self, name: str) -> AppendTable:
         """Refused input of one sort, with the reasons."""
         return AppendTable(self.root / "quarantine" / name)
+
+    def superseded(self) -> list[Folder]:
+        """The folders whose data has been replaced, for a retention policy to clear when readers are done.
+
+        The marker file in such a folder is all that remembers its batch, so it is best left there.
+        """
+        replaced = [table for table in vars(self).values() if isinstance(table, (ReplacedTable, DailyTable))]
+        return [folder for table in replaced for folder in table.superseded()] + self.dashboard.folders()[:-1]

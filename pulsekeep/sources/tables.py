@@ -20,6 +20,11 @@ DATE_COLUMN = "event_date"
 SCHEMA_FILE = "_schema.json"
 
 
+def dates_of(rows: DataFrame) -> set[date]:
+    """The distinct values of ``event_date``, of which the calendar allows only so many."""
+    return {row[0] for row in rows.select(DATE_COLUMN).distinct().collect()}
+
+
 class Table:
     """A table that keeps its schema in its folder, so that it can be read while it is empty.
 
@@ -52,7 +57,7 @@ class Table:
             self.folder.write_text(SCHEMA_FILE, self.schema.json())
 
     def has_batch(self, batch: str) -> bool:
-        return self.commits.of_batch(batch) is not None
+        return bool(self.commits.finished(batch))
 
     def _file_schema(self) -> StructType:
         return self.schema
@@ -95,6 +100,10 @@ class ReplacedTable(Table):
         latest = self.commits.latest()
         return self._scan([] if latest is None else [latest.folder])
 
+    def superseded(self) -> list[Folder]:
+        """The folders that are no longer read."""
+        return self.commits.folders()[:-1]
+
 
 class AppendTable(Table):
     """A table whose content is all its writes, laid out by ``event_date`` if it has that column."""
@@ -128,6 +137,11 @@ class EventTable(AppendTable):
         """Like :meth:`read`, with ``seq``, ``ingested_at`` and ``event_date``."""
         return super().read(batch)
 
+    def read_commits(self, after: int, until: int) -> DataFrame:
+        """The declared columns of the rows that a range of commit numbers added."""
+        folders = [commit.folder for commit in self.commits.finished() if after < commit.number <= until]
+        return self._scan(folders).select(*self.schema.names)
+
     def highest_id(self) -> int:
         """The highest id in use, or 0. Only the newest commit with rows has to be read."""
         for commit in self.commits.newest_first():
@@ -150,13 +164,21 @@ class DailyTable(Table):
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some dates."""
-        return self._scan(folder for day, folder in self._current().items() if dates is None or day in dates)
+        current = dict(self._date_folders())
+        return self._scan(folder for day, folder in current.items() if dates is None or day in dates)
+
+    def superseded(self) -> list[Folder]:
+        """The folders that are no longer read."""
+        folders = self._date_folders()
+        current = dict(folders)
+        return [folder for day, folder in folders if folder is not current[day]]
 
-    def _current(self) -> dict[date, Folder]:
+    def _date_folders(self) -> list[tuple[date, Folder]]:
+        """The dates of all commits, oldest commit first."""
         finished = {folder.path for folder in self.commits.folders()}
-        current = {}
-        for path in self.folder.find(f"commit=*/{DATE_COLUMN}=*"):
-            commit_name, _, day = path.partition(f"/{DATE_COLUMN}=")
-            if (self.folder / commit_name).path in finished:
-                current[date.fromisoformat(day)] = self.folder / path
-        return current
+        found = [path.split(f"/{DATE_COLUMN}=") for path in self.folder.find(f"commit=*/{DATE_COLUMN}=*")]
+        return [
+            (date.fromisoformat(day), self.folder / commit / f"{DATE_COLUMN}={day}")
+            for commit, day in found
+            if (self.folder / commit).path in finished
+        ]

@@ -5,12 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from pulsekeep.functions.times import from_micros, instant, utc_now
 from pulsekeep.operators.monitoring import (
     ALLOWED_SILENCE,
-    STREAK_SCHEMA,
     alert_changes,
     current_streaks,
     silent_services,
@@ -18,13 +16,8 @@ from pulsekeep.operators.monitoring import (
 )
 from pulsekeep.runtime import cached
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import AppendTable, ReplacedTable
 from pulsekeep.streaming.schedule import Schedule
 
-ALERT_LOG = "error_alerts"
-ERROR_STREAKS = "error_streaks"
-SILENT_SERVICES = "silent_services"
-
 
 def stream_error_alerts(store: Store, metrics: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Log when a service's error rate has stayed high, and when it recovers. Samples arrive in ``id`` order.
@@ -32,24 +25,18 @@ def stream_error_alerts(store: Store, metrics: DataFrame, schedule: Schedule) ->
     The runs in progress are kept in a table. Per-key stream state would send all samples of the
     busiest service through one task; this way they are cut into slices.
     """
-    log = AppendTable(store.curated / ALERT_LOG)
-    streaks = ReplacedTable(store.state / ERROR_STREAKS, StructType.fromDDL(STREAK_SCHEMA))
+    streaks = store.error_streaks
 
     def follow(samples: DataFrame, batch: str) -> None:
         # The runs are written last, so a replay either starts from the same runs or has nothing to do.
         if not streaks.has_batch(batch):
             with cached(with_error_streaks(samples, streaks.read())) as streaked:
-                log.append(alert_changes(streaked), batch, rebalance=True)
+                store.error_alerts.append(alert_changes(streaked), batch, rebalance=True)
                 streaks.replace(current_streaks(streaked), batch)
 
     return schedule.start(metrics, follow)
 
 
-def read_alert_log(store: Store) -> DataFrame:
-    """The changes that :func:`stream_error_alerts` has logged."""
-    return AppendTable(store.curated / ALERT_LOG).read()
-
-
 def stream_silent_services(
     store: Store,
     metrics: DataFrame,
@@ -62,7 +49,6 @@ def stream_silent_services(
     The clock is ``now`` if given, else the wall clock. Samples from its future are ignored. The
     state is one time per service.
     """
-    table = ReplacedTable(store.curated / SILENT_SERVICES)
     clock = from_micros(F.unix_micros(F.current_timestamp())) if now is None else instant(now)
     last_seen = (
         metrics.where(F.col("event_time") <= clock).groupBy("service_name").agg(F.max("event_time").alias("last_seen_at"))
@@ -72,11 +58,6 @@ def stream_silent_services(
         with cached(seen):
             # The state is saved only as it is read, and a join with an empty catalogue reads nothing.
             seen.count()
-            table.replace(silent_services(store.services.read(), seen, now or utc_now(), allowed_silence))
+            store.silent_services.replace(silent_services(store.services.read(), seen, now or utc_now(), allowed_silence))
 
     return schedule.start(last_seen, publish, mode="complete")
-
-
-def read_silent_services(store: Store) -> DataFrame:
-    """The list that :func:`stream_silent_services` published last."""
-    return ReplacedTable(store.curated / SILENT_SERVICES).read()

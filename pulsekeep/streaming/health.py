@@ -10,15 +10,12 @@ from pulsekeep.functions.times import utc_now
 from pulsekeep.jobs.curated import merge_totals
 from pulsekeep.jobs.health import publish_health
 from pulsekeep.operators.health import scored
-from pulsekeep.operators.rollups import WINDOW_KEYS, window_figures, window_totals
+from pulsekeep.operators.rollups import WINDOW_KEYS, window_totals
 from pulsekeep.operators.totals import event_totals, mean_of
 from pulsekeep.runtime import cached
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import DailyTable
 from pulsekeep.streaming.schedule import Schedule
 
-METRIC_WINDOWS = "metric_windows"
-
 
 def stream_service_health(
     store: Store, metrics: DataFrame, incidents: DataFrame, schedule: Schedule, clock: Callable[[], datetime] = utc_now
@@ -45,15 +42,9 @@ def stream_metric_windows(store: Store, metrics: DataFrame, schedule: Schedule)
 
     The stored table is the only state, so a sample corrects its windows however late it is.
     """
-    table = DailyTable(store.curated / METRIC_WINDOWS)
 
     def update(samples: DataFrame, batch: str) -> None:
         with cached(window_totals(samples, store.services.read())) as added:
-            merge_totals(table, added, WINDOW_KEYS, [mean_of("error_rate")], batch)
+            merge_totals(store.metric_windows, added, WINDOW_KEYS, [mean_of("error_rate")], batch)
 
     return schedule.start(metrics, update)
-
-
-def read_metric_windows(store: Store) -> DataFrame:
-    """The windows that :func:`stream_metric_windows` has stored."""
-    return window_figures(DailyTable(store.curated / METRIC_WINDOWS).read())

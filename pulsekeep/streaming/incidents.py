@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekeep.functions.times import in_micros, shifted
-from pulsekeep.jobs.curated import dates_of
 from pulsekeep.operators.incidents import BURST_PAUSE, merge_bursts, single_bursts
 from pulsekeep.operators.rollups import incident_hour_figures, incident_hour_totals
 from pulsekeep.runtime import cached
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import DATE_COLUMN, DailyTable
+from pulsekeep.sources.tables import DATE_COLUMN, dates_of
 from pulsekeep.streaming.schedule import Schedule
 
-INCIDENT_BURSTS = "incident_bursts"
-INCIDENT_HOURS = "incident_hours"
-
 
 def stream_incident_bursts(store: Store, incidents: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Fold incidents into a stored table of bursts per service. A late one may join two bursts.
 
     Bursts are filed under the date they begin on, and only dates that can change are rewritten.
     """
-    table = DailyTable(store.curated / INCIDENT_BURSTS)
+    table = store.incident_bursts
 
     def fold(rows: DataFrame, batch: str) -> None:
         with cached(_dated(single_bursts(rows), "first_at")) as bursts:
@@ -38,11 +34,6 @@ def stream_incident_bursts(store: Store, incidents: DataFrame, schedule: Schedul
     return schedule.start(incidents, fold)
 
 
-def read_incident_bursts(store: Store) -> DataFrame:
-    """The bursts that :func:`stream_incident_bursts` has stored, open ones included."""
-    return DailyTable(store.curated / INCIDENT_BURSTS).read().drop(DATE_COLUMN)
-
-
 def stream_incident_metrics(store: Store, metrics: DataFrame, incidents: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep a table of how each service behaved in the hours in which it had incidents.
 
@@ -50,7 +41,7 @@ def stream_incident_metrics(store: Store, metrics: DataFrame, incidents: DataFra
     kept or paired. The state is one small row per service and hour. Because either side may be late
     by any amount it never expires; use Spark's RocksDB state store, which keeps it on disk.
     """
-    table = DailyTable(store.curated / INCIDENT_HOURS)
+    table = store.incident_hours
 
     def upsert(changed: DataFrame, batch: str) -> None:
         with cached(_dated(incident_hour_figures(changed), "hour_start")) as hours:
@@ -62,11 +53,6 @@ def stream_incident_metrics(store: Store, metrics: DataFrame, incidents: DataFra
     return schedule.start(incident_hour_totals(metrics, incidents), upsert, mode="update")
 
 
-def read_incident_hours(store: Store) -> DataFrame:
-    """The hours that :func:`stream_incident_metrics` has stored."""
-    return DailyTable(store.curated / INCIDENT_HOURS).read().drop(DATE_COLUMN)
-
-
 def _dated(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DATE_COLUMN, F.col(time).cast("date"))
 

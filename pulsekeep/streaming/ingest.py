@@ -12,10 +12,9 @@ from pulsekeep.operators.validation import is_accepted
 from pulsekeep.runtime import cached, concurrently
 from pulsekeep.schemas import METRICS, Kind
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import DATE_COLUMN, AppendTable
+from pulsekeep.sources.tables import DATE_COLUMN
 from pulsekeep.streaming.schedule import Schedule
 
-DISTINCT_METRICS = "distinct_metrics"
 RETRY_WINDOW = timedelta(minutes=10)
 
 
@@ -32,7 +31,7 @@ def stream_drop_retries(
     A micro-batch is compared with the samples kept around its own arrival times. Spark's watermark
     deduplication would do the same, but would lose a new sample whose receiver's clock was behind.
     """
-    table = AppendTable(store.curated / DISTINCT_METRICS)
+    table = store.distinct_metrics
 
     def keep_new(rows: DataFrame, batch: str) -> None:
         with cached(judged(rows, METRICS).drop("payload")) as checked:
@@ -47,13 +46,8 @@ def stream_drop_retries(
                 new = new.join(recent, METRICS.columns, "anti")
             concurrently(
                 store.spark,
-                lambda: quarantine(store, DISTINCT_METRICS, checked, batch),
+                lambda: quarantine(store, "distinct_metrics", checked, batch),
                 lambda: table.append(new, batch, rebalance=True),
             )
 
     return schedule.start(payloads, keep_new)
-
-
-def read_distinct_metrics(store: Store) -> DataFrame:
-    """The samples that :func:`stream_drop_retries` has kept."""
-    return AppendTable(store.curated / DISTINCT_METRICS).read().select(*METRICS.columns)
