@@ -85,10 +85,10 @@ def matched_tokens(text: Column, spellings: Mapping[str, str | None]) -> Column:
     """
     groups: list[str] = []
     pattern = rf"(?s)\A(?:\{{{_members_pattern(spellings, '', groups)}(\}}){_SPACE}\z|.*)"
-    # One line per token, and a last one for the closing brace, which only a match captures.
+    # The tokens, which hold no tabs, and then the closing brace, which only a match captures.
     numbers = [groups.index(path) + 1 for path in spellings] + [len(groups) + 1]
-    lines = F.regexp_replace(text, pattern, "\n".join(f"${number}" for number in numbers))
-    return let(lines, lambda found: F.when(found.endswith("}"), F.split(found, "\n")))
+    joined = F.regexp_replace(text, pattern, "\t".join(f"${number}" for number in numbers))
+    return let(joined, lambda found: F.when(found.endswith("}"), F.split(found, "\t")))
 
 
 def _members_pattern(spellings: Mapping[str, str | None], parent: str, groups: list[str]) -> str:

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 
 def dated_key(prefix: str, moment: Column, uuid: Column) -> Column:
     """``PREFIX/YYYY/MM/DD/YYYYMMDDTHHMMSSZ-UUID.json``."""
-    dated = F.regexp_replace(moment.cast("string"), r"(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+).*", "$1/$2/$3/$1$2$3T$4$5$6Z")
-    return F.concat(F.lit(f"{prefix}/"), dated, F.lit("-"), uuid, F.lit(".json"))
+    text = moment.cast("string")
+    day, clock = F.substring(text, 1, 10), F.substring(text, 12, 8)
+    folder = F.replace(day, F.lit("-"), F.lit("/"))
+    stamp = F.concat(F.replace(day, F.lit("-")), F.lit("T"), F.replace(clock, F.lit(":")))
+    return F.concat(F.lit(f"{prefix}/"), folder, F.lit("/"), stamp, F.lit("Z-"), uuid, F.lit(".json"))
 
 
 def name_based_uuid(name: Column) -> Column:
     """A version 3 UUID: the same name always gives the same one."""
-    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    digits = F.md5(name).substr
+    version, variant = F.concat(F.lit("3"), digits(14, 3)), F.concat(F.lit("8"), digits(18, 3))
+    return F.concat_ws("-", digits(1, 8), digits(9, 4), version, variant, digits(21, 12))
 
 
 def key_folder(key: Column) -> Column:

@@ -16,7 +16,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def filter_barrier(value: Column) -> Column:
-    """The same value, as a top-level column that will be filtered on.
+    """The same value, as a top-level column that no filter is pushed into.
 
     Spark pushes a filter below a projection by copying the projection's expressions into it, which
     would parse each body once per mention. A filter on a generator's output stays where it is.

@@ -52,7 +52,8 @@ def ingest_events(store: Store, kind: Kind, payloads: DataFrame, batch: str) ->
         accepted = _accepted_with_ids(checked, table.highest_id())
 
         def append_and_archive() -> None:
-            table.append(accepted, batch, rebalance=True)
+            # Ranges of time put the stragglers of each past date into few files and spread the rest evenly.
+            table.append(accepted.repartitionByRange("event_time", "id"), batch)
             archive_raw(store, kind, checked, batch)
 
         concurrently(store.spark, lambda: quarantine(store, kind.name, checked, batch), append_and_archive)

@@ -5,6 +5,7 @@ A row and an object match if they are equal in every stored value. Repeats match
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,17 @@ def object_sizes(objects: DataFrame) -> DataFrame:
 
 def list_objects(sizes: DataFrame, prefixes: Sequence[str], limit: int | None = None) -> DataFrame:
     """The objects under each ``key_prefix``, by key. A ``limit`` keeps the first keys of each prefix."""
-
-    def under(prefix: str) -> DataFrame:
-        found = sizes.where(F.col("object_key").startswith(prefix)).select(F.lit(prefix).alias("key_prefix"), "*")
-        return found if limit is None else found.orderBy("object_key").limit(limit)
-
-    return reduce(DataFrame.unionByName, map(under, prefixes)).orderBy("object_key")
+    key = F.col("object_key")
+    matching = F.array(*[F.when(key.startswith(prefix), prefix) for prefix in prefixes])
+    listed = (
+        sizes.where(reduce(or_, map(key.startswith, prefixes)))
+        .select(F.explode(matching).alias("key_prefix"), *sizes.columns)
+        .dropna(subset="key_prefix")
+    )
+    if limit is not None:
+        firsts = [listed.where(F.col("key_prefix") == prefix).orderBy(key).limit(limit) for prefix in prefixes]
+        listed = reduce(DataFrame.unionByName, firsts)
+    return listed.orderBy(key)
 
 
 def folder_summary(objects: DataFrame) -> DataFrame:
@@ -71,13 +77,12 @@ def uncovered_rows(metrics: DataFrame, incidents: DataFrame, objects: DataFrame)
     short = materialize(_balance(stored, objects).where(F.col("stored") > F.col("archived")))
     single = short.where(F.col("stored") == 1).select(F.col("lowest_id").alias("id"), *_CONTENT)
 
-    # As a struct, the content also compares equal in the other event type's null columns.
-    content = F.struct(*_CONTENT).alias("content")
-    repeated = short.where(F.col("stored") > 1).select(content, "lowest_id", "archived")
-    copies = materialize(stored.select("id", content).join(repeated, "content"))
-    ranked = ordered(copies.withColumn("event_type", F.col("content.event_type")), ["event_type", "lowest_id"], ["id"])
-    beyond = ranked.running_sum(place=F.lit(1)).rows.where(F.col("place") > F.col("archived"))
-    return single.unionByName(beyond.select("id", "content.*"))
+    # Stored on its own, so that Spark knows how small it is and can spare the tables a shuffle.
+    repeated = materialize(short.where(F.col("stored") > 1))
+    same_content = [stored[name].eqNullSafe(repeated[name]) for name in _CONTENT]
+    copies = materialize(stored.join(repeated, same_content).select(stored["id"], repeated["*"]))
+    ranked = ordered(copies, ["event_type", "lowest_id"], ["id"]).running_sum(place=F.lit(1)).rows
+    return single.unionByName(ranked.where(F.col("place") > F.col("archived")).select("id", *_CONTENT))
 
 
 def _stored_events(metrics: DataFrame, incidents: DataFrame) -> DataFrame:

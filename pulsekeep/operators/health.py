@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.decimals import TWO_PLACES, exact_mean, narrowed
+from pulsekeep.functions.times import from_micros
 from pulsekeep.operators.totals import event_totals, means
 from pulsekeep.schemas import SNAPSHOT_RECORD_SCHEMA, SUMMARY_SCHEMA
 
@@ -130,7 +131,7 @@ def end_of_day_health(metrics: DataFrame, incidents: DataFrame, first_date: date
 
 def score_changes(snapshot_records: DataFrame) -> DataFrame:
     """How each score moved since the snapshot just before, given the rows of ``Snapshots.read``."""
-    clock = F.convert_timezone(None, F.lit("UTC"), F.col("calculated_at").cast("timestamp").cast("timestamp_ntz"))
+    clock = from_micros(F.unix_micros(F.col("calculated_at").cast("timestamp_ltz")))
     records = snapshot_records.select(
         clock.alias("calculated_at"), "service_name", F.col("health_score").cast(TWO_PLACES).alias("health_score")
     )

@@ -1,13 +1,14 @@
 """Signs of trouble in the samples: high error rates that last, and services that fall silent."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import from_micros, in_micros, instant, to_micros
 from pulsekeep.operators.incidents import with_span
-from pulsekeep.operators.ordered import as_of, ordered
+from pulsekeep.operators.ordered import as_of, looking_back, ordered
 from pulsekeep.runtime import materialize
 
 # Trouble is this many samples in a row with an error rate above this percentage.
@@ -53,35 +54,36 @@ def error_rate_episodes(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def with_error_streaks(samples: DataFrame, streaks: DataFrame) -> DataFrame:
-    """Follow each service's run of high error rates through new samples, in ``id`` order.
+    """The new samples that begin, continue or end a run of high error rates, taken in ``id`` order.
 
-    ``streaks`` has the length of the run that each service was in before. Each of its rows comes
-    back with a null ``id``, so that :func:`current_streaks` also finds services without new samples.
-    Adds ``streak``, the run up to and including a row, and ``streak_before``.
+    Adds ``streak``, the length of the run with this sample, and ``streak_before``. Both stop counting
+    at :data:`SUSTAINED_SAMPLES`. ``streaks`` has the runs that services were in before. These take
+    part as that many high samples without an id, so that a service without news keeps its run.
     """
-    is_low = F.col("error_rate") <= HIGH_ERROR_RATE
-    rows = samples.select("service_name", "id", "event_time", "error_rate", (~is_low).cast("bigint").alias("weight"))
-    rows = rows.unionByName(streaks.withColumnRenamed("streak", "weight"), allowMissingColumns=True)
-    counted = (
-        ordered(rows, ["service_name"], ["id"])
-        .running_sum(highs=F.col("weight"))
-        .earlier_max(highs_at_last_low=F.when(is_low, F.col("highs")))
-        .rows
-    )
-    since_last_low = F.col("highs") - F.coalesce("highs_at_last_low", F.lit(0))
-    return counted.select(
-        "service_name",
-        "id",
-        "event_time",
-        "error_rate",
-        F.when(is_low, 0).otherwise(since_last_low).alias("streak"),
-        (since_last_low - F.col("weight")).alias("streak_before"),
+    earlier = streaks.select("service_name", F.explode(F.sequence(F.lit(1), "streak")).alias("place"))
+    rows = samples.select("service_name", "id", "event_time", "error_rate").unionByName(
+        earlier, allowMissingColumns=True
     )
+    is_high = F.coalesce(F.col("error_rate") > HIGH_ERROR_RATE, F.lit(True)).cast("int")
+
+    def add_streaks(padded: DataFrame, in_order: WindowSpec) -> DataFrame:
+        oldest_first = [F.lag("is_high", back, 0).over(in_order) for back in range(SUSTAINED_SAMPLES, 0, -1)]
+
+        def run_length(flags: list[Column]) -> Column:
+            return reduce(lambda length, flag: (length + 1) * flag, flags)
+
+        return padded.withColumns(
+            {"streak": run_length([*oldest_first[1:], F.col("is_high")]), "streak_before": run_length(oldest_first)}
+        )
+
+    flagged = rows.withColumn("is_high", is_high)
+    streaked = looking_back(flagged, ["service_name"], ["id", "place"], SUSTAINED_SAMPLES, add_streaks)
+    return streaked.where(F.col("streak") + F.col("streak_before") > 0).drop("is_high", "place")
 
 
 def alert_changes(streaked: DataFrame) -> DataFrame:
     """The rows of :func:`with_error_streaks` at which an alert is raised or cleared."""
-    is_open, was_open = F.col("streak") >= SUSTAINED_SAMPLES, F.col("streak_before") >= SUSTAINED_SAMPLES
+    is_open, was_open = F.col("streak") == SUSTAINED_SAMPLES, F.col("streak_before") == SUSTAINED_SAMPLES
     return streaked.where(F.col("id").isNotNull() & (is_open != was_open)).select(
         F.col("id").alias("metric_id"),
         "service_name",
@@ -93,8 +95,8 @@ def alert_changes(streaked: DataFrame) -> DataFrame:
 
 def current_streaks(streaked: DataFrame) -> DataFrame:
     """The services that are in a run after the rows of :func:`with_error_streaks`, with its length."""
-    latest = streaked.groupBy("service_name").agg(F.coalesce(F.max_by("streak", "id"), F.max("streak")).alias("streak"))
-    return latest.where(F.col("streak") > 0)
+    latest = F.coalesce(F.max_by("streak", "id"), F.max("streak"))
+    return streaked.groupBy("service_name").agg(latest.alias("streak")).where(F.col("streak") > 0)
 
 
 def reporting_gaps(metrics: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ class Ordered:
         """The greatest value of the rows before this one; null for the first."""
         return self._accumulate(values, F.max, F.greatest, -1)
 
-    def _slice_window(self) -> WindowSpec:
+    def slice_window(self) -> WindowSpec:
+        """A window over each slice of ``sliced``, not yet ordered."""
         return Window.partitionBy(*self.keys, *(["_is_cut", "_slice"] if self.has_cuts else []))
 
     def _accumulate(
@@ -65,7 +66,7 @@ class Ordered:
         combine: Callable[[Column, Column], Column],
         last_row: int,
     ) -> "Ordered":
-        so_far = self._slice_window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
+        so_far = self.slice_window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
         within = self.sliced.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
         if not self.has_cuts:
             return replace(self, sliced=within)
@@ -131,28 +132,43 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_s
     return spark.createDataFrame(fixed, cuts.schema), max(len(key_cuts) for key_cuts in fixed["_cuts"])
 
 
-def trailing_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], length: int, **values: Column) -> DataFrame:
-    """Add the sum of each value over the ``length`` rows just before; null where there are fewer.
+def looking_back(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    length: int,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+) -> DataFrame:
+    """Let ``compute(rows, window)`` add columns that depend on at most ``length`` rows before each row.
 
     The order must be unique within a key. Each slice borrows the last rows of the slice before it.
     """
     sequence = ordered(rows, keys, order, min_slice=length)
-    window = sequence._slice_window()
+    window = sequence.slice_window()
     padded = sequence.sliced.withColumn("_is_borrowed", F.lit(False))
     if sequence.has_cuts:
         from_end = F.row_number().over(window.orderBy(*[F.desc(name) for name in order]))
         tails = padded.where("_is_cut").withColumn("_from_end", from_end).where(F.col("_from_end") <= length)
         lent = tails.withColumns({"_slice": F.col("_slice") + 1, "_is_borrowed": F.lit(True)})
         padded = padded.unionByName(lent.drop("_from_end"))
+    computed = compute(padded, window.orderBy(*order))
+    return computed.where(~F.col("_is_borrowed")).drop("_is_borrowed", "_is_cut", "_slice")
 
-    in_order = window.orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        padded.withColumns({name: F.sum(value).over(so_far) - value for name, value in values.items()})
-        .withColumns({name: F.col(name) - F.lag(name, length).over(in_order) for name in values})
-        .where(~F.col("_is_borrowed"))
-        .select(*rows.columns, *values)
-    )
+
+def trailing_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], length: int, **values: Column
+) -> DataFrame:
+    """Add the sum of each value over the ``length`` rows just before; null where there are fewer.
+
+    It is the difference of two running sums. A sliding frame would add all its rows again for each row.
+    """
+
+    def add_sums(padded: DataFrame, in_order: WindowSpec) -> DataFrame:
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        running = padded.withColumns({name: F.sum(value).over(so_far) - value for name, value in values.items()})
+        return running.withColumns({name: F.col(name) - F.lag(name, length).over(in_order) for name in values})
+
+    return looking_back(rows, keys, order, length, add_sums)
 
 
 def as_of(rows: DataFrame, history: DataFrame, key: str, time: str, row_id: str, value: str) -> DataFrame:

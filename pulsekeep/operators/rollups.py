@@ -47,15 +47,15 @@ def incident_hour_figures(totals: DataFrame) -> DataFrame:
 def window_totals(metrics: DataFrame, services: DataFrame) -> DataFrame:
     """Sample totals of the registered services per environment and sliding window.
 
-    Samples are first totalled per service and slide. That shrinks a busy service before the
-    catalogue lookup, and only totals, not samples, are copied into the windows that overlap.
+    Samples are totalled per slide first, so that only totals are copied into the windows that overlap.
+    If the catalogue is too large to broadcast, adaptive execution splits a busy service in the lookup.
     """
     slide = in_micros(WINDOW_SLIDE)
-    slides = metrics.withColumn("slide", floor_to(to_micros(F.col("event_time")), slide))
+    located = services.select("service_name", "environment").join(metrics, "service_name")
+    slides = located.withColumn("slide", floor_to(to_micros(F.col("event_time")), slide))
     starts = F.array(*[from_micros(F.col("slide") - back) for back in range(0, in_micros(WINDOW_LENGTH), slide)])
     windowed = (
-        sample_totals(slides, ["service_name", "slide"])
-        .join(services.select("service_name", "environment"), "service_name")
+        sample_totals(slides, ["environment", "slide"])
         .withColumn("window_start", F.explode(starts))
         .withColumn("event_date", F.col("window_start").cast("date"))
         .select(*WINDOW_KEYS, "metric_count", "total_requests", "sum_error_rate", "max_response_time_ms")

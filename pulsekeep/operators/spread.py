@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import floor_to, in_micros
@@ -91,19 +91,27 @@ def _follow_counts(incidents: DataFrame, reach: int) -> DataFrame:
     times per slot, and an incident meets each team mate that is in trouble at that time once,
     however many incidents that one reported.
     """
-    starts = incidents.select("team", floor_to(F.col("start"), reach).alias("slot"), "service_name", "start")
+    slot = floor_to(F.col("start"), reach).alias("slot")
+    starts = incidents.groupBy("team", slot, "service_name", "start").count()
     unknown = F.lit(None).cast("bigint")
     this_slot = F.struct("slot", F.col("start").alias("here"), unknown.alias("before"))
     next_slot = F.struct((F.col("slot") + reach).alias("slot"), unknown.alias("here"), F.col("start").alias("before"))
+
+    def is_followed(earliest: str, latest: str) -> Column:
+        return (F.col("first_here") < F.col(latest)) | (F.col("last_before") >= F.col(earliest) - reach)
+
+    # Sources that nothing in the slot follows are left out first, such as all with one stuck clock.
+    extremes = starts.groupBy("team", "slot").agg(F.min("start").alias("earliest"), F.max("start").alias("latest"))
     sources = (
         starts.select("team", F.col("service_name").alias("source"), F.inline(F.array(this_slot, next_slot)))
         .groupBy("team", "slot", "source")
         .agg(F.min("here").alias("first_here"), F.max("before").alias("last_before"))
+        .join(extremes, ["team", "slot"])
+        .where(is_followed("earliest", "latest"))
     )
-    follows = (F.col("first_here") < F.col("start")) | (F.col("last_before") >= F.col("start") - reach)
     return (
-        starts.join(sources, ["team", "slot"])
-        .where(follows & (F.col("service_name") != F.col("source")))
+        starts.join(materialize(sources), ["team", "slot"])
+        .where(is_followed("start", "start") & (F.col("service_name") != F.col("source")))
         .groupBy(F.col("service_name").alias("follower"), "source")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("count").alias("weight"))
     )

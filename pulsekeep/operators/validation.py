@@ -78,7 +78,8 @@ def with_readings(rows: DataFrame, fields: Mapping[str, Field | None]) -> DataFr
     """Add ``_readings``, the :func:`~pulsekeep.functions.documents.readings` of ``body``."""
     allow_repeated_fields(rows.sparkSession)
     usual, readings = _reading_steps(tuple(fields.items()))
-    return rows.withColumn("_usual", usual).select(*rows.columns, readings.alias("_readings"))
+    read = rows.withColumn("_usual", usual).select(*rows.columns, readings.alias("_readings"))
+    return read.withColumn("_readings", filter_barrier(F.col("_readings")))
 
 
 def with_verdict(rows: DataFrame, well_formed: Column, rules: Mapping[str, Column]) -> DataFrame:
@@ -95,7 +96,7 @@ def with_verdict(rows: DataFrame, well_formed: Column, rules: Mapping[str, Colum
         .when(F.col("outcome") == MALFORMED, F.array(_error("body", F.lit(MALFORMED))))
         .otherwise(F.filter(by_field, lambda error: error["rule"].isin(*TABLE_RULES) == is_valid()))
     )
-    return rows.withColumn("outcome", filter_barrier(outcome)).withColumn("errors", errors)
+    return rows.withColumn("outcome", outcome).withColumn("errors", errors)
 
 
 def _error(field: str, rule: Column) -> Column:

@@ -74,7 +74,7 @@ READ_RAW_ZONE_SQL = f"""
 
 def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw object as a typed event, or flagged as unusable."""
-    return raw_events(Dataset(spark, data_dir).raw_objects)
+    return raw_events(Dataset(spark, data_dir).raw_objects_to_parse)
 
 
 LIST_ZONE_OBJECTS_SQL = """
@@ -96,7 +96,7 @@ RESTORE_FROM_RAW_ZONE_SQL = f"SELECT * FROM {sql.health(_archived_sql('metrics')
 def restore_from_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both event tables from the raw objects alone; the health of the restored tables."""
     store = new_store(spark)
-    archive.restore_from_raw_zone(store, Dataset(spark, data_dir).raw_objects)
+    archive.restore_from_raw_zone(store, Dataset(spark, data_dir).raw_objects_to_parse)
     return scored(event_totals(store.metrics.read(), store.incidents.read())).select(*HEALTH_COLUMNS, "metric_count")
 
 
@@ -123,7 +123,7 @@ RECONCILE_RAW_ZONE_SQL = " UNION ALL ".join(_reconcile_sql(*event_table) for eve
 def reconcile_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tables and the raw zone each lack of the other, per event type, service and day."""
     data = Dataset(spark, data_dir)
-    return reconcile(data.metrics, data.incidents, data.raw_objects)
+    return reconcile(data.metrics, data.incidents, data.raw_objects_to_parse)
 
 
 def _repair_sql(kind: str, table: str, values: str) -> str:

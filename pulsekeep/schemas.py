@@ -75,7 +75,7 @@ PAYLOAD_SCHEMA = _struct(seq=LongType(), ingested_at=TimestampNTZType(), body=St
 OBJECT_SCHEMA = _struct(object_key=StringType(), body=StringType())
 
 # How many samples in a row a service has reported a high error rate.
-STREAK_SCHEMA = _struct(service_name=StringType(), streak=LongType())
+STREAK_SCHEMA = _struct(service_name=StringType(), streak=IntegerType())
 
 SNAPSHOT_RECORD_SCHEMA = _struct(
     service_name=StringType(),

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from pulsekeep.schemas import INCIDENTS, KINDS, METRICS, OBJECT_SCHEMA, PAYLOAD_SCHEMA, SERVICES, Kind
 from pulsekeep.sources.store import Store
 
+RAW_OBJECTS = "raw_objects"
 PAYLOAD_LOGS = {SERVICES: "service_payloads", METRICS: "metric_payloads", INCIDENTS: "incident_payloads"}
 
 # Below this many bytes per core, a Parquet table has too few row groups to occupy every core.
@@ -40,7 +41,12 @@ class Dataset:
 
     @property
     def raw_objects(self) -> DataFrame:
-        return self._store.raw.objects() if self._is_store else self._bodies("raw_objects", OBJECT_SCHEMA)
+        return self._store.raw.objects() if self._is_store else self._exported(RAW_OBJECTS, OBJECT_SCHEMA)
+
+    @property
+    def raw_objects_to_parse(self) -> DataFrame:
+        """The same rows, in enough partitions to parse them on all cores."""
+        return self.raw_objects if self._is_store else self._bodies(RAW_OBJECTS, OBJECT_SCHEMA)
 
     @property
     def all_payloads(self) -> dict[Kind, DataFrame]:

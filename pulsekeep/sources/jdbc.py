@@ -1,6 +1,8 @@
 """Tables in a relational database."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -44,16 +46,12 @@ class JdbcTable:
         return cls(url, table, settings, connections)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent.
-
-        Each task commits on its own, so a task that is lost just after its commit inserts its rows
-        again. Give the table a key on ``id`` where that must be caught.
-        """
-        self._write(rows, "append")
+        """Add rows with unique ids, all or none. The table is created if it is absent."""
+        self._publish(rows, first=[])
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table, keeping its keys and grants, and then add rows as :meth:`append` does."""
-        self._write(rows, "overwrite")
+        """Like :meth:`append`, but the same transaction first empties the table."""
+        self._publish(rows, first=[f"DELETE FROM {self.table}"])
 
     def read(self, spark: SparkSession, split_by: str = "id") -> DataFrame:
         """Scan the table over several connections, each taking a range of an integer column.
@@ -72,10 +70,39 @@ class JdbcTable:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         return spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **options)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {"truncate": "true", "batchsize": "10000", "numPartitions": self.connections}
+    def _publish(self, rows: DataFrame, first: list[str]) -> None:
+        """Tasks fill a staging table, and one transaction moves its rows over.
+
+        Tasks commit one by one, and one that is lost after its commit inserts its rows again. Those
+        copies stay behind in the staging table, and readers never see a part of the rows.
+        """
+        staging = f"{self.table}_{uuid.uuid4().hex[:8]}"
+        self._write(rows.limit(0), self.table, "ignore")
+        self._write(rows.limit(0), staging, "error")
+        with closing(self._connect(rows.sparkSession)) as connection:
+            connection.setAutoCommit(False)
+            statement, quote = connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
+            try:
+                self._write(rows, staging, "append")
+                for sql in (*first, f"INSERT INTO {self.table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"):
+                    statement.executeUpdate(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
+                statement.executeUpdate(f"DROP TABLE {staging}")
+                connection.commit()
+
+    def _connect(self, spark: SparkSession):
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"batchsize": "10000", "numPartitions": self.connections}
         text_types = ", ".join(f"{name} {_TEXT_TYPES[name]}" for name in rows.columns if name in _TEXT_TYPES)
         if text_types:
             options["createTableColumnTypes"] = text_types
         options |= self.options
-        rows.write.format("jdbc").options(url=self.url, dbtable=self.table, **options).mode(mode).save()
+        rows.write.format("jdbc").options(url=self.url, dbtable=table, **options).mode(mode).save()

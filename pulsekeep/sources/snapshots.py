@@ -95,7 +95,7 @@ class Snapshots:
         )
         records = files.select("object_key", "file", F.posexplode_outer("document.records").alias("index", "record"))
         record_no = (F.col("records_before") + F.col("index") + 1).cast("int").alias("record_no")
-        return records.join(starts.hint("shuffle_hash"), "file").select(
+        return records.join(starts, "file").select(
             "object_key", "dataset", "calculated_at", record_no, "record.*"
         )
 

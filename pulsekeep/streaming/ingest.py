@@ -47,7 +47,7 @@ def stream_drop_retries(
             concurrently(
                 store.spark,
                 lambda: quarantine(store, "distinct_metrics", checked, batch),
-                lambda: table.append(new, batch, rebalance=True),
+                lambda: table.append(new, batch),
             )
 
     return schedule.start(payloads, keep_new)

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from pulsekeep.sources.jdbc import JdbcTable, embedded_database
 from tests.builders import incident, incidents, sample, samples, settings
@@ -23,6 +24,20 @@ def test_appending_adds_and_replacing_does_not(spark, table):
     assert (table.read(spark).dtypes, sorted_rows(table.read(spark))) == (rows.dtypes, sorted_rows(rows))
 
 
+def test_rows_that_a_retried_task_inserts_twice_arrive_once(spark, table):
+    rows = incidents(spark, incident(), incident())
+    table.append(rows.union(rows))
+    assert sorted_rows(table.read(spark)) == sorted_rows(rows)
+
+
+def test_a_failed_replace_keeps_the_old_rows(spark, table):
+    old = incidents(spark, incident("old"))
+    table.append(old)
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        table.replace(incidents(spark, incident("new"), incident("x" * 1000)))
+    assert sorted_rows(table.read(spark)) == sorted_rows(old)
+
+
 def test_a_split_scan_neither_loses_nor_repeats_rows_whatever_the_gaps(spark, table):
     for first_id in (-(2**62), 0, 2**62):
         table.append(incidents(spark, incident(), incident(), first_id=first_id))
