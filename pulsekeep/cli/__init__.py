@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pulsekeep.cli import batch, reports, streams
+from pulsekeep.cli import batch, learning, reports, streams
 from pulsekeep.runtime import create_session
 
 
@@ -12,7 +12,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="pulsekeep", description="Service telemetry on Spark.")
     choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for run, options in (*batch.command.all, *streams.command.all, *reports.command.all):
+    for run, options in (*batch.command.all, *streams.command.all, *learning.command.all, *reports.command.all):
         summary = inspect.getdoc(run)
         choice = choices.add_parser(run.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary)
         choice.set_defaults(run=run)

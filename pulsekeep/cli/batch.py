@@ -6,13 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekeep.cli.options import BATCH, KIND, KIND_BY_NAME, NOW, OUTPUT, SOURCE, STORE, Commands, Option, clock, deliver, moment
+from pulsekeep.cli.options import (
+    BATCH,
+    INGESTED_BATCH,
+    KIND,
+    KIND_BY_NAME,
+    NOW,
+    OUTPUT,
+    SOURCE,
+    STORE,
+    Commands,
+    Option,
+    clock,
+    deliver,
+)
 from pulsekeep.jobs import archive, curated, dashboard, health, storage
 from pulsekeep.jobs import ingest as intake
-from pulsekeep.models import incident_type, risk
 from pulsekeep.operators.batches import as_requests
 from pulsekeep.operators.validation import accepted_payloads
-from pulsekeep.runtime import materialize
 from pulsekeep.schemas import KINDS, SERVICES, SUMMARY_TABLE, Kind
 from pulsekeep.sources import landing
 from pulsekeep.sources.dataset import Dataset
@@ -30,7 +41,6 @@ DATES = [
     Option("--first-date", type=date.fromisoformat, required=True),
     Option("--last-date", type=date.fromisoformat, required=True),
 ]
-CUTOFF = Option("--cutoff", type=moment, required=True, help="learn from the time before this, and measure on the rest")
 
 
 @command(STORE)
@@ -50,13 +60,15 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
 def load_database(spark: SparkSession, arguments: Namespace) -> None:
     """Fill a new store from the database that spark.pulsekeep.jdbc.url names."""
     tables = [JdbcTable.from_settings(spark, kind.table).read(spark) for kind in KINDS]
-    storage.load_tables(Store(spark, arguments.store), *[t.withColumnRenamed("timestamp", "event_time") for t in tables])
+    renamed = [table.withColumnRenamed("timestamp", "event_time") for table in tables]
+    storage.load_tables(Store(spark, arguments.store), *renamed)
 
 
 @command(STORE, Option("--table", required=True, choices=[*(kind.table for kind in KINDS), SUMMARY_TABLE]))
 def export_database(spark: SparkSession, arguments: Namespace) -> None:
     """Replace the rows of a table in the database that spark.pulsekeep.jdbc.url names."""
-    JdbcTable.from_settings(spark, arguments.table).replace(Store(spark, arguments.store).tables[arguments.table].read())
+    rows = Store(spark, arguments.store).tables[arguments.table].read()
+    JdbcTable.from_settings(spark, arguments.table).replace(rows)
 
 
 @command(
@@ -67,7 +79,7 @@ def export_database(spark: SparkSession, arguments: Namespace) -> None:
 )
 def land(spark: SparkSession, arguments: Namespace) -> None:
     """Number bare request bodies in the order of their files and lines, ready for ingest."""
-    lines = materialize(landing.read_lines(spark, arguments.bodies))
+    lines = landing.read_lines(spark, arguments.bodies)
     landing.write_payloads(as_requests(lines, arguments.first_seq, clock(arguments)), arguments.landing)
 
 
@@ -96,7 +108,7 @@ def ingest_and_score(spark: SparkSession, arguments: Namespace) -> None:
     _announce(health.payloads_to_health(store, _landed(spark, arguments), arguments.batch, clock(arguments)))
 
 
-@command(STORE, NOW, Option("--incremental", action="store_true", help="read only the events added since the last such run"))
+@command(STORE, NOW, Option("--incremental", action="store_true", help="read only what is new since the last such run"))
 def score(spark: SparkSession, arguments: Namespace) -> None:
     """Score every service, replace the summary table and add a snapshot."""
     store, now = Store(spark, arguments.store), clock(arguments)
@@ -132,7 +144,7 @@ def curate(spark: SparkSession, arguments: Namespace) -> None:
     curated.publish_latency_sketches(store, metrics)
 
 
-@command(STORE, BATCH, OUTPUT)
+@command(STORE, INGESTED_BATCH, OUTPUT)
 def merge_late(spark: SparkSession, arguments: Namespace) -> None:
     """Add the samples of a batch that was ingested after the last `curate` to the hourly rollup."""
     store = Store(spark, arguments.store)
@@ -179,24 +191,6 @@ def compact(spark: SparkSession, arguments: Namespace) -> None:
     archive.compact_raw_zone(store, store.raw.loose(arguments.folder))
 
 
-@command(STORE, CUTOFF, NOW)
-def train_risk(spark: SparkSession, arguments: Namespace) -> None:
-    """Train and save the model of service risk."""
-    store = Store(spark, arguments.store)
-    cases = materialize(risk.risk_cases(store.metrics.read(), store.incidents.read()))
-    run = risk.train_risk_model(store, cases, arguments.cutoff, clock(arguments))
-    print(f"saved {run.folder.path}: {run.quality}")
-
-
-@command(STORE, CUTOFF)
-def train_incident_types(spark: SparkSession, arguments: Namespace) -> None:
-    """Train and save the model that suggests incident types."""
-    store = Store(spark, arguments.store)
-    cases = materialize(incident_type.incident_cases(store.incidents.read(), store.metrics.read()))
-    run = incident_type.train_type_model(store, cases, arguments.cutoff)
-    print(f"saved {run.folder.path}: {run.quality}")
-
-
 def _landed(spark: SparkSession, arguments: Namespace) -> dict[Kind, DataFrame]:
     folders = {kind: getattr(arguments, kind.name) for kind in KINDS}
     return {kind: landing.read_payloads(spark, folder) for kind, folder in folders.items() if folder}

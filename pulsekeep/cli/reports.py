@@ -2,19 +2,37 @@
 
 import inspect
 from argparse import Namespace
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from pulsekeep.cli.options import OUTPUT, SHOWN_ROWS, STORE, Commands, Option, deliver
+from pulsekeep.cli.options import (
+    INGESTED_BATCH,
+    KIND_BY_NAME,
+    OUTPUT,
+    SHOWN_ROWS,
+    STORE,
+    Commands,
+    Option,
+    deliver,
+    moment,
+)
+from pulsekeep.jobs import ingest
 from pulsekeep.jobs.storage import verify_storage
 from pulsekeep.operators import archive
 from pulsekeep.operators.health import score_changes
+from pulsekeep.operators.ingest_quality import rejects_by_rule
 from pulsekeep.plans.index import PLANS
+from pulsekeep.schemas import EVENT_KINDS, KINDS
 from pulsekeep.sources.object_tree import list_tree
 from pulsekeep.sources.store import Store
 
 command = Commands()
 
+# How a plan's keyword argument of each type is written on the command line.
+_READERS = {datetime: moment, date: date.fromisoformat, Decimal: Decimal, int: int, int | None: int}
+
 
 @command()
 def plans(_spark: SparkSession, _arguments: Namespace) -> None:
@@ -26,11 +44,17 @@ def plans(_spark: SparkSession, _arguments: Namespace) -> None:
 @command(
     Option("plan", choices=PLANS, metavar="PLAN"),
     Option("--data", required=True, help="a store, or a folder of exported tables"),
+    Option("--set", nargs="+", default=[], metavar="NAME=VALUE", help="the plan's times, dates and numbers"),
     OUTPUT,
 )
 def run(spark: SparkSession, arguments: Namespace) -> None:
     """Run a plan, such as metrics_summary, and give its result."""
-    deliver(PLANS[arguments.plan](spark, arguments.data), arguments)
+    plan = PLANS[arguments.plan]
+    readers = {name: _READERS.get(value.annotation) for name, value in inspect.signature(plan).parameters.items()}
+    given = dict(setting.partition("=")[::2] for setting in arguments.set)
+    if unknown := [name for name in given if readers.get(name) is None]:
+        raise SystemExit(f"{arguments.plan} has no setting {', '.join(unknown)}")
+    deliver(plan(spark, arguments.data, **{name: readers[name](text) for name, text in given.items()}), arguments)
 
 
 @command(STORE)
@@ -53,10 +77,29 @@ def verify(spark: SparkSession, arguments: Namespace) -> None:
 def list_objects(spark: SparkSession, arguments: Namespace) -> None:
     """List the objects of the raw zone, or the files of another, with their sizes."""
     store = Store(spark, arguments.store)
-    sizes = archive.object_sizes(store.raw.objects()) if arguments.zone == "raw" else list_tree(store.zones[arguments.zone])
+    if arguments.zone == "raw":
+        sizes = archive.object_sizes(store.raw.objects())
+    else:
+        sizes = list_tree(store.zones[arguments.zone])
     deliver(archive.list_objects(sizes, arguments.prefix, arguments.limit), arguments)
 
 
+@command(STORE, OUTPUT)
+def rejects(spark: SparkSession, arguments: Namespace) -> None:
+    """Count the quarantined requests by the rule they broke."""
+    quarantines = {kind: Store(spark, arguments.store).quarantine(kind.name) for kind in KINDS}
+    rejected = {kind: table.read() for kind, table in quarantines.items() if table.exists()}
+    if not rejected:
+        raise SystemExit(f"nothing has been ingested into {arguments.store}")
+    deliver(rejects_by_rule(rejected), arguments)
+
+
+@command(STORE, Option("--kind", required=True, choices=[kind.name for kind in EVENT_KINDS]), INGESTED_BATCH, OUTPUT)
+def receipts(spark: SparkSession, arguments: Namespace) -> None:
+    """Show what became of each request of an ingested batch."""
+    deliver(ingest.receipts(Store(spark, arguments.store), KIND_BY_NAME[arguments.kind], arguments.batch), arguments)
+
+
 @command(STORE, OUTPUT)
 def score_history(spark: SparkSession, arguments: Namespace) -> None:
     """Show how each score moved from one snapshot to the next."""

@@ -82,7 +82,9 @@ def _events(spark: SparkSession, arguments: Namespace, kind: Kind) -> DataFrame:
     return accepted_payloads(stream_payloads(spark, getattr(arguments, kind.name)), kind).withColumnRenamed("seq", "id")
 
 
-def _run(spark: SparkSession, arguments: Namespace, job: Callable[..., StreamingQuery], *inputs: object, **settings: object) -> None:
+def _run(
+    spark: SparkSession, arguments: Namespace, job: Callable[..., StreamingQuery], *inputs: object, **settings: object
+) -> None:
     store = Store(spark, arguments.store)
     init_tables(store)
     schedule = Schedule(arguments.checkpoint, None if arguments.once else arguments.interval)

@@ -33,11 +33,10 @@ def refresh_dashboard(store: Store, metrics: DataFrame, incidents: DataFrame) ->
             "service_health": services.select(*HEALTH_COLUMNS),
         }
 
-        def write(folder: Folder) -> None:
-            writes = [partial(rows.hint("rebalance").write.parquet, (folder / chart).path) for chart, rows in datasets.items()]
-            concurrently(store.spark, *writes)
+        def write(folder: Folder, chart: str) -> None:
+            datasets[chart].hint("rebalance").write.parquet((folder / chart).path)
 
-        store.dashboard.add(write)
+        store.dashboard.add(lambda folder: concurrently(store.spark, *[partial(write, folder, c) for c in CHARTS]))
 
 
 def read_dashboard(store: Store) -> dict[str, DataFrame]:
@@ -54,6 +53,7 @@ def dashboard_points(store: Store) -> DataFrame:
 
     def points(chart: str, rows: DataFrame) -> DataFrame:
         label, value = CHARTS[chart]
-        return rows.select(F.lit(chart), label, F.col(value).cast("decimal(22,2)")).toDF("chart", "label", "chart_value")
+        columns = rows.select(F.lit(chart), label, F.col(value).cast("decimal(22,2)"))
+        return columns.toDF("chart", "label", "chart_value")
 
     return reduce(DataFrame.unionByName, [points(chart, rows) for chart, rows in read_dashboard(store).items()])

@@ -94,4 +94,5 @@ def run_incremental_health_job(store: Store, now: datetime) -> Snapshot:
     until = store.metrics.commits.latest_number(), store.incidents.commits.latest_number()
     metrics = store.metrics.read_commits(int(counted[1]), until[0])
     incidents = store.incidents.read_commits(int(counted[2]), until[1])
-    return publish_health(store, add_to_health_totals(store, metrics, incidents, "metrics-{}-incidents-{}".format(*until)), now)
+    health = add_to_health_totals(store, metrics, incidents, f"metrics-{until[0]}-incidents-{until[1]}")
+    return publish_health(store, health, now)

@@ -75,11 +75,10 @@ def receipts(store: Store, kind: Kind, batch: str) -> DataFrame:
 
     A ``created`` receipt has the table row and the key of its raw object; a ``rejected`` one has neither.
     """
-    created = store.events(kind).read_with_origin(batch)
-    rejected = store.quarantine(kind.name).read(batch)
-    return created.select("seq", F.lit("created").alias("status"), "id", *kind.columns, object_key(kind, batch)).unionByName(
-        rejected.select("seq", F.lit("rejected").alias("status")), allowMissingColumns=True
-    )
+    stored = store.events(kind).read_with_origin(batch)
+    created = stored.select("seq", F.lit("created").alias("status"), "id", *kind.columns, object_key(kind, batch))
+    rejected = store.quarantine(kind.name).read(batch).select("seq", F.lit("rejected").alias("status"))
+    return created.unionByName(rejected, allowMissingColumns=True)
 
 
 def judged(payloads: DataFrame, kind: Kind) -> DataFrame:

@@ -24,7 +24,10 @@ def init_tables(store: Store) -> None:
 
 
 def load_tables(
-    store: Store, services: DataFrame | None = None, metrics: DataFrame | None = None, incidents: DataFrame | None = None
+    store: Store,
+    services: DataFrame | None = None,
+    metrics: DataFrame | None = None,
+    incidents: DataFrame | None = None,
 ) -> None:
     """Take over existing rows, ids included, into tables that nothing else has written to.
 

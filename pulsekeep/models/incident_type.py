@@ -43,7 +43,7 @@ def incident_cases(incidents: DataFrame, metrics: DataFrame) -> DataFrame:
         return F.coalesce((F.col(f"{span}_{signal}") - normal * count) / (count + 0.5), F.lit(0.0))
 
     features = [departure(span, signal).alias(f"{span}_{signal}") for span in list(SPANS)[1:] for signal in SIGNALS]
-    known = incidents.select(F.col("id").alias("incident_id"), "event_time", F.col("incident_type").alias("actual_type"))
+    known = incidents.select("id", "event_time", "incident_type").toDF("incident_id", "event_time", "actual_type")
     return known.join(sums.select("incident_id", F.struct(*features).alias("features")), "incident_id")
 
 
@@ -55,7 +55,8 @@ def train_type_model(store: Store, cases: DataFrame, cutoff: datetime) -> Run:
 
     model = None
     if len(types) > 1:
-        labelled = _as_examples(cases.where(is_past)).withColumn("label", F.array_position(F.lit(types), F.col("actual_type")) - 1)
+        label = F.array_position(F.lit(types), F.col("actual_type")) - 1
+        labelled = _as_examples(cases.where(is_past)).withColumn("label", label)
         model = LogisticRegression(**PARAMETERS).fit(labelled.where(F.col("label") >= 0))
 
     def share_right(guess: Column) -> Column:

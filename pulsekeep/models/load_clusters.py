@@ -17,7 +17,7 @@ MAX_ITERATIONS = 60
 
 
 def service_load_clusters(metrics: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each service's k-means ``cluster_id`` by its four standardised means, and its ``distance`` to the group's mean."""
+    """Each service's k-means ``cluster_id`` by its four standardised means, and its ``distance`` to the centre."""
     # Whole hundredths over a count make equal means equal doubles.
     means = [((F.col(f"sum_{name}") * 100).cast("double") / F.col("metric_count")).alias(name) for name in MEASURES]
     loads = materialize(sample_totals(metrics, ["service_name"]).select("service_name", "metric_count", *means))

@@ -4,20 +4,18 @@ import json
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml import Model, classification
 
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.store import Store
 
 _RECORD_FILE = "run.json"
-_MODEL_TYPES = {t.__name__: t for t in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)}
 
 
 @dataclass(frozen=True)
 class Run:
-    """A saved training run. ``model_type`` is None if there was nothing to learn from."""
+    """A saved training run of a Spark ML classifier. ``model_type`` is None if there was nothing to learn from."""
 
     folder: Folder
     model_type: str | None
@@ -25,7 +23,9 @@ class Run:
     quality: dict[str, Any]
 
     def load_model(self) -> Model | None:
-        return None if self.model_type is None else _MODEL_TYPES[self.model_type].load((self.folder / "model").pattern)
+        if self.model_type is None:
+            return None
+        return getattr(classification, self.model_type).load((self.folder / "model").pattern)
 
 
 class ModelRegistry:
@@ -35,7 +35,11 @@ class ModelRegistry:
         self._commits = Commits(store.models / name)
 
     def save(self, model: Model | None, settings: dict[str, Any], quality: dict[str, Any]) -> Run:
-        record = {"model_type": None if model is None else type(model).__name__, "settings": settings, "quality": quality}
+        record = {
+            "model_type": None if model is None else type(model).__name__,
+            "settings": settings,
+            "quality": quality,
+        }
 
         def write(folder: Folder) -> None:
             if model is not None:

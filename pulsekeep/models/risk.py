@@ -68,10 +68,12 @@ def risk_cases(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
     """
     hour = floor_to(to_micros(F.col("event_time")), HOUR).alias("hour")
     samples = metrics.select("service_name", hour, *[value.alias(name) for name, value in signal_values().items()])
+    reports = incidents.select("service_name", hour, F.lit(1).alias("incident"))
+    means = [F.avg(signal).alias(signal) for signal in SIGNALS]
     hours = (
-        samples.unionByName(incidents.select("service_name", hour, F.lit(1).alias("incident")), allowMissingColumns=True)
+        samples.unionByName(reports, allowMissingColumns=True)
         .groupBy("service_name", "hour")
-        .agg(F.count("cpu").alias("samples"), F.count("incident").alias("incidents"), *[F.avg(s).alias(s) for s in SIGNALS])
+        .agg(F.count("cpu").alias("samples"), F.count("incident").alias("incidents"), *means)
     )
 
     timeline = Window.partitionBy("service_name").orderBy("hour")
@@ -109,7 +111,9 @@ def settled_between(cases: DataFrame, start: datetime, end: datetime) -> DataFra
     return cases.where(F.col("hour_start").between(instant(start), instant(last_hour)))
 
 
-def train_risk_model(store: Store, cases: DataFrame, cutoff: datetime, end: datetime, candidate: Candidate = LOGISTIC) -> Run:
+def train_risk_model(
+    store: Store, cases: DataFrame, cutoff: datetime, end: datetime, candidate: Candidate = LOGISTIC
+) -> Run:
     """Learn from events before ``cutoff``, measure on the cases from there to ``end``, and save both."""
     training = settled_between(cases, datetime.min, cutoff)
     model = candidate.fit(training)
@@ -166,7 +170,8 @@ def run_risk_experiments(
 
 
 def _as_examples(cases: DataFrame) -> DataFrame:
-    return cases.withColumns({"features": array_to_vector(F.array("features.*")), "label": F.col("had_incident").cast("double")})
+    vector = array_to_vector(F.array("features.*"))
+    return cases.withColumns({"features": vector, "label": F.col("had_incident").cast("double")})
 
 
 def _with_risk(model: Model | None, cases: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import instant
 from pulsekeep.operators.ordered import ordered
+from pulsekeep.runtime import materialize
 
 
 def as_requests(bodies: DataFrame, first_seq: int, received_at: datetime) -> DataFrame:
     """Rows of ``place`` and ``body`` as requests, with ``seq`` counting up in the order of ``place``."""
-    received = bodies.withColumn("ingested_at", instant(received_at))
+    received = materialize(bodies.withColumn("ingested_at", instant(received_at)))
     numbered = ordered(received, ["ingested_at"], ["place"]).running_sum(number=F.lit(1)).rows
     return numbered.select((F.col("number") + (first_seq - 1)).alias("seq"), "ingested_at", "body")
 

@@ -77,9 +77,8 @@ def extend_history(history: DataFrame, registrations: DataFrame) -> DataFrame:
 
 
 def _history_rows(versions: DataFrame, valid_to: Column, is_current: Column) -> DataFrame:
-    return versions.select(
-        "service_name", "version_no", *ATTRIBUTES, "valid_from", valid_to.alias("valid_to"), is_current.alias("is_current")
-    )
+    ended = versions.withColumns({"valid_to": valid_to, "is_current": is_current})
+    return ended.select("service_name", "version_no", *ATTRIBUTES, "valid_from", "valid_to", "is_current")
 
 
 def incident_owners(incidents: DataFrame, registrations: DataFrame, services: DataFrame) -> DataFrame:
@@ -107,7 +106,9 @@ def catalog_coverage(services: DataFrame, metrics: DataFrame, incidents: DataFra
     counts = event_totals(metrics, incidents).select("service_name", "metric_count", "incident_count")
     known = counts.join(services, "service_name", "full").fillna(0, ["metric_count", "incident_count"])
     status = (
-        F.when(F.col("metric_count") > 0, "scored").when(F.col("incident_count") > 0, "incidents_only").otherwise("silent")
+        F.when(F.col("metric_count") > 0, "scored")
+        .when(F.col("incident_count") > 0, "incidents_only")
+        .otherwise("silent")
     )
     return known.select(
         "service_name",

@@ -51,7 +51,9 @@ def as_summary(health: DataFrame) -> DataFrame:
 
 def health_report(summary: DataFrame) -> DataFrame:
     """The short report for operators from the stored summary, worst first."""
-    return worst_first(summary.select("service_name", "avg_error_rate", "incident_count", "health_score", "calculated_at"))
+    return worst_first(
+        summary.select("service_name", "avg_error_rate", "incident_count", "health_score", "calculated_at")
+    )
 
 
 def health_score_by_service(summary: DataFrame) -> DataFrame:
@@ -126,7 +128,8 @@ def end_of_day_health(metrics: DataFrame, incidents: DataFrame, first_date: date
     until = F.coalesce(F.date_sub(F.lead("since").over(dates), 1), F.lit(last_date))
     sums = {name: F.sum(name).over(dates) for name in daily.columns if name not in ("service_name", "since")}
     cumulative = scored(daily.withColumns({**sums, "until": until}))
-    return cumulative.select(F.explode(F.sequence("since", "until")).alias("as_of_date"), *HEALTH_COLUMNS, "metric_count")
+    as_of_date = F.explode(F.sequence("since", "until")).alias("as_of_date")
+    return cumulative.select(as_of_date, *HEALTH_COLUMNS, "metric_count")
 
 
 def score_changes(snapshot_records: DataFrame) -> DataFrame:

@@ -128,7 +128,9 @@ def incident_metric_context(incidents: DataFrame, metrics: DataFrame) -> DataFra
 
 
 def span_sums(
-    incidents: DataFrame, metrics: DataFrame, marks: dict[str, Column], spans: dict[str, tuple[str, str]], **values: Column
+    incidents: DataFrame, metrics: DataFrame, marks: dict[str, Column], spans: dict[
+        str, tuple[str, str]
+    ], **values: Column
 ) -> DataFrame:
     """Sum sample ``values`` over spans of time around each incident, for its own service.
 

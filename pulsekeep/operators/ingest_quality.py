@@ -26,7 +26,27 @@ def outcomes_by_hour(payloads: Mapping[Kind, DataFrame]) -> DataFrame:
         for kind, rows in payloads.items()
     ]
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
-    return reduce(DataFrame.unionByName, outcomes).groupBy("kind", "hour_start").agg(F.count("*").alias("received"), *counts)
+    requests = reduce(DataFrame.unionByName, outcomes)
+    return requests.groupBy("kind", "hour_start").agg(F.count("*").alias("received"), *counts)
+
+
+def rejects_by_rule(rejected: Mapping[Kind, DataFrame]) -> DataFrame:
+    """How many checked or quarantined payloads broke each rule of each field, and when, most frequent first."""
+    errors = [
+        rows.select(F.lit(kind.name).alias("kind"), F.inline("errors"), "seq", "ingested_at")
+        for kind, rows in rejected.items()
+    ]
+    return (
+        reduce(DataFrame.unionByName, errors)
+        .groupBy("kind", "field", "rule")
+        .agg(
+            F.count("*").alias("payload_count"),
+            F.min("ingested_at").alias("first_at"),
+            F.max("ingested_at").alias("last_at"),
+            F.max("seq").alias("last_seq"),
+        )
+        .orderBy(F.desc("payload_count"), "kind", "field", "rule")
+    )
 
 
 def field_profile(payloads: Mapping[Kind, DataFrame]) -> DataFrame:

@@ -15,7 +15,8 @@ def latency_percentiles(metrics: DataFrame) -> DataFrame:
     times, however many samples the service sent.
     """
     day = ["service_name", "event_date"]
-    histogram = metrics.withColumn("event_date", F.col("event_time").cast("date")).groupBy(*day, "response_time_ms").count()
+    dated = metrics.withColumn("event_date", F.col("event_time").cast("date"))
+    histogram = dated.groupBy(*day, "response_time_ms").count()
     ascending = Window.partitionBy(*day).orderBy("response_time_ms")
     placed = histogram.withColumns(
         {

@@ -106,7 +106,9 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slic
     return Ordered(sliced.select(*rows.columns, "_is_cut", "_slice"), keys, order, has_cuts=True)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice: int) -> tuple[DataFrame, int] | None:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice: int
+) -> tuple[DataFrame, int] | None:
     """The sorted ``_cuts`` of each key with two or more slices' worth of rows, and the most that a key has."""
     spark = rows.sparkSession
     total = rows.count()

@@ -20,7 +20,14 @@ HOURLY_FIGURES = (
     *(f"avg_{measure}" for measure in MEASURES),
     "max_response_time_ms",
 )
-WINDOW_FIGURES = ("environment", "window_start", "metric_count", "total_requests", "avg_error_rate", "max_response_time_ms")
+WINDOW_FIGURES = (
+    "environment",
+    "window_start",
+    "metric_count",
+    "total_requests",
+    "avg_error_rate",
+    "max_response_time_ms",
+)
 
 WINDOW_LENGTH = timedelta(minutes=15)
 WINDOW_SLIDE = timedelta(minutes=5)

@@ -59,7 +59,9 @@ def outage_groups(incidents: DataFrame, services: DataFrame, spread_time: timede
     )
 
 
-def failure_source_ranking(incidents: DataFrame, services: DataFrame, spread_time: timedelta = SPREAD_TIME) -> DataFrame:
+def failure_source_ranking(
+    incidents: DataFrame, services: DataFrame, spread_time: timedelta = SPREAD_TIME
+) -> DataFrame:
     """Rank registered services with incidents by PageRank over who follows whom into trouble."""
     teams = services.select("service_name", "team")
     follows = materialize(_follow_counts(with_span(incidents).join(teams, "service_name"), in_micros(spread_time)))
@@ -74,12 +76,13 @@ def failure_source_ranking(incidents: DataFrame, services: DataFrame, spread_tim
         received = passed_on.groupBy(F.col("source").alias("follower")).agg(F.sum("amount").alias("received"))
         passed_on = shares.join(received, "follower", "left").withColumn("amount", F.col("share") * score)
     ranking = passed_on.groupBy(F.col("source").alias("service_name")).agg(
-        F.count("*").alias("followers"), F.sum("amount").alias("received")
+        F.count("*").alias("follower_count"), F.sum("amount").alias("received")
     )
     return (
         teams.join(incidents.select("service_name").distinct(), "service_name")
         .join(ranking, "service_name", "left")
-        .select("service_name", "team", F.coalesce("followers", F.lit(0)).alias("follower_count"), score.alias("source_score"))
+        .fillna(0, ["follower_count"])
+        .select("service_name", "team", "follower_count", score.alias("source_score"))
     )
 
 

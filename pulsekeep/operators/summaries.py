@@ -19,7 +19,8 @@ DEFAULT_OBJECTIVE = Decimal("99.5")
 
 def metrics_summary(metrics: DataFrame) -> DataFrame:
     """The four means, traffic and number of samples of each service, highest error rate first."""
-    summary = sample_totals(metrics, ["service_name"]).select("service_name", *means(), "total_requests", "metric_count")
+    totals = sample_totals(metrics, ["service_name"])
+    summary = totals.select("service_name", *means(), "total_requests", "metric_count")
     return summary.orderBy(F.desc("avg_error_rate"), "service_name")
 
 

@@ -37,12 +37,15 @@ def _iso_sql(moment: str) -> str:
 
 ARCHIVE_RAW_SQL = f"""
     SELECT kind AS event_type, kind || strftime(ingested_at, '/%Y/%m/%d/%Y%m%dT%H%M%SZ') AS key_prefix,
-           {sql.object_key("kind", BATCH)} AS object_key, {_iso_sql("ingested_at")} || '+00:00' AS ingested_at, service_name,
+           {sql.object_key("kind", BATCH)} AS object_key, {_iso_sql("ingested_at")} || '+00:00' AS ingested_at,
+           service_name,
            {_iso_sql("sent_at")} || CASE WHEN shift IS NULL THEN '' WHEN shift = 0 THEN 'Z'
-               ELSE printf('%s%02d:%02d', if(shift < 0, '-', '+'), abs(shift) // 60, abs(shift) % 60) END AS payload_timestamp,
+               ELSE printf('%s%02d:%02d', if(shift < 0, '-', '+'), abs(shift) // 60, abs(shift) % 60)
+           END AS payload_timestamp,
            {_AS_SENT}
     FROM (
-        SELECT *, {sql.local_time("fields['timestamp']")} AS sent_at, {sql.offset_minutes("fields['timestamp']")} AS shift
+        SELECT *, {sql.local_time("fields['timestamp']")} AS sent_at,
+               {sql.offset_minutes("fields['timestamp']")} AS shift
         FROM {sql.ALL_CHECKED} WHERE outcome = 'accepted' AND kind <> 'services'
     )
 """
@@ -112,8 +115,9 @@ def _reconcile_sql(kind: str, table: str, values: str) -> str:
 def _matches_sql(kind: str, table: str, values: str) -> str:
     return f"""
         (SELECT id, {values}, row_number() OVER (PARTITION BY {values} ORDER BY id) AS copy FROM {table})
-        FULL JOIN (SELECT object_key, {values}, row_number() OVER (PARTITION BY {values}) AS copy FROM {_archived_sql(kind)})
-        USING ({values}, copy)
+        FULL JOIN (
+            SELECT object_key, {values}, row_number() OVER (PARTITION BY {values}) AS copy FROM {_archived_sql(kind)}
+        ) USING ({values}, copy)
     """
 
 
@@ -152,7 +156,8 @@ def repair_raw_zone(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 COMPACT_RAW_ZONE_SQL = """
     SELECT regexp_extract(object_key, '(?s)^(.*)/', 1) AS folder, count(*) AS object_count,
-           coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes, min(object_key) AS first_key, max(object_key) AS last_key
+           coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes, min(object_key) AS first_key,
+           max(object_key) AS last_key
     FROM raw_objects GROUP BY folder
 """
 

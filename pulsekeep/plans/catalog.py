@@ -45,7 +45,8 @@ def latest_service_status(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_COVERAGE_SQL = """
     SELECT service_name, count(team) > 0 AS registered, max(team) AS team, count(cpu_usage) AS metric_count,
            count(severity) AS incident_count,
-           CASE WHEN metric_count > 0 THEN 'scored' WHEN incident_count > 0 THEN 'incidents_only' ELSE 'silent' END AS status
+           CASE WHEN metric_count > 0 THEN 'scored' WHEN incident_count > 0 THEN 'incidents_only'
+               ELSE 'silent' END AS status
     FROM (FROM services UNION ALL BY NAME FROM service_metrics UNION ALL BY NAME FROM incidents) GROUP BY service_name
 """
 

@@ -73,7 +73,8 @@ def health_score_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 HEALTH_SCORE_BREAKDOWN_SQL = f"""
     SELECT service_name, (5 * avg_error_rate)::DECIMAL(16, 4) AS error_penalty,
            (0.05 * avg_response_time_ms)::DECIMAL(16, 4) AS latency_penalty,
-           (0.1 * avg_cpu_usage)::DECIMAL(16, 4) AS cpu_penalty, (0.5 * incident_count)::DECIMAL(16, 4) AS incident_penalty,
+           (0.1 * avg_cpu_usage)::DECIMAL(16, 4) AS cpu_penalty,
+           (0.5 * incident_count)::DECIMAL(16, 4) AS incident_penalty,
            health_score,
            CASE greatest(error_penalty, latency_penalty, cpu_penalty, incident_penalty)
                WHEN 0 THEN NULL WHEN error_penalty THEN 'error' WHEN latency_penalty THEN 'latency'
@@ -149,7 +150,7 @@ def _up_to_each_date_sql(table: str) -> str:
 
 BACKFILL_HEALTH_SNAPSHOTS_SQL = f"""
     SELECT as_of_date, service_name, metric_count, incident_count, health_score
-    FROM {sql.health(_up_to_each_date_sql("service_metrics"), _up_to_each_date_sql("incidents"), "as_of_date, service_name")}
+    FROM {sql.health(*map(_up_to_each_date_sql, ("service_metrics", "incidents")), "as_of_date, service_name")}
 """
 
 

@@ -12,7 +12,8 @@ from pulsekeep.sources.dataset import Dataset
 INCIDENT_RECOVERY_STATS_SQL = f"""
     SELECT service_name, incident_type, count(*) AS incident_count, count(*) FILTER (NOT resolved) AS unresolved_count,
            {sql.mean("if(resolved, duration_minutes, NULL)")} AS mean_recovery_minutes,
-           (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 6e7 / nullif(count(*) - 1, 0) AS mean_minutes_between
+           (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 6e7 / nullif(count(*) - 1, 0)
+               AS mean_minutes_between
     FROM incidents GROUP BY service_name, incident_type
 """
 
@@ -31,15 +32,19 @@ SERVICE_AVAILABILITY_SQL = f"""
         FROM incidents, period WHERE since < until
     ), starts AS (
         SELECT DISTINCT service_name, since FROM spans s
-        WHERE NOT EXISTS (FROM spans o WHERE o.service_name = s.service_name AND o.since < s.since AND o.until >= s.since)
+        WHERE NOT EXISTS (
+            FROM spans o WHERE o.service_name = s.service_name AND o.since < s.since AND o.until >= s.since
+        )
     ), outages AS (
         SELECT service_name, max(until) - starts.since AS length
         FROM spans ASOF JOIN starts USING (service_name, since) GROUP BY service_name, starts.since
     )
     SELECT service_name, count(length) AS outage_count, coalesce(sum(length), 0)::BIGINT AS downtime_micros,
            coalesce(max(length), 0) AS longest_outage_micros,
-           1 - downtime_micros / (SELECT closes - opens FROM period) AS availability
-    FROM (SELECT service_name FROM services UNION SELECT service_name FROM incidents) LEFT JOIN outages USING (service_name)
+           ((SELECT closes - opens FROM period) - downtime_micros)
+               / (SELECT closes - opens FROM period) AS availability
+    FROM (SELECT service_name FROM services UNION SELECT service_name FROM incidents)
+    LEFT JOIN outages USING (service_name)
     GROUP BY service_name
 """
 
@@ -70,12 +75,14 @@ def incident_metric_context(spark: SparkSession, data_dir: str) -> DataFrame:
 INCIDENT_IMPACT_SQL = f"""
     SELECT incident_id, service_name, count(*) FILTER (during) AS during_count,
            coalesce(sum(request_count) FILTER (during), 0)::BIGINT AS during_requests,
-           {sql.mean("if(during, error_rate, NULL)")} AS during_error_rate, count(*) FILTER (NOT during) AS before_count,
+           {sql.mean("if(during, error_rate, NULL)")} AS during_error_rate,
+           count(*) FILTER (NOT during) AS before_count,
            {sql.mean("if(during, NULL, error_rate)")} AS before_error_rate
     FROM (
         SELECT i.id AS incident_id, i.service_name, m.event_time >= i.event_time AS during, request_count, error_rate
         FROM incidents i LEFT JOIN service_metrics m ON m.service_name = i.service_name
-            AND m.event_time >= i.event_time - INTERVAL 60 MINUTE AND m.event_time < i.event_time + to_minutes(duration_minutes)
+            AND m.event_time >= i.event_time - INTERVAL 60 MINUTE
+            AND m.event_time < i.event_time + to_minutes(duration_minutes)
     ) GROUP BY incident_id, service_name
 """
 

@@ -19,9 +19,11 @@ from pulsekeep.plans import (
     summaries,
 )
 
+_MODULES = storage, ingest, ingest_quality, archive, catalog, health, summaries, monitoring, incidents, streams, models
+
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
-    for module in (storage, ingest, ingest_quality, archive, catalog, health, summaries, monitoring, incidents, streams, models)
+    for module in _MODULES
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }

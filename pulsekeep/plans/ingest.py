@@ -54,8 +54,8 @@ def _validate(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
 
 
 def _side_by_side(outputs: ingest.Split, verdict: str) -> DataFrame:
-    both = outputs.passed.withColumn(verdict, F.lit(True)).unionByName(outputs.refused.withColumn(verdict, F.lit(False)))
-    return both.withColumn("errors", error_text())
+    passed, refused = outputs.passed.withColumn(verdict, F.lit(True)), outputs.refused.withColumn(verdict, F.lit(False))
+    return passed.unionByName(refused).withColumn("errors", error_text())
 
 
 _CONVERTED = ("event_time", "cpu_usage", "memory_usage", "error_rate")
@@ -77,7 +77,8 @@ def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kinds = concurrently(spark, *[partial(conform, kind) for kind in KINDS])
     everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
-    return everything.select("kind", "seq", "fits", "errors", *[F.when(F.col("fits"), F.col(c)).alias(c) for c in _CONVERTED])
+    converted = [F.when(F.col("fits"), F.col(name)).alias(name) for name in _CONVERTED]
+    return everything.select("kind", "seq", "fits", "errors", *converted)
 
 
 INGEST_SERVICES_SQL = f"SELECT * FROM {sql.UPDATED_CATALOG}"

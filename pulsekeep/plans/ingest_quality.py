@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsekeep.jobs import curated
 from pulsekeep.operators import ingest_quality
-from pulsekeep.operators.validation import accepted_payloads
+from pulsekeep.operators.validation import accepted_payloads, check_payloads
 from pulsekeep.plans import sql_parts as sql
 from pulsekeep.plans.defaults import new_store
 from pulsekeep.runtime import materialize
@@ -24,13 +24,32 @@ def ingest_outcomes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_quality.outcomes_by_hour(Dataset(spark, data_dir).all_payloads)
 
 
+REJECTS_BY_RULE_SQL = f"""
+    SELECT kind, split_part(error, ':', 1) AS field, split_part(error, ':', 2) AS rule, count(*) AS payload_count,
+           min(ingested_at) AS first_at, max(ingested_at) AS last_at, max(seq) AS last_seq
+    FROM (
+        SELECT *, unnest(split(CASE outcome WHEN 'malformed' THEN 'body:malformed' WHEN 'invalid' THEN model_errors
+                                            WHEN 'unfit' THEN table_errors END, ',')) AS error
+        FROM {sql.ALL_CHECKED}
+    ) GROUP BY ALL ORDER BY payload_count DESC, kind, field, rule
+"""
+
+
+def rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that requests break most often, which tells senders what to fix first."""
+    payloads = Dataset(spark, data_dir).all_payloads
+    return ingest_quality.rejects_by_rule({kind: check_payloads(rows, kind) for kind, rows in payloads.items()})
+
+
 def _field_profile_sql(kind: str) -> str:
     return f"""
         SELECT '{kind}' AS kind, field.key AS field_name,
-               CASE field.value[1] WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-                    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END AS json_type,
-               field.key IN {tuple(sql.PAYLOAD_FIELDS[kind])} AS is_known, count(*) AS payload_count, min(seq) AS first_seq
-        FROM (SELECT seq, unnest(map_entries({sql.members("body")})) AS field FROM {sql.PAYLOAD_LOGS[kind]}) GROUP BY ALL
+               CASE field.value[1] WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+                    WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END AS json_type,
+               field.key IN {tuple(sql.PAYLOAD_FIELDS[kind])} AS is_known, count(*) AS payload_count,
+               min(seq) AS first_seq
+        FROM (SELECT seq, unnest(map_entries({sql.members("body")})) AS field FROM {sql.PAYLOAD_LOGS[kind]})
+        GROUP BY ALL
     """
 
 
@@ -44,7 +63,8 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_LAG_BY_SERVICE_SQL = f"""
     SELECT service_name, count(*) AS metric_count, count(*) FILTER (lag > 300000000) AS late_count,
-           count(*) FILTER (lag < -300000000) AS early_count, count(*) FILTER (event_time < newest) AS out_of_order_count,
+           count(*) FILTER (lag < -300000000) AS early_count,
+           count(*) FILTER (event_time < newest) AS out_of_order_count,
            max(lag) AS max_lag_micros
     FROM (
         SELECT *, epoch_us(ingested_at) - epoch_us(event_time) AS lag,
@@ -57,7 +77,8 @@ INGEST_LAG_BY_SERVICE_SQL = f"""
 def ingest_lag_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services whose samples arrive late, out of order or from a wrong clock."""
     samples = accepted_payloads(Dataset(spark, data_dir).payloads(METRICS), METRICS)
-    return ingest_quality.lag_by_service(materialize(samples.select("seq", "ingested_at", "service_name", "event_time")))
+    arrivals = materialize(samples.select("seq", "ingested_at", "service_name", "event_time"))
+    return ingest_quality.lag_by_service(arrivals)
 
 
 REMOVE_RETRIED_ROWS_SQL = f"""

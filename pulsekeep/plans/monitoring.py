@@ -33,7 +33,8 @@ LATENCY_ANOMALIES_SQL = """
     SELECT id, service_name, event_time, response_time_ms, total / 30 AS baseline_mean,
            sqrt((30 * squares - total * total) / 870) AS baseline_stddev
     FROM (
-        SELECT *, count(*) OVER w AS n, sum(response_time_ms) OVER w AS total, 30::HUGEINT * response_time_ms - total AS excess,
+        SELECT *, count(*) OVER w AS n, sum(response_time_ms) OVER w AS total,
+               30::HUGEINT * response_time_ms - total AS excess,
                sum(response_time_ms::HUGEINT * response_time_ms) OVER w AS squares
         FROM service_metrics
         WINDOW w AS (PARTITION BY service_name ORDER BY event_time, id ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
@@ -84,7 +85,8 @@ ERROR_RATE_EPISODES_SQL = """
     WITH placed AS (
         SELECT *, row_number() OVER (PARTITION BY service_name ORDER BY event_time, id) AS place FROM service_metrics
     ), high AS (
-        SELECT *, place - row_number() OVER (PARTITION BY service_name ORDER BY place) AS run FROM placed WHERE error_rate > 5
+        SELECT *, place - row_number() OVER (PARTITION BY service_name ORDER BY place) AS run FROM placed
+        WHERE error_rate > 5
     ), episodes AS (
         SELECT service_name, arg_min(id, place) AS first_id, min(event_time) AS started_at, max(event_time) AS ended_at,
                count(*) AS metric_count, max(error_rate) AS peak_error_rate

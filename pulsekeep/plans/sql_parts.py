@@ -39,7 +39,9 @@ def mean(value: str) -> str:
     return f"((sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})))::BIGINT * 0.01)::DECIMAL(12, 2)"
 
 
-MEANS = ", ".join(f"{mean(name)} AS avg_{name}" for name in ("cpu_usage", "memory_usage", "response_time_ms", "error_rate"))
+MEANS = ", ".join(
+    f"{mean(name)} AS avg_{name}" for name in ("cpu_usage", "memory_usage", "response_time_ms", "error_rate")
+)
 
 SUMMARY_VALUES = """
     service_name, avg_cpu_usage::DECIMAL(10, 2) AS avg_cpu_usage, avg_memory_usage::DECIMAL(10, 2) AS avg_memory_usage,
@@ -87,11 +89,12 @@ def local_time(token: str) -> str:
     text = f"({token} ->> '$')"
     clock = r"[Tt ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
     number = f"try_cast({text} AS DECIMAL(30, 12))"
+    unit = f"if(abs({number}) > 20000000000, 1000, 1000000)::DECIMAL(7, 0)"
     return rf"""CASE
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d({clock}([Zz]|[+-]([01]\d|2[0-3]):?[0-5]\d)?)?')
         THEN try_cast(upper(left(regexp_extract({text}, '^.{{10}}({clock})?'), 26)) AS TIMESTAMP)
         WHEN regexp_matches({token}, '^[-\d]') OR regexp_full_match({text}, '[+-]?\d+(\.\d+)?')
-        THEN try(make_timestamp(floor({number} * if(abs({number}) > 20000000000, 1000, 1000000)::DECIMAL(7, 0))::BIGINT))
+        THEN try(make_timestamp(floor({number} * {unit})::BIGINT))
     END"""
 
 
@@ -125,9 +128,11 @@ def _reading(name: str, sort: str | int) -> tuple[str, str, str]:
     if sort == "count":
         digits = number(r"[+-]?\d+(\.0+)?")
         rule = f"CASE WHEN {value} < 0 THEN 'range' WHEN {value} > 2147483647 THEN 'overflow' END"
-        return f"list_filter([({digits})::DOUBLE], lambda n: n = floor(n))[1]", rule, f"try_cast({value} AS INT) AS {name}"
+        whole = f"list_filter([({digits})::DOUBLE], lambda n: n = floor(n))[1]"
+        return whole, rule, f"try_cast({value} AS INT) AS {name}"
     if sort == "flag":
-        word = f"CASE WHEN {is_number} THEN CASE try_cast({token} AS DOUBLE) WHEN 1 THEN '1' WHEN 0 THEN '0' END ELSE lower({text}) END"
+        digit = f"CASE try_cast({token} AS DOUBLE) WHEN 1 THEN '1' WHEN 0 THEN '0' END"
+        word = f"if({is_number}, {digit}, lower({text}))"
         flag = f"""CASE WHEN {word} IN ('1', 't', 'true', 'y', 'yes', 'on') THEN true
             WHEN {word} IN ('0', 'f', 'false', 'n', 'no', 'off') THEN false END"""
         return flag, "NULL", f"{value} AS {name}"
@@ -173,7 +178,8 @@ def envelopes(kind: str) -> str:
     """A subquery with the raw objects that are envelopes of an event type; ``body`` is the payload."""
     return f"""(
         WITH outer_fields AS MATERIALIZED (SELECT object_key, {members("body")} AS top FROM raw_objects)
-        SELECT object_key, '{kind}' AS event_type, {utc_time("top['ingested_at']")} AS ingested_at, top['payload'] AS body
+        SELECT object_key, '{kind}' AS event_type, {utc_time("top['ingested_at']")} AS ingested_at,
+               top['payload'] AS body
         FROM outer_fields WHERE top['event_type'] = '"{kind}"' AND body LIKE '{{%' AND ingested_at IS NOT NULL
     )"""
 
@@ -189,8 +195,8 @@ def object_key(kind: str, batch: str) -> str:
 ALL_CHECKED = "(" + for_each_kind(lambda kind: f"SELECT '{kind}' AS kind, * FROM {checked(kind)}") + ")"
 
 # The event tables with the accepted payloads added.
-ALL_METRICS = f"(SELECT {METRIC_VALUES} FROM service_metrics UNION ALL SELECT {METRIC_VALUES} FROM {accepted('metrics')})"
-ALL_INCIDENTS = f"(SELECT {INCIDENT_VALUES} FROM incidents UNION ALL SELECT {INCIDENT_VALUES} FROM {accepted('incidents')})"
+ALL_METRICS = f"(SELECT {METRIC_VALUES} FROM (FROM service_metrics UNION ALL BY NAME FROM {accepted('metrics')}))"
+ALL_INCIDENTS = f"(SELECT {INCIDENT_VALUES} FROM (FROM incidents UNION ALL BY NAME FROM {accepted('incidents')}))"
 
 # The catalogue after the accepted registrations. New ids follow the highest stored one at the distances of seq.
 UPDATED_CATALOG = f"""(

@@ -83,8 +83,8 @@ def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ERROR_ALERTS_SQL = """
     SELECT id AS metric_id, service_name, if(is_open, 'raised', 'cleared') AS alert_state, event_time, error_rate
     FROM (
-        SELECT *, count(*) FILTER (error_rate > 5) OVER (PARTITION BY service_name ORDER BY id ROWS 2 PRECEDING) = 3 AS is_open
-        FROM service_metrics
+        SELECT *, count(*) FILTER (error_rate > 5) OVER w = 3 AS is_open
+        FROM service_metrics WINDOW w AS (PARTITION BY service_name ORDER BY id ROWS 2 PRECEDING)
     ) QUALIFY is_open <> lag(is_open, 1, false) OVER (PARTITION BY service_name ORDER BY id)
 """
 
@@ -119,8 +119,8 @@ STREAM_INCIDENT_BURSTS_SQL = """
     FROM (
         SELECT *, count(*) FILTER (opens) OVER (PARTITION BY service_name ORDER BY event_time) AS burst
         FROM (
-            SELECT *, event_time > lag(event_time) OVER (PARTITION BY service_name ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
-            FROM incidents
+            SELECT *, event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE AS opens
+            FROM incidents WINDOW w AS (PARTITION BY service_name ORDER BY event_time)
         )
     ) GROUP BY service_name, burst
 """
@@ -137,7 +137,8 @@ STREAM_INCIDENT_METRICS_SQL = f"""
     SELECT service_name, date_trunc('hour', event_time) AS hour_start, count(severity) AS incident_count,
            count(error_rate) AS metric_count, {sql.mean("error_rate")} AS avg_error_rate,
            max(response_time_ms) AS max_response_time_ms
-    FROM (FROM service_metrics UNION ALL BY NAME FROM incidents) GROUP BY service_name, hour_start HAVING incident_count > 0
+    FROM (FROM service_metrics UNION ALL BY NAME FROM incidents) GROUP BY service_name, hour_start
+    HAVING incident_count > 0
 """
 
 

@@ -73,7 +73,8 @@ def incidents_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVG_RESPONSE_TIME_BY_SERVICE_SQL = f"""
-    SELECT service_name, {sql.mean("response_time_ms")} AS avg_response_time_ms FROM service_metrics GROUP BY service_name
+    SELECT service_name, {sql.mean("response_time_ms")} AS avg_response_time_ms FROM service_metrics
+    GROUP BY service_name
 """
 
 
@@ -132,7 +133,8 @@ def hourly_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_LATE_METRICS_SQL = f"""
     SELECT merged.*, merged.metric_count - coalesce(stored.metric_count, 0) AS added_count,
            if(stored.metric_count IS NULL, 'inserted', 'updated') AS outcome
-    FROM ({_hourly_sql(sql.ALL_METRICS)}) merged LEFT JOIN ({HOURLY_METRIC_ROLLUP_SQL}) stored USING (service_name, hour_start)
+    FROM ({_hourly_sql(sql.ALL_METRICS)}) merged
+    LEFT JOIN ({HOURLY_METRIC_ROLLUP_SQL}) stored USING (service_name, hour_start)
     WHERE added_count > 0
 """
 
@@ -154,7 +156,9 @@ ERROR_BUDGET_BY_SERVICE_SQL = """
 """
 
 
-def error_budget_by_service(spark: SparkSession, data_dir: str, objective: Decimal = summaries.DEFAULT_OBJECTIVE) -> DataFrame:
+def error_budget_by_service(
+    spark: SparkSession, data_dir: str, objective: Decimal = summaries.DEFAULT_OBJECTIVE
+) -> DataFrame:
     """Error rates weighted by traffic, and the share of its error budget that each service has spent."""
     return summaries.error_budget_by_service(Dataset(spark, data_dir).metrics, objective)
 

@@ -9,14 +9,19 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column triples the time it takes to build a query.
+    # Recording the Python call site of every column makes queries slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets micro-batches and restarted streams reuse the code that was generated for earlier ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 Result = TypeVar("Result")
@@ -24,7 +29,8 @@ Result = TypeVar("Result")
 
 def create_session(name: str = "pulsekeep") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from spark-submit."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -63,6 +69,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several sinks read them. Lineage stays, so lost blocks are recomputed."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.keys import key_folder
+from pulsekeep.runtime import no_rows
 from pulsekeep.schemas import EVENT_KINDS, OBJECT_SCHEMA, Kind
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
@@ -42,6 +43,8 @@ class RawZone:
     def archived(self, batch: str | None = None) -> DataFrame:
         """``object_key`` and ``body`` of everything archived here, or of one batch."""
         paths = [folder.pattern for kind in EVENT_KINDS for folder in self.commits(kind).folders(batch)]
+        if not paths:
+            return no_rows(self.folder.spark, OBJECT_SCHEMA)
         lines = self.folder.spark.read.text(paths, recursiveFileLookup=True)
         key_end = F.instr("value", '",')
         return lines.select(
@@ -59,8 +62,10 @@ class RawZone:
 
     def packed(self) -> DataFrame:
         """``object_key`` and ``body`` of the packed objects."""
-        reader = self.folder.spark.read.schema(OBJECT_SCHEMA)
-        return reader.parquet(*[folder.pattern for folder in self._packs.folders()], recursiveFileLookup=True)
+        paths = [folder.pattern for folder in self._packs.folders()]
+        if not paths:
+            return no_rows(self.folder.spark, OBJECT_SCHEMA)
+        return self.folder.spark.read.schema(OBJECT_SCHEMA).parquet(*paths, recursiveFileLookup=True)
 
     def loose(self, prefix: str | None = None) -> DataFrame:
         """``object_key`` and ``body`` of the one-object files, or of those in the folder ``prefix``."""

@@ -5,6 +5,7 @@ Every write is one commit (see :mod:`pulsekeep.sources.commits`), and a write th
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from pulsekeep.runtime import no_rows
 from pulsekeep.schemas import PAYLOAD_SCHEMA
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
@@ -19,13 +21,15 @@ from pulsekeep.sources.files import Folder
 DATE_COLUMN = "event_date"
 SCHEMA_FILE = "_schema.json"
 
+_ORIGIN_FIELDS = [PAYLOAD_SCHEMA["seq"], PAYLOAD_SCHEMA["ingested_at"]]
+
 
 def dates_of(rows: DataFrame) -> set[date]:
     """The distinct values of ``event_date``, of which the calendar allows only so many."""
     return {row[0] for row in rows.select(DATE_COLUMN).distinct().collect()}
 
 
-class Table:
+class Table(ABC):
     """A table that keeps its schema in its folder, so that it can be read while it is empty.
 
     A table opened without a schema takes that of the first rows written to it.
@@ -59,6 +63,10 @@ class Table:
     def has_batch(self, batch: str) -> bool:
         return bool(self.commits.finished(batch))
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The content as of this call. Later writes do not change the returned rows."""
+
     def _file_schema(self) -> StructType:
         return self.schema
 
@@ -69,12 +77,13 @@ class Table:
         self.create()
         expected = self._file_schema()
         arranged = rows.select(*expected.names)
-        if arranged.schema.simpleString() != expected.simpleString():
-            raise ValueError(f"{self.folder.path} holds {expected.simpleString()}, not {arranged.schema.simpleString()}")
+        if (found := arranged.schema.simpleString()) != expected.simpleString():
+            raise ValueError(f"{self.folder.path} holds {expected.simpleString()}, not {found}")
         layout = [DATE_COLUMN] if DATE_COLUMN in expected.names else []
+        writer = (arranged.hint("rebalance", *layout) if rebalance else arranged).write.partitionBy(layout)
 
         def write(folder: Folder) -> None:
-            (arranged.hint("rebalance", *layout) if rebalance else arranged).write.partitionBy(layout).parquet(folder.path)
+            writer.parquet(folder.path)
             for day in dates:
                 (folder / f"{DATE_COLUMN}={day.isoformat()}").create()
 
@@ -83,10 +92,10 @@ class Table:
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         schema = self._file_schema()
         paths = [folder.pattern for folder in folders]
-        reader = self.folder.spark.read.schema(schema)
         if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+            return no_rows(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*schema.names)
 
 
 class ReplacedTable(Table):
@@ -125,8 +134,7 @@ class EventTable(AppendTable):
     """
 
     def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = False) -> None:
-        origin = (PAYLOAD_SCHEMA["seq"], PAYLOAD_SCHEMA["ingested_at"])
-        unknown = {f.name: F.lit(None).cast(f.dataType) for f in origin if f.name not in rows.columns}
+        unknown = {f.name: F.lit(None).cast(f.dataType) for f in _ORIGIN_FIELDS if f.name not in rows.columns}
         super().append(rows.withColumns({**unknown, DATE_COLUMN: F.col("event_time").cast("date")}), batch, rebalance)
 
     def read(self, batch: str | None = None) -> DataFrame:
@@ -151,8 +159,7 @@ class EventTable(AppendTable):
         return 0
 
     def _file_schema(self) -> StructType:
-        layout = [PAYLOAD_SCHEMA["seq"], PAYLOAD_SCHEMA["ingested_at"], StructField(DATE_COLUMN, DateType())]
-        return StructType(self.schema.fields + layout)
+        return StructType([*self.schema.fields, *_ORIGIN_FIELDS, StructField(DATE_COLUMN, DateType())])
 
 
 class DailyTable(Table):

@@ -50,14 +50,14 @@ def stream_silent_services(
     state is one time per service.
     """
     clock = from_micros(F.unix_micros(F.current_timestamp())) if now is None else instant(now)
-    last_seen = (
-        metrics.where(F.col("event_time") <= clock).groupBy("service_name").agg(F.max("event_time").alias("last_seen_at"))
-    )
+    past = metrics.where(F.col("event_time") <= clock)
+    last_seen = past.groupBy("service_name").agg(F.max("event_time").alias("last_seen_at"))
 
     def publish(seen: DataFrame, _batch: str) -> None:
         with cached(seen):
             # The state is saved only as it is read, and a join with an empty catalogue reads nothing.
             seen.count()
-            store.silent_services.replace(silent_services(store.services.read(), seen, now or utc_now(), allowed_silence))
+            silent = silent_services(store.services.read(), seen, now or utc_now(), allowed_silence)
+            store.silent_services.replace(silent)
 
     return schedule.start(last_seen, publish, mode="complete")

@@ -34,7 +34,9 @@ def stream_incident_bursts(store: Store, incidents: DataFrame, schedule: Schedul
     return schedule.start(incidents, fold)
 
 
-def stream_incident_metrics(store: Store, metrics: DataFrame, incidents: DataFrame, schedule: Schedule) -> StreamingQuery:
+def stream_incident_metrics(
+    store: Store, metrics: DataFrame, incidents: DataFrame, schedule: Schedule
+) -> StreamingQuery:
     """Keep a table of how each service behaved in the hours in which it had incidents.
 
     Both streams feed one aggregation, so it does not matter which delivers first, and no sample is

@@ -25,6 +25,7 @@ def replay(start: Callable[..., StreamingQuery], *recordings: DataFrame, deliver
     inboxes = [f"{folder}/inbox-{index}" for index in range(len(recordings))]
     parts = concurrently(spark, *[partial(arrival_batches, rows, deliveries) for rows in recordings])
     for delivery in zip(*parts):
-        concurrently(spark, *[partial(part.write.mode("append").parquet, inbox) for part, inbox in zip(delivery, inboxes)])
+        writes = [partial(part.write.mode("append").parquet, inbox) for part, inbox in zip(delivery, inboxes)]
+        concurrently(spark, *writes)
         streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(recordings, inboxes)]
         start(*streams, Schedule(f"{folder}/checkpoint", interval=None)).awaitTermination()

@@ -21,7 +21,9 @@ class Schedule:
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and a name for it.
 
         A micro-batch that is replayed after a failure has the same rows and the same name, which is

@@ -8,7 +8,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("services", "service_metrics", "incidents", "service_payloads", "metric_payloads", "incident_payloads", "raw_objects")
+TABLES = (
+    "services",
+    "service_metrics",
+    "incidents",
+    "service_payloads",
+    "metric_payloads",
+    "incident_payloads",
+    "raw_objects",
+)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -25,8 +25,13 @@ SCHEMAS = {
     "raw_objects": schemas.OBJECT_SCHEMA,
 }
 
-NAMES = ["", "api", "API", "api ", "café", "café", 'say "hi", a/b\\', "line\nbreak", "🚢" * 100, "￮"]
-STRAY_TIMES = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2026, 4, 2), datetime(2199, 1, 1)]
+NAMES = ["", "api", "API", "api ", "café", "cafe\u0301", 'say "hi", a/b\\', "line\nbreak", "🚢" * 100, "\uffee"]
+STRAY_TIMES = [
+    datetime(1970, 1, 1),
+    datetime(1969, 12, 31, 23, 59, 59, 999999),
+    datetime(2026, 4, 2),
+    datetime(2199, 1, 1),
+]
 DAMAGED = [None, "", "null", "[{}]", "{}", '{"service_name": "api"', '{"a": 1} {"a": 2}', "{'a': 1}", '{"a": NaN}']
 
 
@@ -94,7 +99,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     bodies += [*DAMAGED, envelope("probes", METRIC), envelope("metrics", INCIDENT), envelope("metrics", METRIC, "soon")]
     folders = ["metrics/2026/03/29/", "metrics/", "incidents/2026/03/29/", "Metrics/x y/", ""]
     return {
-        "services": numbered([(*registration(who), rng.choice([None, at(150)])) for who in ["busy", "idle", *NAMES[:-2]]]),
+        "services": numbered(
+            [(*registration(who), rng.choice([None, at(150)])) for who in ["busy", "idle", *NAMES[:-2]]]
+        ),
         "service_metrics": numbered(samples),
         "incidents": numbered(incidents),
         "service_payloads": requests(SERVICE, [registration(name()) for _ in range(150)]),

@@ -42,7 +42,8 @@ def options(landed, *kinds):
 
 def test_from_requests_to_reports(spark, cli, store, landed, tmp_path):
     at_store, everything = f"--store {store.root.path}", options(landed, *landed)
-    assert cli(f"validate --kind metrics --source {landed['metrics']} --output {tmp_path}/dry") == "3 valid, 1 invalid\n"
+    dry_run = cli(f"validate --kind metrics --source {landed['metrics']} --output {tmp_path}/dry")
+    assert dry_run == "3 valid, 1 invalid\n"
     cli(f"init {at_store}")
     cli(f"record-changes {at_store} --batch first --source {landed['services']}")
     assert store.change_history.read().count() == 2
@@ -50,12 +51,15 @@ def test_from_requests_to_reports(spark, cli, store, landed, tmp_path):
     cli(f"curate {at_store} --first-date 2026-03-29 --last-date 2026-03-29")
 
     assert cli(f"ingest {at_store} --batch second {options(landed, 'metrics')}") == "metrics: 1 rejected\n"
+    assert cli(f"receipts {at_store} --kind metrics --batch second").count("|created") == 3
+    assert "|metrics|body |malformed|2 " in cli(f"rejects {at_store}")
     assert "updated" in cli(f"merge-late {at_store} --batch second")
     cli(f"score {at_store} --incremental")
     cli(f"refresh-dashboard {at_store}")
     cli(f"backfill-snapshots {at_store} --first-date 2026-03-29 --last-date 2026-03-29")
     cli(f"run metrics_summary --data {store.root.path} --output {tmp_path}/summary")
     assert rows_of(spark.read.parquet(f"{tmp_path}/summary").select("service_name", "metric_count")) == [("alpha", 6)]
+    assert "|false" in cli(f"run error_budget_by_service --data {store.root.path} --set objective=91")
     assert cli(f"remove-retries {at_store}").count("|service_metrics") == 5
     assert cli(f"score-history {at_store}").count("|alpha") == 3
     assert cli(f"list-objects {at_store} --prefix metrics/ incidents/ --limit 2").count(".json") == 3
@@ -98,6 +102,8 @@ def test_training_on_a_loaded_store(cli, store, small_data):
     cli(f"load {at_store} --data {small_data}")
     assert "auc" in cli(f"train-risk {at_store} --cutoff 2026-03-30 --now 2026-04-02")
     assert "accuracy" in cli(f"train-incident-types {at_store} --cutoff 2026-03-30")
+    assert "2026-04-01 11:00:00" in cli(f"predict-risk {at_store} --now 2026-04-01T12:30")
+    assert "predicted_type" in cli(f"suggest-incident-types {at_store} --since 2026-04-01")
     assert ModelRegistry(store, "service_risk").latest().settings["trained_before"] == "2026-03-30T00:00:00"
 
 

@@ -1,7 +1,6 @@
 """What reruns and later batches do to the curated datasets."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -53,7 +52,8 @@ def test_later_batches_close_and_extend_the_stored_versions(spark, store):
     for first_seq, teams in ((1, ["red", "blue"]), (3, ["blue", "red"]), (1, ["red", "blue"])):
         requests = payloads(spark, *[body(SERVICE, team=team) for team in teams], first_seq=first_seq)
         curated.update_change_history(store, catalog, accepted_payloads(requests, SERVICES), f"from-{first_seq}")
-    assert sorted(rows_of(store.change_history.read().select("version_no", "team", "valid_from", "valid_to", "is_current"))) == [
+    history = store.change_history.read().select("version_no", "team", "valid_from", "valid_to", "is_current")
+    assert sorted(rows_of(history)) == [
         (1, "red", None, at(2), False),
         (2, "blue", at(2), at(4), False),
         (3, "red", at(4), None, True),
@@ -66,5 +66,6 @@ def test_the_dashboard_is_replaced_whole_or_not_at_all(spark, store):
     with pytest.raises(SparkRuntimeException, match="does not fit"):
         refresh_dashboard(store, samples(spark, sample("broken", ms=2**31 - 1)), incidents(spark, incident()))
     datasets = read_dashboard(store)
-    assert {chart: [row[0] for row in rows.collect()] for chart, rows in datasets.items()} == dict.fromkeys(CHARTS, ["new"])
+    labels = {chart: [row[0] for row in rows.collect()] for chart, rows in datasets.items()}
+    assert labels == dict.fromkeys(CHARTS, ["new"])
     assert datasets["service_health"].columns == HEALTH_COLUMNS

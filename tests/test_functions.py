@@ -32,7 +32,9 @@ def test_a_mean_is_the_true_quotient_rounded_half_away_from_zero(spark, cases):
         size = math.floor(Fraction(abs(hundredths), count) + Fraction(1, 2))
         return Decimal(size if hundredths >= 0 else -size) / 100
 
-    totals = frame(spark, [(Decimal(hundredths) / 100, count) for hundredths, count in cases], "total decimal(18,2), n long")
+    totals = frame(
+        spark, [(Decimal(hundredths) / 100, count) for hundredths, count in cases], "total decimal(18,2), n long"
+    )
     assert rows_of(totals.select(exact_mean(F.col("total"), F.col("n")))) == [(rounded(*case),) for case in cases]
 
 
@@ -43,7 +45,8 @@ def test_the_mean_of_nothing_is_null(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_narrowing_fails_rather_than_losing_a_value(spark, ansi):
     values = frame(spark, [(Decimal("100000000.00"),)], "score decimal(12,2)")
-    with builders.settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(SparkRuntimeException, match="not fit"):
+    mode = builders.settings(spark, {"spark.sql.ansi.enabled": ansi})
+    with mode, pytest.raises(SparkRuntimeException, match="not fit"):
         values.select(narrowed("score", DecimalType(10, 2))).collect()
 
 

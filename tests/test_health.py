@@ -8,7 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from pulsekeep.jobs.health import add_to_health_totals, backfill_health_snapshots, run_health_job, run_incremental_health_job
+from pulsekeep.jobs.health import (
+    add_to_health_totals,
+    backfill_health_snapshots,
+    run_health_job,
+    run_incremental_health_job,
+)
 from pulsekeep.operators.health import HEALTH_COLUMNS, score_changes, service_health
 from pulsekeep.plans import health as plans
 from pulsekeep.plans.streams import STREAM_SERVICE_HEALTH_SQL

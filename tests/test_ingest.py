@@ -13,12 +13,26 @@ from pulsekeep.operators.validation import error_text
 from pulsekeep.schemas import METRICS, PAYLOAD_SCHEMA
 from pulsekeep.sources import landing
 from pulsekeep.sources.raw_zone import RawZone
-from tests.builders import METRIC, SERVICE, START, at, body, frame, payloads, sample, samples, service, services, settings, write_files
+from tests.builders import (
+    METRIC,
+    SERVICE,
+    START,
+    at,
+    body,
+    frame,
+    payloads,
+    sample,
+    samples,
+    service,
+    services,
+    settings,
+    write_files,
+)
 from tests.compare import rows_of, sorted_rows
 
 
 def test_a_landing_folder_gives_every_body_back_unchanged(spark, tmp_path):
-    bodies = [None, "", "null", "a\r\nb \x00", '{"cut": "o', "🚢\\"]
+    bodies = [None, "", "null", "a\r\nb\u2028\x00", '{"cut": "o', "🚢\\"]
     rows = [(seq, at(150.000001 + seq), text) for seq, text in enumerate(bodies)]
     landing.write_payloads(frame(spark, rows, PAYLOAD_SCHEMA), str(tmp_path))
     assert sorted_rows(landing.read_payloads(spark, str(tmp_path))) == rows
@@ -45,7 +59,9 @@ def test_bare_bodies_are_numbered_by_file_and_line(spark, tmp_path):
 
 def test_receipts_rows_and_envelopes_match_one_to_one(spark, store):
     load_tables(store, metrics=samples(spark, sample("old"), first_id=2))
-    ingest_events(store, METRICS, payloads(spark, body(METRIC), "{", body(METRIC), body(METRIC, cpu_usage=101)), "first")
+    ingest_events(
+        store, METRICS, payloads(spark, body(METRIC), "{", body(METRIC), body(METRIC, cpu_usage=101)), "first"
+    )
 
     issued = sorted(receipts(store, METRICS, "first").collect())
     assert [receipt.status for receipt in issued] == ["created", "rejected", "created", "rejected"]
@@ -65,7 +81,9 @@ def test_the_table_is_rounded_and_in_utc_while_the_archive_is_as_sent(spark, sto
     assert rows_of(store.metrics.read().select("event_time", "cpu_usage")) == [(at(150 + 0.5 / 60), Decimal("1.01"))]
     archived = json.loads(store.raw.objects().first().body)
     assert archived == {"event_type": "metrics", "ingested_at": "2026-03-29T00:01:00+00:00", "payload": sent}
-    assert store.raw.folder.find("*/*/ingest_date=*") == ["event_type=metrics/commit=0000000001-first/ingest_date=2026-03-29"]
+    assert store.raw.folder.find("*/*/ingest_date=*") == [
+        "event_type=metrics/commit=0000000001-first/ingest_date=2026-03-29",
+    ]
 
 
 def test_ids_and_keys_stay_unique_when_batches_reuse_seq(spark, store):

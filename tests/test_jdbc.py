@@ -51,4 +51,6 @@ def test_the_connection_comes_from_the_settings(spark):
         JdbcTable.from_settings(spark, "incidents")
     given = {"url": "jdbc:example", "connections": "2", "fetchsize": "5"}
     with settings(spark, {f"spark.pulsekeep.jdbc.{name}": value for name, value in given.items()}):
-        assert JdbcTable.from_settings(spark, "incidents") == JdbcTable("jdbc:example", "incidents", {"fetchsize": "5"}, 2)
+        assert JdbcTable.from_settings(spark, "incidents") == JdbcTable(
+            "jdbc:example", "incidents", {"fetchsize": "5"}, 2
+        )

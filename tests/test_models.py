@@ -83,7 +83,8 @@ def test_suggested_types_beat_the_commonest_type(spark, medium_data):
 
 def test_type_features_include_the_start_and_nothing_after_it(spark):
     def features(*rows):
-        return incident_type.incident_cases(incidents(spark, incident()), samples(spark, sample(minute=-600), *rows)).first().features
+        metrics = samples(spark, sample(minute=-600), *rows)
+        return incident_type.incident_cases(incidents(spark, incident()), metrics).first().features
 
     assert features(sample(minute=0.001, errors="90")) == features()
     assert features(sample(minute=0, errors="90")).last_errors > 0
@@ -109,7 +110,9 @@ def test_the_forecast_beats_the_overall_mean(spark, medium_data):
 
 
 def test_one_earlier_sample_gives_a_flat_forecast_whatever_follows(spark):
-    metrics = samples(spark, sample(minute=-1, cpu="40"), sample(minute=120, cpu="90.01"), sample(minute=179, cpu="90"), sample("new"))
+    metrics = samples(
+        spark, sample(minute=-1, cpu="40"), sample(minute=120, cpu="90.01"), sample(minute=179, cpu="90"), sample("new")
+    )
     rows = sorted(rows_of(forecast.cpu_forecast(metrics, date(2026, 3, 29))))
     assert [row[:2] for row in rows] == [("alpha", at(60 * hour)) for hour in range(24)]
     assert [(hour, str(row[2])) for hour, row in enumerate(rows) if row[2] is not None] == [(2, "90.01")]
@@ -121,7 +124,8 @@ def test_load_clusters_are_tight_and_their_distances_right(spark, medium_data):
         SELECT service_name, count(*), avg(cpu_usage), avg(memory_usage), avg(response_time_ms), avg(error_rate)
         FROM service_metrics GROUP BY ALL
     """
-    loads, rows = sorted(rows_of(run_sql(statement, medium_data))), sorted(rows_of(plans.service_load_clusters(spark, medium_data)))
+    loads = sorted(rows_of(run_sql(statement, medium_data)))
+    rows = sorted(rows_of(plans.service_load_clusters(spark, medium_data)))
     assert [row[:2] for row in rows] == [load[:2] for load in loads]
     points, labels = np.array([load[2:] for load in loads]), np.array([row[2] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -19,7 +19,12 @@ def skewed_rows(count, seed=0, times=40):
     """Half of the rows have one key, and half of those have one time."""
     rng = random.Random(seed)
     return sorted(
-        (rng.choice(["busy", f"quiet-{rng.randrange(30)}"]), rng.choice([7, rng.randrange(times)]), number, rng.randrange(-50, 50))
+        (
+            rng.choice(["busy", f"quiet-{rng.randrange(30)}"]),
+            rng.choice([7, rng.randrange(times)]),
+            number,
+            rng.randrange(-50, 50),
+        )
         for number in range(count)
     )
 
@@ -60,7 +65,14 @@ def test_trailing_sums_reach_across_slices(spark, length):
 
 def test_as_of_includes_history_of_the_same_instant(spark):
     asked, history = [row[:3] for row in skewed_rows(200, seed=1)], skewed_rows(400, seed=2)
-    result = as_of(frame(spark, asked, "key string, time long, id long"), frame(spark, history, SCHEMA), "key", "time", "id", "value")
+    result = as_of(
+        frame(spark, asked, "key string, time long, id long"),
+        frame(spark, history, SCHEMA),
+        "key",
+        "time",
+        "id",
+        "value",
+    )
     assert sorted(rows_of(result)) == [
         (key, time, number, max((h[3] for h in history if h[0] == key and h[1] <= time), default=None))
         for key, time, number in asked

@@ -1,33 +1,44 @@
-"""Every plan that has a statement in SQL must agree with it."""
+"""Every plan that has a statement in SQL must agree with it: on sample tables, odd rows and empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from pulsekeep.operators.ordered import MIN_SLICE_ROWS_SETTING
 from pulsekeep.plans.index import PLANS
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {name: getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
-WITH_SQL = [name for name, statement in STATEMENTS.items() if statement]
-WITHOUT_SQL = [name for name, statement in STATEMENTS.items() if not statement]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small_data, name):
-    assert_matches_sql(PLANS[name](spark, small_data), STATEMENTS[name], small_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, odd_data, empty_data):
+    """The selected comparisons, started side by side because each alone leaves most cores idle."""
+    folders = {"sample": small_data, "odd": odd_data, "empty": empty_data}
 
+    def compare(name, tables):
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+        assert_matches_sql(PLANS[name](session, folders[tables]), STATEMENTS[name], folders[tables])
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_busy_keys_cut(spark, odd_data, name):
-    assert_matches_sql(PLANS[name](spark, odd_data), STATEMENTS[name], odd_data)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(PLANS[name](spark, empty_data), STATEMENTS[name], empty_data)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
+def test_a_plan_agrees_with_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "risk_model_experiments"])
-def test_other_plans_give_no_rows_for_empty_tables(spark, empty_data, name):
-    assert PLANS[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if not statement])
+def test_the_other_plans_cope_with_empty_tables(spark, empty_data, name):
+    rows = PLANS[name](spark, empty_data).collect()
+    if name == "risk_model_experiments":
+        assert {(row.training_cases, row.test_auc) for row in rows} == {(0, None)}
+    else:
+        assert rows == []

@@ -33,7 +33,8 @@ def zone(store):
 
 def test_a_folder_tree_is_read_whole_with_empty_files_and_odd_names(zone):
     assert dict(rows_of(zone.objects())) == TREE
-    assert rows_of(raw_events(zone.objects()).orderBy("object_key").select("status", "event_type", "cpu_usage", "ingested_at")) == [
+    events = raw_events(zone.objects()).orderBy("object_key")
+    assert rows_of(events.select("status", "event_type", "cpu_usage", "ingested_at")) == [
         ("ok", "metrics", 1.005, at(151)),
         ("ok", "incidents", None, at(151)),
         ("not_envelope", None, None, None),

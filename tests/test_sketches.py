@@ -25,11 +25,12 @@ def assert_heavy_senders(reported, counts):
     total = counts.total()
     assert {name for name, count in counts.items() if count >= 0.01 * total} <= {name for name, _, _ in reported}
     for name, estimate, reported_total in reported:
-        assert reported_total == total and counts[name] >= 0.005 * total and abs(estimate - counts[name]) <= 0.005 * total
+        assert reported_total == total and counts[name] >= 0.005 * total
+        assert abs(estimate - counts[name]) <= 0.005 * total
 
 
 def test_percentiles_are_within_two_percent_in_rank(spark, data_dir):
-    statement = "SELECT service_name, list(response_time_ms ORDER BY response_time_ms) FROM service_metrics GROUP BY ALL"
+    statement = "SELECT service_name, list_sort(list(response_time_ms)) FROM service_metrics GROUP BY ALL"
     exact = dict(rows_of(run_sql(statement, data_dir)))
     estimates = rows_of(approx_latency_percentiles(spark, data_dir))
     assert len(estimates) == len(exact)
@@ -43,7 +44,8 @@ def test_percentiles_are_within_two_percent_in_rank(spark, data_dir):
 
 def test_any_range_of_days_is_answered_from_the_sketches(spark, store):
     publish_latency_sketches(store, samples(spark, *[sample(minute=24 * 60 * day, ms=day) for day in range(5)]))
-    assert rows_of(estimate_latency_percentiles(store, date(2026, 3, 30), date(2026, 4, 1))) == [("alpha", 3, 2.0, 3.0, 3.0)]
+    estimates = estimate_latency_percentiles(store, date(2026, 3, 30), date(2026, 4, 1))
+    assert rows_of(estimates) == [("alpha", 3, 2.0, 3.0, 3.0)]
 
 
 def test_active_services_are_within_five_percent(spark, data_dir):
@@ -51,7 +53,8 @@ def test_active_services_are_within_five_percent(spark, data_dir):
         SELECT grain, date_trunc(grain, event_time), count(*), count(DISTINCT service_name)
         FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM service_metrics) GROUP BY ALL
     """
-    exact, estimates = sorted(rows_of(run_sql(statement, data_dir))), sorted(rows_of(approx_active_services(spark, data_dir)))
+    exact = sorted(rows_of(run_sql(statement, data_dir)))
+    estimates = sorted(rows_of(approx_active_services(spark, data_dir)))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert all(got[3] >= 1 and abs(got[3] - true[3]) <= max(2, 0.05 * true[3]) for got, true in zip(estimates, exact))
 
@@ -61,11 +64,14 @@ def test_many_active_services_are_within_five_percent(spark):
     metrics = spark.range(400_000).select(
         (number % 100_000).cast("string").alias("service_name"), from_micros(number % 2 * HOUR).alias("event_time")
     )
-    assert sorted(row.active_services for row in active_services(metrics).collect()) == pytest.approx([50_000, 50_000, 100_000], rel=0.05)
+    estimates = sorted(row.active_services for row in active_services(metrics).collect())
+    assert estimates == pytest.approx([50_000, 50_000, 100_000], rel=0.05)
 
 
 def test_heavy_senders_of_the_tables(spark, data_dir):
-    counts = Counter(dict(rows_of(run_sql("SELECT service_name, count(*) FROM service_metrics GROUP BY ALL", data_dir))))
+    counts = Counter(
+        dict(rows_of(run_sql("SELECT service_name, count(*) FROM service_metrics GROUP BY ALL", data_dir)))
+    )
     assert_heavy_senders(rows_of(approx_heavy_senders(spark, data_dir)), counts)
 
 

@@ -56,7 +56,13 @@ def test_a_long_incident_ties_team_chains_together_but_not_those_between_them(sp
         incident("c", 125, duration=0),
         incident("unlisted", 125, duration=0),
     )
-    assert sorted(rows_of(outage_groups(rows, catalog))) == [(1, 1, 3, 2), (2, 2, 1, 1), (3, 1, 3, 2), (4, 1, 3, 2), (5, 5, 1, 1)]
+    assert sorted(rows_of(outage_groups(rows, catalog))) == [
+        (1, 1, 3, 2),
+        (2, 2, 1, 1),
+        (3, 1, 3, 2),
+        (4, 1, 3, 2),
+        (5, 5, 1, 1),
+    ]
 
 
 def test_components_of_a_long_path_and_a_star(spark):

@@ -18,7 +18,21 @@ from pulsekeep.streaming.health import stream_metric_windows, stream_service_hea
 from pulsekeep.streaming.incidents import stream_incident_bursts, stream_incident_metrics
 from pulsekeep.streaming.ingest import stream_drop_retries, stream_ingest
 from pulsekeep.streaming.schedule import Schedule
-from tests.builders import METRIC, SERVICE, START, at, body, frame, incident, incidents, payloads, sample, samples, service, services
+from tests.builders import (
+    METRIC,
+    SERVICE,
+    START,
+    at,
+    body,
+    frame,
+    incident,
+    incidents,
+    payloads,
+    sample,
+    samples,
+    service,
+    services,
+)
 from tests.compare import assert_matches_sql, rows_of, run_sql, sorted_rows
 
 DAY = 24 * 60
@@ -95,7 +109,8 @@ def test_early_incidents_count_once_a_sample_comes_and_a_replay_counts_nothing_t
     deliver(job, samples(spark), incidents(spark, incident()))
     assert (store.summary.read().count(), len(store.snapshots.keys())) == (0, 1)
     deliver(job, samples(spark, sample()), incidents(spark), crash_after="service_health_summary")
-    assert rows_of(store.summary.read().select("total_requests", "incident_count", "health_score")) == [(10, 1, Decimal("88.5"))]
+    summary = store.summary.read().select("total_requests", "incident_count", "health_score")
+    assert rows_of(summary) == [(10, 1, Decimal("88.5"))]
     assert len(store.snapshots.keys()) == 2
 
 
@@ -104,7 +119,8 @@ def test_a_late_sample_corrects_its_windows_once(spark, store, deliver):
     job = partial(stream_metric_windows, store)
     deliver(job, samples(spark, sample(minute=0), sample(minute=30 * DAY), sample("unlisted")))
     deliver(job, samples(spark, sample(minute=5, errors="2")), crash_after="metric_windows")
-    assert sorted(rows_of(store.metric_windows.read().select("window_start", "metric_count", "avg_error_rate")))[:4] == [
+    windows = store.metric_windows.read().select("window_start", "metric_count", "avg_error_rate")
+    assert sorted(rows_of(windows))[:4] == [
         (at(-10), 1, 1),
         (at(-5), 2, Decimal("1.5")),
         (at(0), 2, Decimal("1.5")),
@@ -139,7 +155,8 @@ def test_runs_and_open_alerts_survive_crashes_and_idle_batches(spark, store, del
     deliver(job, samples(spark, high, high, first_id=5), crash_after="error_alerts")
     deliver(job, samples(spark, sample("other"), first_id=7))
     deliver(job, samples(spark, low, low, first_id=8), crash_after="error_streaks")
-    assert sorted(rows_of(store.error_alerts.read().select("metric_id", "alert_state"))) == [(5, "raised"), (8, "cleared")]
+    log = store.error_alerts.read().select("metric_id", "alert_state")
+    assert sorted(rows_of(log)) == [(5, "raised"), (8, "cleared")]
 
 
 def test_a_late_incident_joins_two_bursts_across_midnight(spark, store, deliver):
@@ -148,7 +165,9 @@ def test_a_late_incident_joins_two_bursts_across_midnight(spark, store, deliver)
     deliver(job, incidents(spark, *long_burst, incident(minute=40, resolved=False)))
     assert store.incident_bursts.read().count() == 2
     deliver(job, incidents(spark, incident(minute=10)), crash_after="incident_bursts")
-    assert rows_of(store.incident_bursts.read().drop("event_date")) == [("alpha", at(-2 * DAY - 20), at(40), len(long_burst) + 2, 1)]
+    assert rows_of(store.incident_bursts.read().drop("event_date")) == [
+        ("alpha", at(-2 * DAY - 20), at(40), len(long_burst) + 2, 1),
+    ]
 
 
 def test_samples_count_whether_they_come_before_or_after_their_incident(spark, store, deliver):

@@ -36,7 +36,9 @@ def test_a_replaced_table_shows_only_its_latest_rows_but_keeps_earlier_readers_w
 def test_a_failed_write_keeps_the_old_rows_and_can_be_run_again(spark, folder):
     table = ReplacedTable(folder)
     table.replace(spark.range(1))
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id")
+    )
     with pytest.raises(SparkRuntimeException):
         table.replace(failing, "second")
     assert rows_of(table.read()) == [(0,)]
@@ -105,7 +107,8 @@ def test_the_storage_check_reports_and_changes_nothing(spark, store):
     report = verify_storage(store)
     assert (report.tables, report.zones) == (list(store.tables), ["raw", "processed", "curated"])
     assert dict(rows_of(report.amounts))["raw/metrics"] == 12
-    assert sorted_rows(report.first_keys.groupBy("key_prefix").count()) == [("metrics/", 10), ("service_health_summary/", 1)]
+    keys_per_prefix = sorted_rows(report.first_keys.groupBy("key_prefix").count())
+    assert keys_per_prefix == [("metrics/", 10), ("service_health_summary/", 1)]
     assert rows_of(report.health.select("service_name", "calculated_at")) == [("alpha", START)]
     assert files_in(store.root.path) == before
 

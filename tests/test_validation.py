@@ -74,7 +74,7 @@ SPELLINGS = [
 ]
 
 NOT_ONE_OBJECT = [None, "", " ", "null", "[{}]", '"{}"', "{", "{} {}", "{},{}", "{}]", "{}x", "{'a': 1}", '{"a": 1,}']
-NOT_ONE_OBJECT += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "﻿{}", '{"a": 1} // done']
+NOT_ONE_OBJECT += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}", '{"a": 1} // done']
 
 
 def spelled(usual: dict, **texts: str) -> str:
@@ -84,7 +84,10 @@ def spelled(usual: dict, **texts: str) -> str:
 
 def verdicts(spark, bodies, kind):
     checked = check_payloads(payloads(spark, *bodies), kind).select("outcome", error_text(), *kind.columns)
-    return [(outcome, errors, tuple(values) if outcome == "accepted" else None) for outcome, errors, *values in rows_of(checked)]
+    return [
+        (outcome, errors, tuple(values) if outcome == "accepted" else None)
+        for outcome, errors, *values in rows_of(checked)
+    ]
 
 
 def mutated_bodies(kind, count=3000):
@@ -132,8 +135,12 @@ def test_mutated_bodies_get_the_verdict_of_the_plain_rules(spark, kind):
 @pytest.mark.parametrize("kind", EVENT_KINDS, ids=lambda kind: kind.name)
 def test_a_payload_inside_an_envelope_gets_the_same_verdict(spark, kind):
     bodies = list(mutated_bodies(kind))
-    wrapped = [f'{{"event_type": "{kind.name}", "ingested_at": "2026-01-01T00:00:00Z", "payload": {b}}}' for b in bodies]
-    checked = rows_of(check_objects(payloads(spark, *wrapped).select("body")).select("status", error_text(), *kind.columns))
+    wrapped = [
+        f'{{"event_type": "{kind.name}", "ingested_at": "2026-01-01T00:00:00Z", "payload": {b}}}' for b in bodies
+    ]
+    checked = rows_of(
+        check_objects(payloads(spark, *wrapped).select("body")).select("status", error_text(), *kind.columns)
+    )
     for text, (status, errors, *values) in zip(bodies, checked):
         outcome, expected_errors, expected_values = verdict(text, kind)
         if outcome != "malformed":
@@ -150,11 +157,15 @@ def test_only_exactly_one_standard_object_is_an_object(spark):
 
 def test_every_broken_rule_is_named_in_field_order(spark):
     text = body(METRIC, error_rate=101, timestamp=None, service_name="x" * 101, request_count="many")
-    assert verdicts(spark, [text], METRICS) == [("invalid", "timestamp:missing,request_count:type,error_rate:range", None)]
+    assert verdicts(spark, [text], METRICS) == [
+        ("invalid", "timestamp:missing,request_count:type,error_rate:range", None),
+    ]
 
 
 def test_a_field_after_megabytes_of_other_text_is_read(spark):
-    bodies = [json.dumps({"trace": line * 200_000, "factor": 1e-9} | SERVICE) for line in ("at frame 1 ", 'at "frame" 1\n')]
+    bodies = [
+        json.dumps({"trace": line * 200_000, "factor": 1e-9} | SERVICE) for line in ("at frame 1 ", 'at "frame" 1\n')
+    ]
     assert verdicts(spark, bodies, SERVICES) == [("accepted", "", tuple(SERVICE.values()))] * 2
 
 
