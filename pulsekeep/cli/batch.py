@@ -175,7 +175,7 @@ def restore(spark: SparkSession, arguments: Namespace) -> None:
     zone = RawZone(Folder(spark, arguments.raw_zone)) if arguments.raw_zone else store.raw
     if not zone.folder.exists():
         raise SystemExit(f"there is no raw zone at {zone.folder.path}")
-    archive.restore_from_raw_zone(store, zone.objects())
+    archive.restore_from_raw_zone(store, zone.objects_to_parse())
 
 
 @command(STORE, NOW, OUTPUT)

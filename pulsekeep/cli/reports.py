@@ -31,7 +31,7 @@ from pulsekeep.sources.store import Store
 command = Commands()
 
 # How a plan's keyword argument of each type is written on the command line.
-_READERS = {datetime: moment, date: date.fromisoformat, Decimal: Decimal, int: int, int | None: int}
+_READERS = {datetime: moment, date: date.fromisoformat, Decimal: Decimal, int: int, int | None: int, str: str}
 
 
 @command()
@@ -44,7 +44,7 @@ def plans(_spark: SparkSession, _arguments: Namespace) -> None:
 @command(
     Option("plan", choices=PLANS, metavar="PLAN"),
     Option("--data", required=True, help="a store, or a folder of exported tables"),
-    Option("--set", nargs="+", default=[], metavar="NAME=VALUE", help="the plan's times, dates and numbers"),
+    Option("--set", nargs="+", default=[], metavar="NAME=VALUE", help="keyword arguments of the plan"),
     OUTPUT,
 )
 def run(spark: SparkSession, arguments: Namespace) -> None:

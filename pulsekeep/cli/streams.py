@@ -10,7 +10,7 @@ from pulsekeep.cli.options import KIND, KIND_BY_NAME, NOW, SOURCE, STORE, Comman
 from pulsekeep.jobs.storage import init_tables
 from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.schemas import INCIDENTS, METRICS, Kind
-from pulsekeep.sources.landing import stream_payloads
+from pulsekeep.sources.landing import BATCH_BYTES, stream_payloads
 from pulsekeep.sources.store import Store
 from pulsekeep.streaming import alerts, health, incidents, ingest
 from pulsekeep.streaming.schedule import DEFAULT_INTERVAL, Schedule
@@ -22,6 +22,7 @@ SCHEDULE = [
     Option("--checkpoint", required=True, help="the restart location; one for each job"),
     Option("--interval", default=DEFAULT_INTERVAL, help="the time between micro-batches (default: %(default)s)"),
     Option("--once", action="store_true", help="take what has arrived and stop"),
+    Option("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of a micro-batch while there is a backlog"),
 ]
 METRIC_LANDING = Option("--metrics", required=True, help="a landing folder of metrics")
 INCIDENT_LANDING = Option("--incidents", required=True, help="a landing folder of incidents")
@@ -30,7 +31,7 @@ INCIDENT_LANDING = Option("--incidents", required=True, help="a landing folder o
 @command(KIND, SOURCE, *SCHEDULE)
 def stream_ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Ingest requests of one kind as they arrive."""
-    _run(spark, arguments, ingest.stream_ingest, KIND_BY_NAME[arguments.kind], stream_payloads(spark, arguments.source))
+    _run(spark, arguments, ingest.stream_ingest, KIND_BY_NAME[arguments.kind], _requests(spark, arguments, "source"))
 
 
 @command(METRIC_LANDING, INCIDENT_LANDING, *SCHEDULE)
@@ -49,7 +50,7 @@ def stream_windows(spark: SparkSession, arguments: Namespace) -> None:
 @command(METRIC_LANDING, *SCHEDULE)
 def stream_drop_retries(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table of samples without client retries."""
-    _run(spark, arguments, ingest.stream_drop_retries, stream_payloads(spark, arguments.metrics))
+    _run(spark, arguments, ingest.stream_drop_retries, _requests(spark, arguments, METRICS.name))
 
 
 @command(METRIC_LANDING, *SCHEDULE)
@@ -77,9 +78,13 @@ def stream_incident_hours(spark: SparkSession, arguments: Namespace) -> None:
     _run(spark, arguments, incidents.stream_incident_metrics, *events)
 
 
+def _requests(spark: SparkSession, arguments: Namespace, option: str) -> DataFrame:
+    return stream_payloads(spark, getattr(arguments, option), arguments.batch_bytes)
+
+
 def _events(spark: SparkSession, arguments: Namespace, kind: Kind) -> DataFrame:
     """The accepted requests of a landing folder as table rows; ``seq`` stands for the id."""
-    return accepted_payloads(stream_payloads(spark, getattr(arguments, kind.name)), kind).withColumnRenamed("seq", "id")
+    return accepted_payloads(_requests(spark, arguments, kind.name), kind).withColumnRenamed("seq", "id")
 
 
 def _run(

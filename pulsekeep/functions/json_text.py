@@ -25,6 +25,10 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+# Everything up to the next escape of half a surrogate pair, and that escape.
+_SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_NEXT_HALF_PAIR = rf"\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
 # A variant holds a number with an exponent or over 38 digits only as a double.
 _MAYBE_DOUBLE = rf":{_SPACE}-?(?:[\d.]++[eE]|[\d.]{{38}})"
 
@@ -46,14 +50,15 @@ def object_members(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    name = F.schema_of_variant(value)
+    # Containers come first: working out their schema is costly, and fails on some field names.
+    scalar_type = F.schema_of_variant(value)
     return (
-        F.when(name == "STRING", "string")
-        .when(name == "BOOLEAN", "boolean")
-        .when(name == "VOID", "null")
-        .when(name.startswith("OBJECT"), "object")
-        .when(name.startswith("ARRAY"), "array")
-        .otherwise("number")
+        F.when(value.try_cast("map<string,variant>").isNotNull(), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(scalar_type != "VOID", "number")
+        .otherwise("null")
     )
 
 
@@ -64,11 +69,11 @@ def parsed_tokens(text: Column, paths: Sequence[str]) -> Column:
         return F.array(*[F.try_variant_get(document, f"$.{path}", data_type) for path in paths])
 
     def token(value: Column, written: Column) -> Column:
-        quote = F.when(F.schema_of_variant(value) == "STRING", '"')
+        quote = F.when(json_type(value) == "string", '"')
         return F.concat_ws("", quote, written, quote)
 
     def tokens_of(document: Column) -> Column:
-        numbers_quoted = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+        numbers_quoted = _parse(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
         exact = F.when(text.rlike(_MAYBE_DOUBLE), numbers_quoted).otherwise(document)
         written = let(exact, lambda source: values_in(source, "string"))
         return F.when(document.isNotNull(), F.zip_with(values_in(document, "variant"), written, token))
@@ -115,9 +120,19 @@ def _only_object(text: Column) -> Column:
     the first element of an array whose second element must turn out to be the text's hash.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = _parse(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def first_if_sealed(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
     return let(F.when(text.rlike(rf"\A{_SPACE}\{{"), sealed), first_if_sealed)
+
+
+def _parse(text: Column) -> Column:
+    """A variant, or null. Half characters become U+FFFD; in field names they would corrupt the variant."""
+
+    def mended(source: Column) -> Column:
+        replaced = F.regexp_replace(source, _NEXT_HALF_PAIR, r"$1\\ufffd")
+        return F.when(source.contains(r"\ud") | source.contains(r"\uD"), replaced).otherwise(source)
+
+    return F.try_parse_json(let(text, mended))

@@ -48,7 +48,7 @@ def repair_raw_zone(store: Store, now: datetime) -> DataFrame:
     Returns those rows with their new ``object_key``. Nothing that exists is changed, and a second
     run finds only what is still missing.
     """
-    uncovered = uncovered_rows(store.metrics.read(), store.incidents.read(), store.raw.objects())
+    uncovered = uncovered_rows(store.metrics.read(), store.incidents.read(), store.raw.objects_to_parse())
     missing = uncovered.withColumns({"seq": F.col("id"), "ingested_at": instant(now)})
 
     def repair(kind: Kind) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.keys import key_folder
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.envelopes import EVENT_FIELDS, OK, check_objects
 from pulsekeep.operators.ordered import ordered
 from pulsekeep.runtime import materialize
@@ -77,12 +78,10 @@ def uncovered_rows(metrics: DataFrame, incidents: DataFrame, objects: DataFrame)
     short = materialize(_balance(stored, objects).where(F.col("stored") > F.col("archived")))
     single = short.where(F.col("stored") == 1).select(F.col("lowest_id").alias("id"), *_CONTENT)
 
-    # Stored on its own, so that Spark knows how small it is and can spare the tables a shuffle.
-    repeated = materialize(short.where(F.col("stored") > 1))
-    same_content = [stored[name].eqNullSafe(repeated[name]) for name in _CONTENT]
-    copies = materialize(stored.join(repeated, same_content).select(stored["id"], repeated["*"]))
+    copies = materialize(look_up(stored, short.where(F.col("stored") > 1), _CONTENT))
     ranked = ordered(copies, ["event_type", "lowest_id"], ["id"]).running_sum(place=F.lit(1)).rows
-    return single.unionByName(ranked.where(F.col("place") > F.col("archived")).select("id", *_CONTENT))
+    beyond_cover = materialize(ranked.where(F.col("place") > F.col("archived")).select("id", *_CONTENT))
+    return single.unionByName(beyond_cover)
 
 
 def _stored_events(metrics: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.json_text import allow_repeated_fields, json_type, object_members
 from pulsekeep.functions.times import hour_start, in_micros, to_micros
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.ordered import ordered
 from pulsekeep.operators.validation import OUTCOMES, check_payloads
 from pulsekeep.schemas import Kind
@@ -97,8 +98,8 @@ def first_copies(events: DataFrame) -> DataFrame:
 def later_copies(events: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows that the stored result of :func:`first_copies` leaves out, each with its ``kept_id``.
 
-    Only content with several copies is joined. Adaptive execution splits a huge group of copies.
+    Only content with several copies has to be looked up.
     """
     content = [name for name in events.columns if name != "id"]
     repeated = kept.where(F.col("copy_count") > 1).select(*content, F.col("id").alias("kept_id"))
-    return events.join(repeated, content).where(F.col("id") != F.col("kept_id")).select("id", "kept_id", *content)
+    return look_up(events, repeated, content).where(F.col("id") != F.col("kept_id"))

@@ -1,30 +1,19 @@
 """Running calculations along the rows of each key, without giving a whole key to one task.
 
-A window partitioned by service sorts all rows of the busiest service in a single task. Here a key
-with many rows is cut into *slices* of its order. Each slice is windowed on its own, and what the
-slices before it add up to is carried in from a table with one row per slice. Cuts may fall between
-rows with the same time, so a stuck clock or a storm of retries is split like anything else.
-
-The cuts only divide the work. Every row takes part, and results do not depend on where they fall.
+A window partitioned by service sorts all rows of the busiest service in a single task. Here a busy
+key is cut into slices of its order (see :mod:`pulsekeep.operators.busy_keys`). Each slice is windowed
+on its own, and what the slices before it add up to is carried in from a broadcast table with one
+row per slice. Cuts may fall between rows with the same time, so a stuck clock or a storm of retries
+is split like anything else.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Slices are not made smaller than this, since each one costs a carried row.
-MIN_SLICE_ROWS_SETTING = "spark.pulsekeep.minSliceRows"
-MIN_SLICE_ROWS = 20_000
-SLICES_PER_PARTITION = 4
-
-# The bound on the cuts and carried rows that are broadcast, whatever the size of the input.
-MAX_SLICES = 50_000
-
-# Cuts are placed by looking at about this many rows per slice.
-PROBES_PER_SLICE = 32
+from pulsekeep.operators.busy_keys import find_busy_keys
 
 
 @dataclass(frozen=True)
@@ -91,49 +80,20 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slic
     This counts the rows and may look at their keys, so costly input should be materialized first.
     With a unique order, all slices of a key but its last have at least ``min_slice`` rows.
     """
-    found = _find_cuts(rows, keys, order, min_slice)
-    if found is None:
+    busy = find_busy_keys(rows, keys, order, min_slice)
+    if busy is None:
         return Ordered(rows, keys, order, has_cuts=False)
 
-    cuts, most_cuts = found
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left")
+    sliced = rows.join(busy.cuts, list(keys), "left")
     sliced = sliced.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
     # A binary search for the number of cuts at or before the row, one projection per bit.
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range(busy.most_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
         is_past = F.get("_cuts", further - 1) <= F.struct(*order)
         sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
     return Ordered(sliced.select(*rows.columns, "_is_cut", "_slice"), keys, order, has_cuts=True)
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice: int
-) -> tuple[DataFrame, int] | None:
-    """The sorted ``_cuts`` of each key with two or more slices' worth of rows, and the most that a key has."""
-    spark = rows.sparkSession
-    total = rows.count()
-    slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(math.ceil(total / slices), smallest, min_slice)
-    if total < 2 * slice_rows:
-        return None
-
-    step = max(min(PROBES_PER_SLICE, slice_rows), min_slice)
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("_place"))
-        .sample(step / slice_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_probes"))
-        .where(F.size("_probes") >= 2 * step)
-        .select(*keys, F.filter("_probes", lambda _, index: (index > 0) & (index % step == 0)).alias("_cuts"))
-    )
-    # Fixed once, so that every stage and every retried task cuts at the same places.
-    fixed = cuts.toArrow()
-    if fixed.num_rows == 0:
-        return None
-    return spark.createDataFrame(fixed, cuts.schema), max(len(key_cuts) for key_cuts in fixed["_cuts"])
-
-
 def looking_back(
     rows: DataFrame,
     keys: Sequence[str],

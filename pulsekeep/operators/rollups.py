@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import floor_to, from_micros, hour_start, in_micros, to_micros
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.totals import MEASURES, event_totals, mean_of, regrouped, sample_totals
 
 HOUR_KEYS = ("service_name", "hour_start", "event_date")
@@ -55,10 +56,9 @@ def window_totals(metrics: DataFrame, services: DataFrame) -> DataFrame:
     """Sample totals of the registered services per environment and sliding window.
 
     Samples are totalled per slide first, so that only totals are copied into the windows that overlap.
-    If the catalogue is too large to broadcast, adaptive execution splits a busy service in the lookup.
     """
     slide = in_micros(WINDOW_SLIDE)
-    located = services.select("service_name", "environment").join(metrics, "service_name")
+    located = look_up(metrics, services.select("service_name", "environment"), ["service_name"])
     slides = located.withColumn("slide", floor_to(to_micros(F.col("event_time")), slide))
     starts = F.array(*[from_micros(F.col("slide") - back) for back in range(0, in_micros(WINDOW_LENGTH), slide)])
     windowed = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import floor_to, in_micros
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.components import connected_components
 from pulsekeep.operators.incidents import with_span
 from pulsekeep.operators.ordered import with_chain
@@ -28,11 +29,10 @@ def outage_groups(incidents: DataFrame, services: DataFrame, spread_time: timede
     time; the team chains are the nodes of a small graph, and the service chains tie them together.
     """
     spans = with_span(incidents).select("id", "service_name", "start", "end")
-    by_service = materialize(
-        with_chain(spans, ["service_name"], ["start", "id"], F.col("end"))
-        .join(services.select("service_name", "team"), "service_name", "left")
-        .select("id", "service_name", "team", "start", F.col("chain.id").alias("service_chain"))
-    )
+    owned = look_up(spans, services.select("service_name", "team"), ["service_name"], "left")
+    chained = with_chain(owned, ["service_name"], ["start", "id"], F.col("end"))
+    by_service = materialize(chained.withColumn("service_chain", F.col("chain.id")).drop("chain", "end"))
+
     has_team = F.col("team").isNotNull()
     by_team = with_chain(by_service.where(has_team), ["team"], ["start", "id"], F.col("start") + in_micros(spread_time))
     columns = ["id", "service_name", "service_chain"]
@@ -44,8 +44,8 @@ def outage_groups(incidents: DataFrame, services: DataFrame, spread_time: timede
 
     hubs = members.groupBy("service_chain").agg(F.min("node").alias("a"), F.max("node").alias("highest"))
     hubs = materialize(hubs.where(F.col("a") < F.col("highest")))
-    components = connected_components(members.join(hubs, "service_chain").select("a", F.col("node").alias("b")))
-    labelled = members.join(materialize(components), "node", "left").select(
+    edges = look_up(members, hubs, ["service_chain"]).select("a", F.col("node").alias("b"))
+    labelled = look_up(members, materialize(connected_components(edges)), ["node"], "left").select(
         "id", "service_name", F.coalesce("component", "node").alias("component")
     )
     outages = labelled.groupBy("component").agg(
@@ -53,8 +53,7 @@ def outage_groups(incidents: DataFrame, services: DataFrame, spread_time: timede
         F.count("*").alias("incident_count"),
         F.count_distinct("service_name").alias("service_count"),
     )
-    # Both sides of each join are shuffled afresh, which lets adaptive execution split a giant outage.
-    return labelled.join(materialize(outages), "component").select(
+    return look_up(labelled, materialize(outages), ["component"]).select(
         F.col("id").alias("incident_id"), "outage_id", "incident_count", "service_count"
     )
 
@@ -64,7 +63,8 @@ def failure_source_ranking(
 ) -> DataFrame:
     """Rank registered services with incidents by PageRank over who follows whom into trouble."""
     teams = services.select("service_name", "team")
-    follows = materialize(_follow_counts(with_span(incidents).join(teams, "service_name"), in_micros(spread_time)))
+    owned = look_up(with_span(incidents), teams, ["service_name"])
+    follows = materialize(_follow_counts(owned, in_micros(spread_time)))
     totals = follows.groupBy("follower").agg(F.sum("weight").alias("total"))
     shares = materialize(
         follows.join(totals, "follower").select("follower", "source", (F.col("weight") / F.col("total")).alias("share"))

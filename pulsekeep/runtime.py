@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Below this many bytes per core, files have too few row groups to occupy every core.
+BYTES_TO_FILL_A_CORE = 16 << 20
+# Compressed bodies that are worth a task of their own.
+BODY_BYTES_PER_TASK = 128 << 10
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes queries slow to build.
@@ -69,6 +74,14 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def spread_bodies(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Spread a small table of bodies over the cores, by its first column. Parsing costs far more than reading."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // BODY_BYTES_PER_TASK)
+    is_small = stored_bytes < cores * BYTES_TO_FILL_A_CORE
+    return rows.repartition(tasks, rows.columns[0]) if is_small and tasks > 1 else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pulsekeep.runtime import spread_bodies
 from pulsekeep.schemas import INCIDENTS, KINDS, METRICS, OBJECT_SCHEMA, PAYLOAD_SCHEMA, SERVICES, Kind
 from pulsekeep.sources.store import Store
 
 RAW_OBJECTS = "raw_objects"
 PAYLOAD_LOGS = {SERVICES: "service_payloads", METRICS: "metric_payloads", INCIDENTS: "incident_payloads"}
 
-# Below this many bytes per core, a Parquet table has too few row groups to occupy every core.
-BYTES_PER_CORE = 16 << 20
-# Compressed bodies that are worth a task of their own.
-BYTES_PER_TASK = 128 << 10
-
 
 class Dataset:
     """The catalogue, samples, incidents, request logs and raw objects at a location.
@@ -46,7 +42,7 @@ class Dataset:
     @property
     def raw_objects_to_parse(self) -> DataFrame:
         """The same rows, in enough partitions to parse them on all cores."""
-        return self.raw_objects if self._is_store else self._bodies(RAW_OBJECTS, OBJECT_SCHEMA)
+        return self._store.raw.objects_to_parse() if self._is_store else self._bodies(RAW_OBJECTS, OBJECT_SCHEMA)
 
     @property
     def all_payloads(self) -> dict[Kind, DataFrame]:
@@ -63,8 +59,4 @@ class Dataset:
         return self._spark.read.schema(schema).parquet((self._store.root / f"{name}.parquet").pattern)
 
     def _bodies(self, name: str, schema: StructType) -> DataFrame:
-        """Bodies cost far more to parse than to read, so a small table is first spread over the cores."""
-        rows = self._exported(name, schema)
-        size, cores = (self._store.root / f"{name}.parquet").size(), self._spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // BYTES_PER_TASK)
-        return rows.repartition(tasks, schema.names[0]) if tasks > 1 and size < cores * BYTES_PER_CORE else rows
+        return spread_bodies(self._exported(name, schema), (self._store.root / f"{name}.parquet").size())

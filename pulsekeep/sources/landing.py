@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pulsekeep.schemas import PAYLOAD_SCHEMA
 
 DAMAGED_LINE = "damaged landing line: "
+BATCH_BYTES = 64 << 30
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _LINE_SCHEMA = StructType(PAYLOAD_SCHEMA.fields + [StructField("_damage", StringType())])
@@ -29,9 +30,9 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return _records(spark.read.text(path, recursiveFileLookup=True))
 
 
-def stream_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_payloads`, as a stream of the files that arrive."""
-    return _records(spark.readStream.text(path, recursiveFileLookup=True))
+def stream_payloads(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Like :func:`read_payloads`, as a stream. A backlog is worked off, oldest file first, in batches of this size."""
+    return _records(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, recursiveFileLookup=True))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.keys import key_folder
-from pulsekeep.runtime import no_rows
+from pulsekeep.runtime import no_rows, spread_bodies
 from pulsekeep.schemas import EVENT_KINDS, OBJECT_SCHEMA, Kind
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
@@ -21,6 +21,8 @@ from pulsekeep.sources.object_tree import read_tree
 _PACKED = "packed"
 _ARCHIVE = "event_type="
 _MAX_FOLDER_NAME = 200
+# Small row groups let many tasks share the parsing of one large file.
+_PACK_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
 _LINE_START = '{"object_key":"'
 
 
@@ -58,7 +60,8 @@ class RawZone:
         name = F.left(F.regexp_replace(key_folder(F.col("object_key")), r"[^\w.]", "-"), F.lit(_MAX_FOLDER_NAME))
         rows = objects.select(*OBJECT_SCHEMA.names, name.alias("folder"))
         arranged = rows.hint("rebalance", "folder").sortWithinPartitions("folder", "object_key")
-        self._packs.add(lambda folder: arranged.write.partitionBy("folder").parquet(folder.path, compression="zstd"))
+        writer = arranged.write.partitionBy("folder").options(**_PACK_OPTIONS)
+        self._packs.add(lambda folder: writer.parquet(folder.path))
 
     def packed(self) -> DataFrame:
         """``object_key`` and ``body`` of the packed objects."""
@@ -79,5 +82,9 @@ class RawZone:
             return objects
         return objects.unionByName(self.loose().join(packed, "object_key", "anti"))
 
+    def objects_to_parse(self) -> DataFrame:
+        """The same rows, in enough partitions to parse them on all cores."""
+        return spread_bodies(self.objects(), self.folder.size() if self.folder.exists() else 0)
+
     def _loose_names(self) -> list[str]:
         return [name for name in self.folder.find("*") if name != _PACKED and not name.startswith((_ARCHIVE, "_", "."))]

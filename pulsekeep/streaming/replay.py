@@ -1,4 +1,4 @@
-"""Play recorded rows through a streaming job, to catch it up on history or to rehearse restarts."""
+"""Play recorded rows through a streaming job, to build its datasets from history or to rehearse restarts."""
 
 from collections.abc import Callable
 from functools import partial

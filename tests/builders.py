@@ -13,6 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsekeep import schemas
+from pulsekeep.operators.busy_keys import MAX_BROADCAST_ROWS_SETTING, MIN_SLICE_ROWS_SETTING
+
+# Settings under which a key of a few dozen rows is busy, and is cut or salted.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "4", MAX_BROADCAST_ROWS_SETTING: "0"}
 
 # On this night the clocks of the test session's time zone jump from 02:00 to 03:00.
 START = datetime(2026, 3, 29)

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pulsekeep.operators.ordered import MIN_SLICE_ROWS_SETTING
 from pulsekeep.runtime import CHECKPOINT_SETTING, SESSION_SETTINGS
 from pulsekeep.sources.store import Store
-from tests.builders import settings
+from tests.builders import AS_IF_LARGE, settings
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -62,7 +61,6 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Make ordered calculations cut keys of only a few dozen rows."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "4"}):
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
         yield

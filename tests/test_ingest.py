@@ -48,7 +48,7 @@ def test_a_damaged_landing_line_is_quarantined(spark, store, tmp_path):
     ]
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("as_if_large")
 def test_bare_bodies_are_numbered_by_file_and_line(spark, tmp_path):
     lines = {name: [f"{name} line {number}" for number in range(size)] for name, size in (("a", 40), ("b/c", 300))}
     write_files(tmp_path, {name: "\n\n".join(texts) for name, texts in lines.items()})

@@ -12,7 +12,7 @@ from tests.compare import rows_of
 
 SCHEMA = "key string, time long, id long, value long"
 
-pytestmark = pytest.mark.usefixtures("tiny_slices")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def skewed_rows(count, seed=0, times=40):

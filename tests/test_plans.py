@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from pulsekeep.operators.ordered import MIN_SLICE_ROWS_SETTING
 from pulsekeep.plans.index import PLANS
+from tests.builders import AS_IF_LARGE, settings
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {name: getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None) for name, plan in PLANS.items()}
@@ -19,9 +19,8 @@ def comparisons(request, spark, small_data, odd_data, empty_data):
 
     def compare(name, tables):
         session = spark.newSession()
-        if tables == "odd":
-            session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
-        assert_matches_sql(PLANS[name](session, folders[tables]), STATEMENTS[name], folders[tables])
+        with settings(session, AS_IF_LARGE if tables == "odd" else {}):
+            assert_matches_sql(PLANS[name](session, folders[tables]), STATEMENTS[name], folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -92,7 +92,7 @@ def test_restoring_refuses_a_table_that_is_in_use(spark, store, zone):
         restore_from_raw_zone(store, zone.objects())
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("as_if_large")
 def test_after_a_repair_every_row_is_covered_and_a_second_run_writes_nothing(spark, store, odd_data):
     data = Dataset(spark, odd_data)
     load_tables(store, metrics=data.metrics, incidents=data.incidents)

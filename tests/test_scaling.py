@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekeep import runtime
-from pulsekeep.functions.times import EPOCH, from_micros, instant
-from pulsekeep.operators.ingest_quality import first_copies, later_copies
-from pulsekeep.operators.rollups import window_totals
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.plans.index import PLANS
 from pulsekeep.runtime import CHECKPOINT_SETTING, materialize, shared_folder
@@ -17,14 +15,6 @@ from pulsekeep.schemas import METRICS
 from pulsekeep.sources.dataset import Dataset
 from tests.builders import settings
 
-# Thresholds under which a few megabytes are treated as a large input would be.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-}
-
 
 @pytest.fixture
 def physical_plan(capsys):
@@ -35,14 +25,6 @@ def physical_plan(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def retry_storm(spark):
-    """Samples of which half are copies of one."""
-    name = F.when(F.col("id") % 2 == 0, "busy").otherwise(F.col("id").cast("string"))
-    values = dict.fromkeys(METRICS.columns, F.lit(1)) | {"service_name": name, "event_time": instant(EPOCH)}
-    return materialize(spark.range(100_000, numPartitions=8).withColumns(values))
-
-
 def test_health_takes_one_shuffle_of_partial_sums_and_no_join(spark, small_data, physical_plan):
     plan = physical_plan(PLANS["service_health"](spark, small_data))
     assert plan.count("hashpartitioning") == 1 and "partial_sum" in plan and "Join" not in plan
@@ -71,19 +53,22 @@ def test_the_worst_services_are_limited_before_their_shuffle(spark, small_data,
     assert "row_number(), 3, Partial" in physical_plan(PLANS["worst_services_per_team"](spark, small_data))
 
 
-def test_a_huge_group_of_copies_is_split_in_its_join(spark, retry_storm, physical_plan):
-    with settings(spark, AS_IF_LARGE):
-        removed = later_copies(retry_storm, materialize(first_copies(retry_storm)))
-        assert removed.toArrow().num_rows == 49_999
-        assert "skew=true" in physical_plan(removed)
-
-
-def test_a_busy_service_is_split_in_the_catalogue_lookup(spark, retry_storm, physical_plan):
-    catalog = materialize(retry_storm.select("service_name", F.lit("production").alias("environment")).distinct())
-    with settings(spark, AS_IF_LARGE):
-        windows = window_totals(retry_storm.withColumn("event_time", from_micros(F.col("id"))), catalog)
-        assert [row.metric_count for row in windows.collect()] == [100_000] * 3
-        assert "skew=true" in physical_plan(windows)
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how, rows", [("inner", 75_000), ("left", 100_000)])
+def test_a_lookup_spreads_a_key_with_half_of_the_rows_over_many_tasks(spark, how, rows):
+    number = F.col("id")
+    events = spark.range(100_000).select("id", F.when(number % 2 == 1, number).alias("key"))
+    table = spark.range(50_000).select(F.when(number > 0, number).alias("key"), (-number).alias("found"))
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, shuffled):
+        joined = look_up(events, table, ["key"], how).withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined.id.is_unique and len(joined) == rows
+    assert (joined.found == -joined.key.fillna(0)).sum() == 75_000
+    assert joined.task.value_counts().max() < rows / 10
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql, sorted_rows
 
 FIVE_MINUTES = timedelta(minutes=5)
 
-pytestmark = pytest.mark.usefixtures("tiny_slices")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.documents import usual_tokens
 from pulsekeep.jobs.ingest import conform_to_table, validate
 from pulsekeep.operators.envelopes import check_objects
+from pulsekeep.operators.ingest_quality import field_profile
 from pulsekeep.operators.validation import check_payloads, error_text, with_is_object
 from pulsekeep.schemas import EVENT_KINDS, INCIDENTS, KINDS, METRICS, SERVICES
 from pulsekeep.sources.files import Folder
@@ -169,6 +170,21 @@ def test_a_field_after_megabytes_of_other_text_is_read(spark):
     assert verdicts(spark, bodies, SERVICES) == [("accepted", "", tuple(SERVICE.values()))] * 2
 
 
+def test_hostile_bodies_fail_no_job(spark):
+    half_characters = {"\ud800": 1, "\ud801": 2, "a": [1, {"b": 2}, "c"]}
+    values = [json.dumps(half_characters), "[" * 900 + "]" * 900, "[" * 100_000]
+    bodies = [body(SERVICE | half_characters), *[spelled(SERVICE, team=value) for value in values]]
+    errors = [errors for _, errors, _ in verdicts(spark, bodies, SERVICES)]
+    assert errors == ["", "team:type", "team:type", "body:malformed"]
+    profile = field_profile({SERVICES: payloads(spark, *bodies)}).where("field_name = 'team'")
+    assert sorted(rows_of(profile.select("json_type"))) == [("array",), ("object",), ("string",)]
+
+
+def test_only_half_characters_are_replaced(spark):
+    team = "\ud800 🚢 \\ud800 \udc00"
+    assert verdicts(spark, [body(SERVICE, team=team)], SERVICES)[0][2][1] == "� 🚢 \\ud800 �"
+
+
 def test_dry_runs_write_two_outputs_and_keep_the_refused_bodies(spark, tmp_path):
     bodies = [body(METRIC), body(METRIC, cpu_usage=-1), body(METRIC, request_count=2**31)]
     valid, invalid = validate(payloads(spark, *bodies), METRICS, Folder(spark, tmp_path / "model"))
