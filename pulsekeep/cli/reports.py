@@ -100,10 +100,10 @@ def receipts(spark: SparkSession, arguments: Namespace) -> None:
     deliver(ingest.receipts(Store(spark, arguments.store), KIND_BY_NAME[arguments.kind], arguments.batch), arguments)
 
 
-@command(STORE, OUTPUT)
+@command(STORE, Option("--since", type=moment, help="leave out older snapshots"), OUTPUT)
 def score_history(spark: SparkSession, arguments: Namespace) -> None:
     """Show how each score moved from one snapshot to the next."""
-    deliver(score_changes(Store(spark, arguments.store).snapshots.read()), arguments)
+    deliver(score_changes(Store(spark, arguments.store).snapshots.read(arguments.since)), arguments)
 
 
 @command(STORE)

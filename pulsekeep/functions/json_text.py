@@ -40,7 +40,8 @@ def allow_repeated_fields(spark: SparkSession) -> None:
 
 def is_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object; false for null."""
-    return _only_object(text).isNotNull()
+    is_plain = text.rlike(rf"\A\{{{_members_pattern({}, '', [])}\}}\z")
+    return F.when(is_plain, True).otherwise(_only_object(text).isNotNull())
 
 
 def object_members(text: Column) -> Column:

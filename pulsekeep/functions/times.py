@@ -4,6 +4,7 @@
 zone, which moves it when it falls into a daylight-saving gap. The expressions here do not.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -40,6 +41,11 @@ def instant(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
 
 
+def date_literals(days: Iterable[date]) -> list[Column]:
+    """Dates as literals, in order. ``lit`` cannot take those before the year 1000, as unset clocks send them."""
+    return [F.expr(f"DATE '{day.isoformat()}'") for day in sorted(days)]
+
+
 def _microsecond() -> Column:
     return F.expr("INTERVAL '0.000001' SECOND")
 

@@ -14,7 +14,7 @@ from pulsekeep.runtime import cached, concurrently
 from pulsekeep.schemas import EVENT_KINDS, Kind
 from pulsekeep.sources.store import Store
 
-RESTORE_BATCH = "restore"
+RESTORE_BATCH = "_restore"
 UNUSABLE_OBJECTS = "raw_objects"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.times import as_utc, instant
 from pulsekeep.jobs.ingest import ingest_all
 from pulsekeep.jobs.storage import init_tables
-from pulsekeep.operators.health import as_summary, end_of_day_health, scored, service_health, worst_first
+from pulsekeep.operators.health import as_summary, end_of_day_health, health_by_service, scored, worst_first
 from pulsekeep.operators.totals import add_totals, event_totals
 from pulsekeep.runtime import cached, concurrently, materialize
 from pulsekeep.schemas import Kind
@@ -43,7 +43,7 @@ def publish_health(store: Store, health: DataFrame, now: datetime) -> Snapshot:
 
 def run_health_job(store: Store, metrics: DataFrame, incidents: DataFrame, now: datetime) -> Snapshot:
     """Score every service over all history and publish the result. Returns the snapshot's place and size."""
-    return publish_health(store, service_health(metrics, incidents), now)
+    return publish_health(store, health_by_service(metrics, incidents), now)
 
 
 def payloads_to_health(store: Store, payloads: Mapping[Kind, DataFrame], batch: str, now: datetime) -> Snapshot:

@@ -1,7 +1,7 @@
 """Take in a batch of requests: validate, quarantine the rejected, store the accepted, archive events.
 
 The caller names each ``batch``. Every sink takes a name only once, so running a batch again finishes
-whatever a failure left undone and repeats nothing.
+whatever a failure left undone and repeats nothing. Within a batch, ``seq`` must be unique.
 """
 
 from collections.abc import Mapping
@@ -50,6 +50,8 @@ def ingest_events(store: Store, kind: Kind, payloads: DataFrame, batch: str) ->
     table = store.events(kind)
     with cached(judged(payloads, kind)) as checked:
         accepted = _accepted_with_ids(checked, table.highest_id())
+        if table.has_batch(batch) and _extent(table.read_with_origin(batch)) != _extent(accepted):
+            raise ValueError(f"other {kind.name} were already ingested as batch {batch}")
 
         def append_and_archive() -> None:
             # Ranges of time put the stragglers of each past date into few files and spread the rest evenly.
@@ -112,6 +114,10 @@ def _write_apart(checked: DataFrame, passes: Column, output: Folder) -> Split:
     return Split(*[written.where(F.col("verdict") == verdict).drop("verdict") for verdict in Split._fields])
 
 
+def _extent(requests: DataFrame) -> tuple:
+    return tuple(requests.agg(F.count("*"), F.min("seq"), F.max("seq")).first())
+
+
 def _accepted_with_ids(checked: DataFrame, highest_id: int) -> DataFrame:
     """Ids continue after ``highest_id`` and keep the gaps of ``seq``: no shuffle, and the same on a retry."""
     first_seq, last_seq = checked.agg(F.min("seq"), F.max("seq")).first()

@@ -13,7 +13,7 @@ from pulsekeep.runtime import concurrently
 from pulsekeep.schemas import EVENT_KINDS, SERVICES, SUMMARY_TABLE
 from pulsekeep.sources.store import Store
 
-LOAD_BATCH = "load"
+LOAD_BATCH = "_load"
 SAMPLE_KEYS = 10
 
 

@@ -3,7 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.runtime import materialize
@@ -43,7 +43,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame, step: int) -> DataFrame:
     """The ``component`` that each ``node`` moves to."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(step)) if step % 2 else F.col(node)
 
     first_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))

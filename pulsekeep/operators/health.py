@@ -39,9 +39,14 @@ def worst_first(health: DataFrame) -> DataFrame:
     return health.orderBy("health_score", "service_name")
 
 
+def health_by_service(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The health of every service with samples over all history, registered or not, in no order."""
+    return scored(event_totals(metrics, incidents)).select(*HEALTH_COLUMNS)
+
+
 def service_health(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The health of every service with samples over all history, registered or not, worst first."""
-    return worst_first(scored(event_totals(metrics, incidents)).select(*HEALTH_COLUMNS))
+    """:func:`health_by_service`, worst first."""
+    return worst_first(health_by_service(metrics, incidents))
 
 
 def as_summary(health: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Samples condensed by hour or sliding window, as totals that later samples can be added to."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.times import floor_to, from_micros, hour_start, in_micros, to_micros
+from pulsekeep.functions.times import floor_to, from_micros, hour_start, in_micros, instant, to_micros
 from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.totals import MEASURES, event_totals, mean_of, regrouped, sample_totals
 
@@ -61,10 +61,12 @@ def window_totals(metrics: DataFrame, services: DataFrame) -> DataFrame:
     located = look_up(metrics, services.select("service_name", "environment"), ["service_name"])
     slides = located.withColumn("slide", floor_to(to_micros(F.col("event_time")), slide))
     starts = F.array(*[from_micros(F.col("slide") - back) for back in range(0, in_micros(WINDOW_LENGTH), slide)])
+    # A clock that was never set shows the first instant of the year 1, whose windows begin before any date.
+    filed_under = F.greatest("window_start", instant(datetime.min)).cast("date")
     windowed = (
         sample_totals(slides, ["environment", "slide"])
         .withColumn("window_start", F.explode(starts))
-        .withColumn("event_date", F.col("window_start").cast("date"))
+        .withColumn("event_date", filed_under)
         .select(*WINDOW_KEYS, "metric_count", "total_requests", "sum_error_rate", "max_response_time_ms")
     )
     return regrouped(windowed, WINDOW_KEYS)

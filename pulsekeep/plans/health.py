@@ -42,7 +42,7 @@ HEALTH_REPORT_SQL = f"""
 def health_report(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Store the summary, and give the operator's report from the stored table, worst first."""
     store = new_store(spark)
-    jobs.replace_health_summary(store, service_health(spark, data_dir), now)
+    jobs.replace_health_summary(store, _scores(spark, data_dir), now)
     return health.health_report(store.summary.read())
 
 
@@ -58,7 +58,7 @@ EXPORT_HEALTH_SNAPSHOT_SQL = f"""
 def export_health_snapshot(spark: SparkSession, data_dir: str, now: datetime = NEXT_REFRESH) -> DataFrame:
     """Write the scores as a JSON document; its records when it is read back."""
     store = new_store(spark)
-    jobs.export_health_snapshot(store, service_health(spark, data_dir), now)
+    jobs.export_health_snapshot(store, _scores(spark, data_dir), now)
     return store.snapshots.read().where(F.col("record_no").isNotNull())
 
 
@@ -67,7 +67,7 @@ HEALTH_SCORE_BY_SERVICE_SQL = f"SELECT service_name, health_score::DECIMAL(10, 2
 
 def health_score_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each service as the summary table holds it."""
-    return health.health_score_by_service(health.as_summary(service_health(spark, data_dir)))
+    return health.health_score_by_service(health.as_summary(_scores(spark, data_dir)))
 
 
 HEALTH_SCORE_BREAKDOWN_SQL = f"""
@@ -85,7 +85,7 @@ HEALTH_SCORE_BREAKDOWN_SQL = f"""
 
 def health_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four penalties behind each score, and the largest of them."""
-    return health.health_score_breakdown(service_health(spark, data_dir))
+    return health.health_score_breakdown(_scores(spark, data_dir))
 
 
 HEALTH_BY_CATALOG_GROUP_SQL = f"""
@@ -105,7 +105,7 @@ HEALTH_BY_CATALOG_GROUP_SQL = f"""
 
 def health_by_catalog_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health by team, by environment, by criticality and over all services."""
-    return health.health_by_catalog_group(service_health(spark, data_dir), Dataset(spark, data_dir).services)
+    return health.health_by_catalog_group(_scores(spark, data_dir), Dataset(spark, data_dir).services)
 
 
 WORST_SERVICES_PER_TEAM_SQL = f"""
@@ -117,7 +117,7 @@ WORST_SERVICES_PER_TEAM_SQL = f"""
 
 def worst_services_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three least healthy services of each team."""
-    return health.worst_services_per_team(service_health(spark, data_dir), Dataset(spark, data_dir).services)
+    return health.worst_services_per_team(_scores(spark, data_dir), Dataset(spark, data_dir).services)
 
 
 INCREMENTAL_SERVICE_HEALTH_SQL = f"""
@@ -178,3 +178,8 @@ def daily_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), new_store(spark)
     publish_daily_health(store, data.metrics, data.incidents)
     return store.daily_health.read()
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return health.health_by_service(data.metrics, data.incidents)

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -43,12 +44,21 @@ class Folder:
         system, path = self._locate(self.path)
         system.mkdirs(path)
 
-    def find(self, wildcard: str, files_only: bool = False) -> list[str]:
+    def is_file(self) -> bool:
+        system, path = self._locate(self.path)
+        return system.isFile(path)
+
+    def find(self, wildcard: str) -> list[str]:
         """The sorted relative paths that match a wildcard such as ``*/part-*``."""
         system, path = self._locate(f"{self.pattern}/{wildcard}")
+        statuses = system.globStatus(path)
+        if not statuses:
+            return []
+        # Joined inside the JVM, since fetching thousands of paths one by one takes seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        found = self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
         depth = wildcard.count("/") + 1
-        found = (status for status in system.globStatus(path) or () if not files_only or status.isFile())
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Add a small file, which must not exist yet."""
@@ -68,6 +78,10 @@ class Folder:
         finally:
             stream.close()
 
-    def _locate(self, location: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for a location."""
+        path = self._java("org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from pulsekeep.functions.fields import Text
@@ -93,7 +94,7 @@ class JdbcTable:
                 statement.executeUpdate(f"DROP TABLE {staging}")
                 connection.commit()
 
-    def _connect(self, spark: SparkSession):
+    def _connect(self, spark: SparkSession) -> JavaObject:
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)

@@ -77,13 +77,13 @@ class Snapshots:
         """The keys of all finished snapshots, oldest first."""
         return sorted(self._documents())
 
-    def read(self) -> DataFrame:
-        """One row per record of every snapshot.
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """One row per record of every snapshot, or of those from a time on.
 
         The record's fields follow ``object_key``, ``dataset``, ``calculated_at`` and ``record_no``,
         its place in the list. A snapshot without records gives one row whose ``record_no`` is null.
         """
-        files = self._parsed_files()
+        files = self._parsed_files("" if since is None else snapshot_key(since))
         earlier = Window.partitionBy("object_key").orderBy("file")
         count = F.size("document.records")
         starts = files.select("object_key", "file", "document.dataset", "document.calculated_at", count.alias("count"))
@@ -95,13 +95,11 @@ class Snapshots:
         )
         records = files.select("object_key", "file", F.posexplode_outer("document.records").alias("index", "record"))
         record_no = (F.col("records_before") + F.col("index") + 1).cast("int").alias("record_no")
-        return records.join(starts, "file").select(
-            "object_key", "dataset", "calculated_at", record_no, "record.*"
-        )
+        return records.join(starts, "file").select("object_key", "dataset", "calculated_at", record_no, "record.*")
 
-    def _parsed_files(self) -> DataFrame:
+    def _parsed_files(self, first_key: str) -> DataFrame:
         """Each file as a ``document`` of its own, with the opening or closing that it lacks."""
-        paths = [location.pattern for location in self._documents().values()]
+        paths = [location.pattern for key, location in self._documents().items() if key >= first_key]
         files = self.folder.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
         text = F.regexp_replace("value", r",\n\z", "]}")
         opening = F.when(F.col("value").startswith('{"service_name"'), '{"records":[').otherwise("")
@@ -114,8 +112,9 @@ class Snapshots:
 
     def _documents(self) -> dict[str, Folder]:
         """Where each key's document is: in its latest commit, or, from other writers, in a file of that name."""
-        documents = {key: self.folder / key for key in self.folder.find(_KEYS, files_only=True)}
+        documents = {}
         for marker in self.folder.find(f"{_KEYS}/commit=*/{MARKER}"):
             commit = marker.removesuffix(f"/{MARKER}")
             documents[commit.rpartition("/")[0]] = self.folder / commit
-        return documents
+        others = {key: self.folder / key for key in self.folder.find(_KEYS) if key not in documents}
+        return documents | {key: location for key, location in others.items() if location.is_file()}

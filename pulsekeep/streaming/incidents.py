@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekeep.functions.times import in_micros, shifted
+from pulsekeep.functions.times import date_literals, in_micros, shifted
 from pulsekeep.operators.incidents import BURST_PAUSE, merge_bursts, single_bursts
 from pulsekeep.operators.rollups import incident_hour_figures, incident_hour_totals
 from pulsekeep.runtime import cached
@@ -63,4 +63,5 @@ def _within_reach(bursts: DataFrame, dates: Collection[date]) -> DataFrame:
     """The bursts that an incident on one of the dates could belong to."""
     pause = in_micros(BURST_PAUSE)
     since, until = shifted(F.col("first_at"), -pause).cast("date"), shifted(F.col("last_at"), pause).cast("date")
-    return bursts.where(F.exists(F.lit(sorted(dates)).cast("array<date>"), lambda day: day.between(since, until)))
+    days = F.array(*date_literals(dates)).cast("array<date>")
+    return bursts.where(F.exists(days, lambda day: day.between(since, until)))

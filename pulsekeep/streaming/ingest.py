@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekeep.functions.times import EPOCH, instant, to_micros
+from pulsekeep.functions.times import date_literals, instant
 from pulsekeep.jobs.ingest import ingest, judged, quarantine
 from pulsekeep.operators.validation import is_accepted
 from pulsekeep.runtime import cached, concurrently
@@ -36,13 +36,12 @@ def stream_drop_retries(
     def keep_new(rows: DataFrame, batch: str) -> None:
         with cached(judged(rows, METRICS).drop("payload")) as checked:
             accepted = checked.where(is_accepted()).withColumn(DATE_COLUMN, F.col("event_time").cast("date"))
-            arrival = to_micros(F.col("ingested_at"))
+            arrival = F.col("ingested_at")
             first, last, dates = accepted.agg(F.min(arrival), F.max(arrival), F.collect_set(DATE_COLUMN)).first()
-            new = accepted.groupBy(*METRICS.columns, DATE_COLUMN).agg(F.max("ingested_at").alias("ingested_at"))
+            new = accepted.groupBy(*METRICS.columns, DATE_COLUMN).agg(F.max(arrival).alias("ingested_at"))
             if dates and table.exists():
-                since = instant(EPOCH + timedelta(microseconds=first) - retry_window)
-                until = instant(EPOCH + timedelta(microseconds=last) + retry_window)
-                recent = table.read().where(F.col(DATE_COLUMN).isin(dates) & F.col("ingested_at").between(since, until))
+                is_close = arrival.between(instant(first - retry_window), instant(last + retry_window))
+                recent = table.read().where(is_close & F.col(DATE_COLUMN).isin(date_literals(dates)))
                 new = new.join(recent, METRICS.columns, "anti")
             concurrently(
                 store.spark,

@@ -59,4 +59,6 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     arrange = rows_of if re.search(r"ORDER BY [\w\s,]+$", statement) else sorted_rows
-    assert_same_rows(arrange(actual), arrange(expected))
+    # As text, since Python's datetime cannot hold a window that begins before the year 1.
+    readable = pa.schema(f.with_type(pa.string()) if pa.types.is_temporal(f.type) else f for f in expected.schema)
+    assert_same_rows(arrange(actual.cast(readable)), arrange(expected.cast(readable)))

@@ -30,7 +30,8 @@ STRAY_TIMES = [
     datetime(1970, 1, 1),
     datetime(1969, 12, 31, 23, 59, 59, 999999),
     datetime(2026, 4, 2),
-    datetime(2199, 1, 1),
+    datetime.min,
+    datetime.max,
 ]
 DAMAGED = [None, "", "null", "[{}]", "{}", '{"service_name": "api"', '{"a": 1} {"a": 2}', "{'a': 1}", '{"a": NaN}']
 
@@ -77,8 +78,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def as_payload(fields: dict, row: tuple) -> dict:
         def spelled(value: object) -> object:
             if isinstance(value, datetime):
-                shifted = (value - timedelta(minutes=210)).isoformat() + "-03:30"
-                return rng.choice([value.isoformat(), value.isoformat() + "Z", value.isoformat(" "), shifted])
+                if value.year > 1 and rng.random() < 0.25:
+                    return (value - timedelta(minutes=210)).isoformat() + "-03:30"
+                return rng.choice([value.isoformat(), value.isoformat() + "Z", value.isoformat(" ")])
             return rng.choice([float(value)] * 9 + [str(value)]) if isinstance(value, Decimal) else value
 
         return dict(zip(fields, map(spelled, row)))
@@ -90,6 +92,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return numbered([(at(5 * rng.randrange(60)), text) for text in bodies])
 
     samples, incidents = with_retries([sample() for _ in range(600)]), with_retries([incident() for _ in range(200)])
+    samples.append(("busy", at(100), Decimal(1), Decimal(1), 2**31 - 1, 1, Decimal(1)))
+    incidents.append(("api ", at(100), "", "", 2**31 - 1, True))
     bodies = [
         envelope(event_type, as_payload(fields, row))
         for event_type, fields, rows in (("metrics", METRIC, samples + [sample()]), ("incidents", INCIDENT, incidents))

@@ -62,6 +62,7 @@ def test_from_requests_to_reports(spark, cli, store, landed, tmp_path):
     assert "|false" in cli(f"run error_budget_by_service --data {store.root.path} --set objective=91")
     assert cli(f"remove-retries {at_store}").count("|service_metrics") == 5
     assert cli(f"score-history {at_store}").count("|alpha") == 3
+    assert cli(f"score-history {at_store} --since 2026-03-30").count("|alpha") == 2
     assert cli(f"list-objects {at_store} --prefix metrics/ incidents/ --limit 2").count(".json") == 3
     assert cli(f"list-objects {at_store} --zone processed").count("part-") == 3
     assert "zones: raw, processed, curated" in cli(f"verify {at_store}")

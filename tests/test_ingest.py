@@ -93,6 +93,12 @@ def test_ids_and_keys_stay_unique_when_batches_reuse_seq(spark, store):
     assert store.raw.objects().select("object_key").distinct().count() == 4
 
 
+def test_other_requests_under_a_used_batch_name_are_refused_rather_than_ignored(spark, store):
+    ingest_events(store, METRICS, payloads(spark, body(METRIC)), "first")
+    with pytest.raises(ValueError, match="already ingested"):
+        ingest_events(store, METRICS, payloads(spark, body(METRIC), body(METRIC)), "first")
+
+
 def test_a_rerun_makes_good_a_failure_between_table_and_archive(spark, store, monkeypatch):
     def fail(*_):
         raise OSError("the archive is unreachable")

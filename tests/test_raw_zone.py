@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from pulsekeep.jobs.archive import compact_raw_zone, repair_raw_zone, restore_from_raw_zone
@@ -115,7 +116,9 @@ def test_packing_loses_nothing_and_repeats_nothing(spark, store, odd_data):
     compact_raw_zone(store, source)
     compact_raw_zone(store, source)
     assert sorted_rows(store.raw.packed()) == sorted_rows(source)
-    assert len(store.raw.packed().inputFiles()) < 10
+    files = [pq.read_table(file, partitioning=None) for file in store.raw.packed().inputFiles()]
+    keys_by_file = [file["object_key"].to_pylist() for file in files]
+    assert len(keys_by_file) < 10 and all(keys == sorted(keys) for keys in keys_by_file)
 
 
 def test_a_packed_object_stays_in_place_and_counts_once(store, zone):

@@ -1,6 +1,6 @@
 """Streaming jobs under restarts, replays and late rows."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -13,6 +13,7 @@ from pulsekeep.plans import streams as plans
 from pulsekeep.plans.ingest import INGEST_SERVICES_SQL
 from pulsekeep.schemas import METRICS, PAYLOAD_SCHEMA, SERVICES
 from pulsekeep.sources.commits import Commits
+from pulsekeep.sources.landing import stream_payloads, write_payloads
 from pulsekeep.streaming.alerts import stream_error_alerts, stream_silent_services
 from pulsekeep.streaming.health import stream_metric_windows, stream_service_health
 from pulsekeep.streaming.incidents import stream_incident_bursts, stream_incident_metrics
@@ -88,6 +89,14 @@ def test_a_new_restart_location_is_not_mistaken_for_a_replay(spark, store, tmp_p
     assert store.metrics.read().count() == 2
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, store, tmp_path):
+    for seq in (1, 2):
+        write_payloads(payloads(spark, body(METRIC), first_seq=seq), str(tmp_path / "landing"))
+    backlog = stream_payloads(spark, str(tmp_path / "landing"), batch_bytes=1)
+    stream_ingest(store, METRICS, backlog, Schedule(str(tmp_path / "checkpoint"), None)).awaitTermination()
+    assert (store.metrics.read().count(), len(store.metrics.commits.finished())) == (2, 2)
+
+
 def test_a_service_keeps_its_id_through_replays_and_updates(spark, store, deliver):
     job = partial(stream_ingest, store, SERVICES)
     deliver(job, payloads(spark, body(SERVICE)))
@@ -170,6 +179,12 @@ def test_a_late_incident_joins_two_bursts_across_midnight(spark, store, deliver)
     ]
 
 
+def test_incidents_from_a_clock_that_was_never_set_form_a_burst(spark, store, deliver):
+    for _ in range(2):
+        deliver(partial(stream_incident_bursts, store), incidents(spark, ("alpha", datetime.min, "", "", 0, True)))
+    assert rows_of(store.incident_bursts.read().select("first_at", "incident_count")) == [(datetime.min, 2)]
+
+
 def test_samples_count_whether_they_come_before_or_after_their_incident(spark, store, deliver):
     job = partial(stream_incident_metrics, store)
     deliver(job, samples(spark, sample(ms=7)), incidents(spark))
