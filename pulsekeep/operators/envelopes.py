@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.fields import Field, Percent, Text, Time
 from pulsekeep.functions.keys import dated_key, name_based_uuid
 from pulsekeep.functions.times import iso_text
-from pulsekeep.operators.validation import MALFORMED, is_accepted, with_readings, with_verdict
+from pulsekeep.operators.readings import with_readings
+from pulsekeep.operators.validation import MALFORMED, is_accepted, with_verdict
 from pulsekeep.schemas import EVENT_KINDS, Kind
 
 # What a raw object turns out to be.
@@ -81,7 +82,7 @@ def check_objects(objects: DataFrame) -> DataFrame:
     Adds ``status``, ``errors``, the envelope's ``event_type`` and ``ingested_at``, and, where the
     status is :data:`OK`, the stored values and a struct of the ``unrounded`` percentages.
     """
-    envelope = F.col("_readings")
+    envelope = F.col("readings")
     event_type = envelope["event_type"]["stored"]
     readings = {field: envelope[field.name] for field in EVENT_FIELDS}
 

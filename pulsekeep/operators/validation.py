@@ -4,15 +4,14 @@ Each body is read once, nothing is shuffled, and no body can fail the job.
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions import documents
-from pulsekeep.functions.fields import MODEL_RULES, TABLE_RULES, Field
+from pulsekeep.functions.fields import MODEL_RULES, TABLE_RULES
 from pulsekeep.functions.json_text import allow_repeated_fields, is_object
 from pulsekeep.functions.sharing import filter_barrier
+from pulsekeep.operators.readings import with_readings
 from pulsekeep.schemas import Kind
 
 # The outcomes of a request. All but the first are rejections, named for the stage that refused it.
@@ -31,10 +30,10 @@ def check_payloads(payloads: DataFrame, kind: Kind) -> DataFrame:
     * the kind's table columns: the stored values, null unless the payload is valid.
     * ``payload``: the fields as they are archived, null unless the payload is accepted.
     """
-    readings = {field: F.col("_readings")[field.name] for field in kind.fields}
+    readings = {field: F.col("readings")[field.name] for field in kind.fields}
     judged = with_verdict(
         with_readings(payloads, {field.name: field for field in kind.fields}),
-        F.col("_readings").isNotNull(),
+        F.col("readings").isNotNull(),
         {field.name: reading["rule"] for field, reading in readings.items()},
     )
     valid = is_valid()
@@ -74,14 +73,6 @@ def error_text() -> Column:
     return F.array_join(F.transform("errors", lambda error: F.concat_ws(":", error["field"], error["rule"])), ",")
 
 
-def with_readings(rows: DataFrame, fields: Mapping[str, Field | None]) -> DataFrame:
-    """Add ``_readings``, the :func:`~pulsekeep.functions.documents.readings` of ``body``."""
-    allow_repeated_fields(rows.sparkSession)
-    usual, readings = _reading_steps(tuple(fields.items()))
-    read = rows.withColumn("_usual", usual).select(*rows.columns, readings.alias("_readings"))
-    return read.withColumn("_readings", filter_barrier(F.col("_readings")))
-
-
 def with_verdict(rows: DataFrame, well_formed: Column, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``outcome`` and ``errors``, given the rule that each named field breaks."""
     outcome = (
@@ -96,15 +87,8 @@ def with_verdict(rows: DataFrame, well_formed: Column, rules: Mapping[str, Colum
         .when(F.col("outcome") == MALFORMED, F.array(_error("body", F.lit(MALFORMED))))
         .otherwise(F.filter(by_field, lambda error: error["rule"].isin(*TABLE_RULES) == is_valid()))
     )
-    return rows.withColumn("outcome", outcome).withColumn("errors", errors)
+    return rows.withColumn("outcome", filter_barrier(outcome)).withColumn("errors", errors)
 
 
 def _error(field: str, rule: Column) -> Column:
     return F.struct(F.lit(field).alias("field"), rule.alias("rule"))
-
-
-@cache
-def _reading_steps(fields: tuple[tuple[str, Field | None], ...]) -> tuple[Column, Column]:
-    """These expressions are large, so they are built once rather than for every micro-batch."""
-    body = F.col("body")
-    return documents.usual_tokens(body, dict(fields)), documents.readings(body, F.col("_usual"), dict(fields))

@@ -149,8 +149,8 @@ def merge_late_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 ERROR_BUDGET_BY_SERVICE_SQL = """
     SELECT service_name, sum(request_count)::BIGINT AS total_requests,
            (sum(request_count * error_rate) * 0.01)::DECIMAL(24, 4) AS failed_requests,
-           100 * failed_requests::DOUBLE / nullif(total_requests, 0) AS weighted_error_rate,
-           200 * failed_requests::DOUBLE / nullif(total_requests, 0) AS budget_used,
+           failed_requests::DOUBLE / nullif(total_requests, 0) * 100 AS weighted_error_rate,
+           failed_requests::DOUBLE / nullif(total_requests, 0) / 0.005 AS budget_used,
            200 * failed_requests > total_requests AS over_budget
     FROM service_metrics GROUP BY service_name
 """

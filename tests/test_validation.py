@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.documents import usual_tokens
+from pulsekeep.functions.json_text import matched_tokens
 from pulsekeep.jobs.ingest import conform_to_table, validate
 from pulsekeep.operators.envelopes import check_objects
 from pulsekeep.operators.ingest_quality import field_profile
@@ -129,7 +129,7 @@ def test_mutated_bodies_get_the_verdict_of_the_plain_rules(spark, kind):
     assert {outcome for outcome, _, _ in expected} == {"accepted", "malformed", "invalid", "unfit"}
     assert [case for case in zip(bodies, verdicts(spark, bodies, kind), expected) if case[1] != case[2]] == []
 
-    shortcut = usual_tokens(F.col("body"), {field.name: field for field in kind.fields})
+    shortcut = matched_tokens(F.col("body"), {field.name: field.usual for field in kind.fields})
     assert 0.1 < payloads(spark, *bodies).where(shortcut.isNotNull()).count() / len(bodies) < 0.9
 
 
