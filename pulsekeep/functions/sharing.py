@@ -15,10 +15,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def filter_barrier(value: Column) -> Column:
-    """The same value, as a top-level column that no filter is pushed into.
+def opaque(value: Column) -> Column:
+    """The same value, as a top-level column that the optimizer does not trace back to its definition.
 
-    Spark pushes a filter below a projection by copying the projection's expressions into it, which
-    would parse each body once per mention. A filter on a generator's output stays where it is.
+    To push a filter down, or to follow a join key to a scan, Spark copies a column's definition into
+    each mention of it. That would parse a body many times over, and grows exponentially along a chain
+    of columns. It stops at the output of a generator.
     """
     return F.explode(F.array(value))

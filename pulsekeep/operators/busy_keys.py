@@ -41,7 +41,9 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
     """
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     slice_rows = max(math.ceil(total / slices), smallest, min_slice)
     if total < 2 * slice_rows:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pulsekeep.functions.sharing import opaque
 from pulsekeep.operators.busy_keys import find_busy_keys
 
 
@@ -91,7 +92,8 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slic
         further = F.col("_slice") + (1 << bit)
         is_past = F.get("_cuts", further - 1) <= F.struct(*order)
         sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-    return Ordered(sliced.select(*rows.columns, "_is_cut", "_slice"), keys, order, has_cuts=True)
+    found = opaque(F.col("_slice")).alias("_slice")
+    return Ordered(sliced.select(*rows.columns, "_is_cut", found), keys, order, has_cuts=True)
 
 
 def looking_back(

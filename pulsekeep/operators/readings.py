@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.fields import Field
 from pulsekeep.functions.json_text import allow_repeated_fields, matched_tokens, parsed_tokens
-from pulsekeep.functions.sharing import filter_barrier
+from pulsekeep.functions.sharing import opaque
 
 
 def with_readings(rows: DataFrame, fields: Mapping[str, Field | None]) -> DataFrame:
@@ -20,7 +20,7 @@ def with_readings(rows: DataFrame, fields: Mapping[str, Field | None]) -> DataFr
     allow_repeated_fields(rows.sparkSession)
     matched, parsed, readings = _steps(tuple(fields.items()))
     read = rows.withColumn("_matched", matched).withColumn("_parsed", parsed).withColumn("_readings", readings)
-    return read.select(*rows.columns, filter_barrier(F.col("_readings")).alias("readings"))
+    return read.select(*rows.columns, opaque(F.col("_readings")).alias("readings"))
 
 
 @cache

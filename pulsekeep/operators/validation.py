@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.fields import MODEL_RULES, TABLE_RULES
 from pulsekeep.functions.json_text import allow_repeated_fields, is_object
-from pulsekeep.functions.sharing import filter_barrier
+from pulsekeep.functions.sharing import opaque
 from pulsekeep.operators.readings import with_readings
 from pulsekeep.schemas import Kind
 
@@ -87,7 +87,7 @@ def with_verdict(rows: DataFrame, well_formed: Column, rules: Mapping[str, Colum
         .when(F.col("outcome") == MALFORMED, F.array(_error("body", F.lit(MALFORMED))))
         .otherwise(F.filter(by_field, lambda error: error["rule"].isin(*TABLE_RULES) == is_valid()))
     )
-    return rows.withColumn("outcome", filter_barrier(outcome)).withColumn("errors", errors)
+    return rows.withColumn("outcome", opaque(outcome)).withColumn("errors", errors)
 
 
 def _error(field: str, rule: Column) -> Column:

@@ -2,11 +2,14 @@
 
 import random
 from itertools import groupby
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
+from pulsekeep.operators import busy_keys
 from pulsekeep.operators.ordered import as_of, ordered, trailing_sums, with_chain
+from pulsekeep.runtime import materialize
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -54,6 +57,16 @@ def test_no_slice_is_large_even_if_a_quarter_of_the_rows_share_key_and_time(spar
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 20_000 / 16
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster_are_planned_quickly(spark, monkeypatch):
+    monkeypatch.setattr(busy_keys, "SLICES_PER_PARTITION", 5000)
+    rows = materialize(spark.range(40_000).withColumn("key", F.lit("busy")))
+    sequence = ordered(rows, ["key"], ["id"]).running_sum(place=F.lit(1))
+    started = monotonic()
+    slices, misplaced = sequence.sliced.agg(F.max("_slice") + 1, F.count_if(F.col("place") != F.col("id") + 1)).first()
+    assert (slices, misplaced) == (10_000, 0)
+    assert monotonic() - started < 60
+
+
 @pytest.mark.parametrize("length", [1, 30, 200])
 def test_trailing_sums_reach_across_slices(spark, length):
     rows = skewed_rows(2000)
