@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, shared by batch and streaming jobs."""
+"""Transformations from DataFrames to DataFrames, shared by batch and streaming jobs.
+
+Most only build a plan. Those that look for busy keys or keep a step in the shared folder run jobs at once.
+"""

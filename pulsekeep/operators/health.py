@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.decimals import TWO_PLACES, exact_mean, narrowed
 from pulsekeep.functions.times import from_micros
 from pulsekeep.operators.totals import event_totals, means
+from pulsekeep.runtime import materialize
 from pulsekeep.schemas import SNAPSHOT_RECORD_SCHEMA, SUMMARY_SCHEMA
 
 # The score: what a flawless service gets, and the points lost per unit of each input, by cause.
@@ -140,9 +141,8 @@ def end_of_day_health(metrics: DataFrame, incidents: DataFrame, first_date: date
 def score_changes(snapshot_records: DataFrame) -> DataFrame:
     """How each score moved since the snapshot just before, given the rows of ``Snapshots.read``."""
     clock = from_micros(F.unix_micros(F.col("calculated_at").cast("timestamp_ltz")))
-    records = snapshot_records.select(
-        clock.alias("calculated_at"), "service_name", F.col("health_score").cast(TWO_PLACES).alias("health_score")
-    )
+    score = F.col("health_score").cast(TWO_PLACES).alias("health_score")
+    records = materialize(snapshot_records.select(clock.alias("calculated_at"), "service_name", score))
     # One row per snapshot, empty ones included, however many services there are.
     clocks = records.select("calculated_at").distinct()
     clocks = clocks.withColumn("previous_at", F.lag("calculated_at").over(Window.orderBy("calculated_at")))
