@@ -6,6 +6,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.runtime import materialize
 
 
@@ -15,22 +16,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node moves to the first of itself and its neighbours. By turns, "first" goes
     by id, which folds a star around its lowest node at once, and by a hash, which shrinks any graph
     by a constant share on average. Even a long chain thus needs only a logarithmic number of steps.
-    The label of a component is one of its nodes.
+    The label of a component is one of its nodes. Joins on a hub or a giant component are salted.
     """
     steps = []
     remaining = materialize(_simple(edges))
     while not remaining.isEmpty():
         moves = materialize(_moves(remaining, len(steps)))
         steps.append(moves)
-        for end in ("a", "b"):
-            remaining = remaining.join(moves, F.col(end) == F.col("node")).withColumn(end, F.col("component"))
-            remaining = remaining.select("a", "b")
+        for end, other in ("ab", "ba"):
+            remaining = look_up(remaining, moves.toDF(end, "component"), [end], spread_by=other)
+            remaining = remaining.withColumn(end, F.col("component")).select("a", "b")
         remaining = materialize(_simple(remaining))
 
     labels = steps.pop() if steps else remaining.toDF("node", "component")
     for moves in reversed(steps):
-        labels = moves.join(labels.toDF("component", "final"), "component", "left")
-        labels = labels.select("node", F.coalesce("final", "component").alias("component"))
+        labels = look_up(moves, labels.toDF("component", "final"), ["component"], "left", spread_by="node")
+        labels = materialize(labels.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 

@@ -71,15 +71,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "step")
     rows.write.partitionBy(list(partition_by)).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
-def spread_bodies(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Spread a small table of bodies over the cores, by its first column. Parsing costs far more than reading."""
+def spread_bodies(rows: DataFrame, stored_bytes: int, key: str | None = None) -> DataFrame:
+    """Spread a small table of bodies over the cores, by a key or its first column. Parsing costs more than reading."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // BODY_BYTES_PER_TASK)
     is_small = stored_bytes < cores * BYTES_TO_FILL_A_CORE
-    return rows.repartition(tasks, rows.columns[0]) if is_small and tasks > 1 else rows
+    return rows.repartition(tasks, key or rows.columns[0]) if is_small and tasks > 1 else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
