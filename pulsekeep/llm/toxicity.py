@@ -32,7 +32,9 @@ MIN_CUE_TEXTS, MIN_CUE_LIFT = 2, 2.0
 # Counts of cues are divided by the root of a text's words plus this many, so that one word means little.
 PADDING_WORDS = 50
 
-STEPS, RATE, LASSO = 400, 0.3, 1e-4
+STEPS, RATE = 400, 0.2
+# The price of a unit of weight, relative to the risk of finding nothing toxic. It keeps the list of cues short.
+LASSO = 3e-4
 
 
 class ToxicityModel(NamedTuple):
@@ -130,21 +132,17 @@ def fit_positive_unlabelled(
     is_unlabelled: np.ndarray,
     prior: float,
 ) -> np.ndarray:
-    """The weights, and last the bias, that minimise the non-negative risk under the logistic loss."""
+    """The weights, and last the bias, that minimise the non-negative risk under the sigmoid loss."""
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        margins = np.bincount(text, values * weights[cue], len(is_toxic)) + weights[-1]
-        toxicity = sigmoid(margins)
-        if as_clean @ np.logaddexp(0, margins) >= 0:
-            pull = as_clean * toxicity - as_toxic * (1 - toxicity)
-        else:
-            pull = -as_clean * toxicity
-        return np.append(np.bincount(cue, values * pull[text], cues) + LASSO, pull.sum())
-
-    start = np.append(np.zeros(cues), np.log(prior))
-    return descend(gradient, start, STEPS, RATE, lowest=np.append(np.zeros(cues), -np.inf))
+        toxicity = sigmoid(np.bincount(text, values * weights[cue], len(is_toxic)) + weights[-1])
+        clean_risk = (as_clean * toxicity).sum()
+        pull = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * toxicity * (1 - toxicity)
+        return np.append(np.bincount(cue, values * pull[text], cues) + LASSO * prior, pull.sum())
+
+    return descend(gradient, np.zeros(cues + 1), STEPS, RATE, lowest=np.append(np.zeros(cues), -np.inf))
 
 
 def _spellings(words: pa.Array) -> Iterator[pa.Array]:
