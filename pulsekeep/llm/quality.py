@@ -26,6 +26,8 @@ from pulsekeep.runtime import materialize
 LONG_WORD_BYTES = 20
 # The lengths of the phrases whose repetition is measured.
 PHRASE_WORDS = (1, 2, 5)
+# The feature for a text's length is half-way up at this many words.
+SHORT_TEXT_WORDS = 20
 
 STEPS, RATE, RIDGE = 300, 0.2, 1e-4
 
@@ -112,7 +114,7 @@ def cut_at_quantile(ranked: DataFrame, quantile: float, pass_mark: float = 0.7)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per text: the square roots of its shares of each byte, kind of byte, word length and repetition."""
+    """One row per text, from 0 to 1: its length and its shares of each byte, kind of byte, word size and repetition."""
     data, bounds = raw_bytes(texts)
     byte_counts = np.array([np.bincount(data[start:stop], minlength=256) for start, stop in pairwise(bounds)])
     byte_shares = byte_counts / np.maximum(np.diff(bounds), 1)[:, None]
@@ -126,7 +128,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     by_size = np.bincount(words.owners * LONG_WORD_BYTES + sizes.take(words.codes), minlength=len(texts) * LONG_WORD_BYTES)
     repeats = [_repeated_phrases(words, length) for length in PHRASE_WORDS]
     word_shares = np.column_stack([by_size.reshape(len(texts), -1), *repeats]) / np.maximum(words.lengths, 1)[:, None]
-    shares = np.hstack([byte_shares, kind_shares, word_shares])
+    shares = np.column_stack([byte_shares, kind_shares, words.lengths / (words.lengths + SHORT_TEXT_WORDS), word_shares])
     return np.hstack([np.sqrt(shares), word_shares[:, -len(repeats) :] ** 2]).astype(np.float32)
 
 
