@@ -75,7 +75,7 @@ class ClassModel(NamedTuple):
 
 
 def train_class_model(
-    docs: DataFrame, classes: int = 64, single_words: int = 4096, endings: int = 1024, rounds: int = 10
+    docs: DataFrame, classes: int = 64, single_words: int = 4096, endings: int = 1024, rounds: int = 5
 ) -> ClassModel:
     """Count all words and bigrams of all documents, and cluster them in at most ``rounds`` of exchange.
 

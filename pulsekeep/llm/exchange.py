@@ -1,7 +1,8 @@
 """Exchange clustering: move each item to the class where the class bigram likelihood gains most.
 
 The bigram counts stay in a table, one row per item. In each round Spark sums every item's neighbours
-by class, and a part of the items then moves; were all to move at once, many would only swap places.
+by class. The items then move one at a time, each seeing the moves before it in the class totals;
+as neighbours, they change class when the next round begins.
 
 See Kneser and Ney, "Improved clustering techniques for class-based statistical language modelling",
 1993, and Uszkoreit and Brants, "Distributed word clustering for large scale class-based language
@@ -16,13 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.arrays import as_lists
 from pulsekeep.runtime import materialize
 
 # Item 0 marks the edges of texts. It has class 0 to itself.
 BOUNDARY = 0
-# The items take turns in this many parts.
-PARTS = 2
 
 
 class Clustering(NamedTuple):
@@ -44,49 +42,43 @@ def cluster(bigrams: DataFrame, items: int, classes: int, rounds: int) -> Cluste
     The first few begin in classes of their own and the rest together. The best round is returned.
     """
     neighbours = materialize(_neighbours(bigrams, items))
-    assigned, best, quiet_rounds = np.minimum(np.arange(items), classes), None, 0
-    for turn in range(rounds + 1):
-        after, before, loops = _profiles(neighbours, assigned, classes + 1)
-        transitions = np.zeros((classes + 1, classes + 1))
-        np.add.at(transitions, assigned, after)
-        current = Clustering(assigned, transitions)
-        if best is None or current.log_likelihood > best.log_likelihood:
-            best = current
-        if turn == rounds or quiet_rounds == PARTS:
-            break
-        assigned = assigned.copy()
-        for item in range(1 + turn % PARTS, items, PARTS):
-            assigned[item] = best_class(transitions, assigned[item], after[item], before[item], loops[item])
-        quiet_rounds = quiet_rounds + 1 if np.array_equal(assigned, current.classes) else 0
-    return best
-
-
-def best_class(transitions: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
-    """The class that gives the highest likelihood if one item alone moves there; on a tie, its ``home``.
-
-    ``after`` and ``before`` count the item's neighbours by class, and it follows itself ``loops`` times.
+    assigned, tried = np.minimum(np.arange(items), classes), []
+    while True:
+        profiles = _profiles(neighbours, assigned, classes + 1)
+        tried.append(Clustering(assigned, _class_totals(profiles, assigned)[:, : classes + 1]))
+        if len(tried) > rounds or np.array_equal(assigned, moved := exchange(profiles, assigned)):
+            return max(tried, key=lambda clustering: clustering.log_likelihood)
+        assigned = moved
+
+
+def exchange(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
+    """Take each item out of its class in turn and put it where the likelihood gains most; on a tie, back.
+
+    Row ``i`` of ``profiles`` counts the classes that follow item ``i``, and then those that precede it.
     """
-    total = after.sum()
-    after, before, rest = after.copy(), before.copy(), transitions.copy()
-    after[home] -= loops
-    before[home] -= loops
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= loops
-
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _n_log_n(counts + added) - _n_log_n(counts)
-
-    inner, following, preceding = rest.diagonal(), after > 0, before > 0
-    gains = (
-        growth(rest[:, following], after[following]).sum(axis=1)
-        + growth(rest[preceding].T, before[preceding]).sum(axis=1)
-        + growth(inner + after, before + loops)
-        - growth(inner, before)
-        - 2 * growth(rest.sum(axis=1) + before, total)
-    )
-    gains[BOUNDARY] = -np.inf
-    return int(gains.argmax()) if gains.max() > gains[home] else home
+    assigned, totals = assigned.copy(), _class_totals(profiles, assigned)
+    sizes = totals.sum(axis=1) / 2
+    for item in range(BOUNDARY + 1, len(assigned)):
+        home, seen = assigned[item], np.flatnonzero(profiles[item])
+        counts = profiles[item, seen]
+        totals[home] -= profiles[item]
+        sizes[home] -= (size := counts.sum() / 2)
+        gains = _growth(totals[:, seen], counts).sum(axis=1) - 2 * _growth(sizes, size)
+        gains[BOUNDARY] = -np.inf
+        assigned[item] = best = gains.argmax() if gains.max() > gains[home] else home
+        totals[best] += profiles[item]
+        sizes[best] += size
+    return assigned
+
+
+def _class_totals(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
+    totals = np.zeros((profiles.shape[1] // 2, profiles.shape[1]))
+    np.add.at(totals, assigned, profiles)
+    return totals
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -103,20 +95,17 @@ def _neighbours(bigrams: DataFrame, items: int) -> DataFrame:
     return both_ways.groupBy("item").agg(F.collect_list("other").alias("others"), F.collect_list("count").alias("counts"))
 
 
-def _profiles(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each item: how often each class comes after it, and before it, and how often it follows itself."""
-    width, column_of = 2 * classes + 1, np.concatenate([assigned, assigned + classes])
+def _profiles(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
+    """For each item: how often each class comes after it, and how often each comes before it."""
+    width, column_of = 2 * classes, np.concatenate([assigned, assigned + classes])
 
     def sum_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.zeros((len(batch), width))
-            for row, item, others, counts in zip(sums, batch["item"].to_pylist(), batch["others"], batch["counts"]):
-                others, counts = others.values.to_numpy(), counts.values.to_numpy()
-                row[:] = np.bincount(column_of[others], counts, width)
-                row[-1] = counts[others == item].sum()
-            yield pa.record_batch([batch["item"], as_lists(sums.ravel(), np.full(len(batch), width))], ["item", "sums"])
+            rows = zip(batch["others"], batch["counts"])
+            sums = [np.bincount(column_of[others.values], counts.values, width) for others, counts in rows]
+            yield pa.record_batch([batch["item"], pa.array(sums, pa.list_(pa.float64()))], ["item", "sums"])
 
     found = neighbours.mapInArrow(sum_by_class, "item int, sums array<double>").toArrow()
     profiles = np.zeros((len(assigned), width))
     profiles[found["item"].to_numpy()] = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return profiles[:, :classes], profiles[:, classes:-1], profiles[:, -1]
+    return profiles
