@@ -88,14 +88,17 @@ def rank_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
-    """The quantile of all strengths at which a cut agrees with the most ``quality`` labels; 0 if none is poor."""
+    """The quantile of all strengths at which a cut agrees with the most ``quality`` labels; 0 if none is poor.
+
+    Of equally good cuts, it is the one in the widest gap between strengths.
+    """
     verdicts = ranked.join(labels.select("doc_id", "quality"), "doc_id").where(F.col("quality").isin(0, 1))
     votes = verdicts.select("strength", F.lit(0).alias("texts"), (1 - 2 * F.col("quality")).alias("votes"))
-    _, texts, votes = _running_totals(votes.unionByName(_counted(ranked).withColumn("votes", F.lit(0))))
+    bins, texts, votes = _running_totals(votes.unionByName(_counted(ranked).withColumn("votes", F.lit(0))))
     if votes.max() == 0:
         return 0.0
-    best = texts[votes == votes.max()]
-    return best[len(best) // 2] / texts[-1]
+    gaps = np.diff(bins, prepend=bins[0], append=bins[-1])
+    return float(texts[np.lexsort([gaps, votes])[-1]] / texts[-1])
 
 
 def cut_at_quantile(ranked: DataFrame, quantile: float, pass_mark: float = 0.7) -> DataFrame:
