@@ -1 +1,8 @@
 """Service telemetry on Spark: ingest, archive, health scores and reliability analytics."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the Python code they run, so executors need the third-party libraries but not pulsekeep itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

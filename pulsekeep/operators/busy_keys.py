@@ -9,9 +9,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.runtime import shuffle_partitions
+
 SLICES_PER_PARTITION = 4
 PROBES_PER_SLICE = 32
 
@@ -41,9 +43,7 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
     """
     spark = rows.sparkSession
     total = rows.count()
-    adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     slice_rows = max(math.ceil(total / slices), smallest, min_slice)
     if total < 2 * slice_rows:
@@ -66,7 +66,7 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "id"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Column | str = "id"
 ) -> DataFrame:
     """Join rows to a stored table with one row per key. Null keys match each other.
 

@@ -10,7 +10,7 @@ from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.components import connected_components
 from pulsekeep.operators.incidents import with_span
 from pulsekeep.operators.ordered import with_chain
-from pulsekeep.runtime import materialize
+from pulsekeep.runtime import materialize, shuffle_partitions
 
 # Incidents of one team that start this close together are taken to be related.
 SPREAD_TIME = timedelta(minutes=5)
@@ -20,6 +20,9 @@ BASE_SCORE = 0.15
 DAMPING = 0.85
 ITERATIONS = 10
 
+# A team's incidents in one slot of time are dealt out in groups of about this many.
+FOLLOWERS_PER_SALT = 16
+
 
 def outage_groups(incidents: DataFrame, services: DataFrame, spread_time: timedelta = SPREAD_TIME) -> DataFrame:
     """Each incident with its outage: all incidents it is connected to by links.
@@ -45,7 +48,7 @@ def outage_groups(incidents: DataFrame, services: DataFrame, spread_time: timede
     hubs = members.groupBy("service_chain").agg(F.min("node").alias("a"), F.max("node").alias("highest"))
     hubs = materialize(hubs.where(F.col("a") < F.col("highest")))
     edges = look_up(members, hubs, ["service_chain"]).select("a", F.col("node").alias("b"))
-    labelled = look_up(members, materialize(connected_components(edges)), ["node"], "left").select(
+    labelled = look_up(members, connected_components(edges), ["node"], "left").select(
         "id", "service_name", F.coalesce("component", "node").alias("component")
     )
     outages = labelled.groupBy("component").agg(
@@ -64,7 +67,8 @@ def failure_source_ranking(
     """Rank registered services with incidents by PageRank over who follows whom into trouble."""
     teams = services.select("service_name", "team")
     owned = look_up(with_span(incidents), teams, ["service_name"])
-    follows = materialize(_follow_counts(owned, in_micros(spread_time)))
+    pairs = following_pairs(owned, in_micros(spread_time))
+    follows = materialize(pairs.groupBy("follower", "source").agg(F.sum("count").alias("weight")))
     totals = follows.groupBy("follower").agg(F.sum("weight").alias("total"))
     shares = materialize(
         follows.join(totals, "follower").select("follower", "source", (F.col("weight") / F.col("total")).alias("share"))
@@ -86,16 +90,17 @@ def failure_source_ranking(
     )
 
 
-def _follow_counts(incidents: DataFrame, reach: int) -> DataFrame:
-    """``weight``: the incidents of a ``follower`` that start within ``reach`` after one of a team mate, the ``source``.
+def following_pairs(incidents: DataFrame, reach: int) -> DataFrame:
+    """Counts of the incidents of a ``follower`` that start within ``reach`` after one of a team mate, the ``source``.
 
     Time is divided into slots of that length. An incident follows a source exactly if the source
     started earlier in the same slot, or late enough in the slot before. So a source is reduced to two
     times per slot, and an incident meets each team mate that is in trouble at that time once,
-    however many incidents that one reported.
+    however many incidents that one reported. A busy slot is salted by follower, and its sources are
+    repeated for each salt.
     """
     slot = floor_to(F.col("start"), reach).alias("slot")
-    starts = incidents.groupBy("team", slot, "service_name", "start").count()
+    starts = materialize(incidents.groupBy("team", slot, "service_name", "start").count())
     unknown = F.lit(None).cast("bigint")
     this_slot = F.struct("slot", F.col("start").alias("here"), unknown.alias("before"))
     next_slot = F.struct((F.col("slot") + reach).alias("slot"), unknown.alias("here"), F.col("start").alias("before"))
@@ -103,18 +108,29 @@ def _follow_counts(incidents: DataFrame, reach: int) -> DataFrame:
     def is_followed(earliest: str, latest: str) -> Column:
         return (F.col("first_here") < F.col(latest)) | (F.col("last_before") >= F.col(earliest) - reach)
 
-    # Sources that nothing in the slot follows are left out first, such as all with one stuck clock.
-    extremes = starts.groupBy("team", "slot").agg(F.min("start").alias("earliest"), F.max("start").alias("latest"))
+    key, salts = ["team", "slot"], F.ceil(F.count("*") / FOLLOWERS_PER_SALT).cast("int").alias("salts")
+    extremes = F.min("start").alias("earliest"), F.max("start").alias("latest")
+    slots = materialize(starts.groupBy(*key).agg(*extremes, salts))
     sources = (
         starts.select("team", F.col("service_name").alias("source"), F.inline(F.array(this_slot, next_slot)))
-        .groupBy("team", "slot", "source")
+        .groupBy(*key, "source")
         .agg(F.min("here").alias("first_here"), F.max("before").alias("last_before"))
-        .join(extremes, ["team", "slot"])
+    )
+    # Sources that nothing in the slot follows are left out first, such as all with one stuck clock.
+    sources = (
+        look_up(sources, slots, key, spread_by="source")
         .where(is_followed("earliest", "latest"))
+        .select(*sources.columns, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    )
+    follower = F.struct("service_name", "start")
+    followers = look_up(starts, slots, key, spread_by=follower).select(
+        *starts.columns, F.pmod(F.hash(follower), "salts").alias("salt")
     )
+    # A set number of tasks, as adaptive execution would merge the small input and not foresee the large output.
+    tasks = shuffle_partitions(incidents.sparkSession)
+    followers, sources = (side.repartition(tasks, *key, "salt") for side in (followers, sources))
     return (
-        starts.join(materialize(sources), ["team", "slot"])
+        followers.join(sources, [*key, "salt"])
         .where(is_followed("start", "start") & (F.col("service_name") != F.col("source")))
-        .groupBy(F.col("service_name").alias("follower"), "source")
-        .agg(F.sum("count").alias("weight"))
+        .select(F.col("service_name").alias("follower"), "source", "count")
     )

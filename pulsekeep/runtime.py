@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsekeep.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -31,6 +34,8 @@ SESSION_SETTINGS = {
 
 Result = TypeVar("Result")
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def create_session(name: str = "pulsekeep") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from spark-submit."""
@@ -59,8 +64,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in the present :func:`job_folder`, or else directly in the shared folder."""
+    return f"{_job_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def job_folder(spark: SparkSession, keep: bool = False) -> Iterator[str]:
+    """Gather a job's intermediate tables in one new folder, and remove that at the end unless told to ``keep`` it.
+
+    Results that rest on intermediate tables must be written or collected before the end.
+    """
+    kept = nullcontext(Folder(spark, work_folder(spark, "job")))
+    with kept if keep else Folder(spark, shared_folder(spark)).scratch("job") as folder:
+        outer = _job_folder.set(folder.path)
+        try:
+            yield folder.path
+        finally:
+            _job_folder.reset(outer)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -104,5 +130,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     All of them have ended before the first failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,6 +1,9 @@
-"""Folders on whichever Hadoop file system a location names. Nothing here removes anything."""
+"""Folders on whichever Hadoop file system a location names. Only a scratch folder is ever removed."""
 
 import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -25,10 +28,11 @@ class Folder:
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
     @property
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
+    def address(self) -> tuple[str, str, str]:
+        """The scheme, the host or bucket, and the path from the root of the file system."""
         system, path = self._locate(self.path)
-        return system.makeQualified(path).toUri().getPath().rstrip("/")
+        uri = (system.resolvePath(path) if system.exists(path) else system.makeQualified(path)).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
     def exists(self) -> bool:
         system, path = self._locate(self.path)
@@ -61,22 +65,41 @@ class Folder:
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
     def write_text(self, name: str, text: str = "") -> None:
-        """Add a small file, which must not exist yet."""
+        """Add a small file, which must not exist yet. It appears whole or not at all."""
         system, path = self._locate(f"{self.path}/{name}")
-        stream = system.create(path, False)
-        try:
+        draft = path.suffix(f".{uuid.uuid4().hex}")
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         system, path = self._locate(f"{self.path}/{name}")
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+    def write_joined(self, name: str, pieces: Sequence[str | tuple["Folder", int]]) -> None:
+        """Add a file made of texts and of the first so many bytes of other files, in constant memory."""
+        system, path = self._locate(f"{self.path}/{name}")
+        with closing(system.create(path, False)) as joined:
+            for piece in pieces:
+                if isinstance(piece, str):
+                    joined.write(piece.encode())
+                else:
+                    part_system, part_path = self._locate(piece[0].path)
+                    with closing(part_system.open(part_path)) as part:
+                        self._java("org.apache.commons.io.IOUtils").copyLarge(part, joined, 0, piece[1])
+
+    @contextmanager
+    def scratch(self, purpose: str) -> Iterator["Folder"]:
+        """A folder of a new, random name inside this one. It is removed again, with all that was put into it."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield folder
         finally:
-            stream.close()
+            system, path = self._locate(folder.path)
+            system.delete(path, True)
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)

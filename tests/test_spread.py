@@ -5,9 +5,10 @@ from datetime import timedelta
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsekeep.operators.components import connected_components
-from pulsekeep.operators.spread import outage_groups
+from pulsekeep.operators.spread import following_pairs, outage_groups
 from pulsekeep.plans import incidents as plans
 from tests.builders import frame, incident, incidents, service, services
 from tests.compare import assert_same_rows, rows_of, run_sql, sorted_rows
@@ -92,3 +93,11 @@ def test_the_ranking_is_ten_steps_over_all_following_pairs(spark, data_dir):
     expected = [(name, team, sum(a == name for _, a in weights), scores[name]) for name, team in teams.items()]
     assert weights
     assert_same_rows(sorted_rows(plans.failure_source_ranking(spark, data_dir)), sorted_rows(expected))
+
+
+def test_the_pairs_of_one_crowded_slot_are_made_in_all_tasks(spark):
+    number = F.col("id")
+    team = spark.range(2000).select(F.lit("red").alias("team"), number.alias("service_name"), number.alias("start"))
+    tasks = following_pairs(team, reach=10_000).groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in rows_of(tasks)]
+    assert sum(pairs) == 2000 * 1999 // 2 and len(pairs) == 8 and max(pairs) < sum(pairs) / 4
