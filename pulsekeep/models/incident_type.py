@@ -1,25 +1,31 @@
-"""Suggest an incident's type from how its service departed from normal in the hours before."""
+"""Suggest an incident's type from how its service departed from normal in the hours before.
 
+The model is linear discriminant analysis. Types are free text and there may be any number of them,
+so it is a table with one row of weights per type; only the covariance of the features is collected.
+"""
+
+import math
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import in_micros, instant
 from pulsekeep.models.registry import ModelRegistry, Run
 from pulsekeep.models.signals import SIGNALS, signal_values
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.incidents import span_sums, with_span
+from pulsekeep.runtime import materialize
 from pulsekeep.sources.store import Store
 
 TYPE_MODEL = "incident_type"
-PARAMETERS = {"family": "multinomial", "regParam": 0.01, "maxIter": 30}
 
-# Types are free text. The model chooses among this many of the most frequent.
-MAX_TYPES = 64
+# This share of a feature's mean square is added to its variance within types, which may be zero.
+SHRINKAGE = 1e-6
+# A case is held against about this many types in one row.
+TYPES_PER_BLOCK = 16
 
 # Consecutive spans that end with the incident's start, by how long before it each begins.
 SPANS = {
@@ -50,47 +56,74 @@ def incident_cases(incidents: DataFrame, metrics: DataFrame) -> DataFrame:
 def train_type_model(store: Store, cases: DataFrame, cutoff: datetime) -> Run:
     """Learn from the incidents before ``cutoff``, measure accuracy on the rest, and save both."""
     is_past = F.col("event_time") < instant(cutoff)
-    frequent = cases.where(is_past).groupBy("actual_type").count().orderBy(F.desc("count"), "actual_type")
-    types = [row.actual_type for row in frequent.take(MAX_TYPES)]
+    names = cases.schema["features"].dataType.names
+    training = cases.where(is_past).select(F.col("actual_type").alias("type"), F.array("features.*").alias("point"))
+    centre = F.array(*[F.avg(F.col("point")[index]) for index in range(len(names))])
+    types = materialize(training.groupBy("type").agg(F.count("*").alias("count"), centre.alias("point")))
 
-    model = None
-    if len(types) > 1:
-        label = F.array_position(F.lit(types), F.col("actual_type")) - 1
-        labelled = _as_examples(cases.where(is_past)).withColumn("label", label)
-        model = LogisticRegression(**PARAMETERS).fit(labelled.where(F.col("label") >= 0))
+    precision = np.linalg.pinv(_covariance_within_types(training, types, len(names)), hermitian=True)
+    weights = F.transform(F.lit(precision.tolist()), lambda row: _dot(row, F.col("point")))
+    bias = F.log("count") - _dot(F.col("weights"), F.col("point")) / 2
+    model = types.withColumn("weights", weights).select("type", "weights", bias.alias("bias"))
 
     def share_right(guess: Column) -> Column:
         return F.avg(guess.eqNullSafe(F.col("actual_type")).cast("int"))
 
-    quality = _with_prediction(model, types, cases.where(~is_past)).agg(
+    commonest = types.agg(F.min(F.struct(-F.col("count"), "type"))["type"]).first()[0]
+    quality = _with_prediction(model, cases.where(~is_past)).agg(
         F.count("*").alias("cases"),
         share_right(F.col("predicted_type")).alias("accuracy"),
-        share_right(_type_at(types, F.lit(0))).alias("commonest_type_accuracy"),
+        share_right(F.lit(commonest)).alias("commonest_type_accuracy"),
     )
-    settings = {
-        "parameters": PARAMETERS,
-        "features": cases.schema["features"].dataType.names,
-        "types": types,
-        "trained_before": cutoff.isoformat(),
-    }
+    settings = {"parameters": {"shrinkage": SHRINKAGE}, "features": names, "trained_before": cutoff.isoformat()}
     return ModelRegistry(store, TYPE_MODEL).save(model, settings, {"test": quality.first().asDict()})
 
 
 def predict_types(store: Store, cases: DataFrame) -> DataFrame:
-    """The ``predicted_type`` of each case according to the model that was saved last."""
-    run = ModelRegistry(store, TYPE_MODEL).latest()
-    return _with_prediction(run.load_model(), run.settings["types"], cases)
-
-
-def _as_examples(cases: DataFrame) -> DataFrame:
-    return cases.withColumn("features", array_to_vector(F.array("features.*")))
-
-
-def _type_at(types: list[str], index: Column) -> Column:
-    return F.get(F.lit(types).cast("array<string>"), index.cast("int"))
+    """The ``predicted_type`` of each case according to the model that was saved last; null if that knows none."""
+    return _with_prediction(ModelRegistry(store, TYPE_MODEL).latest().load_model(), cases)
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _covariance_within_types(training: DataFrame, types: DataFrame, width: int) -> np.ndarray:
+    """The products of the features of all cases, less those of the centres of their types, per case."""
+    points = training.select("point", F.lit(1).alias("weight")).union(types.select("point", -F.col("count")))
+    weight, value, is_case = F.col("weight"), F.col("value"), F.col("weight") > 0
+    rows = (
+        points.select("*", F.posexplode("point").alias("index", "value"))
+        .groupBy("index")
+        .agg(
+            F.array(*[F.sum(weight * value * F.col("point")[other]) for other in range(width)]),
+            F.sum(F.when(is_case, value * value)),
+            F.count_if(is_case),
+        )
+    )
+    covariance = np.zeros((width, width))
+    for index, products, squares, cases in rows.collect():
+        covariance[index] = np.array(products) / cases
+        covariance[index, index] += SHRINKAGE * squares / cases
+    return covariance
+
+
+def _with_prediction(model: DataFrame, cases: DataFrame) -> DataFrame:
+    """Each case meets each block of types; usually there is one."""
+    blocks = math.ceil(model.count() / TYPES_PER_BLOCK) or 1
+    block = F.pmod(F.hash("type"), F.lit(blocks)).alias("block")
+    grouped = model.groupBy(block).agg(F.collect_list(F.struct("type", "weights", "bias")).alias("types"))
+    asked = cases.select(
+        "incident_id",
+        "actual_type",
+        F.array("features.*").alias("point"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    )
 
+    def scored(entry: Column) -> Column:
+        score = _dot(entry["weights"], F.col("point")) + entry["bias"]
+        return F.struct(score.alias("score"), entry["type"].alias("type"))
 
-def _with_prediction(model: Model | None, types: list[str], cases: DataFrame) -> DataFrame:
-    """Without a model there was at most one type to learn, and that is the answer."""
-    chosen = cases.withColumn("prediction", F.lit(0)) if model is None else model.transform(_as_examples(cases))
-    return chosen.select("incident_id", "actual_type", _type_at(types, F.col("prediction")).alias("predicted_type"))
+    best = F.max(F.array_max(F.transform("types", scored)))["type"]
+    compared = look_up(asked, grouped, ["block"], "left", spread_by="incident_id")
+    return compared.groupBy("incident_id", "actual_type").agg(best.alias("predicted_type"))

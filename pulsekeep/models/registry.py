@@ -5,26 +5,30 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Model, classification
+from pyspark.sql import DataFrame
 
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.store import Store
 
 _RECORD_FILE = "run.json"
+_TABLE = "table"
 
 
 @dataclass(frozen=True)
 class Run:
-    """A saved training run of a Spark ML classifier. ``model_type`` is None if there was nothing to learn from."""
+    """A saved Spark ML classifier or table of weights. ``model_type`` is None if there was nothing to learn from."""
 
     folder: Folder
     model_type: str | None
     settings: dict[str, Any]
     quality: dict[str, Any]
 
-    def load_model(self) -> Model | None:
+    def load_model(self) -> Model | DataFrame | None:
         if self.model_type is None:
             return None
+        if self.model_type == _TABLE:
+            return self.folder.spark.read.parquet((self.folder / "model").pattern)
         return getattr(classification, self.model_type).load((self.folder / "model").pattern)
 
 
@@ -34,15 +38,14 @@ class ModelRegistry:
     def __init__(self, store: Store, name: str):
         self._commits = Commits(store.models / name)
 
-    def save(self, model: Model | None, settings: dict[str, Any], quality: dict[str, Any]) -> Run:
-        record = {
-            "model_type": None if model is None else type(model).__name__,
-            "settings": settings,
-            "quality": quality,
-        }
+    def save(self, model: Model | DataFrame | None, settings: dict[str, Any], quality: dict[str, Any]) -> Run:
+        model_type = _TABLE if isinstance(model, DataFrame) else model and type(model).__name__
+        record = {"model_type": model_type, "settings": settings, "quality": quality}
 
         def write(folder: Folder) -> None:
-            if model is not None:
+            if model_type == _TABLE:
+                model.write.parquet((folder / "model").path)
+            elif model is not None:
                 model.save((folder / "model").path)
             folder.write_text(_RECORD_FILE, json.dumps(record, indent=2))
 

@@ -187,9 +187,8 @@ def _quality(model: Model | None, cases: DataFrame) -> dict[str, Any]:
     scored = _with_risk(model, cases).withColumn("label", F.col("had_incident").cast("double"))
     squared_error = (F.col("risk") - F.col("label")) ** 2
     count, positives, brier = scored.agg(F.count("*"), F.count_if("had_incident"), F.avg(squared_error)).first()
-    # The evaluator sorts the distinct risks. Four places leave it ten thousand at most, not one per case.
-    coarse = scored.withColumn("risk", F.round("risk", 4))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(coarse) if 0 < positives < count else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    auc = evaluator.evaluate(scored) if 0 < positives < count else None
     return {"cases": count, "with_incident": positives, "auc": auc, "brier": brier}
 
 

@@ -14,7 +14,7 @@ from pulsekeep.plans import models as plans
 from pulsekeep.plans.defaults import NOW, TRAINING_END
 from pulsekeep.runtime import materialize
 from pulsekeep.sources.dataset import Dataset
-from tests.builders import at, incident, incidents, sample, samples
+from tests.builders import at, frame, incident, incidents, sample, samples
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, sorted_rows
 
 RISK_CASES = """
@@ -68,7 +68,7 @@ def test_experiments_are_recorded_and_the_best_on_validation_is_put_to_use(spark
     assert best.validation_auc == max(run.validation_auc for run in runs)
     assert ModelRegistry(store, risk.RISK_MODEL).latest().settings["name"] == best.run_name
     in_use = risk.predict_risk(store, risk.settled_between(cases, TRAINING_END, NOW))
-    assert area_under_curve(in_use) == pytest.approx(best.test_auc, abs=0.01)
+    assert area_under_curve(in_use) == pytest.approx(best.test_auc)
 
 
 def test_suggested_types_beat_the_commonest_type(spark, medium_data):
@@ -81,6 +81,17 @@ def test_suggested_types_beat_the_commonest_type(spark, medium_data):
     assert (rows.predicted_type == rows.actual_type).mean() >= (rows.actual_type == commonest).mean() + 0.15
 
 
+def test_each_of_many_types_can_be_suggested(spark, store):
+    rows = [
+        (3 * number + case, at(case - 2), f"type-{number}", {"x": number % 9 + case / 50, "y": number // 9 + 0.0})
+        for number in range(80)
+        for case in range(3)
+    ]
+    columns = "incident_id long, event_time timestamp_ntz, actual_type string, features struct<x: double, y: double>"
+    run = incident_type.train_type_model(store, frame(spark, rows, columns), at(0))
+    assert run.quality["test"] == {"cases": 80, "accuracy": 1, "commonest_type_accuracy": 1 / 80}
+
+
 def test_type_features_include_the_start_and_nothing_after_it(spark):
     def features(*rows):
         metrics = samples(spark, sample(minute=-600), *rows)
