@@ -32,6 +32,10 @@ _NEXT_HALF_PAIR = rf"\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\
 # A variant holds a number with an exponent or over 38 digits only as a double.
 _MAYBE_DOUBLE = rf":{_SPACE}-?(?:[\d.]++[eE]|[\d.]{{38}})"
 
+# Longer texts take no shortcut, so that the limits of Spark's parser, which begin at numbers of this
+# many digits, apply to a text however it is spaced.
+_SHORTCUT_BYTES = 1000
+
 
 def allow_repeated_fields(spark: SparkSession) -> None:
     """Let the last of a repeated field count. Spark offers this only as a session setting."""
@@ -40,7 +44,7 @@ def allow_repeated_fields(spark: SparkSession) -> None:
 
 def is_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object; false for null."""
-    is_plain = text.rlike(rf"\A\{{{_members_pattern({}, '', [])}\}}\z")
+    is_plain = _is_short(text) & text.rlike(rf"\A\{{{_members_pattern({}, '', [])}\}}\z")
     return F.when(is_plain, True).otherwise(_only_object(text).isNotNull())
 
 
@@ -49,6 +53,16 @@ def object_members(text: Column) -> Column:
     return _only_object(text).try_cast("map<string,variant>")
 
 
+def unwrapped(text: Column) -> Column:
+    """What a sender wrapped once too often: the content of a JSON string, or the only element of an array.
+
+    Any other text stays as it is.
+    """
+    inside = F.regexp_extract(text, rf"(?s)\A{_SPACE}\[{_SPACE}(.*[^ \t\r\n]){_SPACE}\]{_SPACE}\z", 1)
+    only_element = let(inside, lambda element: F.when(_only_value(element, ".").isNotNull(), element))
+    return F.coalesce(_only_value(text, '"').cast("string"), only_element, text)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     # Containers come first: working out their schema is costly, and fails on some field names.
@@ -93,7 +107,7 @@ def matched_tokens(text: Column, spellings: Mapping[str, str | None]) -> Column:
     pattern = rf"(?s)\A(?:\{{{_members_pattern(spellings, '', groups)}(\}}){_SPACE}\z|.*)"
     # The tokens, which hold no tabs, and then the closing brace, which only a match captures.
     numbers = [groups.index(path) + 1 for path in spellings] + [len(groups) + 1]
-    joined = F.regexp_replace(text, pattern, "\t".join(f"${number}" for number in numbers))
+    joined = F.when(_is_short(text), F.regexp_replace(text, pattern, "\t".join(f"${number}" for number in numbers)))
     return let(joined, lambda found: F.when(found.endswith("}"), F.split(found, "\t")))
 
 
@@ -114,8 +128,16 @@ def _members_pattern(spellings: Mapping[str, str | None], parent: str, groups: l
     return rf'{_SPACE}(?:"(?:{member})(?:,{_SPACE}(?=")|{_SPACE}(?=\}})))*+'
 
 
+def _is_short(text: Column) -> Column:
+    return F.octet_length(text) <= _SHORTCUT_BYTES
+
+
 def _only_object(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON object.
+    return _only_value(text, r"\{")
+
+
+def _only_value(text: Column, opening: str) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value, whose start matches ``opening``.
 
     Spark's parser stops after the first value. To notice trailing content, the text is parsed as
     the first element of an array whose second element must turn out to be the text's hash.
@@ -126,7 +148,7 @@ def _only_object(text: Column) -> Column:
     def first_if_sealed(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return let(F.when(text.rlike(rf"\A{_SPACE}\{{"), sealed), first_if_sealed)
+    return let(F.when(text.rlike(rf"\A{_SPACE}{opening}"), sealed), first_if_sealed)
 
 
 def _parse(text: Column) -> Column:

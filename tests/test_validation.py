@@ -194,3 +194,11 @@ def test_dry_runs_write_two_outputs_and_keep_the_refused_bodies(spark, tmp_path)
     fitting, refused = conform_to_table(payloads(spark, *bodies), METRICS, Folder(spark, tmp_path / "table"))
     assert rows_of(fitting.select("seq", "memory_usage")) == [(1, Decimal("20.25"))]
     assert rows_of(refused.select("body", error_text())) == [(bodies[2], "request_count:overflow")]
+
+
+def test_a_leading_space_changes_no_verdict_even_at_the_limits_of_the_parser(spark):
+    extras = [f'"n": {"1" * digits}' for digits in (1000, 1001)] + [f'"{"x" * size}": 1' for size in (50_000, 60_000)]
+    texts = [f"{space}{body(METRIC)[:-1]}, {extra}}}" for extra in extras for space in ("", " ")]
+    checked = with_is_object(check_payloads(payloads(spark, *texts), METRICS)).orderBy("seq")
+    verdicts = rows_of(checked.select("outcome", "is_object"))
+    assert verdicts[::2] == verdicts[1::2] == [("accepted", True), ("malformed", False)] * 2
