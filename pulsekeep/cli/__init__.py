@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from pulsekeep.cli import batch, learning, reports, streams
-from pulsekeep.runtime import create_session
+from pulsekeep.runtime import create_session, job_folder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -16,7 +16,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary = inspect.getdoc(run)
         choice = choices.add_parser(run.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary)
         choice.set_defaults(run=run)
+        choice.add_argument("--keep-work", action="store_true", help="keep the intermediate tables and say where")
         for option in options:
             choice.add_argument(option.flag, **option.settings)
     arguments = parser.parse_args(argv)
-    arguments.run(create_session(), arguments)
+    spark = create_session()
+    with job_folder(spark, keep=arguments.keep_work) as folder:
+        if arguments.keep_work:
+            print(f"intermediate tables are kept in {folder}")
+        arguments.run(spark, arguments)

@@ -19,8 +19,10 @@ from pulsekeep.cli.options import (
     Option,
     clock,
     deliver,
+    moment,
 )
-from pulsekeep.jobs import archive, curated, dashboard, health, storage
+from pulsekeep.functions.json_text import unwrapped
+from pulsekeep.jobs import archive, curated, dashboard, health, recovery, retention, storage
 from pulsekeep.jobs import ingest as intake
 from pulsekeep.operators.batches import as_requests
 from pulsekeep.operators.validation import accepted_payloads
@@ -41,6 +43,7 @@ DATES = [
     Option("--first-date", type=date.fromisoformat, required=True),
     Option("--last-date", type=date.fromisoformat, required=True),
 ]
+TIME_COLUMN = Option("--time-column", default="timestamp", help="event_time in the database (default: %(default)s)")
 
 
 @command(STORE)
@@ -56,19 +59,19 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
     storage.load_tables(Store(spark, arguments.store), data.services, data.metrics, data.incidents)
 
 
-@command(STORE)
+@command(STORE, TIME_COLUMN)
 def load_database(spark: SparkSession, arguments: Namespace) -> None:
     """Fill a new store from the database that spark.pulsekeep.jdbc.url names."""
     tables = [JdbcTable.from_settings(spark, kind.table).read(spark) for kind in KINDS]
-    renamed = [table.withColumnRenamed("timestamp", "event_time") for table in tables]
+    renamed = [table.withColumnRenamed(arguments.time_column, "event_time") for table in tables]
     storage.load_tables(Store(spark, arguments.store), *renamed)
 
 
-@command(STORE, Option("--table", required=True, choices=[*(kind.table for kind in KINDS), SUMMARY_TABLE]))
+@command(STORE, Option("--table", required=True, choices=[*(kind.table for kind in KINDS), SUMMARY_TABLE]), TIME_COLUMN)
 def export_database(spark: SparkSession, arguments: Namespace) -> None:
     """Replace the rows of a table in the database that spark.pulsekeep.jdbc.url names."""
     rows = Store(spark, arguments.store).tables[arguments.table].read()
-    JdbcTable.from_settings(spark, arguments.table).replace(rows)
+    JdbcTable.from_settings(spark, arguments.table).replace(rows.withColumnRenamed("event_time", arguments.time_column))
 
 
 @command(
@@ -101,6 +104,14 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
         print(f"{kind.name}: {store.quarantine(kind.name).read(arguments.batch).count()} rejected")
 
 
+@command(STORE, Option("--repair", help="a SQL expression of `body` (default: unwrap a string or array)"), OUTPUT)
+def reprocess(spark: SparkSession, arguments: Namespace) -> None:
+    """Repair the quarantined requests, and ingest those that are then accepted."""
+    store = Store(spark, arguments.store)
+    recovery.reprocess_quarantine(store, (lambda _: F.expr(arguments.repair)) if arguments.repair else unwrapped)
+    deliver(recovery.recovery_report(store), arguments)
+
+
 @command(STORE, BATCH, *LANDINGS, NOW)
 def ingest_and_score(spark: SparkSession, arguments: Namespace) -> None:
     """The whole flow, from requests to the published health summary."""
@@ -111,11 +122,8 @@ def ingest_and_score(spark: SparkSession, arguments: Namespace) -> None:
 @command(STORE, NOW, Option("--incremental", action="store_true", help="read only what is new since the last such run"))
 def score(spark: SparkSession, arguments: Namespace) -> None:
     """Score every service, replace the summary table and add a snapshot."""
-    store, now = Store(spark, arguments.store), clock(arguments)
-    if arguments.incremental:
-        _announce(health.run_incremental_health_job(store, now))
-    else:
-        _announce(health.run_health_job(store, store.metrics.read(), store.incidents.read(), now))
+    job = health.run_incremental_health_job if arguments.incremental else health.score_store
+    _announce(job(Store(spark, arguments.store), clock(arguments)))
 
 
 @command(STORE, *DATES)
@@ -130,7 +138,8 @@ def backfill_snapshots(spark: SparkSession, arguments: Namespace) -> None:
 def refresh_dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the six dashboard datasets together."""
     store = Store(spark, arguments.store)
-    dashboard.refresh_dashboard(store, store.metrics.read(), store.incidents.read())
+    samples = store.metrics.history()
+    dashboard.refresh_dashboard(store, samples.rows, store.incidents.read(), samples.expired)
 
 
 @command(STORE, *DATES)
@@ -184,13 +193,28 @@ def repair(spark: SparkSession, arguments: Namespace) -> None:
     deliver(archive.repair_raw_zone(Store(spark, arguments.store), clock(arguments)), arguments)
 
 
-@command(STORE, Option("--folder", help="take only this folder of the zone, such as metrics/2026/04"))
+@command(STORE, Option("--folder", default="", help="take only this folder of the zone, such as metrics/2026/04"))
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Pack the one-object files of the raw zone into large ones."""
     store = Store(spark, arguments.store)
     archive.compact_raw_zone(store, store.raw.loose(arguments.folder))
 
 
+@command(STORE)
+def compact_tables(spark: SparkSession, arguments: Namespace) -> None:
+    """Fold the many small batches of each table into few large files, and list the folders that were replaced."""
+    for folder in retention.compact_tables(Store(spark, arguments.store)):
+        print(folder.path)
+
+
+@command(STORE, Option("--cutoff", type=moment, required=True, help="samples before this time expire"), OUTPUT)
+def expire(spark: SparkSession, arguments: Namespace) -> None:
+    """Take old samples out of their table, while all-history scores stay exact."""
+    store = Store(spark, arguments.store)
+    retention.expire_old_samples(store, arguments.cutoff)
+    deliver(retention.retention_report(store), arguments)
+
+
 def _landed(spark: SparkSession, arguments: Namespace) -> dict[Kind, DataFrame]:
     folders = {kind: getattr(arguments, kind.name) for kind in KINDS}
     return {kind: landing.read_payloads(spark, folder) for kind, folder in folders.items() if folder}

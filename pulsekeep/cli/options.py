@@ -43,7 +43,7 @@ def moment(text: str) -> datetime:
 
 
 STORE = Option("--store", required=True, help="the storage location, on any Hadoop file system")
-BATCH = Option("--batch", required=True, help="a name for this input; a name that was given before is not taken again")
+BATCH = Option("--batch", required=True, help="a name for this input; a used name takes only the same input again")
 INGESTED_BATCH = Option("--batch", required=True, help="the name that the batch was ingested under")
 KIND = Option("--kind", required=True, choices=KIND_BY_NAME)
 SOURCE = Option("--source", required=True, help="a landing folder")

@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import Namespace
+from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from pulsekeep.cli.options import (
     INGESTED_BATCH,
+    KIND,
     KIND_BY_NAME,
     OUTPUT,
     SHOWN_ROWS,
@@ -18,20 +20,27 @@ from pulsekeep.cli.options import (
     deliver,
     moment,
 )
+from pulsekeep.functions.times import utc_now
 from pulsekeep.jobs import ingest
-from pulsekeep.jobs.storage import verify_storage
+from pulsekeep.jobs.storage import verify_storage, zone_sizes
 from pulsekeep.operators import archive
 from pulsekeep.operators.health import score_changes
 from pulsekeep.operators.ingest_quality import rejects_by_rule
 from pulsekeep.plans.index import PLANS
-from pulsekeep.schemas import EVENT_KINDS, KINDS
-from pulsekeep.sources.object_tree import list_tree
+from pulsekeep.schemas import KINDS
 from pulsekeep.sources.store import Store
 
 command = Commands()
 
 # How a plan's keyword argument of each type is written on the command line.
-_READERS = {datetime: moment, date: date.fromisoformat, Decimal: Decimal, int: int, int | None: int, str: str}
+_CALENDAR_READERS = {
+    datetime: moment,
+    date: date.fromisoformat,
+    Sequence[datetime]: lambda text: [moment(part) for part in text.split(",")],
+}
+_READERS = _CALENDAR_READERS | {Decimal: Decimal, int: int, int | None: int, str: str}
+
+ZONE = Option("--zone", choices=["raw", "processed", "curated"], default="raw")
 
 
 @command()
@@ -48,13 +57,20 @@ def plans(_spark: SparkSession, _arguments: Namespace) -> None:
     OUTPUT,
 )
 def run(spark: SparkSession, arguments: Namespace) -> None:
-    """Run a plan, such as metrics_summary, and give its result."""
+    """Run a plan, such as metrics_summary, and give its result.
+
+    A plan's clock `now` is the present unless it is set. Its other dates and times must be set.
+    """
     plan = PLANS[arguments.plan]
-    readers = {name: _READERS.get(value.annotation) for name, value in inspect.signature(plan).parameters.items()}
+    types = {name: parameter.annotation for name, parameter in inspect.signature(plan).parameters.items()}
     given = dict(setting.partition("=")[::2] for setting in arguments.set)
-    if unknown := [name for name in given if readers.get(name) is None]:
+    if unknown := [name for name in given if types.get(name) not in _READERS]:
         raise SystemExit(f"{arguments.plan} has no setting {', '.join(unknown)}")
-    deliver(plan(spark, arguments.data, **{name: readers[name](text) for name, text in given.items()}), arguments)
+    settings = {"now": utc_now()} if "now" in types else {}
+    settings |= {name: _READERS[types[name]](text) for name, text in given.items()}
+    if missing := [name for name in types if types[name] in _CALENDAR_READERS and name not in settings]:
+        raise SystemExit(f"{arguments.plan} needs --set {' '.join(f'{name}=...' for name in missing)}")
+    deliver(plan(spark, arguments.data, **settings), arguments)
 
 
 @command(STORE)
@@ -69,21 +85,24 @@ def verify(spark: SparkSession, arguments: Namespace) -> None:
 
 @command(
     STORE,
-    Option("--zone", choices=["raw", "processed", "curated"], default="raw"),
+    ZONE,
     Option("--prefix", nargs="+", default=[""]),
     Option("--limit", type=int, help="only the first keys of each prefix"),
     OUTPUT,
 )
 def list_objects(spark: SparkSession, arguments: Namespace) -> None:
     """List the objects of the raw zone, or the files of another, with their sizes."""
-    store = Store(spark, arguments.store)
-    if arguments.zone == "raw":
-        sizes = archive.object_sizes(store.raw.objects())
-    else:
-        sizes = list_tree(store.zones[arguments.zone])
+    sizes = zone_sizes(Store(spark, arguments.store), arguments.zone, arguments.prefix)
     deliver(archive.list_objects(sizes, arguments.prefix, arguments.limit), arguments)
 
 
+@command(STORE, ZONE, Option("--prefix", default=""), OUTPUT)
+def usage(spark: SparkSession, arguments: Namespace) -> None:
+    """Count the objects and bytes under each folder of a zone, or of one prefix."""
+    sizes = zone_sizes(Store(spark, arguments.store), arguments.zone, [arguments.prefix])
+    deliver(archive.usage_by_prefix(sizes, arguments.prefix).orderBy("key_prefix"), arguments)
+
+
 @command(STORE, OUTPUT)
 def rejects(spark: SparkSession, arguments: Namespace) -> None:
     """Count the quarantined requests by the rule they broke."""
@@ -94,7 +113,7 @@ def rejects(spark: SparkSession, arguments: Namespace) -> None:
     deliver(rejects_by_rule(rejected), arguments)
 
 
-@command(STORE, Option("--kind", required=True, choices=[kind.name for kind in EVENT_KINDS]), INGESTED_BATCH, OUTPUT)
+@command(STORE, KIND, INGESTED_BATCH, OUTPUT)
 def receipts(spark: SparkSession, arguments: Namespace) -> None:
     """Show what became of each request of an ingested batch."""
     deliver(ingest.receipts(Store(spark, arguments.store), KIND_BY_NAME[arguments.kind], arguments.batch), arguments)

@@ -17,13 +17,14 @@ from pulsekeep.streaming.schedule import DEFAULT_INTERVAL, Schedule
 
 command = Commands()
 
-SCHEDULE = [
+TIMING = [
     STORE,
     Option("--checkpoint", required=True, help="the restart location; one for each job"),
     Option("--interval", default=DEFAULT_INTERVAL, help="the time between micro-batches (default: %(default)s)"),
     Option("--once", action="store_true", help="take what has arrived and stop"),
-    Option("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of a micro-batch while there is a backlog"),
 ]
+BATCH_SIZE = {"type": int, "help": "the size of a micro-batch while there is a backlog"}
+SCHEDULE = [*TIMING, Option("--batch-bytes", default=BATCH_BYTES, **BATCH_SIZE)]
 METRIC_LANDING = Option("--metrics", required=True, help="a landing folder of metrics")
 INCIDENT_LANDING = Option("--incidents", required=True, help="a landing folder of incidents")
 
@@ -34,9 +35,15 @@ def stream_ingest(spark: SparkSession, arguments: Namespace) -> None:
     _run(spark, arguments, ingest.stream_ingest, KIND_BY_NAME[arguments.kind], _requests(spark, arguments, "source"))
 
 
-@command(METRIC_LANDING, INCIDENT_LANDING, *SCHEDULE)
+@command(*TIMING)
 def stream_health(spark: SparkSession, arguments: Namespace) -> None:
-    """Keep the health summary current, and add a snapshot at each refresh."""
+    """Publish the health of all that the store's tables hold at every interval, with a snapshot each time."""
+    _run(spark, arguments, health.scheduled_health_refresh)
+
+
+@command(METRIC_LANDING, INCIDENT_LANDING, *SCHEDULE)
+def stream_landed_health(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish health straight from landing folders, into a store that keeps no events itself."""
     events = [_events(spark, arguments, kind) for kind in (METRICS, INCIDENTS)]
     _run(spark, arguments, health.stream_service_health, *events)
 
@@ -53,9 +60,12 @@ def stream_drop_retries(spark: SparkSession, arguments: Namespace) -> None:
     _run(spark, arguments, ingest.stream_drop_retries, _requests(spark, arguments, METRICS.name))
 
 
-@command(METRIC_LANDING, *SCHEDULE)
+@command(METRIC_LANDING, *TIMING, Option("--batch-bytes", **BATCH_SIZE))
 def stream_alerts(spark: SparkSession, arguments: Namespace) -> None:
-    """Log alerts on lasting high error rates, and their clearing."""
+    """Log alerts on lasting high error rates, and their clearing.
+
+    A backlog is taken at once by default, since batches that are out of order make the job go back.
+    """
     _run(spark, arguments, alerts.stream_error_alerts, _events(spark, arguments, METRICS))
 
 

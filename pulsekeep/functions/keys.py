@@ -1,4 +1,4 @@
-"""Object keys."""
+"""Object keys and sizes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,8 @@ def name_based_uuid(name: Column) -> Column:
 def key_folder(key: Column) -> Column:
     """The text of a key before its last slash; empty without one."""
     return F.left(key, F.length(key) - F.length(F.substring_index(key, "/", -1)) - 1)
+
+
+def body_size() -> Column:
+    """``size_bytes``: the length of an object's ``body``, 0 if it has none."""
+    return F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("size_bytes")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.operators.batches import fingerprint
 from pulsekeep.operators.catalog import extend_history, first_versions
 from pulsekeep.operators.health import daily_service_health
 from pulsekeep.operators.ingest_quality import first_copies, later_copies
@@ -13,7 +14,7 @@ from pulsekeep.operators.rollups import HOUR_KEYS, HOURLY_FIGURES, hourly_totals
 from pulsekeep.operators.sketches import latency_sketches, sketched_percentiles
 from pulsekeep.operators.totals import add_totals, means
 from pulsekeep.runtime import cached, concurrently, materialize
-from pulsekeep.schemas import INCIDENTS, METRICS, Kind
+from pulsekeep.schemas import INCIDENTS, METRICS, SERVICES, Kind
 from pulsekeep.sources.store import Store
 from pulsekeep.sources.tables import DATE_COLUMN, DailyTable, ReplacedTable, dates_of
 
@@ -32,13 +33,13 @@ def publish_hourly_rollup(store: Store, metrics: DataFrame) -> None:
 
 
 def merge_late_metrics(store: Store, samples: DataFrame, batch: str) -> DataFrame:
-    """Add samples of any age to the hourly rollup, once per batch.
+    """Add samples of any age to the hourly rollup, once per batch. Other samples under a used name are an error.
 
     Returns the hours that received any, as stored afterwards, with ``added_count`` and the
     ``outcome`` ``inserted`` or ``updated``.
     """
     added = materialize(hourly_totals(samples))
-    dates = merge_totals(store.hourly_rollup, added, HOUR_KEYS, means(), batch)
+    dates = merge_totals(store.hourly_rollup, added, HOUR_KEYS, means(), batch, fingerprint(samples, METRICS.columns))
     counts = added.select("service_name", "hour_start", F.col("metric_count").alias("added_count"))
     outcome = F.when(F.col("metric_count") > F.col("added_count"), "updated").otherwise("inserted")
     merged = store.hourly_rollup.read(dates).select(*HOURLY_FIGURES)
@@ -46,7 +47,12 @@ def merge_late_metrics(store: Store, samples: DataFrame, batch: str) -> DataFram
 
 
 def merge_totals(
-    table: DailyTable, added: DataFrame, keys: Sequence[str], derived: Sequence[Column], batch: str
+    table: DailyTable,
+    added: DataFrame,
+    keys: Sequence[str],
+    derived: Sequence[Column],
+    batch: str,
+    batch_fingerprint: str | None = None,
 ) -> set[date]:
     """Add totals to those in a table and work its ``derived`` columns out again, once per batch.
 
@@ -54,7 +60,7 @@ def merge_totals(
     """
     dates = dates_of(added)
     merged = add_totals(table.read(dates), added, keys) if table.exists() else added
-    table.replace_dates(merged.select("*", *derived), batch)
+    table.replace_dates(merged.select("*", *derived), batch, fingerprint=batch_fingerprint)
     return dates
 
 
@@ -73,12 +79,14 @@ def update_change_history(store: Store, services: DataFrame, registrations: Data
     """Extend the stored history by a batch of accepted registrations.
 
     Batches must be given in ``seq`` order. ``services`` is the catalogue as it was before the first.
+    Other registrations under a used batch name are an error.
     """
     table = store.change_history
-    if not table.has_batch(batch):
-        history = first_versions(services) if table.commits.latest() is None else table.read()
-        with cached(registrations):
-            table.replace(extend_history(history, registrations), batch)
+    with cached(registrations):
+        content = fingerprint(registrations, ["seq", "ingested_at", *SERVICES.columns])
+        if not table.has_batch(batch, content):
+            history = first_versions(services) if table.commits.latest() is None else table.read()
+            table.replace(extend_history(history, registrations), batch, content)
 
 
 def remove_retried_rows(store: Store, metrics: DataFrame, incidents: DataFrame) -> DataFrame:

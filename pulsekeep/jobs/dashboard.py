@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.operators.health import HEALTH_COLUMNS, as_summary, health_score_by_service, scored
 from pulsekeep.operators.summaries import incidents_by_severity
-from pulsekeep.operators.totals import event_totals
+from pulsekeep.operators.totals import add_totals, event_totals
 from pulsekeep.runtime import cached, concurrently
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.store import Store
@@ -23,9 +23,12 @@ CHARTS = {
 }
 
 
-def refresh_dashboard(store: Store, metrics: DataFrame, incidents: DataFrame) -> None:
-    """Replace all datasets in one commit. The samples are read once, for the five charts of services."""
-    with cached(scored(event_totals(metrics, incidents))) as services:
+def refresh_dashboard(store: Store, metrics: DataFrame, incidents: DataFrame, expired: DataFrame | None = None) -> None:
+    """Replace all datasets in one commit. The samples are read once, for the five charts of services.
+
+    ``expired`` has the totals of samples that are no longer among the ``metrics``.
+    """
+    with cached(scored(add_totals(expired, event_totals(metrics, incidents), ["service_name"]))) as services:
         services.count()
         datasets = {chart: services.select(*axes) for chart, axes in CHARTS.items() if axes[0] == "service_name"} | {
             "incidents_by_severity": incidents_by_severity(incidents),
@@ -33,10 +36,11 @@ def refresh_dashboard(store: Store, metrics: DataFrame, incidents: DataFrame) ->
             "service_health": services.select(*HEALTH_COLUMNS),
         }
 
-        def write(folder: Folder, chart: str) -> None:
-            datasets[chart].hint("rebalance").write.parquet((folder / chart).path)
+        def write(folder: Folder) -> None:
+            writers = {(folder / chart).path: datasets[chart].hint("rebalance").write for chart in CHARTS}
+            concurrently(store.spark, *[partial(writer.parquet, path) for path, writer in writers.items()])
 
-        store.dashboard.add(lambda folder: concurrently(store.spark, *[partial(write, folder, c) for c in CHARTS]))
+        store.dashboard.add(write)
 
 
 def read_dashboard(store: Store) -> dict[str, DataFrame]:

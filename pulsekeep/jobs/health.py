@@ -1,6 +1,5 @@
 """Publish health scores: in full, from increments, or for days gone by."""
 
-import re
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -11,22 +10,19 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.times import as_utc, instant
 from pulsekeep.jobs.ingest import ingest_all
 from pulsekeep.jobs.storage import init_tables
-from pulsekeep.operators.health import as_summary, end_of_day_health, health_by_service, scored, worst_first
+from pulsekeep.operators.batches import fingerprint
+from pulsekeep.operators.health import as_summary, end_of_day_health, health_by_service, scored
 from pulsekeep.operators.totals import add_totals, event_totals
 from pulsekeep.runtime import cached, concurrently, materialize
-from pulsekeep.schemas import Kind
+from pulsekeep.schemas import INCIDENTS, METRICS, Kind
 from pulsekeep.sources.snapshots import Snapshot
 from pulsekeep.sources.store import Store
 
-_COUNTED_UP_TO = re.compile(r"metrics-(\d+)-incidents-(\d+)")
-
 
 def replace_health_summary(store: Store, health: DataFrame, now: datetime) -> None:
-    """Replace the summary table. All rows share ``now``, and ids rise from the worst service on."""
-    stamped = worst_first(as_summary(health)).withColumns(
-        {"id": F.monotonically_increasing_id() + 1, "calculated_at": instant(now)}
-    )
-    store.summary.replace(stamped)
+    """Replace the summary table. All rows share ``now``, and each has an id of its own."""
+    stamps = {"id": F.monotonically_increasing_id() + 1, "calculated_at": instant(now)}
+    store.summary.replace(as_summary(health).withColumns(stamps))
 
 
 def export_health_snapshot(store: Store, health: DataFrame, now: datetime) -> Snapshot:
@@ -46,11 +42,17 @@ def run_health_job(store: Store, metrics: DataFrame, incidents: DataFrame, now:
     return publish_health(store, health_by_service(metrics, incidents), now)
 
 
+def score_store(store: Store, now: datetime) -> Snapshot:
+    """:func:`run_health_job` on all that the store's tables hold or held, expired samples included."""
+    samples = store.metrics.history()
+    return publish_health(store, health_by_service(samples.rows, store.incidents.read(), samples.expired), now)
+
+
 def payloads_to_health(store: Store, payloads: Mapping[Kind, DataFrame], batch: str, now: datetime) -> Snapshot:
     """The whole flow: set the store up if need be, ingest all requests, and publish health."""
     init_tables(store)
     ingest_all(store, payloads, batch)
-    return run_health_job(store, store.metrics.read(), store.incidents.read(), now)
+    return score_store(store, now)
 
 
 def backfill_health_snapshots(
@@ -73,26 +75,32 @@ def backfill_health_snapshots(
 def add_to_health_totals(store: Store, metrics: DataFrame, incidents: DataFrame, batch: str) -> DataFrame:
     """Count new samples and incidents into the stored totals of each service, once per batch.
 
-    Returns the totals, means and all-history score of every service with samples.
+    Returns the totals, means and all-history score of every service with samples. Other events under
+    a used batch name are an error.
     """
-    totals = event_totals(metrics, incidents)
-    if store.health_totals.exists():
-        totals = add_totals(store.health_totals.read(), totals, ["service_name"])
-    store.health_totals.replace(totals, batch)
-    return scored(store.health_totals.read())
+    table = store.health_totals
+    content = f"{fingerprint(metrics, METRICS.columns)}/{fingerprint(incidents, INCIDENTS.columns)}"
+    earlier = table.read() if table.exists() else None
+    table.replace(add_totals(earlier, event_totals(metrics, incidents), ["service_name"]), batch, content)
+    return scored(table.read())
 
 
 def run_incremental_health_job(store: Store, now: datetime) -> Snapshot:
-    """Publish what :func:`run_health_job` would, reading only the events stored since the last such run.
+    """Publish what :func:`score_store` would, reading only the events stored since the last such run.
 
-    The batch name of the totals says up to which commit of each table they count.
+    The totals note up to which commit of each table they count. If samples have expired before they
+    were counted, counting starts again from the totals that the expiry kept.
     """
-    latest = store.health_totals.commits.latest()
-    counted = _COUNTED_UP_TO.fullmatch("metrics-0-incidents-0" if latest is None else latest.batch)
-    if counted is None:
-        raise ValueError(f"{store.health_totals.folder.path} holds totals that did not come from the store's tables")
-    until = store.metrics.commits.latest_number(), store.incidents.commits.latest_number()
-    metrics = store.metrics.read_commits(int(counted[1]), until[0])
-    incidents = store.incidents.read_commits(int(counted[2]), until[1])
-    health = add_to_health_totals(store, metrics, incidents, f"metrics-{until[0]}-incidents-{until[1]}")
-    return publish_health(store, health, now)
+    table, note = store.health_totals, store.health_totals.note()
+    if note and "counted" not in note:
+        raise ValueError(f"{table.folder.path} holds totals that did not come from the store's tables")
+    counted = note.get("counted", [0, 0])
+    metrics, incidents = store.metrics.history(counted[0]), store.incidents.history(counted[1])
+    earlier = table.read() if note else None
+    if metrics.expired_until > counted[0]:
+        metrics, incidents = store.metrics.history(), store.incidents.history()
+        earlier = metrics.expired
+    if (reached := [metrics.position, incidents.position]) != note.get("counted"):
+        totals = add_totals(earlier, event_totals(metrics.rows, incidents.rows), ["service_name"])
+        table.replace(totals, note={"counted": reached})
+    return publish_health(store, scored(table.read()), now)

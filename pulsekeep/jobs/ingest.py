@@ -1,7 +1,8 @@
 """Take in a batch of requests: validate, quarantine the rejected, store the accepted, archive events.
 
 The caller names each ``batch``. Every sink takes a name only once, so running a batch again finishes
-whatever a failure left undone and repeats nothing. Within a batch, ``seq`` must be unique.
+whatever a failure left undone and repeats nothing. Other requests under a used name are an error.
+Within a batch, ``seq`` must be unique.
 """
 
 from collections.abc import Mapping
@@ -11,11 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.operators.catalog import upsert_services
+from pulsekeep.operators.batches import checksum, fingerprint_of
+from pulsekeep.operators.catalog import registration_receipts, upsert_services
 from pulsekeep.operators.envelopes import object_key, wrap
 from pulsekeep.operators.validation import check_payloads, is_accepted, is_valid
 from pulsekeep.runtime import cached, concurrently
-from pulsekeep.schemas import SERVICES, Kind
+from pulsekeep.schemas import PAYLOAD_SCHEMA, SERVICES, Kind
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.store import Store
 
@@ -34,31 +36,37 @@ def ingest_all(store: Store, payloads: Mapping[Kind, DataFrame], batch: str) ->
 
 
 def ingest_services(store: Store, payloads: DataFrame, batch: str) -> None:
-    """Upsert registrations into the catalogue. Batches must be given in ``seq`` order."""
-    with cached(judged(payloads, SERVICES)) as checked:
-        catalog = store.services.read()
-        registrations = _accepted_with_ids(checked, catalog.agg(F.max("id")).first()[0] or 0)
-        concurrently(
-            store.spark,
-            lambda: quarantine(store, SERVICES.name, checked, batch),
-            lambda: store.services.replace(upsert_services(catalog, registrations), batch),
-        )
+    """Upsert registrations into the catalogue, and only then record their receipts.
+
+    Of a name's registrations the highest ``seq`` wins, also across batches.
+    """
+    with cached(_judged_batch(payloads, SERVICES)) as checked:
+        catalog = store.services.read_with_origin()
+        intake = _admit(store, SERVICES, checked, batch, catalog.agg(F.max("id")).first()[0] or 0)
+
+        def upsert_and_answer() -> None:
+            store.services.replace(upsert_services(catalog, intake.accepted, batch), batch, intake.fingerprint)
+            answers = registration_receipts(store.services.read_with_origin(), intake.accepted, batch)
+            store.registration_receipts.append(answers, batch)
+
+        refuse = partial(quarantine, store, SERVICES.name, checked, batch, intake.fingerprint)
+        concurrently(store.spark, refuse, upsert_and_answer)
 
 
 def ingest_events(store: Store, kind: Kind, payloads: DataFrame, batch: str) -> None:
     """Append samples or incidents to their table, and only then archive them."""
     table = store.events(kind)
-    with cached(judged(payloads, kind)) as checked:
-        accepted = _accepted_with_ids(checked, table.highest_id())
-        if table.has_batch(batch) and _extent(table.read_with_origin(batch)) != _extent(accepted):
-            raise ValueError(f"other {kind.name} were already ingested as batch {batch}")
+    with cached(_judged_batch(payloads, kind)) as checked:
+        intake = _admit(store, kind, checked, batch, table.highest_id())
 
         def append_and_archive() -> None:
             # Ranges of time put the stragglers of each past date into few files and spread the rest evenly.
-            table.append(accepted.repartitionByRange("event_time", "id"), batch)
+            rows = intake.accepted.repartitionByRange("event_time", "id")
+            table.append(rows, batch, fingerprint=intake.fingerprint, note={"highest_id": intake.highest_id})
             archive_raw(store, kind, checked, batch)
 
-        concurrently(store.spark, lambda: quarantine(store, kind.name, checked, batch), append_and_archive)
+        refuse = partial(quarantine, store, kind.name, checked, batch, intake.fingerprint)
+        concurrently(store.spark, refuse, append_and_archive)
 
 
 def archive_raw(store: Store, kind: Kind, checked: DataFrame, batch: str) -> None:
@@ -66,21 +74,25 @@ def archive_raw(store: Store, kind: Kind, checked: DataFrame, batch: str) -> Non
     store.raw.archive(kind, wrap(checked.where(is_accepted()), kind, batch), batch)
 
 
-def quarantine(store: Store, name: str, checked: DataFrame, batch: str) -> None:
+def quarantine(store: Store, name: str, checked: DataFrame, batch: str, fingerprint: str | None = None) -> None:
     """Keep the checked payloads that are rejected, with their bodies and reasons."""
     rejected = checked.where(~is_accepted()).select("seq", "ingested_at", "body", "outcome", "errors")
-    store.quarantine(name).append(rejected, batch, rebalance=True)
+    store.quarantine(name).append(rejected, batch, rebalance=True, fingerprint=fingerprint)
 
 
 def receipts(store: Store, kind: Kind, batch: str) -> DataFrame:
-    """What became of each request of an ingested batch of events, read back from storage.
+    """What became of each request of an ingested batch, read back from storage.
 
-    A ``created`` receipt has the table row and the key of its raw object; a ``rejected`` one has neither.
+    The receipt of a ``created`` event has the table row and the key of its raw object. That of a
+    registration has the catalogue row as it ``created`` or ``updated`` it. A ``rejected`` one has neither.
     """
-    stored = store.events(kind).read_with_origin(batch)
-    created = stored.select("seq", F.lit("created").alias("status"), "id", *kind.columns, object_key(kind, batch))
-    rejected = store.quarantine(kind.name).read(batch).select("seq", F.lit("rejected").alias("status"))
-    return created.unionByName(rejected, allowMissingColumns=True)
+    if kind == SERVICES:
+        taken = store.registration_receipts.read(batch)
+    else:
+        stored = store.events(kind).read_with_origin(batch)
+        taken = stored.select("seq", F.lit("created").alias("status"), "id", *kind.columns, object_key(kind, batch))
+    rejected = store.quarantine(kind.name).read_with_origin(batch).select("seq", F.lit("rejected").alias("status"))
+    return taken.unionByName(rejected, allowMissingColumns=True)
 
 
 def judged(payloads: DataFrame, kind: Kind) -> DataFrame:
@@ -114,13 +126,29 @@ def _write_apart(checked: DataFrame, passes: Column, output: Folder) -> Split:
     return Split(*[written.where(F.col("verdict") == verdict).drop("verdict") for verdict in Split._fields])
 
 
-def _extent(requests: DataFrame) -> tuple:
-    return tuple(requests.agg(F.count("*"), F.min("seq"), F.max("seq")).first())
+class _Intake(NamedTuple):
+    """The accepted requests of a batch with their ids, a bound on those, and the fingerprint of all its requests."""
 
+    accepted: DataFrame
+    highest_id: int
+    fingerprint: str
 
-def _accepted_with_ids(checked: DataFrame, highest_id: int) -> DataFrame:
-    """Ids continue after ``highest_id`` and keep the gaps of ``seq``: no shuffle, and the same on a retry."""
-    first_seq, last_seq = checked.agg(F.min("seq"), F.max("seq")).first()
-    if first_seq is not None and highest_id + 1 + last_seq - first_seq >= 2**63:
+
+def _judged_batch(payloads: DataFrame, kind: Kind) -> DataFrame:
+    return judged(payloads.withColumn("checksum", checksum(PAYLOAD_SCHEMA.names)), kind)
+
+
+def _admit(store: Store, kind: Kind, checked: DataFrame, batch: str, highest_id: int) -> _Intake:
+    """Refuse a batch whose name was used for other requests, before anything is written, and give it ids.
+
+    Ids continue after ``highest_id`` and keep the gaps of ``seq``: no shuffle, and the same on a retry.
+    """
+    extent = checked.agg(F.min("seq"), F.max("seq"), fingerprint_of(F.col("checksum")))
+    first_seq, last_seq, fingerprint = extent.first()
+    for table in (store.tables[kind.table], store.quarantine(kind.name)):
+        table.commits.delivery(batch, fingerprint)
+    last_id = highest_id if first_seq is None else highest_id + 1 + last_seq - first_seq
+    if last_id >= 2**63:
         raise OverflowError(f"no room for ids after {highest_id} for seq {first_seq} to {last_seq}")
-    return checked.where(is_accepted()).withColumn("id", F.col("seq") - (first_seq or 0) + (highest_id + 1))
+    accepted = checked.where(is_accepted()).withColumn("id", F.col("seq") - (first_seq or 0) + (highest_id + 1))
+    return _Intake(accepted, last_id, fingerprint)

@@ -1,5 +1,6 @@
 """Set a store up, fill it from existing tables, and check what it holds."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from pulsekeep.operators.archive import list_objects
 from pulsekeep.operators.health import health_report
 from pulsekeep.operators.summaries import table_counts
-from pulsekeep.runtime import concurrently
+from pulsekeep.runtime import concurrently, materialize
 from pulsekeep.schemas import EVENT_KINDS, SERVICES, SUMMARY_TABLE
+from pulsekeep.sources.object_tree import list_tree
 from pulsekeep.sources.store import Store
 
 LOAD_BATCH = "_load"
@@ -31,19 +33,21 @@ def load_tables(
 ) -> None:
     """Take over existing rows, ids included, into tables that nothing else has written to.
 
-    A table is loaded once; a second run only loads what the first did not finish.
+    A table is loaded once; a second run only loads what the first did not finish. Narrower integers are widened.
     """
     loads = []
     for table, write, rows in (
         (store.services, store.services.replace, services),
-        (store.metrics, store.metrics.append, metrics),
-        (store.incidents, store.incidents.append, incidents),
+        (store.metrics, partial(store.metrics.append, rebalance=True), metrics),
+        (store.incidents, partial(store.incidents.append, rebalance=True), incidents),
     ):
         if rows is None or table.has_batch(LOAD_BATCH):
             continue
         if table.commits.latest() is not None:
             raise ValueError(f"{table.folder.path} is in use, and its ids could clash with loaded ones")
-        loads.append(partial(write, rows, LOAD_BATCH))
+        if missing := set(table.schema.names) - {name.lower() for name in rows.columns}:
+            raise ValueError(f"the rows for {table.folder.path} lack {', '.join(sorted(missing))}")
+        loads.append(partial(write, rows.to(table.schema), LOAD_BATCH))
     init_tables(store)
     concurrently(store.spark, *loads)
 
@@ -88,21 +92,27 @@ def verify_storage(store: Store) -> StorageReport:
     """
     tables = [name for name, table in store.tables.items() if table.exists()]
     zones = [name for name, zone in store.zones.items() if zone.exists()]
-    raw_keys = store.raw.objects().select("object_key")
+    prefixes = [f"{kind.name}/" for kind in EVENT_KINDS]
+    raw_keys = materialize(store.raw.sizes(prefixes).select("object_key"))
     snapshot_keys = _texts(store, store.snapshots.keys(), "object_key")
     counted = {
         "tables": _texts(store, tables, "name"),
         "zones": _texts(store, zones, "name"),
         **{name: table.read() for name, table in store.tables.items() if name != SERVICES.table},
-        **{f"raw/{kind.name}": raw_keys.where(F.col("object_key").startswith(f"{kind.name}/")) for kind in EVENT_KINDS},
         f"processed/{SUMMARY_TABLE}": snapshot_keys,
     }
-    first_keys = list_objects(raw_keys, [f"{kind.name}/" for kind in EVENT_KINDS], SAMPLE_KEYS).unionByName(
+    first_keys = list_objects(raw_keys, prefixes, SAMPLE_KEYS).unionByName(
         list_objects(snapshot_keys, [f"{SUMMARY_TABLE}/"], SAMPLE_KEYS)
     )
-    amounts = table_counts(counted).toDF("item", "amount").orderBy("item")
+    raw = raw_keys.agg(*[F.count_if(F.col("object_key").startswith(p)).alias(f"raw/{p[:-1]}") for p in prefixes])
+    amounts = raw.unpivot([], raw.columns, "item", "amount").union(table_counts(counted)).orderBy("item")
     return StorageReport(tables, zones, amounts, first_keys, health_report(store.summary.read()))
 
 
+def zone_sizes(store: Store, zone: str, prefixes: Sequence[str]) -> DataFrame:
+    """``object_key`` and ``size_bytes`` under some prefixes: the objects of the raw zone, or the files of another."""
+    return store.raw.sizes(prefixes) if zone == "raw" else list_tree(store.zones[zone], prefixes)
+
+
 def _texts(store: Store, values: list[str], column: str) -> DataFrame:
     return store.spark.tvf.explode(F.lit(values).cast("array<string>")).toDF(column)

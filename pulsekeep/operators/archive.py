@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.keys import key_folder
+from pulsekeep.functions.keys import body_size, key_folder
 from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.envelopes import EVENT_FIELDS, OK, check_objects
 from pulsekeep.operators.ordered import ordered
@@ -22,7 +22,7 @@ _CONTENT = ["event_type", *(field.column for field in EVENT_FIELDS)]
 
 def object_sizes(objects: DataFrame) -> DataFrame:
     """``object_key`` and ``size_bytes`` of each object, 0 for one without a body."""
-    return objects.select("object_key", F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("size_bytes"))
+    return objects.select("object_key", body_size())
 
 
 def list_objects(sizes: DataFrame, prefixes: Sequence[str], limit: int | None = None) -> DataFrame:
@@ -40,6 +40,34 @@ def list_objects(sizes: DataFrame, prefixes: Sequence[str], limit: int | None =
     return listed.orderBy(key)
 
 
+def usage_by_prefix(sizes: DataFrame, prefix: str = "") -> DataFrame:
+    """The objects and bytes under each ``key_prefix`` that starts with ``prefix``, at any depth.
+
+    The prefixes of a key are the empty text and every beginning of it that ends in a slash. Objects
+    are first added up per folder, so only folders are repeated for each level above them.
+    """
+    key = F.col("object_key")
+    folders = (
+        sizes.where(key.startswith(prefix))
+        .groupBy(F.left(key, F.length(key) - F.length(F.substring_index(key, "/", -1))).alias("folder"))
+        .agg(
+            F.count("*").alias("object_count"),
+            F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max(key).alias("last_key"),
+        )
+    )
+    names = F.regexp_extract_all("folder", F.lit("[^/]*/"), 0)
+    prefixes = F.transform(F.sequence(F.lit(0), F.size(names)), lambda depth: F.concat_ws("", F.slice(names, 1, depth)))
+    sums = [F.sum(name).alias(name) for name in ("object_count", "empty_count", "total_bytes")]
+    return (
+        folders.withColumn("key_prefix", F.explode(prefixes))
+        .where(F.col("key_prefix").startswith(prefix))
+        .groupBy("key_prefix")
+        .agg(*sums, F.max("last_key").alias("last_key"))
+    )
+
+
 def folder_summary(objects: DataFrame) -> DataFrame:
     """The number, bytes and key range of the objects in each folder."""
     return (

@@ -1,9 +1,10 @@
-"""Arrival order: number requests that have none, and divide a backlog into batches."""
+"""Batches: number requests that have no arrival order, divide a backlog, and recognise a batch again."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import instant
@@ -24,3 +25,18 @@ def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     first, last = rows.agg(F.coalesce(F.min(arrival), F.lit(0)), F.coalesce(F.max(arrival), F.lit(0))).first()
     bounds = [first + (last + 1 - first) * index // count for index in range(count + 1)]
     return [rows.where(arrival.between(since, until - 1)) for since, until in pairwise(bounds)]
+
+
+def checksum(names: Sequence[str]) -> Column:
+    """A hash of these columns of a row, in which it matters which of them are null."""
+    return F.xxhash64(*[part for name in names for part in (F.col(name).isNull(), F.col(name))])
+
+
+def fingerprint_of(checksums: Column) -> Column:
+    """An aggregate that is equal for equal sets of rows, in any order, and almost certainly differs otherwise."""
+    return F.concat_ws(":", F.count("*"), F.sum(checksums.cast("decimal(28,0)")))
+
+
+def fingerprint(rows: DataFrame, names: Sequence[str]) -> str:
+    """:func:`fingerprint_of` these columns of all rows."""
+    return rows.agg(fingerprint_of(checksum(names))).first()[0]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.ordered import as_of, ordered
 from pulsekeep.operators.totals import event_totals
 from pulsekeep.runtime import materialize
@@ -16,25 +17,48 @@ def list_services(services: DataFrame) -> DataFrame:
     return services.orderBy("service_name")
 
 
-def upsert_services(services: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The catalogue after accepted registrations, each of which brings an unused ``id``.
+def upsert_services(services: DataFrame, registrations: DataFrame, batch: str) -> DataFrame:
+    """The catalogue, with its origin fields, after accepted registrations that each bring an unused ``id``.
 
-    The attributes of a name come from its registration with the highest ``seq``. A stored service
-    keeps its ``id`` and ``created_at``; a new one takes them from its first registration.
+    The attributes of a name come from its registration with the highest ``seq``, and ``created_at``
+    from that with the lowest, in whatever order the batches come. A service that was loaded keeps its
+    ``created_at``, and no ``id`` ever changes.
     """
     updates = registrations.groupBy("service_name").agg(
-        F.min_by(F.struct("id", F.col("ingested_at").alias("created_at")), "seq").alias("first"),
-        F.max_by(F.struct(*ATTRIBUTES), "seq").alias("last"),
+        F.min(F.struct("seq", "id", "ingested_at")).alias("first"),
+        F.max(F.struct("seq", *ATTRIBUTES)).alias("last"),
     )
     is_new = F.col("id").isNull()
+    is_first = is_new | (F.col("first.seq") < F.col("first_seq"))
+    is_last = F.col("last.seq") >= F.coalesce("last_seq", "last.seq")
+
+    def updated(name: str, condition: Column, value: Column) -> Column:
+        return F.when(condition, value).otherwise(F.col(name)).alias(name)
+
     return services.join(updates, "service_name", "full").select(
-        F.when(is_new, F.col("first.id")).otherwise(F.col("id")).alias("id"),
+        updated("id", is_new, F.col("first.id")),
         "service_name",
-        *[F.coalesce(f"last.{name}", name).alias(name) for name in ATTRIBUTES],
-        F.when(is_new, F.col("first.created_at")).otherwise(F.col("created_at")).alias("created_at"),
+        *[updated(name, is_last, F.col("last")[name]) for name in ATTRIBUTES],
+        updated("created_at", is_first, F.col("first.ingested_at")),
+        updated("first_batch", is_new, F.lit(batch)),
+        updated("first_seq", is_first, F.col("first.seq")),
+        updated("last_seq", is_last, F.col("last.seq")),
     )
 
 
+def registration_receipts(services: DataFrame, registrations: DataFrame, batch: str) -> DataFrame:
+    """Each accepted registration of a batch as the catalogue row that it left, ``created`` or ``updated``.
+
+    ``services`` is the stored catalogue, with its origin fields, once the batch is in it.
+    """
+    requests = registrations.select("seq", "service_name", *ATTRIBUTES)
+    known = services.select("service_name", "id", "created_at", "first_batch", "first_seq")
+    answered = look_up(requests, known, ["service_name"], spread_by="seq")
+    is_first = (F.col("first_batch") == batch) & (F.col("first_seq") == F.col("seq"))
+    status = F.when(is_first, "created").otherwise("updated")
+    return answered.select("seq", status.alias("status"), "id", "service_name", *ATTRIBUTES, "created_at")
+
+
 def first_versions(services: DataFrame) -> DataFrame:
     """A change history in which every service of the catalogue is at version 1."""
     versions = services.withColumns({"version_no": F.lit(1), "valid_from": F.col("created_at")})

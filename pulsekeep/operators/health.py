@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.decimals import TWO_PLACES, exact_mean, narrowed
 from pulsekeep.functions.times import from_micros
-from pulsekeep.operators.totals import event_totals, means
+from pulsekeep.operators.totals import add_totals, event_totals, means
 from pulsekeep.runtime import materialize
 from pulsekeep.schemas import SNAPSHOT_RECORD_SCHEMA, SUMMARY_SCHEMA
 
@@ -40,14 +40,17 @@ def worst_first(health: DataFrame) -> DataFrame:
     return health.orderBy("health_score", "service_name")
 
 
-def health_by_service(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The health of every service with samples over all history, registered or not, in no order."""
-    return scored(event_totals(metrics, incidents)).select(*HEALTH_COLUMNS)
+def health_by_service(metrics: DataFrame, incidents: DataFrame, expired: DataFrame | None = None) -> DataFrame:
+    """The health of every service with samples over all history, registered or not, in no order.
+
+    ``expired`` has the totals of samples that are no longer among the ``metrics``.
+    """
+    return scored(add_totals(expired, event_totals(metrics, incidents), ["service_name"])).select(*HEALTH_COLUMNS)
 
 
-def service_health(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
+def service_health(metrics: DataFrame, incidents: DataFrame, expired: DataFrame | None = None) -> DataFrame:
     """:func:`health_by_service`, worst first."""
-    return worst_first(health_by_service(metrics, incidents))
+    return worst_first(health_by_service(metrics, incidents, expired))
 
 
 def as_summary(health: DataFrame) -> DataFrame:
@@ -138,11 +141,17 @@ def end_of_day_health(metrics: DataFrame, incidents: DataFrame, first_date: date
     return cumulative.select(as_of_date, *HEALTH_COLUMNS, "metric_count")
 
 
+def snapshot_health(snapshot_records: DataFrame) -> DataFrame:
+    """The rows of ``Snapshots.read`` as health rows with their ``calculated_at``, in exact types again."""
+    clock = from_micros(F.unix_micros(F.col("calculated_at").cast("timestamp_ltz")))
+    decimals = {name for name, data_type in snapshot_records.dtypes if data_type == "double"}
+    values = [F.col(name).cast(TWO_PLACES) if name in decimals else name for name in HEALTH_COLUMNS]
+    return snapshot_records.select(clock.alias("calculated_at"), *values)
+
+
 def score_changes(snapshot_records: DataFrame) -> DataFrame:
     """How each score moved since the snapshot just before, given the rows of ``Snapshots.read``."""
-    clock = from_micros(F.unix_micros(F.col("calculated_at").cast("timestamp_ltz")))
-    score = F.col("health_score").cast(TWO_PLACES).alias("health_score")
-    records = materialize(snapshot_records.select(clock.alias("calculated_at"), "service_name", score))
+    records = materialize(snapshot_health(snapshot_records).select("calculated_at", "service_name", "health_score"))
     # One row per snapshot, empty ones included, however many services there are.
     clocks = records.select("calculated_at").distinct()
     clocks = clocks.withColumn("previous_at", F.lag("calculated_at").over(Window.orderBy("calculated_at")))

@@ -99,6 +99,14 @@ def current_streaks(streaked: DataFrame) -> DataFrame:
     return streaked.groupBy("service_name").agg(latest.alias("streak")).where(F.col("streak") > 0)
 
 
+def samples_to_follow_again(samples: DataFrame, first_id: int) -> DataFrame:
+    """The samples from an id on, and the few before it that decide which run each service was in."""
+    from_last = F.row_number().over(Window.partitionBy("service_name").orderBy(F.desc("id")))
+    earlier = samples.where(F.col("id") < first_id).withColumn("from_last", from_last)
+    context = earlier.where(F.col("from_last") <= SUSTAINED_SAMPLES).drop("from_last")
+    return materialize(context).unionByName(samples.where(F.col("id") >= first_id))
+
+
 def reporting_gaps(metrics: DataFrame) -> DataFrame:
     """The steps between a service's distinct sample times that are far longer than its median step.
 
@@ -132,6 +140,13 @@ def reporting_gaps(metrics: DataFrame) -> DataFrame:
     )
 
 
+def times_worth_keeping(times: DataFrame, now: datetime) -> DataFrame:
+    """Of each service's ``event_time`` values, the latest up to ``now`` and all that are still to come."""
+    time = F.col("event_time")
+    latest = times.groupBy("service_name", F.when(time > instant(now), time)).agg(F.max(time).alias("event_time"))
+    return latest.select("service_name", "event_time")
+
+
 def silent_services(
     services: DataFrame, last_seen: DataFrame, now: datetime, allowed_silence: timedelta = ALLOWED_SILENCE
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.decimals import exact_mean
 from pulsekeep.functions.times import MINUTE, to_micros
-from pulsekeep.operators.totals import mean_of, means, sample_totals
+from pulsekeep.operators.totals import event_totals, mean_of, means, sample_totals
+from pulsekeep.schemas import INCIDENTS, METRICS, SUMMARY_TABLE
 
 DEFAULT_OBJECTIVE = Decimal("99.5")
 
@@ -72,6 +73,16 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def event_table_counts(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
+    """:func:`table_counts` of both event tables and of the health summary that they make, in one scan of each."""
+    counts = event_totals(metrics, incidents).agg(
+        F.coalesce(F.sum("metric_count"), F.lit(0)).alias(METRICS.table),
+        F.coalesce(F.sum("incident_count"), F.lit(0)).alias(INCIDENTS.table),
+        F.count_if(F.col("metric_count") > 0).alias(SUMMARY_TABLE),
+    )
+    return counts.unpivot([], counts.columns, "table_name", "row_count")
+
+
 def incident_recovery_stats(incidents: DataFrame) -> DataFrame:
     """Mean time to recover, mean time between incidents and the backlog per service and incident type."""
     count = F.count("*")

@@ -44,9 +44,9 @@ def regrouped(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*combined)
 
 
-def add_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The totals of the rows behind both, in the columns of ``new``."""
-    return regrouped(stored.select(*new.columns).unionByName(new), keys)
+def add_totals(stored: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals of the rows behind both, in the columns of ``new``. There need be no stored ones."""
+    return new if stored is None else regrouped(stored.select(*new.columns).unionByName(new), keys)
 
 
 def mean_of(measure: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsekeep.jobs import archive, ingest
 from pulsekeep.jobs.storage import load_tables
-from pulsekeep.operators.archive import folder_summary, list_objects, object_sizes, reconcile
+from pulsekeep.operators.archive import folder_summary, list_objects, reconcile, usage_by_prefix
 from pulsekeep.operators.envelopes import envelope_contents, raw_events
 from pulsekeep.operators.health import HEALTH_COLUMNS, scored
 from pulsekeep.operators.totals import event_totals
@@ -89,8 +89,22 @@ LIST_ZONE_OBJECTS_SQL = """
 
 def list_zone_objects(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """The raw objects under the prefixes of the two event types, by key, with their sizes."""
-    sizes = object_sizes(Dataset(spark, data_dir).raw_objects)
-    return list_objects(sizes, [f"{kind.name}/" for kind in EVENT_KINDS], limit)
+    prefixes = [f"{kind.name}/" for kind in EVENT_KINDS]
+    return list_objects(Dataset(spark, data_dir).raw_sizes(prefixes), prefixes, limit)
+
+
+ZONE_USAGE_BY_PREFIX_SQL = """
+    SELECT left(object_key, size) AS key_prefix, count(*) AS object_count,
+           count(*) FILTER (coalesce(body, '') = '') AS empty_count,
+           coalesce(sum(strlen(body)), 0)::BIGINT AS total_bytes, max(object_key) AS last_key
+    FROM (SELECT *, unnest(range(length(object_key) + 1)) AS size FROM raw_objects)
+    WHERE size = 0 OR object_key[size] = '/' GROUP BY key_prefix
+"""
+
+
+def zone_usage_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """The objects and bytes under each folder of the raw zone, or of one prefix."""
+    return usage_by_prefix(Dataset(spark, data_dir).raw_sizes([prefix]), prefix)
 
 
 RESTORE_FROM_RAW_ZONE_SQL = f"SELECT * FROM {sql.health(_archived_sql('metrics'), _archived_sql('incidents'))}"

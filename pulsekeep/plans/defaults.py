@@ -7,11 +7,13 @@ from pyspark.sql import SparkSession
 from pulsekeep.runtime import work_folder
 from pulsekeep.sources.store import Store
 
-# The reporting period, and the clock at its end. Plans take other values as keyword arguments.
+# The period of the sample export, and the clock at its end. For any other data, give a plan its dates as
+# keyword arguments; the command line insists on that.
 FIRST_DATE = date(2026, 3, 23)
 LAST_DATE = date(2026, 4, 1)
 NOW = datetime(2026, 4, 2)
 NEXT_REFRESH = NOW + timedelta(minutes=5)
+REFRESH_CLOCKS = NOW, NOW + timedelta(hours=12), NOW + timedelta(days=2), NEXT_REFRESH + timedelta(days=2)
 
 # Models learn from the time before this and are judged on the time after.
 TRAINING_END = datetime(2026, 3, 30)

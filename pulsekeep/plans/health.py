@@ -22,7 +22,8 @@ SERVICE_HEALTH_SQL = f"SELECT * EXCLUDE (metric_count) FROM {sql.health()} ORDER
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health score of every service with samples, worst first."""
     data = Dataset(spark, data_dir)
-    return health.service_health(data.metrics, data.incidents)
+    metrics, expired = data.sample_history
+    return health.service_health(metrics, data.incidents, expired)
 
 
 def run_health_job(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = (NOW, NEXT_REFRESH)) -> DataFrame:
@@ -182,4 +183,5 @@ def daily_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return health.health_by_service(data.metrics, data.incidents)
+    metrics, expired = data.sample_history
+    return health.health_by_service(metrics, data.incidents, expired)

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekeep.jobs import health, ingest
+from pulsekeep.jobs import health, ingest, recovery
 from pulsekeep.jobs.storage import load_tables
 from pulsekeep.operators.health import HEALTH_COLUMNS
 from pulsekeep.operators.validation import error_text
@@ -92,6 +92,52 @@ def ingest_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.services.read()
 
 
+REGISTRATION_RECEIPTS_SQL = f"""
+    SELECT seq, coalesce(status, 'rejected') AS status, id, service_name, team, environment, criticality, created_at
+    FROM (SELECT seq FROM service_payloads) LEFT JOIN (
+        SELECT seq, id, service_name, team, environment, criticality, created_at,
+               if(seq = min(seq) OVER (PARTITION BY service_name) AND id NOT IN (SELECT id FROM services),
+                  'created', 'updated') AS status
+        FROM {sql.accepted("services")}
+        JOIN (SELECT id, service_name, created_at FROM {sql.UPDATED_CATALOG}) USING (service_name)
+    ) USING (seq)
+"""
+
+
+def registration_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all registrations; for each, the catalogue row as it stood just afterwards."""
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    load_tables(store, services=data.services)
+    ingest.ingest_services(store, data.payloads(SERVICES), BATCH)
+    return ingest.receipts(store, SERVICES, BATCH)
+
+
+def _recovery_sql(kind: str) -> str:
+    unwrapped = rf"""(
+        SELECT seq, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*"') THEN try(body ->> '$')
+                         ELSE regexp_extract(body, '(?s)^\s*\[(.*)\]\s*$', 1) END AS body
+        FROM {sql.PAYLOAD_LOGS[kind]}
+    )"""
+    return f"""
+        SELECT '{kind}' AS kind, seq, if(service_name IS NULL, 'rejected', 'recovered') AS status, service_name,
+               {"NULL::TIMESTAMP" if kind == "services" else "event_time"} AS event_time
+        FROM (SELECT seq FROM {sql.checked(kind)} WHERE outcome <> 'accepted')
+        LEFT JOIN {sql.accepted(kind, unwrapped)} USING (seq)
+    """
+
+
+REPROCESS_QUARANTINE_SQL = sql.for_each_kind(_recovery_sql)
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all requests, then unwrap the quarantined ones and try again; which were recovered."""
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    load_tables(store, services=data.services)
+    ingest.ingest_all(store, data.all_payloads, BATCH)
+    recovery.reprocess_quarantine(store)
+    return recovery.recovery_report(store)
+
+
 def _receipts_sql(kind: str, table: str, values: str) -> str:
     log = sql.PAYLOAD_LOGS[kind]
     return f"""

@@ -1,21 +1,26 @@
 """Plans that replay the tables through a streaming job, with restarts, and return what it stored."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulsekeep.functions.times import as_utc, instant
+from pulsekeep.jobs.ingest import ingest_all
 from pulsekeep.jobs.storage import load_tables
-from pulsekeep.operators.health import HEALTH_COLUMNS
+from pulsekeep.operators.health import HEALTH_COLUMNS, snapshot_health
 from pulsekeep.operators.monitoring import ALLOWED_SILENCE
 from pulsekeep.operators.rollups import WINDOW_FIGURES
 from pulsekeep.plans import sql_parts as sql
-from pulsekeep.plans.defaults import NOW, new_store
-from pulsekeep.schemas import INCIDENTS, METRICS, SERVICES, Kind
+from pulsekeep.plans.defaults import NOW, REFRESH_CLOCKS, new_store
+from pulsekeep.schemas import EVENT_KINDS, INCIDENTS, METRICS, SERVICES, Kind
 from pulsekeep.sources.dataset import Dataset
 from pulsekeep.sources.tables import DATE_COLUMN
 from pulsekeep.streaming import alerts, health, incidents, ingest
 from pulsekeep.streaming.replay import replay
+from pulsekeep.streaming.schedule import Schedule
 
 
 def stream_ingest_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +68,45 @@ def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.summary.read().select(*HEALTH_COLUMNS)
 
 
+def _stored_by_each_refresh_sql(kind: str, table: str, values: str) -> str:
+    clocks = ", ".join(f"(TIMESTAMP '{clock}')" for clock in REFRESH_CLOCKS)
+    first, second, third = (f"TIMESTAMP '{clock}'" for clock in REFRESH_CLOCKS[:3])
+    return f"""(
+        FROM (VALUES {clocks}) clocks(calculated_at) JOIN (
+            SELECT {values}, {first} AS stored_by FROM {table}
+            UNION ALL SELECT {values}, if(ingested_at < {second}, {second}, {third}) FROM {sql.accepted(kind)}
+        ) ON stored_by <= calculated_at
+    )"""
+
+
+_REFRESHED_HEALTH = sql.health(
+    _stored_by_each_refresh_sql("metrics", "service_metrics", sql.METRIC_VALUES),
+    _stored_by_each_refresh_sql("incidents", "incidents", sql.INCIDENT_VALUES),
+    "calculated_at, service_name",
+)
+SCHEDULED_HEALTH_REFRESH_SQL = f"SELECT * EXCLUDE (metric_count) FROM {_REFRESHED_HEALTH}"
+
+
+def scheduled_health_refresh(
+    spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = REFRESH_CLOCKS
+) -> DataFrame:
+    """Refresh the health of a loaded store at each of two or more clocks while ingest adds to it; all snapshots.
+
+    The requests received before the second clock follow the first refresh, and the others the second.
+    """
+    data, store = Dataset(spark, data_dir), new_store(spark)
+    load_tables(store, metrics=data.metrics, incidents=data.incidents)
+    schedule = Schedule((store.root / "restart").path, interval=None)
+    is_early = F.col("ingested_at") < instant(clocks[1])
+    arrivals = [("early", is_early), ("late", ~is_early)]
+    for now in clocks:
+        health.scheduled_health_refresh(store, schedule, clock=partial(as_utc, now)).awaitTermination()
+        if arrivals:
+            batch, is_due = arrivals.pop(0)
+            ingest_all(store, {kind: data.payloads(kind).where(is_due) for kind in EVENT_KINDS}, batch)
+    return snapshot_health(store.snapshots.read()).where(F.col("service_name").isNotNull())
+
+
 STREAM_METRIC_WINDOWS_SQL = f"""
     SELECT environment, time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(back) AS window_start,
            count(*) AS metric_count, sum(request_count)::BIGINT AS total_requests,

@@ -32,6 +32,9 @@ SERVICES_SCHEMA = _struct(
     created_at=TimestampNTZType(),
 )
 
+# The requests behind a catalogue row: the batch that made it, and its lowest and highest seq so far.
+SERVICE_ORIGIN_SCHEMA = _struct(first_batch=StringType(), first_seq=LongType(), last_seq=LongType())
+
 METRICS_SCHEMA = _struct(
     id=LongType(),
     service_name=StringType(),
@@ -77,6 +80,9 @@ OBJECT_SCHEMA = _struct(object_key=StringType(), body=StringType())
 # How many samples in a row a service has reported a high error rate.
 STREAK_SCHEMA = _struct(service_name=StringType(), streak=IntegerType())
 
+# A time at which a service was heard from.
+SAMPLE_TIME_SCHEMA = _struct(service_name=StringType(), event_time=TimestampNTZType())
+
 SNAPSHOT_RECORD_SCHEMA = _struct(
     service_name=StringType(),
     avg_cpu_usage=DoubleType(),

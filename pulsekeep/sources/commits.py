@@ -1,29 +1,62 @@
 """All-or-nothing writes on plain files.
 
-Each write goes into a new folder ``commit=<number>-<batch>`` and counts only once an empty marker
-file stands in it. Nothing is overwritten or removed, so a failed write harms nothing and readers
-never lose files under their feet. A dataset has one writer at a time.
+Each write goes into a new folder ``commit=<number>-<batch>`` and counts only once a marker file, with
+a short JSON note, stands in it. Nothing is overwritten or removed, so a failed write harms nothing and
+readers never lose files under their feet. A dataset has one writer at a time.
+
+A *fold* is a commit that stands for a range of earlier ones. It remembers their batches, so their
+folders are no longer needed at all.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 from pulsekeep.sources.files import Folder
 
 MARKER = "_COMMITTED"
 
+# A commit of this size is folded again only once the commits after it are as large together.
+SETTLED_BYTES = 1 << 30
+
 _DIGITS = 10
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-_FOLDER_NAME = re.compile(r"commit=(\d+)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"commit=(\d+)(?:-fold~(\d+)~(\d+)|-(.+))?")
+
+Note = dict[str, Any]
+Write = Callable[[Folder], Note | None]
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One write. It holds the rows of the commits numbered ``first`` to ``last``: its own, unless it is a fold."""
 
     number: int
     batch: str | None
     folder: Folder
+    first: int
+    last: int
+
+    @property
+    def is_fold(self) -> bool:
+        return self.last != self.number
+
+    def is_finished(self) -> bool:
+        return (self.folder / MARKER).exists()
+
+    def note(self) -> Note:
+        return json.loads(self.folder.read_text(MARKER) or "{}")
+
+    def replaces(self, other: "Commit") -> bool:
+        return self.first <= other.first and other.last <= self.last and other.number < self.number
+
+
+class Delivery(NamedTuple):
+    """A batch that was written: the commit that holds it now, and the number and fingerprint it came with."""
+
+    commit: Commit
+    number: int
+    fingerprint: str | None
 
 
 class Commits:
@@ -31,44 +64,110 @@ class Commits:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._folded_batches: dict[int, dict[str, list]] = {}
 
     def newest_first(self) -> Iterator[Commit]:
         """Markers are looked up one by one, so the newest commits are found at little cost."""
-        commits = map(self._named, reversed(self.folder.find("commit=*")))
-        return (commit for commit in commits if (commit.folder / MARKER).exists())
+        return filter(Commit.is_finished, reversed(self._unreplaced(self._listed())))
 
     def latest(self) -> Commit | None:
         return next(self.newest_first(), None)
 
     def latest_number(self) -> int:
-        """The number of the latest commit, or 0."""
+        """The number of the latest write that was no fold, or 0."""
         latest = self.latest()
-        return 0 if latest is None else latest.number
+        return 0 if latest is None else latest.last
 
-    def finished(self, batch: str | None = None) -> list[Commit]:
-        """All commits, oldest first, or that of one batch."""
-        if batch is not None and not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
-        name = "*" if batch is None else f"{'?' * _DIGITS}-{batch}"
-        return [self._named(marker.partition("/")[0]) for marker in self.folder.find(f"commit={name}/{MARKER}")]
+    def finished(self) -> list[Commit]:
+        """All commits that count, oldest rows first."""
+        return [commit for commit, _ in self.find_in(self._unreplaced(self._listed()), MARKER)]
 
-    def folders(self, batch: str | None = None) -> list[Folder]:
+    def folders(self) -> list[Folder]:
         """The folders of the :meth:`finished` commits."""
-        return [commit.folder for commit in self.finished(batch)]
-
-    def add(self, write: Callable[[Folder], object], batch: str | None = None) -> Commit:
-        """Let ``write`` fill a new folder, then make it count.
-
-        A named ``batch`` is written only once: giving it again returns the earlier commit.
+        return [commit.folder for commit in self.finished()]
+
+    def find_in(self, commits: Sequence[Commit], wildcard: str) -> list[tuple[Commit, str]]:
+        """The names in the folders of these commits that match a wildcard, in the order of the commits."""
+        hundreds = ",".join({f"{commit.number:0{_DIGITS}d}"[:-2] for commit in commits})
+        found: dict[str, list[str]] = {}
+        for match in self.folder.find(f"commit={{{hundreds}}}*/{wildcard}") if commits else []:
+            folder, _, name = match.partition("/")
+            found.setdefault((self.folder / folder).path, []).append(name)
+        return [(commit, name) for commit in commits for name in found.get(commit.folder.path, [])]
+
+    def delivery(self, batch: str, fingerprint: str | None = None) -> Delivery | None:
+        """Where a batch was written, if it was. It is an error if that was with another fingerprint."""
+        return self._delivery(self._listed(), batch, fingerprint)
+
+    def add(self, write: Write, batch: str | None = None, fingerprint: str | None = None) -> Commit:
+        """Let ``write`` fill a new folder and give the note to keep with it, then make it count.
+
+        A named ``batch`` is written only once. Giving it again returns the earlier commit, unless the
+        fingerprints of the input show that it is not the same batch.
         """
-        if batch is not None and (earlier := self.finished(batch)):
-            return earlier[0]
-        number = 1 + max((self._named(name).number for name in self.folder.find("commit=*")), default=0)
-        commit = self._named(f"commit={number:0{_DIGITS}d}" + ("" if batch is None else f"-{batch}"))
-        write(commit.folder)
-        commit.folder.write_text(MARKER)
+        listed = self._listed()
+        if batch is not None and (earlier := self._delivery(listed, batch, fingerprint)):
+            return earlier.commit
+        return self._write(listed, "" if batch is None else f"-{batch}", write, {"fingerprint": fingerprint})
+
+    def fold(self, commits: Sequence[Commit], write: Write) -> Commit:
+        """Let ``write`` fill a folder that then takes the place of some consecutive commits, in one step."""
+        batches = {}
+        for commit in commits:
+            if commit.is_fold:
+                batches |= commit.note()["batches"]
+            elif commit.batch is not None:
+                batches[commit.batch] = [commit.number, commit.note().get("fingerprint")]
+        return self._write(self._listed(), f"-fold~{commits[0].first}~{commits[-1].last}", write, {"batches": batches})
+
+    def worth_folding(self) -> list[Commit]:
+        """The commits after the large ones at the start, if there are several. Each row is thus rewritten rarely."""
+        commits = self.finished()
+        sizes = [commit.folder.size() for commit in commits]
+        while sizes and sizes[0] >= max(SETTLED_BYTES, sum(sizes[1:])):
+            del commits[0], sizes[0]
+        return commits if len(commits) > 1 else []
+
+    def replaced(self) -> list[Folder]:
+        """The folders that folds have taken the place of."""
+        listed = self._listed()
+        current = {commit.folder.path for commit in self._unreplaced(listed)}
+        return [commit.folder for commit in listed if commit.folder.path not in current]
+
+    def _listed(self) -> list[Commit]:
+        return [self._named(name) for name in self.folder.find("commit=*")]
+
+    @staticmethod
+    def _unreplaced(listed: list[Commit]) -> list[Commit]:
+        """The commits, finished or not, that no finished fold stands for, oldest rows first."""
+        folds: list[Commit] = []
+        for commit in reversed(listed):
+            if commit.is_fold and not any(fold.replaces(commit) for fold in folds) and commit.is_finished():
+                folds.append(commit)
+        plain = [c for c in listed if not c.is_fold and not any(fold.replaces(c) for fold in folds)]
+        return sorted(folds + plain, key=lambda commit: commit.last)
+
+    def _delivery(self, listed: list[Commit], batch: str, fingerprint: str | None) -> Delivery | None:
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
+        current, known, found = self._unreplaced(listed), self._folded_batches, None
+        folded = {c.number: known.get(c.number) or c.note()["batches"] for c in current if c.is_fold}
+        self._folded_batches = folded
+        for commit in current:
+            if commit.is_fold and batch in folded[commit.number]:
+                found = Delivery(commit, *folded[commit.number][batch])
+            elif commit.batch == batch and commit.is_finished():
+                found = Delivery(commit, commit.number, commit.note().get("fingerprint"))
+        if found and fingerprint and found.fingerprint not in (None, fingerprint):
+            raise ValueError(f"other input was already ingested as batch {batch} into {self.folder.path}")
+        return found
+
+    def _write(self, listed: list[Commit], suffix: str, write: Write, note: Note) -> Commit:
+        number = 1 + max((commit.number for commit in listed), default=0)
+        commit = self._named(f"commit={number:0{_DIGITS}d}{suffix}")
+        commit.folder.write_text(MARKER, json.dumps((write(commit.folder) or {}) | note))
         return commit
 
     def _named(self, name: str) -> Commit:
-        number, batch = _FOLDER_NAME.fullmatch(name).groups()
-        return Commit(int(number), batch, self.folder / name)
+        number, first, last, batch = _FOLDER_NAME.fullmatch(name).groups()
+        return Commit(int(number), batch, self.folder / name, int(first or number), int(last or number))

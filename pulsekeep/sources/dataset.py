@@ -1,8 +1,11 @@
 """The input of a plan: a folder of exported tables, or a live store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pulsekeep.functions.keys import body_size
 from pulsekeep.runtime import spread_bodies
 from pulsekeep.schemas import INCIDENTS, KINDS, METRICS, OBJECT_SCHEMA, PAYLOAD_SCHEMA, SERVICES, Kind
 from pulsekeep.sources.store import Store
@@ -35,6 +38,14 @@ class Dataset:
     def incidents(self) -> DataFrame:
         return self._table(INCIDENTS)
 
+    @property
+    def sample_history(self) -> tuple[DataFrame, DataFrame | None]:
+        """The samples, and each service's totals of those that have expired, if any have."""
+        if not self._is_store:
+            return self.metrics, None
+        history = self._store.metrics.history()
+        return history.rows, history.expired
+
     @property
     def raw_objects(self) -> DataFrame:
         return self._store.raw.objects() if self._is_store else self._exported(RAW_OBJECTS, OBJECT_SCHEMA)
@@ -48,6 +59,10 @@ class Dataset:
     def all_payloads(self) -> dict[Kind, DataFrame]:
         return {kind: self.payloads(kind) for kind in KINDS}
 
+    def raw_sizes(self, prefixes: Sequence[str]) -> DataFrame:
+        """``object_key`` and ``size_bytes`` of at least the raw objects under these prefixes."""
+        return self._store.raw.sizes(prefixes) if self._is_store else self.raw_objects.select("object_key", body_size())
+
     def payloads(self, kind: Kind) -> DataFrame:
         return self._bodies(PAYLOAD_LOGS[kind], PAYLOAD_SCHEMA)
 

@@ -79,6 +79,9 @@ class JdbcTable:
         """
         staging = f"{self.table}_{uuid.uuid4().hex[:8]}"
         self._write(rows.limit(0), self.table, "ignore")
+        # Databases differ in the case that they give to the names of columns.
+        spelled = {name.lower(): name for name in self._reader(rows.sparkSession).load().columns}
+        rows = rows.toDF(*[spelled.get(name.lower(), name) for name in rows.columns])
         self._write(rows.limit(0), staging, "error")
         with closing(self._connect(rows.sparkSession)) as connection:
             connection.setAutoCommit(False)
@@ -102,7 +105,7 @@ class JdbcTable:
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": "10000", "numPartitions": self.connections}
-        text_types = ", ".join(f"{name} {_TEXT_TYPES[name]}" for name in rows.columns if name in _TEXT_TYPES)
+        text_types = ", ".join(f"{n} {_TEXT_TYPES[n.lower()]}" for n in rows.columns if n.lower() in _TEXT_TYPES)
         if text_types:
             options["createTableColumnTypes"] = text_types
         options |= self.options

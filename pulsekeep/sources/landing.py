@@ -30,9 +30,13 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return _records(spark.read.text(path, recursiveFileLookup=True))
 
 
-def stream_payloads(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Like :func:`read_payloads`, as a stream. A backlog is worked off, oldest file first, in batches of this size."""
-    return _records(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path, recursiveFileLookup=True))
+def stream_payloads(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Like :func:`read_payloads`, as a stream. A backlog is worked off in batches of this size, or at once.
+
+    Batches take the oldest files first, which need not have the lowest ``seq``.
+    """
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return _records(spark.readStream.options(**limit).text(path, recursiveFileLookup=True))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

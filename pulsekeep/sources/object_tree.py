@@ -1,45 +1,108 @@
 """Folder trees that hold one object per file. An object's key is its path below the root.
 
-Names that start with ``_`` or ``.`` are bookkeeping to Hadoop and are not objects. Spark keeps the
-listing of a read in memory, so a tree of many millions of files is best taken one prefix at a time.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and they keep the
+whole listing in one process. Here tasks list the folders and read the files, through Arrow's file
+systems: local paths, HDFS, S3, Google Cloud Storage and Azure.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.runtime import materialize, shuffle_partitions
+from pulsekeep.sources.commits import MARKER
 from pulsekeep.sources.files import Folder
 
+# Folders this deep, which are the days of TYPE/YYYY/MM/DD, are dealt out to tasks of their own.
+DEALT_DEPTH = 4
 
-def list_tree(root: Folder, folders: Sequence[str] = ("",)) -> DataFrame:
-    """``object_key`` and ``size_bytes`` of the files in some folders of a tree. No file is opened."""
-    files = _files(root, folders, "length")
-    return files.select("object_key", F.coalesce("length", F.lit(0)).alias("size_bytes"))
+_SIZES = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64()})
+_BODIES = pa.schema({"object_key": pa.string(), "body": pa.binary()})
+_BATCH_ROWS, _BATCH_BYTES = 4096, 32 << 20
+# Hadoop's schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_tree(root: Folder, folders: Sequence[str] = ("",)) -> DataFrame:
-    """``object_key`` and ``body`` of the files in some folders of a tree."""
-    files = _files(root, folders, "content")
-    return files.select("object_key", F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"))
+def list_tree(root: Folder, prefixes: Sequence[str] = ("",), skipped: Sequence[str] = ()) -> DataFrame:
+    """``object_key`` and ``size_bytes`` of the files whose key starts with one of ``prefixes`` and none of ``skipped``.
 
+    No file is opened, and no folder is listed that lies outside the prefixes.
+    """
+    spark, tree = root.spark, _Tree(root, skipped)
+    outermost = {p for p in prefixes if not any(p != other and p.startswith(other) for other in prefixes)}
 
-def _files(root: Folder, folders: Sequence[str], column: str) -> DataFrame:
-    """Each file's key and one column of the binary file source, null for an empty file."""
-    spark = root.spark
-    present = [(root / name).pattern for name in folders if (root / name).exists()]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
-    key = _key(root, F.col("_metadata.file_path")).alias("object_key")
+    def descend(entries: DataFrame, depth: float) -> DataFrame:
+        """An entry without a size is a prefix that is still to be listed."""
 
-    # Spark lists empty files but yields no rows for them, and an empty upload is an object too.
-    listed_paths = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(listed_paths, as_text).toDF(), spark)
-    empty = listed.select(_key(root, F.col("value")).alias("object_key")).join(files.select(key), "object_key", "anti")
-    return files.select(key, column).unionByName(empty, allowMissingColumns=True)
+        def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            given = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+            found = (e for key, size in given for e in (tree.walk(key, depth) if size is None else [(key, size)]))
+            for rows in batched(found, _BATCH_ROWS):
+                yield pa.record_batch(list(zip(*rows)), schema=_SIZES)
 
+        return entries.mapInArrow(list_entries, "object_key string, size_bytes long")
 
-def _key(root: Folder, uri: Column) -> Column:
-    encoded_path = F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root.absolute_path) + 2))
+    asked = spark.tvf.explode(F.lit(sorted(outermost)).cast("array<string>")).select("col", F.lit(None).cast("bigint"))
+    upper = descend(asked.toDF(*_SIZES.names), DEALT_DEPTH)
+    return materialize(descend(upper.repartition(shuffle_partitions(spark), "object_key"), math.inf))
+
+
+def read_tree(root: Folder, prefixes: Sequence[str] = ("",), skipped: Sequence[str] = ()) -> DataFrame:
+    """``object_key`` and ``body`` of the files that :func:`list_tree` finds."""
+    tree = _Tree(root, skipped)
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, held = {}, 0
+            for place, key in enumerate(batch["object_key"].to_pylist(), 1):
+                bodies[key] = tree.read(key)
+                if (held := held + len(bodies[key])) >= _BATCH_BYTES or place == len(batch):
+                    yield pa.record_batch([list(bodies), list(bodies.values())], schema=_BODIES)
+                    bodies, held = {}, 0
+
+    keys = list_tree(root, prefixes, skipped).repartition(shuffle_partitions(root.spark), "object_key")
+    files = keys.mapInArrow(read_files, "object_key string, body binary")
+    return files.withColumn("body", F.col("body").cast("string"))
+
+
+class _Tree:
+    """A tree as a task sees it. The file system is connected to when it is first needed."""
+
+    def __init__(self, root: Folder, skipped: Sequence[str]):
+        scheme, authority, self._path = root.address
+        self._host = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        self._skipped = tuple(skipped)
+        self._connection: tuple[FileSystem, str] | None = None
+
+    def walk(self, prefix: str, depth: float) -> Iterator[tuple[str, int | None]]:
+        """The key and size of each file under a prefix. Folders at ``depth`` are only named, without a size."""
+        folder = prefix[: prefix.rfind("/") + 1]
+        system, path = self._locate(folder)
+        if {"", ".", ".."} & set(folder.split("/")[:-1]) or system.get_file_info(path).type != FileType.Directory:
+            return
+        entries = system.get_file_info(FileSelector(path))
+        # Hadoop keeps a checksum beside each local file, and a commit has its markers.
+        bookkeeping = {f".{entry.base_name}.crc" for entry in entries} if system.type_name == "local" else set()
+        bookkeeping |= {MARKER, "_SUCCESS"} if path.rpartition("/")[2].startswith("commit=") else set()
+        for entry in entries:
+            key = folder + entry.base_name + ("" if entry.is_file else "/")
+            if not key.startswith(prefix) or key.startswith(self._skipped) or entry.base_name in bookkeeping:
+                continue
+            if entry.is_file or key.count("/") >= depth:
+                yield key, entry.size if entry.is_file else None
+            else:
+                yield from self.walk(key, depth)
+
+    def read(self, key: str) -> bytes:
+        system, path = self._locate(key)
+        with system.open_input_stream(path, compression=None) as file:
+            return file.read()
+
+    def _locate(self, key: str) -> tuple[FileSystem, str]:
+        system, top = self._connection = self._connection or FileSystem.from_uri(self._host)
+        return system, f"{top.rstrip('/')}{self._path}/{key}".rstrip("/")

@@ -8,18 +8,27 @@ A file per event does not scale, so the zone holds objects in three forms:
 * anything else: loose objects from other writers, one per file, with their path as key.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pulsekeep.functions.keys import key_folder
+from pulsekeep.functions.keys import body_size, key_folder
 from pulsekeep.runtime import no_rows, spread_bodies
 from pulsekeep.schemas import EVENT_KINDS, OBJECT_SCHEMA, Kind
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.files import Folder
-from pulsekeep.sources.object_tree import read_tree
+from pulsekeep.sources.object_tree import list_tree, read_tree
+
+EVERYTHING = ("",)
 
 _PACKED = "packed"
 _ARCHIVE = "event_type="
+_OWN_FOLDERS = (f"{_PACKED}/", *(f"{_ARCHIVE}{kind.name}/" for kind in EVENT_KINDS))
+_PACK_SCHEMA = StructType([*OBJECT_SCHEMA, StructField("size_bytes", LongType()), StructField("folder", StringType())])
 _MAX_FOLDER_NAME = 200
 # Small row groups let many tasks share the parsing of one large file.
 _PACK_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20}
@@ -32,19 +41,37 @@ class RawZone:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._packs = Commits(folder / _PACKED)
+        self._archives = {kind: Commits(folder / f"{_ARCHIVE}{kind.name}") for kind in EVENT_KINDS}
 
     def commits(self, kind: Kind) -> Commits:
         """The archive writes of one event type."""
-        return Commits(self.folder / f"{_ARCHIVE}{kind.name}")
+        return self._archives[kind]
 
     def archive(self, kind: Kind, envelopes: DataFrame, batch: str) -> None:
         """Store the rows of :func:`pulsekeep.operators.envelopes.wrap`, once per batch."""
         lines = envelopes.select("object_key", "event_type", "ingested_at", "payload", "ingest_date")
         self.commits(kind).add(lambda folder: lines.write.partitionBy("ingest_date").json(folder.path), batch)
 
-    def archived(self, batch: str | None = None) -> DataFrame:
-        """``object_key`` and ``body`` of everything archived here, or of one batch."""
-        paths = [folder.pattern for kind in EVENT_KINDS for folder in self.commits(kind).folders(batch)]
+    def compact_archive(self, kind: Kind) -> list[Folder]:
+        """Fold the many archive writes of an event type into one, and return the folders that it replaces."""
+        archive = self.commits(kind)
+        commits = archive.worth_folding()
+        if commits:
+            reader = self.folder.spark.read.schema("value string, ingest_date string")
+            lines = reader.option("basePath", archive.folder.path).text([commit.folder.pattern for commit in commits])
+            writer = lines.select("value", "ingest_date").hint("rebalance", "ingest_date").write
+            archive.fold(commits, lambda folder: writer.partitionBy("ingest_date").text(folder.path))
+        return [commit.folder for commit in commits]
+
+    def archived(self, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        """``object_key`` and ``body`` of what was archived here. Only the days under the prefixes are opened."""
+        paths = [
+            (commit.folder / day).pattern
+            for kind, archive in self._archives.items()
+            if _may_hold(f"{kind.name}/", prefixes)
+            for commit, day in archive.find_in(archive.finished(), "ingest_date=*")
+            if _may_hold(f"{kind.name}/{day.partition('=')[2].replace('-', '/')}/", prefixes)
+        ]
         if not paths:
             return no_rows(self.folder.spark, OBJECT_SCHEMA)
         lines = self.folder.spark.read.text(paths, recursiveFileLookup=True)
@@ -52,39 +79,66 @@ class RawZone:
         return lines.select(
             F.substring("value", len(_LINE_START) + 1, key_end - len(_LINE_START) - 1).alias("object_key"),
             F.concat(F.lit("{"), F.substr("value", key_end + 2)).alias("body"),
-        )
+        ).where(_is_under(prefixes))
 
     def pack(self, objects: DataFrame) -> None:
         """Store objects in few large files per folder, sorted by key. A large folder is split by size."""
-        # The name only lays the files out, so it may be cut to what any file system allows.
-        name = F.left(F.regexp_replace(key_folder(F.col("object_key")), r"[^\w.]", "-"), F.lit(_MAX_FOLDER_NAME))
-        rows = objects.select(*OBJECT_SCHEMA.names, name.alias("folder"))
+        rows = objects.select(*OBJECT_SCHEMA.names, body_size(), _pack_folder(F.col("object_key")).alias("folder"))
         arranged = rows.hint("rebalance", "folder").sortWithinPartitions("folder", "object_key")
         writer = arranged.write.partitionBy("folder").options(**_PACK_OPTIONS)
         self._packs.add(lambda folder: writer.parquet(folder.path))
 
     def packed(self) -> DataFrame:
         """``object_key`` and ``body`` of the packed objects."""
-        paths = [folder.pattern for folder in self._packs.folders()]
-        if not paths:
-            return no_rows(self.folder.spark, OBJECT_SCHEMA)
-        return self.folder.spark.read.schema(OBJECT_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        return self._packed_under(EVERYTHING).select(*OBJECT_SCHEMA.names)
 
-    def loose(self, prefix: str | None = None) -> DataFrame:
-        """``object_key`` and ``body`` of the one-object files, or of those in the folder ``prefix``."""
-        return read_tree(self.folder, self._loose_names() if prefix is None else [prefix])
+    def loose(self, prefix: str = "") -> DataFrame:
+        """``object_key`` and ``body`` of the one-object files whose key starts with the prefix."""
+        return read_tree(self.folder, [prefix], _OWN_FOLDERS)
 
     def objects(self) -> DataFrame:
         """``object_key`` and ``body`` of every object. One that is both loose and packed counts once."""
         packed = self.packed()
         objects = self.archived().unionByName(packed)
-        if not self._loose_names():
+        if not self._has_loose(EVERYTHING):
             return objects
         return objects.unionByName(self.loose().join(packed, "object_key", "anti"))
 
+    def sizes(self, prefixes: Sequence[str] = EVERYTHING) -> DataFrame:
+        """``object_key`` and ``size_bytes`` of the objects under some prefixes. No loose or packed body is read."""
+        packed = self._packed_under(prefixes).select("object_key", "size_bytes")
+        sizes = self.archived(prefixes).select("object_key", body_size()).unionByName(packed)
+        if not self._has_loose(prefixes):
+            return sizes
+        return sizes.unionByName(list_tree(self.folder, prefixes, _OWN_FOLDERS).join(packed, "object_key", "anti"))
+
     def objects_to_parse(self) -> DataFrame:
-        """The same rows, in enough partitions to parse them on all cores."""
+        """The rows of :meth:`objects`, in enough partitions to parse them on all cores."""
+        if self._has_loose(EVERYTHING):
+            return self.objects()
         return spread_bodies(self.objects(), self.folder.size() if self.folder.exists() else 0)
 
-    def _loose_names(self) -> list[str]:
-        return [name for name in self.folder.find("*") if name != _PACKED and not name.startswith((_ARCHIVE, "_", "."))]
+    def _packed_under(self, prefixes: Sequence[str]) -> DataFrame:
+        paths = [folder.pattern for folder in self._packs.folders()]
+        if not paths:
+            return no_rows(self.folder.spark, _PACK_SCHEMA)
+        packs = self.folder.spark.read.schema(_PACK_SCHEMA).option("basePath", self._packs.folder.path).parquet(*paths)
+        name = F.coalesce("folder", F.lit(""))
+        may_hold = reduce(or_, [name.startswith(_pack_folder(F.lit(prefix))) for prefix in prefixes])
+        return packs.where(may_hold & _is_under(prefixes))
+
+    def _has_loose(self, prefixes: Sequence[str]) -> bool:
+        return any(f"{name}/" not in _OWN_FOLDERS and _may_hold(f"{name}/", prefixes) for name in self.folder.find("*"))
+
+
+def _may_hold(folder: str, prefixes: Sequence[str]) -> bool:
+    return any(folder.startswith(prefix) or prefix.startswith(folder) for prefix in prefixes)
+
+
+def _is_under(prefixes: Sequence[str]) -> Column:
+    return reduce(or_, map(F.col("object_key").startswith, prefixes))
+
+
+def _pack_folder(key: Column) -> Column:
+    """The name only lays the files out, so it may be cut to what any file system allows."""
+    return F.left(F.regexp_replace(key_folder(key), r"[^\w.]", "-"), F.lit(_MAX_FOLDER_NAME))

@@ -1,8 +1,8 @@
 """Health snapshots in the processed zone: one JSON document per run, the only history of scores.
 
-A snapshot's key names a folder, and its latest commit holds the document, one record per line.
-Usually that is one file. A document of more than ``RECORDS_PER_FILE`` records is written by many
-tasks, and is then its files joined in name order. No task or reader ever holds more than one file.
+A snapshot's key names a folder, and its latest commit holds the document as one indented file. Many
+tasks sort and render the records, and their bytes are then joined. A reader splits the file at the
+ends of records, so no process ever holds a whole document.
 """
 
 import math
@@ -13,18 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import as_utc
+from pulsekeep.runtime import job_folder, materialize
 from pulsekeep.schemas import SNAPSHOT_RECORD_SCHEMA, SNAPSHOT_SCHEMA, SUMMARY_TABLE
 from pulsekeep.sources.commits import MARKER, Commits
 from pulsekeep.sources.files import Folder
 
-RECORDS_PER_FILE = 200_000
+DOCUMENT_FILE = "document.json"
+RECORDS_PER_TASK = 200_000
+
+# How a record ends in a document indented by two spaces. No JSON string can hold a line break.
+_RECORD_INDENT = "    "
+_RECORD_END = f"\n{_RECORD_INDENT}}}"
+_BETWEEN_RECORDS = ",\n"
 
 _KEYS = f"{SUMMARY_TABLE}/*/*/*/*.json"
 _KEY_IN_PATH = rf".*/({SUMMARY_TABLE}/[^/]+/[^/]+/[^/]+/[^/]+\.json)"
 
 
 class Snapshot(NamedTuple):
-    """A written snapshot: its key in the zone, the folder that holds it, and its size."""
+    """A written snapshot: its key in the zone, the file that holds it, and its size."""
 
     object_key: str
     path: str
@@ -39,9 +46,9 @@ def snapshot_key(calculated_at: datetime) -> str:
 class Snapshots:
     """The health snapshots of the processed zone in a folder."""
 
-    def __init__(self, folder: Folder, records_per_file: int = RECORDS_PER_FILE):
+    def __init__(self, folder: Folder, records_per_task: int = RECORDS_PER_TASK):
         self.folder = folder
-        self.records_per_file = records_per_file
+        self.records_per_task = records_per_task
 
     def write(self, health: DataFrame, calculated_at: datetime) -> Snapshot:
         """Write health rows, worst first. This replaces a snapshot of the same second and no other.
@@ -49,25 +56,27 @@ class Snapshots:
         ``health`` is read more than once, so it should be stored or cached.
         """
         record = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SNAPSHOT_RECORD_SCHEMA])
-        place = F.struct("health_score", "service_name")
-        count, first, last = health.agg(F.count("*"), F.min(place), F.max(place)).first()
-
+        indented = F.replace(F.to_json(record, {"pretty": "true"}), F.lit("\n"), F.lit(f"\n{_RECORD_INDENT}"))
+        count = health.count()
+        records = (
+            health.repartitionByRange(math.ceil(count / self.records_per_task) or 1, "health_score", "service_name")
+            .sortWithinPartitions("health_score", "service_name")
+            .select(F.concat(F.lit(_RECORD_INDENT), indented))
+        )
         clock = as_utc(calculated_at).replace(tzinfo=timezone.utc).isoformat()
-        opening, closing = f'{{"dataset":"{SUMMARY_TABLE}","calculated_at":"{clock}","records":[', "]}"
-        if count == 0:
-            lines = health.sparkSession.range(1, numPartitions=1).select(F.lit(opening + closing))
-        else:
-            name = F.col("service_name")
-            before = F.when(name == first.service_name, f"{opening}\n").otherwise("")
-            after = F.when(name == last.service_name, f"\n{closing}").otherwise(",")
-            lines = (
-                health.repartitionByRange(math.ceil(count / self.records_per_file), "health_score", "service_name")
-                .sortWithinPartitions("health_score", "service_name")
-                .select(F.concat(before, F.to_json(record), after))
-            )
+        opening = f'{{\n  "dataset": "{SUMMARY_TABLE}",\n  "calculated_at": "{clock}",\n  "records": [\n'
+
+        def write_document(folder: Folder) -> None:
+            with job_folder(folder.spark) as scratch:
+                rendered = Folder(folder.spark, scratch) / "records"
+                records.write.text(rendered.path, compression="none", lineSep=_BETWEEN_RECORDS)
+                names = sorted(rendered.find("part-*"), key=lambda name: int(name.split("-")[1]))
+                parts = [(rendered / name, size) for name in names if (size := (rendered / name).size())]
+                last = [(file, size - len(_BETWEEN_RECORDS)) for file, size in parts[-1:]]
+                folder.write_joined(DOCUMENT_FILE, [opening, *parts[:-1], *last, "\n  ]\n}\n"])
+
         key = snapshot_key(calculated_at)
-        commit = Commits(self.folder / key).add(lambda folder: lines.write.text(folder.path))
-        return Snapshot(key, commit.folder.path, count)
+        return Snapshot(key, (Commits(self.folder / key).add(write_document).folder / DOCUMENT_FILE).path, count)
 
     def exists(self, calculated_at: datetime) -> bool:
         """Whether the snapshot of a time has been written here."""
@@ -83,31 +92,41 @@ class Snapshots:
         The record's fields follow ``object_key``, ``dataset``, ``calculated_at`` and ``record_no``,
         its place in the list. A snapshot without records gives one row whose ``record_no`` is null.
         """
-        files = self._parsed_files("" if since is None else snapshot_key(since))
-        earlier = Window.partitionBy("object_key").orderBy("file")
-        count = F.size("document.records")
-        starts = files.select("object_key", "file", "document.dataset", "document.calculated_at", count.alias("count"))
-        starts = starts.select(
-            "file",
-            F.first("dataset").over(earlier).alias("dataset"),
-            F.first("calculated_at").over(earlier).alias("calculated_at"),
-            (F.sum("count").over(earlier) - F.col("count")).alias("records_before"),
+        chunks = materialize(self._chunks("" if since is None else snapshot_key(since)))
+        count, split, heading = F.size("records"), ["object_key", "split"], ["dataset", "calculated_at"]
+        splits = chunks.groupBy(*split).agg(F.sum(count).alias("count"), *[F.max(name).alias(name) for name in heading])
+        document = Window.partitionBy("object_key")
+        starts = splits.select(
+            *split,
+            *[F.max(name).over(document).alias(name) for name in heading],
+            (F.sum("count").over(document.orderBy("split")) - F.col("count")).alias("before_split"),
+        )
+        before_chunk = F.sum(count).over(Window.partitionBy(*split).orderBy("place")) - count
+        records = (
+            chunks.where(F.col("is_first") | (count > 0))
+            .withColumn("before_chunk", before_chunk)
+            .select(*split, "before_chunk", F.posexplode_outer("records").alias("index", "record"))
         )
-        records = files.select("object_key", "file", F.posexplode_outer("document.records").alias("index", "record"))
-        record_no = (F.col("records_before") + F.col("index") + 1).cast("int").alias("record_no")
-        return records.join(starts, "file").select("object_key", "dataset", "calculated_at", record_no, "record.*")
+        record_no = (F.col("before_split") + F.col("before_chunk") + F.col("index") + 1).cast("int").alias("record_no")
+        return records.join(starts, split).select("object_key", *heading, record_no, "record.*")
 
-    def _parsed_files(self, first_key: str) -> DataFrame:
-        """Each file as a ``document`` of its own, with the opening or closing that it lacks."""
+    def _chunks(self, first_key: str) -> DataFrame:
+        """The text up to each end of a record, parsed with the opening or closing that it lacks.
+
+        Another writer's document that is not indented by two spaces is a single chunk.
+        """
         paths = [location.pattern for key, location in self._documents().items() if key >= first_key]
-        files = self.folder.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        text = F.regexp_replace("value", r",\n\z", "]}")
-        opening = F.when(F.col("value").startswith('{"service_name"'), '{"records":[').otherwise("")
-        file = F.col("_metadata.file_path")
-        return files.select(
-            F.regexp_extract(file, _KEY_IN_PATH, 1).alias("object_key"),
-            file.alias("file"),
-            F.from_json(F.concat(opening, text), SNAPSHOT_SCHEMA, {"mode": "FAILFAST"}).alias("document"),
+        chunks = self.folder.spark.read.text(paths, lineSep=_RECORD_END, recursiveFileLookup=True)
+        text = F.col("value")
+        is_first = text.rlike(r"\A\s*\{")
+        opened = F.when(is_first, text).otherwise(F.regexp_replace(text, r"\A,?", '{"records":['))
+        closed = F.concat(opened, F.when(text.rlike(r"\}\s*\z"), "").otherwise("}]}"))
+        return chunks.select(
+            F.regexp_extract("_metadata.file_path", _KEY_IN_PATH, 1).alias("object_key"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            is_first.alias("is_first"),
+            F.inline(F.array(F.from_json(closed, SNAPSHOT_SCHEMA, {"mode": "FAILFAST"}))),
         )
 
     def _documents(self) -> dict[str, Folder]:

@@ -3,12 +3,13 @@
 from pyspark.sql import SparkSession
 
 from pulsekeep import schemas
-from pulsekeep.schemas import INCIDENTS, METRICS, SERVICES, SUMMARY_TABLE, Kind
+from pulsekeep.schemas import EVENT_KINDS, INCIDENTS, METRICS, SERVICES, SUMMARY_TABLE, Kind
 from pulsekeep.sources.commits import Commits
+from pulsekeep.sources.event_table import EventTable
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.raw_zone import RawZone
 from pulsekeep.sources.snapshots import Snapshots
-from pulsekeep.sources.tables import AppendTable, DailyTable, EventTable, ReplacedTable, Table
+from pulsekeep.sources.tables import AppendTable, DailyTable, Quarantine, ReplacedTable, Table
 
 
 class Store:
@@ -22,7 +23,7 @@ class Store:
         self.root = Folder(spark, location)
 
         tables = self.root / "tables"
-        self.services = ReplacedTable(tables / SERVICES.table, schemas.SERVICES_SCHEMA)
+        self.services = ReplacedTable(tables / SERVICES.table, schemas.SERVICES_SCHEMA, schemas.SERVICE_ORIGIN_SCHEMA)
         self.metrics = EventTable(tables / METRICS.table, schemas.METRICS_SCHEMA)
         self.incidents = EventTable(tables / INCIDENTS.table, schemas.INCIDENTS_SCHEMA)
         self.summary = ReplacedTable(tables / SUMMARY_TABLE, schemas.SUMMARY_SCHEMA)
@@ -49,8 +50,13 @@ class Store:
         state = self.root / "state"
         self.health_totals = ReplacedTable(state / "health_totals")
         self.error_streaks = ReplacedTable(state / "error_streaks", schemas.STREAK_SCHEMA)
+        self.followed_samples = AppendTable(state / "followed_samples")
+        self.sample_times = ReplacedTable(state / "sample_times", schemas.SAMPLE_TIME_SCHEMA)
+        self.hour_totals = DailyTable(state / "hour_totals")
+        self.registration_receipts = AppendTable(state / "registration_receipts")
 
         self.models = self.root / "models"
+        self._quarantines: dict[str, Quarantine] = {}
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -66,14 +72,20 @@ class Store:
         """The table of samples or of incidents."""
         return {METRICS: self.metrics, INCIDENTS: self.incidents}[kind]
 
-    def quarantine(self, name: str) -> AppendTable:
+    def quarantine(self, name: str) -> Quarantine:
         """Refused input of one sort, with the reasons."""
-        return AppendTable(self.root / "quarantine" / name)
+        return self._quarantines.setdefault(name, Quarantine(self.root / "quarantine" / name))
+
+    def datasets(self) -> list[Table]:
+        """Every table of any purpose, whether or not it has been written yet."""
+        quarantines = map(self.quarantine, (self.root / "quarantine").find("*"))
+        return [*(table for table in vars(self).values() if isinstance(table, Table)), *quarantines]
 
     def superseded(self) -> list[Folder]:
         """The folders whose data has been replaced, for a retention policy to clear when readers are done.
 
-        The marker file in such a folder is all that remembers its batch, so it is best left there.
+        Until its table is compacted, the marker file in such a folder is all that remembers its batch.
         """
-        replaced = [table for table in vars(self).values() if isinstance(table, (ReplacedTable, DailyTable))]
-        return [folder for table in replaced for folder in table.superseded()] + self.dashboard.folders()[:-1]
+        archives = [folder for kind in EVENT_KINDS for folder in self.raw.commits(kind).replaced()]
+        tables = [folder for table in self.datasets() for folder in table.superseded()]
+        return tables + archives + self.dashboard.folders()[:-1]

@@ -1,28 +1,28 @@
 """Parquet tables that are appended to, replaced whole, or replaced date by date.
 
 Every write is one commit (see :mod:`pulsekeep.sources.commits`), and a write that names its
-``batch`` happens at most once, so that jobs can be rerun and micro-batches replayed.
+``batch`` happens at most once, so that jobs can be rerun and micro-batches replayed. With a
+``fingerprint`` of its input, other input under a used name is refused instead of ignored.
 """
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pulsekeep.runtime import no_rows
-from pulsekeep.schemas import PAYLOAD_SCHEMA
-from pulsekeep.sources.commits import Commits
+from pulsekeep.sources.commits import Commit, Commits, Note, Write
 from pulsekeep.sources.files import Folder
 
 DATE_COLUMN = "event_date"
+# The number of the commit that first wrote a row. Only folds store it; elsewhere the path tells.
+COMMIT_COLUMN = "commit_number"
 SCHEMA_FILE = "_schema.json"
 
-_ORIGIN_FIELDS = [PAYLOAD_SCHEMA["seq"], PAYLOAD_SCHEMA["ingested_at"]]
-
 
 def dates_of(rows: DataFrame) -> set[date]:
     """The distinct values of ``event_date``, of which the calendar allows only so many."""
@@ -32,13 +32,15 @@ def dates_of(rows: DataFrame) -> set[date]:
 class Table(ABC):
     """A table that keeps its schema in its folder, so that it can be read while it is empty.
 
-    A table opened without a schema takes that of the first rows written to it.
+    A table opened without a schema takes that of the first rows written to it. Its files may also
+    hold ``origin`` fields, which say where a row came from and are null where that is not known.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | None = None):
+    def __init__(self, folder: Folder, schema: StructType | None = None, origin: Sequence[StructField] = ()):
         self.folder = folder
         self.commits = Commits(folder)
         self._schema = schema
+        self._origin = origin
 
     @property
     def schema(self) -> StructType:
@@ -60,132 +62,205 @@ class Table(ABC):
         if not self.exists():
             self.folder.write_text(SCHEMA_FILE, self.schema.json())
 
-    def has_batch(self, batch: str) -> bool:
-        return bool(self.commits.finished(batch))
+    def has_batch(self, batch: str, fingerprint: str | None = None) -> bool:
+        return self.commits.delivery(batch, fingerprint) is not None
+
+    def note(self) -> Note:
+        """What the latest write noted beside its rows."""
+        latest = self.commits.latest()
+        return {} if latest is None else latest.note()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The content as of this call. Later writes do not change the returned rows."""
 
-    def _file_schema(self) -> StructType:
-        return self.schema
+    def compact(self) -> list[Folder]:
+        """Fold many small commits into one of few large files, and return the folders that it replaces.
+
+        No row changes, and a batch that is given again afterwards still counts once.
+        """
+        commits = self._worth_folding()
+        if commits:
+            self.commits.fold(commits, self._folded(commits))
+        return [commit.folder for commit in commits]
+
+    def superseded(self) -> list[Folder]:
+        """The folders that are no longer read."""
+        return self.commits.replaced()
+
+    def _worth_folding(self) -> list[Commit]:
+        return self.commits.worth_folding()
 
-    def _commit(self, rows: DataFrame, batch: str | None, rebalance: bool, dates: Collection[date] = ()) -> None:
-        """Write rows, laid out by date if they have one, with a folder for each of ``dates`` in any case."""
+    @abstractmethod
+    def _folded(self, commits: list[Commit]) -> Write:
+        """The write that can take the place of the latest few commits."""
+
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema.fields, *self._origin])
+
+    def _writing(
+        self,
+        rows: DataFrame,
+        note: Note | None = None,
+        rebalance: bool = True,
+        dates: Collection[date] = (),
+        also: Sequence[str] = (),
+    ) -> Write:
+        """A write of the table's columns and ``also`` some others, laid out by date if there is one.
+
+        Each of ``dates`` gets a folder, even if it has no rows.
+        """
         if self._schema is None and not self.exists():
             self._schema = rows.schema
         self.create()
         expected = self._file_schema()
-        arranged = rows.select(*expected.names)
-        if (found := arranged.schema.simpleString()) != expected.simpleString():
+        unknown = {f.name: F.lit(None).cast(f.dataType) for f in self._origin if f.name not in rows.columns}
+        arranged = rows.withColumns(unknown).select(*expected.names, *also)
+        if (found := arranged.schema[: len(expected)].simpleString()) != expected.simpleString():
             raise ValueError(f"{self.folder.path} holds {expected.simpleString()}, not {found}")
         layout = [DATE_COLUMN] if DATE_COLUMN in expected.names else []
         writer = (arranged.hint("rebalance", *layout) if rebalance else arranged).write.partitionBy(layout)
 
-        def write(folder: Folder) -> None:
+        def write(folder: Folder) -> Note | None:
             writer.parquet(folder.path)
             for day in dates:
                 (folder / f"{DATE_COLUMN}={day.isoformat()}").create()
+            return note
 
-        self.commits.add(write, batch)
+        return write
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
-        schema = self._file_schema()
+        """All that the files in some folders hold, and each row's ``commit_number``."""
+        schema = self._file_schema().add(COMMIT_COLUMN, LongType())
         paths = [folder.pattern for folder in folders]
         if not paths:
             return no_rows(self.folder.spark, schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        files = self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        in_path = F.regexp_extract("_metadata.file_path", r".*/commit=(\d+)", 1).cast("bigint")
+        return files.select(*schema.names[:-1], F.coalesce(COMMIT_COLUMN, in_path).alias(COMMIT_COLUMN))
+
+    def _date_folders(self, commits: Sequence[Commit]) -> list[tuple[date, Folder]]:
+        """The dates of some commits, oldest commit first."""
+        found = self.commits.find_in(commits, f"{DATE_COLUMN}=*")
+        return [(date.fromisoformat(name.partition("=")[2]), commit.folder / name) for commit, name in found]
 
 
 class ReplacedTable(Table):
     """A table whose content is its latest write. Readers see the old rows or the new, never a mix."""
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, fingerprint: str | None = None, note: Note | None = None
+    ) -> None:
         """Make ``rows`` the whole content. They may be derived from the present content."""
-        self._commit(rows, batch, rebalance=False)
+        self.commits.add(self._writing(rows, note, rebalance=False), batch, fingerprint)
 
     def read(self) -> DataFrame:
+        return self.read_as_of(self.commits.latest())
+
+    def read_as_of(self, commit: Commit | None) -> DataFrame:
+        """The content that one write left."""
+        return self._scan([commit.folder] if commit else []).select(*self.schema.names)
+
+    def read_with_origin(self) -> DataFrame:
+        """Like :meth:`read`, with the origin fields."""
         latest = self.commits.latest()
-        return self._scan([] if latest is None else [latest.folder])
+        return self._scan([latest.folder] if latest else []).drop(COMMIT_COLUMN)
 
     def superseded(self) -> list[Folder]:
-        """The folders that are no longer read."""
-        return self.commits.folders()[:-1]
+        return super().superseded() + self.commits.folders()[:-1]
+
+    def _worth_folding(self) -> list[Commit]:
+        commits = self.commits.finished()
+        return commits if len(commits) > 1 else []
+
+    def _folded(self, commits: list[Commit]) -> Write:
+        return self._writing(self._scan([commits[-1].folder]), commits[-1].note())
 
 
 class AppendTable(Table):
     """A table whose content is all its writes, laid out by ``event_date`` if it has that column."""
 
-    def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = False) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        rebalance: bool = False,
+        fingerprint: str | None = None,
+        note: Note | None = None,
+    ) -> None:
         """Add rows. ``rebalance`` spends a shuffle on getting few, evenly sized files."""
-        self._commit(rows, batch, rebalance)
-
-    def read(self, batch: str | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        return self._scan(self.commits.folders(batch))
+        self.commits.add(self._writing(rows, note, rebalance), batch, fingerprint)
 
-
-class EventTable(AppendTable):
-    """Samples or incidents. Each append must have higher ids than all before it.
-
-    Beside the declared columns the files hold the ``seq`` and ``ingested_at`` of the request that a
-    row came from, null for loaded rows, and the ``event_date`` that they are laid out by.
-    """
-
-    def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = False) -> None:
-        unknown = {f.name: F.lit(None).cast(f.dataType) for f in _ORIGIN_FIELDS if f.name not in rows.columns}
-        super().append(rows.withColumns({**unknown, DATE_COLUMN: F.col("event_time").cast("date")}), batch, rebalance)
+    def rewrite(self, rows: DataFrame) -> None:
+        """Correct a table that has been written to: ``rows`` become its content, and its batches stay taken."""
+        self.commits.fold(self.commits.finished(), self._writing(rows))
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The declared columns of all rows, or of those of one batch."""
         return self.read_with_origin(batch).select(*self.schema.names)
 
     def read_with_origin(self, batch: str | None = None) -> DataFrame:
-        """Like :meth:`read`, with ``seq``, ``ingested_at`` and ``event_date``."""
-        return super().read(batch)
-
-    def read_commits(self, after: int, until: int) -> DataFrame:
-        """The declared columns of the rows that a range of commit numbers added."""
-        folders = [commit.folder for commit in self.commits.finished() if after < commit.number <= until]
-        return self._scan(folders).select(*self.schema.names)
-
-    def highest_id(self) -> int:
-        """The highest id in use, or 0. Only the newest commit with rows has to be read."""
-        for commit in self.commits.newest_first():
-            highest = self._scan([commit.folder]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return 0
+        """Like :meth:`read`, with the origin fields and ``commit_number``."""
+        if batch is None:
+            return self._rows_in(self.commits.finished())
+        delivery = self.commits.delivery(batch)
+        rows = self._rows_in([delivery.commit] if delivery else [])
+        return rows.where(F.col(COMMIT_COLUMN) == delivery.number) if delivery and delivery.commit.is_fold else rows
 
-    def _file_schema(self) -> StructType:
-        return StructType([*self.schema.fields, *_ORIGIN_FIELDS, StructField(DATE_COLUMN, DateType())])
+    def _rows_in(self, commits: list[Commit]) -> DataFrame:
+        return self._scan(commit.folder for commit in commits)
+
+    def _folded(self, commits: list[Commit]) -> Write:
+        return self._writing(self._rows_in(commits), commits[-1].note(), also=[COMMIT_COLUMN])
 
 
 class DailyTable(Table):
     """A table laid out by ``event_date``. The content of each date is its latest write."""
 
-    def replace_dates(self, rows: DataFrame, batch: str | None = None, dates: Collection[date] = ()) -> None:
+    def replace_dates(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        dates: Collection[date] = (),
+        fingerprint: str | None = None,
+        note: Note | None = None,
+    ) -> None:
         """Replace, in one step, the dates that occur in ``rows``; further ``dates`` become empty."""
-        self._commit(rows, batch, rebalance=True, dates=dates)
+        self.commits.add(self._writing(rows, note, dates=dates), batch, fingerprint)
+
+    def dates(self) -> set[date]:
+        """The dates that have been written."""
+        return set(dict(self._date_folders(self.commits.finished())))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some dates."""
-        current = dict(self._date_folders())
-        return self._scan(folder for day, folder in current.items() if dates is None or day in dates)
+        current = dict(self._date_folders(self.commits.finished()))
+        wanted = [folder for day, folder in current.items() if dates is None or day in dates]
+        return self._scan(wanted).select(*self.schema.names)
 
     def superseded(self) -> list[Folder]:
-        """The folders that are no longer read."""
-        folders = self._date_folders()
+        folders = self._date_folders(self.commits.finished())
         current = dict(folders)
-        return [folder for day, folder in folders if folder is not current[day]]
-
-    def _date_folders(self) -> list[tuple[date, Folder]]:
-        """The dates of all commits, oldest commit first."""
-        finished = {folder.path for folder in self.commits.folders()}
-        found = [path.split(f"/{DATE_COLUMN}=") for path in self.folder.find(f"commit=*/{DATE_COLUMN}=*")]
-        return [
-            (date.fromisoformat(day), self.folder / commit / f"{DATE_COLUMN}={day}")
-            for commit, day in found
-            if (self.folder / commit).path in finished
-        ]
+        return super().superseded() + [folder for day, folder in folders if folder is not current[day]]
+
+    def _folded(self, commits: list[Commit]) -> Write:
+        current = dict(self._date_folders(commits))
+        return self._writing(self._scan(current.values()), commits[-1].note(), dates=current)
+
+
+class Quarantine(AppendTable):
+    """Refused requests. Those that were mended later are listed in ``recovered`` and are no longer read."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self.recovered = AppendTable(folder / "recovered")
+
+    def read(self, batch: str | None = None) -> DataFrame:
+        return self.pending(batch).select(*self.schema.names)
+
+    def pending(self, batch: str | None = None) -> DataFrame:
+        """Like :meth:`read`, with ``refused_in``, which tells apart requests with the same ``seq``."""
+        refused = self.read_with_origin(batch).withColumnRenamed(COMMIT_COLUMN, "refused_in")
+        if not self.recovered.exists():
+            return refused
+        return refused.join(self.recovered.read(), ["refused_in", "seq"], "anti")

@@ -6,33 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekeep.functions.times import from_micros, instant, utc_now
+from pulsekeep.functions.times import instant, utc_now
 from pulsekeep.operators.monitoring import (
     ALLOWED_SILENCE,
     alert_changes,
     current_streaks,
+    samples_to_follow_again,
     silent_services,
+    times_worth_keeping,
     with_error_streaks,
 )
 from pulsekeep.runtime import cached
 from pulsekeep.sources.store import Store
-from pulsekeep.streaming.schedule import Schedule
+from pulsekeep.streaming.schedule import Schedule, ticks
 
 
 def stream_error_alerts(store: Store, metrics: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Log when a service's error rate has stayed high, and when it recovers. Samples arrive in ``id`` order.
+    """Log when a service's error rate has stayed high, and when it recovers, taking samples in ``id`` order.
 
     The runs in progress are kept in a table. Per-key stream state would send all samples of the
     busiest service through one task; this way they are cut into slices.
+
+    The error rates are kept as well. If a micro-batch brings an id below one that was handled, the
+    log is worked out again from that id on, so it never depends on where batches end.
     """
-    streaks = store.error_streaks
+    followed, streaks, log = store.followed_samples, store.error_streaks, store.error_alerts
 
-    def follow(samples: DataFrame, batch: str) -> None:
+    def follow(arrived: DataFrame, batch: str) -> None:
         # The runs are written last, so a replay either starts from the same runs or has nothing to do.
-        if not streaks.has_batch(batch):
-            with cached(with_error_streaks(samples, streaks.read())) as streaked:
-                store.error_alerts.append(alert_changes(streaked), batch, rebalance=True)
-                streaks.replace(current_streaks(streaked), batch)
+        if streaks.has_batch(batch):
+            return
+        followed.append(arrived.select("service_name", "id", "event_time", "error_rate"), batch)
+        samples, runs, handled = followed.read(batch), streaks.read(), streaks.note().get("highest_id")
+        lowest, highest = samples.agg(F.min("id"), F.greatest(F.max("id"), F.lit(handled))).first()
+        is_late = None not in (lowest, handled) and lowest <= handled
+        if is_late:
+            samples, runs = samples_to_follow_again(followed.read(), lowest), runs.limit(0)
+        with cached(with_error_streaks(samples, runs)) as streaked:
+            if is_late:
+                stands = F.col("metric_id") < lowest
+                log.rewrite(log.read().where(stands).unionByName(alert_changes(streaked).where(~stands)))
+            else:
+                log.append(alert_changes(streaked), batch, rebalance=True)
+            streaks.replace(current_streaks(streaked), batch, note={"highest_id": highest})
 
     return schedule.start(metrics, follow)
 
@@ -46,18 +62,16 @@ def stream_silent_services(
 ) -> StreamingQuery:
     """Publish the services of the store's catalogue that have not been heard from for too long.
 
-    The clock is ``now`` if given, else the wall clock. Samples from its future are ignored. The
-    state is one time per service.
+    The clock is ``now`` if given, else the wall clock. A sample from its future waits in the state,
+    and counts once the clock has passed it. The list is refreshed even when no sample arrives.
     """
-    clock = from_micros(F.unix_micros(F.current_timestamp())) if now is None else instant(now)
-    past = metrics.where(F.col("event_time") <= clock)
-    last_seen = past.groupBy("service_name").agg(F.max("event_time").alias("last_seen_at"))
-
-    def publish(seen: DataFrame, _batch: str) -> None:
-        with cached(seen):
-            # The state is saved only as it is read, and a join with an empty catalogue reads nothing.
-            seen.count()
-            silent = silent_services(store.services.read(), seen, now or utc_now(), allowed_silence)
-            store.silent_services.replace(silent)
-
-    return schedule.start(last_seen, publish, mode="complete")
+    state = store.sample_times
+
+    def publish(arrived: DataFrame, _batch: str) -> None:
+        clock = now or utc_now()
+        state.replace(times_worth_keeping(state.read().unionByName(arrived.dropna()), clock))
+        passed = state.read().where(F.col("event_time") <= instant(clock)).toDF("service_name", "last_seen_at")
+        store.silent_services.replace(silent_services(store.services.read(), passed, clock, allowed_silence))
+
+    times = metrics.select(*state.schema.names).unionByName(ticks(metrics.sparkSession), allowMissingColumns=True)
+    return schedule.start(times.drop("tick"), publish)

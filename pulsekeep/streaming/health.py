@@ -8,13 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsekeep.functions.times import utc_now
 from pulsekeep.jobs.curated import merge_totals
-from pulsekeep.jobs.health import publish_health
+from pulsekeep.jobs.health import publish_health, run_incremental_health_job
 from pulsekeep.operators.health import scored
 from pulsekeep.operators.rollups import WINDOW_KEYS, window_totals
 from pulsekeep.operators.totals import event_totals, mean_of
 from pulsekeep.runtime import cached
 from pulsekeep.sources.store import Store
-from pulsekeep.streaming.schedule import Schedule
+from pulsekeep.streaming.schedule import Schedule, ticks
+
+
+def scheduled_health_refresh(
+    store: Store, schedule: Schedule, clock: Callable[[], datetime] = utc_now
+) -> StreamingQuery:
+    """Publish the scores of all that the store's tables hold at every interval, whether or not anything is new.
+
+    Any job may add to the tables meanwhile. A refresh reads only the rows since the one before it,
+    also across restarts, and counts each row once.
+    """
+
+    def refresh(_tick: DataFrame, _batch: str) -> None:
+        run_incremental_health_job(store, _free_second(store, clock()))
+
+    return schedule.start(ticks(store.spark), refresh)
 
 
 def stream_service_health(
@@ -24,15 +39,16 @@ def stream_service_health(
 
     The state is one row of totals per service. It includes services that so far have only
     incidents, which count as soon as the first sample comes.
+
+    The streams must be all the history there is. A store with events of its own is refused, since
+    its summary would shrink to what the streams delivered; see :func:`scheduled_health_refresh`.
     """
 
     def refresh(totals: DataFrame, _batch: str) -> None:
-        now = clock()
-        # Snapshots are keyed by the second, and one refresh must not replace another's.
-        while store.snapshots.exists(now):
-            now += timedelta(seconds=1)
+        if store.metrics.commits.latest() or store.incidents.commits.latest():
+            raise ValueError(f"{store.root.path} holds events of its own; refresh its health from its tables")
         with cached(totals):
-            publish_health(store, scored(totals), now)
+            publish_health(store, scored(totals), _free_second(store, clock()))
 
     return schedule.start(event_totals(metrics, incidents), refresh, mode="complete")
 
@@ -48,3 +64,10 @@ def stream_metric_windows(store: Store, metrics: DataFrame, schedule: Schedule)
             merge_totals(store.metric_windows, added, WINDOW_KEYS, [mean_of("error_rate")], batch)
 
     return schedule.start(metrics, update)
+
+
+def _free_second(store: Store, now: datetime) -> datetime:
+    """Snapshots are keyed by the second, and one refresh must not replace another's."""
+    while store.snapshots.exists(now):
+        now += timedelta(seconds=1)
+    return now

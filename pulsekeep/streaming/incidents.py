@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekeep.functions.times import date_literals, in_micros, shifted
+from pulsekeep.jobs.curated import merge_totals
 from pulsekeep.operators.incidents import BURST_PAUSE, merge_bursts, single_bursts
-from pulsekeep.operators.rollups import incident_hour_figures, incident_hour_totals
+from pulsekeep.operators.rollups import HOUR_KEYS, incident_hour_figures, incident_hour_totals
 from pulsekeep.runtime import cached
 from pulsekeep.sources.store import Store
-from pulsekeep.sources.tables import DATE_COLUMN, dates_of
+from pulsekeep.sources.tables import DATE_COLUMN, DailyTable, dates_of
 from pulsekeep.streaming.schedule import Schedule
 
 
 def stream_incident_bursts(store: Store, incidents: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Fold incidents into a stored table of bursts per service. A late one may join two bursts.
 
-    Bursts are filed under the date they begin on, and only dates that can change are rewritten.
+    Bursts are filed under the date they begin on, and only dates that can change are read and rewritten.
     """
     table = store.incident_bursts
 
@@ -27,9 +28,11 @@ def stream_incident_bursts(store: Store, incidents: DataFrame, schedule: Schedul
         with cached(_dated(single_bursts(rows), "first_at")) as bursts:
             dates = dates_of(bursts)
             if table.exists():
-                dates |= dates_of(_within_reach(table.read(), dates))
+                dates |= dates_of(bursts_within_reach(table, dates))
                 bursts = bursts.unionByName(table.read(dates))
-            table.replace_dates(_dated(merge_bursts(bursts), "first_at"), batch, dates)
+            with cached(_dated(merge_bursts(bursts), "first_at")) as merged:
+                days = merged.agg(F.max(F.datediff(F.col("last_at").cast("date"), DATE_COLUMN))).first()[0] or 0
+                table.replace_dates(merged, batch, dates, note={"longest_days": max(days, _longest_days(table))})
 
     return schedule.start(incidents, fold)
 
@@ -39,29 +42,37 @@ def stream_incident_metrics(
 ) -> StreamingQuery:
     """Keep a table of how each service behaved in the hours in which it had incidents.
 
-    Both streams feed one aggregation, so it does not matter which delivers first, and no sample is
-    kept or paired. The state is one small row per service and hour. Because either side may be late
-    by any amount it never expires; use Spark's RocksDB state store, which keeps it on disk.
+    Both streams are added to one dated table of totals per service and hour, so it does not matter
+    which delivers first or how late. Nothing is held in memory between micro-batches, and each reads
+    and writes only the dates that it touches.
     """
-    table = store.incident_hours
+    totals = store.hour_totals
 
-    def upsert(changed: DataFrame, batch: str) -> None:
-        with cached(_dated(incident_hour_figures(changed), "hour_start")) as hours:
-            dates = dates_of(hours)
-            if table.exists():
-                hours = hours.unionByName(table.read(dates).join(hours, ["service_name", "hour_start"], "anti"))
-            table.replace_dates(hours, batch)
-
-    return schedule.start(incident_hour_totals(metrics, incidents), upsert, mode="update")
+    def update(events: DataFrame, batch: str) -> None:
+        with cached(incident_hour_totals(events.where("is_sample"), events.where("NOT is_sample"))) as added:
+            dates = merge_totals(totals, added, HOUR_KEYS, [], batch)
+        store.incident_hours.replace_dates(_dated(incident_hour_figures(totals.read(dates)), "hour_start"), batch)
 
+    tagged = metrics.withColumn("is_sample", F.lit(True)), incidents.withColumn("is_sample", F.lit(False))
+    return schedule.start(DataFrame.unionByName(*tagged, allowMissingColumns=True), update)
 
-def _dated(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn(DATE_COLUMN, F.col(time).cast("date"))
 
+def bursts_within_reach(table: DailyTable, dates: Collection[date]) -> DataFrame:
+    """The stored bursts that an incident on one of the dates could belong to.
 
-def _within_reach(bursts: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The bursts that an incident on one of the dates could belong to."""
+    The table notes how many days its longest burst spans, so dates further back are not opened.
+    """
+    reach = _longest_days(table) + 1
+    near = {filed for filed in table.dates() if any(-1 <= (day - filed).days <= reach for day in dates)}
     pause = in_micros(BURST_PAUSE)
     since, until = shifted(F.col("first_at"), -pause).cast("date"), shifted(F.col("last_at"), pause).cast("date")
     days = F.array(*date_literals(dates)).cast("array<date>")
-    return bursts.where(F.exists(days, lambda day: day.between(since, until)))
+    return table.read(near).where(F.exists(days, lambda day: day.between(since, until)))
+
+
+def _dated(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(DATE_COLUMN, F.col(time).cast("date"))
+
+
+def _longest_days(bursts: DailyTable) -> int:
+    return bursts.note().get("longest_days", 0)

@@ -3,14 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekeep.functions.json_text import allow_repeated_fields
+from pulsekeep.runtime import job_folder
 
 DEFAULT_INTERVAL = "5 minutes"
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one ``tick`` for every trigger, which makes a job run even when nothing has arrived."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1).select(F.col("value").alias("tick"))
+
+
 @dataclass(frozen=True)
 class Schedule:
     """A job's restart location, and the time between its micro-batches.
@@ -28,6 +35,7 @@ class Schedule:
 
         A micro-batch that is replayed after a failure has the same rows and the same name, which is
         how tables know to take it only once. Names of different restart locations never clash.
+        The intermediate tables of a micro-batch are removed when it ends.
         """
         # The query works on a copy of the session, and handlers use both.
         allow_repeated_fields(stream.sparkSession)
@@ -36,7 +44,8 @@ class Schedule:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("micro-batches cannot be named without PySpark's pinned threads")
-            handle(rows, f"{query_id}-{number}")
+            with job_folder(rows.sparkSession):
+                handle(rows, f"{query_id}-{number}")
 
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)

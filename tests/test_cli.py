@@ -4,9 +4,26 @@ import pytest
 
 from pulsekeep.cli import main
 from pulsekeep.models.registry import ModelRegistry
-from pulsekeep.sources.jdbc import embedded_database
+from pulsekeep.operators.health import HEALTH_COLUMNS, service_health
+from pulsekeep.runtime import shared_folder
+from pulsekeep.sources.files import Folder
+from pulsekeep.sources.jdbc import JdbcTable, embedded_database
 from pulsekeep.sources.store import Store
-from tests.builders import INCIDENT, METRIC, SERVICE, body, envelope, settings, write_files
+from tests.builders import (
+    INCIDENT,
+    METRIC,
+    SERVICE,
+    body,
+    envelope,
+    incident,
+    incidents,
+    sample,
+    samples,
+    service,
+    services,
+    settings,
+    write_files,
+)
 from tests.compare import rows_of, sorted_rows
 
 NOW = "--now 2026-03-29T03:00"
@@ -64,11 +81,30 @@ def test_from_requests_to_reports(spark, cli, store, landed, tmp_path):
     assert cli(f"score-history {at_store}").count("|alpha") == 3
     assert cli(f"score-history {at_store} --since 2026-03-30").count("|alpha") == 2
     assert cli(f"list-objects {at_store} --prefix metrics/ incidents/ --limit 2").count(".json") == 3
-    assert cli(f"list-objects {at_store} --zone processed").count("part-") == 3
+    assert cli(f"list-objects {at_store} --zone processed").count("document.json") == 3
+    assert "|metrics/2026/03/29/|6 " in cli(f"usage {at_store} --prefix metrics/")
     assert "zones: raw, processed, curated" in cli(f"verify {at_store}")
     assert "service_health_summary/commit=0000000001" in cli(f"superseded {at_store}")
     assert "service_health: " in cli("plans")
 
+    assert cli(f"receipts {at_store} --kind services --batch first").count("|created|") == 2
+    assert cli(f"reprocess {at_store} --repair trim(body)").count("|rejected") == 2
+    assert "service_metrics/commit=0000000002-second" in cli(f"compact-tables {at_store}")
+    assert "|alpha       |6            |0 " in cli(f"expire {at_store} --cutoff 2026-03-30")
+    assert "scored 1 services" in cli(f"score {at_store}")
+    assert "|alpha" in cli(f"run service_health --data {store.root.path}")
+
+
+def test_no_date_is_assumed_and_intermediate_tables_stay_only_on_request(spark, cli, empty_data):
+    with pytest.raises(SystemExit, match="needs --set first_date=... last_date=..."):
+        cli(f"run service_availability --data {empty_data}")
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.find("*")
+    cli(f"run health_report --data {empty_data}")
+    assert shared.find("*") == before
+    kept = cli(f"run health_report --data {empty_data} --keep-work").splitlines()[0].split()[-1]
+    assert Folder(spark, kept).find("store-*")
+
 
 def test_looking_after_the_raw_zone(cli, store):
     at_store = f"--store {store.root.path}"
@@ -82,7 +118,7 @@ def test_looking_after_the_raw_zone(cli, store):
 @pytest.mark.parametrize(
     "command, kinds, dataset, rows",
     [
-        ("stream-health", ["metrics", "incidents"], "summary", 1),
+        ("stream-landed-health", ["metrics", "incidents"], "summary", 1),
         ("stream-windows", ["metrics"], "metric_windows", 3),
         ("stream-drop-retries", ["metrics"], "distinct_metrics", 1),
         ("stream-alerts", ["metrics"], "error_alerts", 1),
@@ -98,6 +134,16 @@ def test_streaming_commands_read_landing_folders(cli, store, landed, tmp_path, c
     assert getattr(store, dataset).read().count() == rows
 
 
+def test_the_health_stream_covers_what_was_loaded_and_what_is_ingested(cli, store, landed, small_data, tmp_path):
+    once = f"--store {store.root.path} --once --checkpoint {tmp_path}"
+    cli(f"load --store {store.root.path} --data {small_data}")
+    cli(f"stream-health {once}/health")
+    cli(f"stream-ingest --kind metrics --source {landed['metrics']} {once}/ingest")
+    cli(f"stream-health {once}/health")
+    in_full = sorted_rows(service_health(store.metrics.read(), store.incidents.read()))
+    assert sorted_rows(store.summary.read().select(*HEALTH_COLUMNS)) == in_full and len(in_full) > 1
+
+
 def test_training_on_a_loaded_store(cli, store, small_data):
     at_store = f"--store {store.root.path}"
     cli(f"load {at_store} --data {small_data}")
@@ -117,3 +163,25 @@ def test_a_store_moves_through_a_database_unchanged(spark, cli, store, odd_data,
             cli(f"export-database --store {store.root.path} --table {table}")
         cli(f"load-database --store {copy.root.path}")
     assert all(sorted_rows(copy.tables[table].read()) == sorted_rows(store.tables[table].read()) for table in tables)
+
+
+def test_tables_with_32_bit_ids_and_another_name_for_the_time_load_and_export(spark, cli, store):
+    url = embedded_database(spark).replace("pulsekeep", "narrow")
+    given = {
+        "services": services(spark, service()),
+        "service_metrics": samples(spark, sample(minute=150)),
+        "incidents": incidents(spark, incident()),
+    }
+    for name, rows in given.items():
+        narrow = rows.withColumn("id", rows.id.cast("int")).withColumnRenamed("event_time", "timestamp")
+        JdbcTable(url, name).append(narrow.toDF(*map(str.upper, narrow.columns)))
+    with settings(spark, {"spark.pulsekeep.jdbc.url": url}):
+        with pytest.raises(ValueError, match="lack event_time"):
+            cli(f"load-database --store {store.root.path} --time-column measured_at")
+        cli(f"load-database --store {store.root.path}")
+        assert all(rows_of(store.tables[name].read()) == rows_of(rows) for name, rows in given.items())
+        store.metrics.append(samples(spark, sample(), first_id=2))
+        cli(f"export-database --store {store.root.path} --table service_metrics")
+    exported = JdbcTable(url, "service_metrics").read(spark)
+    assert (exported.dtypes[0], exported.columns[2]) == (("ID", "int"), "TIMESTAMP")
+    assert sorted_rows(exported) == sorted_rows(store.metrics.read())

@@ -36,6 +36,8 @@ def test_merged_batches_equal_a_fresh_rollup_even_if_one_comes_twice(spark, stor
     curated.publish_hourly_rollup(store, first)
     for rows, batch in ((second, "second"), (third, "third"), (second, "second")):
         curated.merge_late_metrics(store, rows, batch)
+    with pytest.raises(ValueError, match="already ingested"):
+        curated.merge_late_metrics(store, first, "second")
     assert_matches_sql(store.hourly_rollup.read().select(*HOURLY_FIGURES), HOURLY_METRIC_ROLLUP_SQL, odd_data)
 
 
@@ -52,6 +54,8 @@ def test_later_batches_close_and_extend_the_stored_versions(spark, store):
     for first_seq, teams in ((1, ["red", "blue"]), (3, ["blue", "red"]), (1, ["red", "blue"])):
         requests = payloads(spark, *[body(SERVICE, team=team) for team in teams], first_seq=first_seq)
         curated.update_change_history(store, catalog, accepted_payloads(requests, SERVICES), f"from-{first_seq}")
+    with pytest.raises(ValueError, match="already ingested"):
+        curated.update_change_history(store, catalog, accepted_payloads(requests, SERVICES), "from-3")
     history = store.change_history.read().select("version_no", "team", "valid_from", "valid_to", "is_current")
     assert sorted(rows_of(history)) == [
         (1, "red", None, at(2), False),

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from pulsekeep.jobs.health import (
     add_to_health_totals,
@@ -17,8 +18,8 @@ from pulsekeep.jobs.health import (
 from pulsekeep.operators.health import HEALTH_COLUMNS, score_changes, service_health
 from pulsekeep.plans import health as plans
 from pulsekeep.plans.streams import STREAM_SERVICE_HEALTH_SQL
-from pulsekeep.sources.snapshots import Snapshots
-from tests.builders import START, at, incident, incidents, sample, samples, write_files
+from pulsekeep.sources.snapshots import RECORDS_PER_TASK, Snapshots
+from tests.builders import START, at, incident, incidents, sample, samples, settings, write_files
 from tests.compare import assert_matches_sql, rows_of, sorted_rows
 
 
@@ -28,7 +29,7 @@ def no_incidents(spark):
 
 
 def document(snapshot):
-    return json.loads("".join(part.read_text() for part in sorted(Path(snapshot.path).glob("part-*"))))
+    return json.loads(Path(snapshot.path).read_text())
 
 
 def test_scores_worked_out_by_hand(spark):
@@ -55,9 +56,9 @@ def test_a_mean_is_not_rounded_twice(spark, no_incidents):
 def test_the_job_plan_leaves_the_rows_of_its_last_run(spark, odd_data):
     summary = plans.run_health_job(spark, odd_data)
     assert_matches_sql(summary.select(*HEALTH_COLUMNS), STREAM_SERVICE_HEALTH_SQL, odd_data)
-    rows = summary.orderBy("health_score", "service_name").collect()
+    rows = summary.collect()
     assert {row.calculated_at for row in rows} == {datetime(2026, 4, 2, 0, 5)}
-    assert [row.id for row in rows] == sorted({row.id for row in rows})
+    assert len({row.id for row in rows}) == len(rows)
 
 
 def test_each_run_replaces_the_summary_and_adds_a_snapshot(spark, store, no_incidents):
@@ -92,22 +93,29 @@ def test_a_value_too_large_fails_the_run_and_keeps_the_old_summary(spark, store,
     assert rows_of(store.summary.read().select("calculated_at")) == [(at(5),)]
 
 
-def test_a_large_snapshot_is_one_document_in_many_files(spark, store, no_incidents):
-    metrics = samples(spark, *[sample(f'"s",\n{number}]}}', ms=number % 7) for number in range(50)])
-    health, snapshots = service_health(metrics, no_incidents), Snapshots(store.zones["processed"], records_per_file=4)
+def test_a_snapshot_from_many_tasks_is_one_file_that_many_tasks_can_read(spark, store, no_incidents):
+    metrics = samples(spark, *[sample(f'"s",\n    }}{number}]}}', ms=number % 7) for number in range(50)])
+    health, snapshots = service_health(metrics, no_incidents), Snapshots(store.zones["processed"], records_per_task=4)
     snapshot = snapshots.write(health, START)
     names = [row.service_name for row in health.collect()]
-    assert len(list(Path(snapshot.path).glob("part-*"))) > 10
     assert [record["service_name"] for record in document(snapshot)["records"]] == names
-    assert sorted(rows_of(snapshots.read().select("record_no", "service_name", "dataset"))) == [
-        (number, name, "service_health_summary") for number, name in enumerate(names, 1)
-    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "401"}):
+        records = sorted(rows_of(snapshots.read().select("record_no", "service_name", "dataset")))
+    assert records == [(number, name, "service_health_summary") for number, name in enumerate(names, 1)]
+
+
+def test_a_snapshot_beyond_the_records_of_one_task_is_valid_json(spark, store):
+    number = F.col("id")
+    health = spark.range(RECORDS_PER_TASK + 1).select(*[(-number).alias(name) for name in HEALTH_COLUMNS])
+    records = document(store.snapshots.write(health, START))["records"]
+    assert [record["health_score"] for record in records] == list(range(-RECORDS_PER_TASK, 1))
 
 
-def test_score_changes_look_only_at_the_snapshot_just_before(spark, store, no_incidents):
+@pytest.mark.parametrize("indent", [2, None])
+def test_score_changes_look_only_at_the_snapshot_just_before(spark, store, no_incidents, indent):
     elsewhere = {"calculated_at": "2026-03-29T02:00:00+00:00", "records": [{"service_name": "a", "health_score": 90.1}]}
     key = "service_health_summary/2026/03/29/20260329T020000Z.json"
-    write_files(store.snapshots.folder.path, {key: json.dumps(elsewhere, indent=2)})
+    write_files(store.snapshots.folder.path, {key: json.dumps(elsewhere, indent=indent)})
     for minute, names in ((125, "ab"), (130, ""), (135, "a")):
         run_health_job(store, samples(spark, *map(sample, names)), no_incidents, at(minute))
     assert sorted(rows_of(score_changes(store.snapshots.read()))) == [
@@ -133,6 +141,8 @@ def test_an_increment_that_is_given_twice_counts_once(spark, store, no_incidents
     for batch in ("second", "third", "second"):
         scores = add_to_health_totals(store, samples(spark, sample()), no_incidents, batch)
     assert rows_of(scores.select("metric_count", "incident_count", "health_score")) == [(2, 1, Decimal("88.50"))]
+    with pytest.raises(ValueError, match="already ingested"):
+        add_to_health_totals(store, samples(spark, sample(minute=1)), no_incidents, "second")
 
 
 def test_the_incremental_job_publishes_what_a_full_run_would(spark, store):

@@ -5,12 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from pulsekeep.jobs.ingest import ingest_events, ingest_services, receipts
+from pulsekeep.jobs.ingest import ingest, ingest_events, ingest_services, receipts
 from pulsekeep.jobs.storage import load_tables
 from pulsekeep.operators.archive import reconcile
 from pulsekeep.operators.batches import arrival_batches, as_requests
 from pulsekeep.operators.validation import error_text
-from pulsekeep.schemas import METRICS, PAYLOAD_SCHEMA
+from pulsekeep.schemas import METRICS, PAYLOAD_SCHEMA, SERVICES
 from pulsekeep.sources import landing
 from pulsekeep.sources.raw_zone import RawZone
 from tests.builders import (
@@ -19,6 +19,7 @@ from tests.builders import (
     START,
     at,
     body,
+    files_in,
     frame,
     payloads,
     sample,
@@ -93,10 +94,16 @@ def test_ids_and_keys_stay_unique_when_batches_reuse_seq(spark, store):
     assert store.raw.objects().select("object_key").distinct().count() == 4
 
 
-def test_other_requests_under_a_used_batch_name_are_refused_rather_than_ignored(spark, store):
-    ingest_events(store, METRICS, payloads(spark, body(METRIC)), "first")
-    with pytest.raises(ValueError, match="already ingested"):
-        ingest_events(store, METRICS, payloads(spark, body(METRIC), body(METRIC)), "first")
+@pytest.mark.parametrize("kind, usual", [(METRICS, METRIC), (SERVICES, SERVICE)])
+def test_other_requests_under_a_used_batch_name_are_refused_rather_than_ignored(spark, store, kind, usual):
+    requests = payloads(spark, body(usual), "{")
+    ingest(store, kind, requests, "first")
+    before = files_in(store.root.path)
+    ingest(store, kind, requests.orderBy("seq", ascending=False), "first")
+    for bodies in ([body(usual), "{", body(usual)], [body(usual, service_name="beta"), "{"], [body(usual), "["]):
+        with pytest.raises(ValueError, match="already ingested"):
+            ingest(store, kind, payloads(spark, *bodies), "first")
+    assert files_in(store.root.path) == before
 
 
 def test_a_rerun_makes_good_a_failure_between_table_and_archive(spark, store, monkeypatch):
@@ -129,6 +136,15 @@ def test_the_last_registration_wins_wherever_batches_end(spark, store, batches):
     ]
     assert catalog[0].id == 1 and len({row.id for row in catalog}) == 3
 
+    issued = sorted(row for number in range(batches) for row in receipts(store, SERVICES, f"part-{number}").collect())
+    assert [(row.status, row.id, row.team, row.created_at) for row in issued] == [
+        ("created", catalog[1].id, "x", at(1)),
+        ("updated", 1, "y", None),
+        ("updated", catalog[1].id, "z", at(1)),
+        ("rejected", None, None, None),
+        ("created", catalog[2].id, "w", at(5)),
+    ]
+
     ingest_services(store, requests, "all-again")
     assert sorted(store.services.read().collect()) == catalog
     assert store.raw.objects().count() == 0

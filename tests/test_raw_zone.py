@@ -7,14 +7,30 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulsekeep.jobs.archive import compact_raw_zone, repair_raw_zone, restore_from_raw_zone
+from pulsekeep.jobs.ingest import ingest_all
 from pulsekeep.jobs.storage import load_tables
-from pulsekeep.operators.archive import list_objects, reconcile
+from pulsekeep.operators.archive import list_objects, reconcile, usage_by_prefix
 from pulsekeep.operators.envelopes import raw_events
 from pulsekeep.operators.validation import error_text
+from pulsekeep.schemas import INCIDENTS, METRICS
+from pulsekeep.sources import object_tree
 from pulsekeep.sources.dataset import Dataset
 from pulsekeep.sources.object_tree import list_tree
 from pulsekeep.sources.store import Store
-from tests.builders import INCIDENT, METRIC, START, at, envelope, files_in, objects, sample, samples, write_files
+from tests.builders import (
+    INCIDENT,
+    METRIC,
+    START,
+    at,
+    body,
+    envelope,
+    files_in,
+    objects,
+    payloads,
+    sample,
+    samples,
+    write_files,
+)
 from tests.compare import rows_of, sorted_rows
 
 TREE = {
@@ -73,6 +89,52 @@ def test_a_folder_tree_is_listed_by_prefix_with_an_optional_limit(zone):
     assert list_tree(zone.folder / "absent").count() == 0
 
 
+def test_no_name_hides_an_object(store):
+    names = ["a.json", "_b.json", ".c.json", "_late/d.json", "e.json._COPYING_", "f:g.gz", ".h.crc", "1/2/3/4/5/_SUCCESS"]
+    tree = {f"metrics/{name}": name for name in names} | {"_top": "", ".git/x": "x"}
+    write_files(store.raw.folder.path, tree)
+    (store.raw.folder / "metrics").write_text("with-checksum.json", "{}")
+    tree["metrics/with-checksum.json"] = "{}"
+    assert sorted(rows_of(store.raw.objects())) == sorted(tree.items())
+    assert dict(rows_of(store.raw.sizes())) == {key: len(text) for key, text in tree.items()}
+
+
+def test_listing_one_prefix_touches_no_other_and_opens_no_loose_file(spark, store, zone, monkeypatch, capsys):
+    write_files(zone.folder.path, {"incidents/2026/loose.json": "{}"})
+    ingest_all(store, {METRICS: payloads(spark, body(METRIC)), INCIDENTS: payloads(spark, body(INCIDENT))}, "first")
+    zone.pack(objects(spark, {"incidents/2026/packed.json": None, "metrics/2026/packed.json": "{}"}))
+    # Whatever read these files would fail on them.
+    for file in files_in(zone.folder.path):
+        if "folder=metrics" in str(file):
+            file.write_text("damaged")
+    walk = object_tree._Tree.walk
+
+    def guarded_walk(tree, prefix, depth):
+        assert prefix.startswith("incidents/")
+        return walk(tree, prefix, depth)
+
+    monkeypatch.setattr(object_tree._Tree, "walk", guarded_walk)
+    monkeypatch.setattr(object_tree._Tree, "read", None)
+    sizes = zone.sizes(["incidents/"])
+    assert [row[:3] for row in sorted(rows_of(usage_by_prefix(sizes, "incidents/")))] == [
+        ("incidents/", 3, 1),
+        ("incidents/2026/", 3, 1),
+        ("incidents/2026/03/", 1, 0),
+        ("incidents/2026/03/29/", 1, 0),
+    ]
+    sizes.explain("formatted")
+    assert "body:string" not in capsys.readouterr().out
+    assert not any("event_type=metrics" in file for file in sizes.inputFiles())
+
+
+def test_usage_of_part_of_a_name_or_of_an_absent_prefix(zone):
+    def usage(prefix):
+        return sorted(rows_of(usage_by_prefix(zone.sizes([prefix]), prefix)))
+
+    assert usage("metrics/2026/03/3") == [("metrics/2026/03/30/", 1, 1, 0, "metrics/2026/03/30/empty.json")]
+    assert usage("absent/") == usage("metrics/../") == usage("metrics/cut.tmp/") == []
+
+
 def test_restoring_is_repeatable_and_quarantines_what_it_cannot_use(spark, store, zone, tmp_path):
     before, other = files_in(zone.folder.path), Store(spark, str(tmp_path / "other"))
     for target in (store, store, other):

@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, replays and late rows."""
 
+import threading
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -9,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from pulsekeep.functions.times import utc_now
 from pulsekeep.jobs.storage import load_tables
+from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.plans import streams as plans
 from pulsekeep.plans.ingest import INGEST_SERVICES_SQL
 from pulsekeep.schemas import METRICS, PAYLOAD_SCHEMA, SERVICES
 from pulsekeep.sources.commits import Commits
 from pulsekeep.sources.landing import stream_payloads, write_payloads
 from pulsekeep.streaming.alerts import stream_error_alerts, stream_silent_services
-from pulsekeep.streaming.health import stream_metric_windows, stream_service_health
-from pulsekeep.streaming.incidents import stream_incident_bursts, stream_incident_metrics
+from pulsekeep.streaming.health import scheduled_health_refresh, stream_metric_windows, stream_service_health
+from pulsekeep.streaming.incidents import bursts_within_reach, stream_incident_bursts, stream_incident_metrics
 from pulsekeep.streaming.ingest import stream_drop_retries, stream_ingest
 from pulsekeep.streaming.schedule import Schedule
 from tests.builders import (
@@ -97,6 +99,66 @@ def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, store, tmp_pa
     assert (store.metrics.read().count(), len(store.metrics.commits.finished())) == (2, 2)
 
 
+@pytest.fixture(params=[1, None], ids=["file by file", "at once"])
+def interleaved(request, spark, tmp_path):
+    """Bodies as a backlog of three files, each with every third request."""
+
+    def stream(bodies):
+        for remainder in (0, 2, 1):
+            write_payloads(payloads(spark, *bodies).where(f"seq % 3 = {remainder}").coalesce(1), str(tmp_path / "in"))
+        return stream_payloads(spark, str(tmp_path / "in"), batch_bytes=request.param)
+
+    return stream
+
+
+def test_the_catalogue_does_not_depend_on_how_a_backlog_is_cut(store, interleaved, tmp_path):
+    backlog = interleaved([body(SERVICE, service_name=name, team=f"team-{seq}") for seq, name in enumerate("aabab", 1)])
+    stream_ingest(store, SERVICES, backlog, Schedule(str(tmp_path / "checkpoint"), None)).awaitTermination()
+    catalog = store.services.read().select("service_name", "team", "created_at")
+    assert sorted_rows(catalog) == [("a", "team-4", at(1)), ("b", "team-5", at(3))]
+
+
+def test_the_alert_log_does_not_depend_on_how_a_backlog_is_cut(store, interleaved, tmp_path):
+    backlog = interleaved([body(METRIC, error_rate=int(rate)) for rate in "9909990990999909"])
+    arrivals = accepted_payloads(backlog, METRICS).withColumnRenamed("seq", "id")
+    stream_error_alerts(store, arrivals, Schedule(str(tmp_path / "checkpoint"), None)).awaitTermination()
+    log = store.error_alerts.read().select("metric_id", "alert_state")
+    assert sorted(rows_of(log)) == [(6, "raised"), (7, "cleared"), (13, "raised"), (15, "cleared")]
+
+
+def test_a_late_id_corrects_the_log_from_there_on_even_across_a_crash(spark, store, deliver):
+    job, high = partial(stream_error_alerts, store), sample(errors="9")
+    deliver(job, samples(spark, *[high] * 7).where("id <> 5"))
+    deliver(job, samples(spark, sample(), first_id=5), crash_after="followed_samples")
+    deliver(job, samples(spark, high, first_id=8))
+    log = store.error_alerts.read().select("metric_id", "alert_state")
+    assert sorted(rows_of(log)) == [(3, "raised"), (5, "cleared"), (8, "raised")]
+
+
+def test_the_timer_publishes_the_stored_history_even_when_nothing_arrives(spark, store, tmp_path):
+    load_tables(store, metrics=samples(spark, sample("old")))
+    refreshes = threading.Semaphore(0)
+
+    def clock():
+        refreshes.release()
+        return START
+
+    query = scheduled_health_refresh(store, Schedule(str(tmp_path / "checkpoint"), "10 milliseconds"), clock)
+    assert all(refreshes.acquire(timeout=120) for _ in range(3))
+    query.stop()
+    assert len(store.snapshots.keys()) >= 2
+
+    store.metrics.append(samples(spark, sample("old"), sample("new"), first_id=2))
+    scheduled_health_refresh(store, Schedule(str(tmp_path / "checkpoint"), None), clock).awaitTermination()
+    assert sorted_rows(store.summary.read().select("service_name", "total_requests")) == [("new", 10), ("old", 20)]
+
+
+def test_streams_alone_may_not_replace_the_summary_of_a_store_with_history(spark, store, deliver):
+    load_tables(store, metrics=samples(spark, sample("old")))
+    with pytest.raises(StreamingQueryException, match="holds events of its own"):
+        deliver(partial(stream_service_health, store), samples(spark, sample()), incidents(spark))
+
+
 def test_a_service_keeps_its_id_through_replays_and_updates(spark, store, deliver):
     job = partial(stream_ingest, store, SERVICES)
     deliver(job, payloads(spark, body(SERVICE)))
@@ -179,18 +241,25 @@ def test_a_late_incident_joins_two_bursts_across_midnight(spark, store, deliver)
     ]
 
 
+def test_only_the_dates_that_a_burst_can_span_are_opened(spark, store, deliver):
+    deliver(partial(stream_incident_bursts, store), incidents(spark, *[incident(minute=day * DAY) for day in range(9)]))
+    opened = bursts_within_reach(store.incident_bursts, [at(5 * DAY).date()]).inputFiles()
+    assert sorted(file.split("/")[-2] for file in opened) == [f"event_date=2026-04-0{day}" for day in (2, 3, 4)]
+
+
 def test_incidents_from_a_clock_that_was_never_set_form_a_burst(spark, store, deliver):
     for _ in range(2):
         deliver(partial(stream_incident_bursts, store), incidents(spark, ("alpha", datetime.min, "", "", 0, True)))
     assert rows_of(store.incident_bursts.read().select("first_at", "incident_count")) == [(datetime.min, 2)]
 
 
-def test_samples_count_whether_they_come_before_or_after_their_incident(spark, store, deliver):
+def test_samples_count_whether_they_come_before_or_after_their_incident(spark, store, deliver, tmp_path):
     job = partial(stream_incident_metrics, store)
     deliver(job, samples(spark, sample(ms=7)), incidents(spark))
     deliver(job, samples(spark), incidents(spark, incident(minute=59)), crash_after="incident_hours")
     deliver(job, samples(spark, sample(errors="2", ms=5), sample(minute=60)), incidents(spark))
     assert rows_of(store.incident_hours.read().drop("event_date")) == [("alpha", at(0), 1, 2, Decimal("1.5"), 7)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_silence_by_the_wall_clock_ignores_the_future_and_late_samples(spark, store, deliver):
@@ -199,3 +268,15 @@ def test_silence_by_the_wall_clock_ignores_the_future_and_late_samples(spark, st
     deliver(job, samples(spark, sample("heard", now - 5), sample("ahead", now + 30)))
     deliver(job, samples(spark, sample("heard", now - DAY)))
     assert rows_of(store.silent_services.read().select("service_name", "last_seen_at")) == [("ahead", None)]
+
+
+def test_a_sample_from_a_clock_that_runs_ahead_counts_once_its_time_has_come(spark, store, deliver, tmp_path):
+    load_tables(store, services=services(spark, service()))
+    ahead = samples(spark, sample(minute=120), sample(minute=9 * DAY))
+    deliver(partial(stream_silent_services, store, now=at(0)), ahead, crash_after="sample_times")
+    assert rows_of(store.silent_services.read().select("last_seen_at")) == [(None,)]
+
+    nothing_new = spark.readStream.schema(ahead.schema).parquet(str(tmp_path / "inbox-0"))
+    for now, silent in ((at(120), []), (at(DAY), [(at(120),)])):
+        stream_silent_services(store, nothing_new, Schedule(str(tmp_path / "checkpoint"), None), now).awaitTermination()
+        assert rows_of(store.silent_services.read().select("last_seen_at")) == silent

@@ -80,6 +80,18 @@ def test_a_daily_table_replaces_only_the_dates_it_is_given(spark, folder):
     assert [Path(old.path).name for old in table.superseded()] == [f"event_date={TUESDAY}", f"event_date={WEDNESDAY}"]
 
 
+def test_compaction_keeps_the_rows_batches_and_note_of_replaced_and_daily_tables(spark, folder):
+    whole, daily = ReplacedTable(folder / "whole"), DailyTable(folder / "daily")
+    for version, days in enumerate([[MONDAY, TUESDAY, WEDNESDAY], [TUESDAY]]):
+        rows = frame(spark, [(day, version) for day in days], "event_date date, version int")
+        whole.replace(rows, f"v{version}", note={"version": version})
+        daily.replace_dates(rows, f"v{version}", [WEDNESDAY], note={"version": version})
+    for table in (whole, daily):
+        before = sorted_rows(table.read())
+        assert len(table.compact()) == 2
+        assert (sorted_rows(table.read()), table.has_batch("v0"), table.note()["version"]) == (before, True, 1)
+
+
 def test_new_tables_read_back_empty_with_their_schemas(store):
     init_tables(store)
     for table in store.tables.values():
