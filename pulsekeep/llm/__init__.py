@@ -3,10 +3,3 @@
 The operators take DataFrames of documents with an integer ``doc_id`` and a ``text``. Each module holds
 one operator and says what it does with awkward rows. Nothing else in pulsekeep imports this package.
 """
-
-from pyspark import cloudpickle
-
-import pulsekeep
-
-# Tasks carry the code they run, so executors need the third-party libraries but not pulsekeep itself.
-cloudpickle.register_pickle_by_value(pulsekeep)

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pulsekeep.llm.cuckoo import CuckooFilter, Entry
 from pulsekeep.llm.frames import arrow_schema, keep_rows, map_texts, row_key, text_slices, texts_of
 from pulsekeep.operators.busy_keys import look_up
-from pulsekeep.runtime import materialize
+from pulsekeep.runtime import materialize, shuffle_partitions
 
 INDEX_COLUMNS = "digest binary, content binary, keep_id long, copies long"
 GROUP_COLUMNS = "digest binary, keep_id long, copies long"
 
 # What one filter holds, on average: shards become more numerous as the corpus grows, not larger.
 SHARD_BYTES = 8 << 20
+# At least this many shards go to a shuffle partition, so that all get a similar share.
+SHARDS_PER_PARTITION = 8
 # What an entry takes in memory besides its content.
 ENTRY_BYTES = 300
 
@@ -134,10 +136,6 @@ def _live_entries(changes: DataFrame, footprint: int, index: DataFrame | None, c
             live.delete(entry.digest, entry.content)
         yield _as_batch(list(live), schema)
 
-    shard = F.pmod(F.xxhash64("digest"), F.lit(footprint // SHARD_BYTES + _partitions(changes)))
+    shards = max(footprint // SHARD_BYTES, SHARDS_PER_PARTITION * shuffle_partitions(changes.sparkSession))
+    shard = F.pmod(F.xxhash64("digest"), F.lit(shards))
     return changes.withColumn("shard", shard).groupBy("shard").applyInArrow(apply_changes, columns)
-
-
-def _partitions(rows: DataFrame) -> int:
-    """Enough shards to give every shuffle partition a similar number of them."""
-    return 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
