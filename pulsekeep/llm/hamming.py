@@ -65,7 +65,8 @@ def hamming_links(rows: DataFrame, max_distance: int, block_size: int = BLOCK_SI
                 yield pa.record_batch(list(_forest(np.hstack(forests))), names=["a", "b"])
 
     candidates = matches.select(F.col("zeros.members").alias("left"), F.col("ones.members").alias("right"))
-    return candidates.mapInArrow(verify, "a long, b long")
+    # A retried task may choose another forest, and parts of two forests need not connect. So one is written down.
+    return materialize(candidates.mapInArrow(verify, "a long, b long"))
 
 
 def _signed(bits: int) -> int:
