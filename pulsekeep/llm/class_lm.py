@@ -95,7 +95,8 @@ def train_class_model(
     def count_item_words(batch: pa.RecordBatch) -> list:
         return list(np.unique(lexicon.look_up(batch["text"])[0], return_counts=True))
 
-    bigrams = map_texts(texts, count_bigrams, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    bigrams = map_texts(texts, count_bigrams, "pair long, count long")
+    bigrams = bigrams.groupBy("pair").agg(F.sum("count").alias("count"))
     first, second = F.floor(F.col("pair") / lexicon.items), F.col("pair") % lexicon.items
     bigrams = bigrams.select(first.cast("int").alias("first"), second.cast("int").alias("second"), "count")
     item_words = map_texts(vocabulary.select(F.col("word").alias("text")), count_item_words, "item int, words long")
@@ -127,11 +128,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     # A digest stands for a long word, so that the rows of the lookup are small.
     short = F.when(F.octet_length("word") > MAX_COMMON_BYTES, F.concat(F.lit(" "), F.sha2("word", 256)))
     rare, vocabulary = (rows.withColumn("word", F.coalesce(short, "word")) for rows in (rare, model.vocabulary))
-    rare_sums = (
-        look_up(rare, vocabulary, ["word"])
-        .groupBy("id")
-        .agg(F.sum("repeats").alias("rare_known"), F.sum(F.col("repeats") * F.log10(F.col("count") + 1)).alias("rare_logs"))
-    )
+    rare_logs = F.sum(F.col("repeats") * F.log10(F.col("count") + 1)).alias("rare_logs")
+    rare_sums = look_up(rare, vocabulary, ["word"]).groupBy("id").agg(F.sum("repeats").alias("rare_known"), rare_logs)
 
     count_logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0))
     score = count_logs + F.col("step_logs")
@@ -176,7 +174,8 @@ def _score_common_words(docs: DataFrame, model: ClassModel, ends: int) -> DataFr
     def score(batch: pa.RecordBatch) -> list:
         words = split_words(pc.ascii_lower(batch["text"]))
         items, counts = lexicon.look_up(words.distinct)
-        step_logs = np.add.reduceat(log_steps[_bigrams(words, classes[items])], words.bounds[:-1] + np.arange(len(batch)))
+        first_tokens = words.bounds[:-1] + np.arange(len(batch))
+        step_logs = np.add.reduceat(log_steps[_bigrams(words, classes[items])], first_tokens)
         count_logs = words.totals(np.log10(counts + 1).take(words.codes)) + math.log10(ends + 1)
 
         rare_places = np.flatnonzero((counts == 0).take(words.codes))

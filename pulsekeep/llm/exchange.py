@@ -92,7 +92,8 @@ def _neighbours(bigrams: DataFrame, items: int) -> DataFrame:
         F.struct(F.col("second").alias("item"), (F.col("first") + items).alias("other")),
     )
     both_ways = bigrams.select(F.inline(sides), "count").repartition("item")
-    return both_ways.groupBy("item").agg(F.collect_list("other").alias("others"), F.collect_list("count").alias("counts"))
+    lists = F.collect_list("other").alias("others"), F.collect_list("count").alias("counts")
+    return both_ways.groupBy("item").agg(*lists)
 
 
 def _profiles(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:

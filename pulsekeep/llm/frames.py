@@ -89,7 +89,8 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     are read twice and must be the same both times; rows that tie must be interchangeable.
     """
     earlier = Window.orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
-    starts = rows.groupBy("lane").count().select("lane", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
+    start = F.sum("count").over(earlier) - F.col("count")
+    starts = rows.groupBy("lane").count().select("lane", start.alias("_start"))
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("lane").orderBy(*order)))
     number = F.col("_start") + F.col("_rank") - 1
     return ranked.join(F.broadcast(starts), "lane").select(*rows.columns, number.alias("number"))

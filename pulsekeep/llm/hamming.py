@@ -96,7 +96,8 @@ def _variants(blocks: DataFrame, crowded: DataFrame, widths: list[int], hidden_b
     facing = facing.where((wildcard != 0) | (F.size("members") > 1) | F.col("blocks").isNotNull())
     other_blocks = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)
     low, high = ("other_block", "own_block") if hidden_bit else ("own_block", "other_block")
-    facing = facing.withColumn("other_block", F.explode(other_blocks)).where((wildcard != 0) | (F.col(low) <= F.col(high)))
+    facing = facing.withColumn("other_block", F.explode(other_blocks))
+    facing = facing.where((wildcard != 0) | (F.col(low) <= F.col(high)))
     signature = F.xxhash64("segment", "place", own.bitwiseOR(wildcard), low, high)
     return facing.select(signature.alias("signature"), "members", "in_all", "in_any")
 

@@ -64,8 +64,9 @@ def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
     cells = owner * 256
-    votes = [np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_byte for byte in hash_bytes.T]
-    return np.packbits(2 * np.hstack(votes) > shingles[:, None], bitorder="little").view("<i8")
+    byte_counts = (np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) for byte in hash_bytes.T)
+    votes = np.hstack([counts @ bits_of_byte for counts in byte_counts])
+    return np.packbits(2 * votes > shingles[:, None], bitorder="little").view("<i8")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

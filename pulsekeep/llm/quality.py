@@ -128,10 +128,12 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     words = split_words(texts)
     sizes = np.minimum(pc.binary_length(words.distinct).to_numpy(), LONG_WORD_BYTES) - 1
-    by_size = np.bincount(words.owners * LONG_WORD_BYTES + sizes.take(words.codes), minlength=len(texts) * LONG_WORD_BYTES)
+    cells = words.owners * LONG_WORD_BYTES + sizes.take(words.codes)
+    by_size = np.bincount(cells, minlength=len(texts) * LONG_WORD_BYTES)
     repeats = [_repeated_phrases(words, length) for length in PHRASE_WORDS]
     word_shares = np.column_stack([by_size.reshape(len(texts), -1), *repeats]) / np.maximum(words.lengths, 1)[:, None]
-    shares = np.column_stack([byte_shares, kind_shares, words.lengths / (words.lengths + SHORT_TEXT_WORDS), word_shares])
+    fullness = words.lengths / (words.lengths + SHORT_TEXT_WORDS)
+    shares = np.column_stack([byte_shares, kind_shares, fullness, word_shares])
     return np.hstack([np.sqrt(shares), word_shares[:, -len(repeats) :] ** 2]).astype(np.float32)
 
 
@@ -155,6 +157,7 @@ def _counted(ranked: DataFrame) -> DataFrame:
 
 def _running_totals(rows: DataFrame) -> list[np.ndarray]:
     """The occupied bins of ``strength`` in order, and each other column's total below every bin and over all."""
-    bin_number = F.greatest(F.lit(-OUTERMOST_BIN), F.least(F.floor(F.col("strength") / BIN_WIDTH), F.lit(OUTERMOST_BIN)))
+    bin_number = F.floor(F.col("strength") / BIN_WIDTH)
+    bin_number = F.greatest(F.lit(-OUTERMOST_BIN), F.least(bin_number, F.lit(OUTERMOST_BIN)))
     bins, *totals = rows.groupBy(bin_number.alias("bin")).sum(*rows.columns[1:]).toArrow().sort_by("bin")
     return [bins.to_numpy(), *(np.cumsum([0, *total.to_numpy()]) for total in totals)]

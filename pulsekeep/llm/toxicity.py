@@ -69,14 +69,15 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
-    toxic_ids = sample_ids(confirmed.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi"), max_confirmed)[0]
-    any_ids = sample_ids(docs.select("doc_id"), max_unlabelled)[0]
+    present = docs.select("doc_id")
+    toxic_ids = sample_ids(confirmed.select("doc_id").join(present, "doc_id", "left_semi"), max_confirmed)[0]
+    any_ids = sample_ids(present, max_unlabelled)[0]
     if not len(toxic_ids) or not prior:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
 
     ids = np.union1d(toxic_ids, any_ids)
     sample = materialize(sampled_texts(docs, ids))
-    cues = _candidate_cues(sample, toxic_ids, any_ids, prior, max_cues)
+    cues = _candidate_cues(sample, toxic_ids, any_ids, max_cues)
 
     def describe(batch: pa.RecordBatch) -> list:
         text, cue, values = cue_features(batch["text"], cues)
@@ -84,7 +85,8 @@ def train_toxicity(
 
     features = map_texts(sample, describe, "text int, cue int, value float").toArrow()
     features = [column.to_numpy() for column in features.sort_by([("text", "ascending"), ("cue", "ascending")])]
-    *weights, bias = fit_positive_unlabelled(*features, len(cues), np.isin(ids, toxic_ids), np.isin(ids, any_ids), prior)
+    is_toxic, is_unlabelled = np.isin(ids, toxic_ids), np.isin(ids, any_ids)
+    *weights, bias = fit_positive_unlabelled(*features, len(cues), is_toxic, is_unlabelled, prior)
     used = np.flatnonzero(weights)
     return ToxicityModel(cues.take(used), np.array(weights)[used], bias)
 
@@ -161,14 +163,15 @@ def _tally(words: Words, cue_of_word: np.ndarray, cues: pa.Array) -> tuple[np.nd
     return as_cues.tally(np.arange(len(words.lengths)))
 
 
-def _candidate_cues(sample: DataFrame, toxic_ids: np.ndarray, any_ids: np.ndarray, prior: float, limit: int) -> pa.Array:
+def _candidate_cues(sample: DataFrame, toxic_ids: np.ndarray, any_ids: np.ndarray, limit: int) -> pa.Array:
     """The words and stems that are most clearly more frequent in toxic texts than in texts at large."""
 
     def count_texts(batch: pa.RecordBatch) -> list:
-        words, ids, found = letter_words(batch["text"]), batch["doc_id"].to_numpy(), []
+        words, found = letter_words(batch["text"]), []
+        sides = [np.isin(batch["doc_id"].to_numpy(), ids) for ids in (toxic_ids, any_ids)]
         for spellings in map(pc.dictionary_encode, _spellings(words.distinct)):
             text, cue, _ = _tally(words, spellings.indices.fill_null(-1).to_numpy(), spellings.dictionary)
-            counts = [np.bincount(cue, np.isin(ids, side)[text], len(spellings.dictionary)) for side in (toxic_ids, any_ids)]
+            counts = [np.bincount(cue, is_in_side[text], len(spellings.dictionary)) for is_in_side in sides]
             found.append([spellings.dictionary, *map(pa.array, counts)])
         return [pa.concat_arrays(column) for column in zip(*found)]
 

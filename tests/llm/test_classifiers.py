@@ -61,7 +61,8 @@ def test_pairs_alone_give_an_order_of_several_grades(spark):
 
 @pytest.mark.parametrize("quantile, failing", [(0, 0), (0.2, 2), (0.3, 2), (0.5, 6), (0.9, 9), (1, 10)])
 def test_the_cut_keeps_equal_strengths_together(spark, quantile, failing):
-    ranked = frame(spark, enumerate([-9.0, -1.0, 0.0, 0.0, 0.0, 0.0, 0.01, 2.0, 3.0, 40.0]), "doc_id long, strength double")
+    strengths = [-9.0, -1.0, 0.0, 0.0, 0.0, 0.0, 0.01, 2.0, 3.0, 40.0]
+    ranked = frame(spark, enumerate(strengths), "doc_id long, strength double")
     verdicts = sorted(quality.cut_at_quantile(ranked, quantile).collect())
     assert [row.predicted for row in verdicts] == [0] * failing + [1] * (10 - failing)
     assert all(0 <= row.score <= 1 for row in verdicts)

@@ -15,6 +15,7 @@ from tests.compare import rows_of
 from tests.llm.corpora import with_clashing_columns
 
 COLUMNS = "vec_id long, embedding array<double>"
+MAGNITUDES = [0, 1, 2, 700, 2**27]
 
 
 def brute_force(vectors, queries, k):
@@ -26,7 +27,7 @@ def brute_force(vectors, queries, k):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.integers(1, 200), st.integers(1, 9), st.sampled_from([0, 1, 2, 700, 2**27]), st.integers(1, 12), st.integers(0))
+@given(st.integers(1, 200), st.integers(1, 9), st.sampled_from(MAGNITUDES), st.integers(1, 12), st.integers(0))
 def test_a_block_finds_the_exact_top_rows(rows, dimensions, size, k, seed):
     rng = np.random.default_rng(seed)
     ids, matrix = rng.permutation(rows) - 5, rng.integers(-size, size + 1, (rows, dimensions))
