@@ -89,7 +89,8 @@ def test_a_fit_needs_varying_cpu_use_and_its_quality_varying_response_times(spar
 
 
 def test_the_owner_is_the_highest_seq_among_the_registrations_received_by_then(spark):
-    registered = [(1, at(20), "alpha", "first", "c"), (2, at(10), "alpha", "second", "c"), (3, at(30), "alpha", "x", "c")]
+    teams = [(1, 20, "first"), (2, 10, "second"), (3, 30, "third")]
+    registered = [(seq, at(minute), "alpha", team, "tier-1") for seq, minute, team in teams]
     columns = "seq long, ingested_at timestamp_ntz, service_name string, team string, criticality string"
     asked = [(1, "alpha", at(9)), (2, "alpha", at(10)), (3, "alpha", at(29)), (4, "Alpha", at(29))]
     reports = frame(spark, asked, "seq long, service_name string, event_time timestamp_ntz")

@@ -90,7 +90,7 @@ def test_a_folder_tree_is_listed_by_prefix_with_an_optional_limit(zone):
 
 
 def test_no_name_hides_an_object(store):
-    names = ["a.json", "_b.json", ".c.json", "_late/d.json", "e.json._COPYING_", "f:g.gz", ".h.crc", "1/2/3/4/5/_SUCCESS"]
+    names = "a.json _b.json .c.json _late/d.json e.json._COPYING_ f:g.gz .h.crc 1/2/3/4/5/_SUCCESS".split()
     tree = {f"metrics/{name}": name for name in names} | {"_top": "", ".git/x": "x"}
     write_files(store.raw.folder.path, tree)
     (store.raw.folder / "metrics").write_text("with-checksum.json", "{}")

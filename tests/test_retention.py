@@ -78,7 +78,8 @@ def test_a_large_commit_is_not_rewritten_for_a_few_small_ones(spark, store, monk
 
 
 def test_scores_stay_exact_through_compaction_and_expiry(spark, store):
-    rows = [sample(minute=-DAY, cpu="10.01"), sample("gone", -1), sample(minute=30), sample(minute=-5), sample("late", -9)]
+    times = [("alpha", -DAY), ("gone", -1), ("alpha", 30), ("alpha", -5), ("late", -9)]
+    rows = [sample(name, minute, cpu=f"10.0{place}") for place, (name, minute) in enumerate(times)]
     store.incidents.append(incidents(spark, incident(minute=-DAY)))
 
     def add(number):
