@@ -35,6 +35,8 @@ PADDING_WORDS = 50
 STEPS, RATE = 400, 0.2
 # The price of a unit of weight, relative to the risk of finding nothing toxic. It keeps the list of cues short.
 LASSO = 3e-4
+# The log odds of a text without any cue are at most this, however high the prior.
+HIGHEST_BIAS = -0.5
 
 
 class ToxicityModel(NamedTuple):
@@ -86,16 +88,16 @@ def train_toxicity(
     features = map_texts(sample, describe, "text int, cue int, value float").toArrow()
     features = [column.to_numpy() for column in features.sort_by([("text", "ascending"), ("cue", "ascending")])]
     is_toxic, is_unlabelled = np.isin(ids, toxic_ids), np.isin(ids, any_ids)
-    *weights, bias = fit_positive_unlabelled(*features, len(cues), is_toxic, is_unlabelled, prior)
+    weights, bias = fit_positive_unlabelled(*features, len(cues), is_toxic, is_unlabelled, prior)
     used = np.flatnonzero(weights)
-    return ToxicityModel(cues.take(used), np.array(weights)[used], bias)
+    return ToxicityModel(cues.take(used), weights[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from the threshold on.
 
-    A null or empty text has no cue and thus the lowest score; long texts are read whole. Ids are only
-    passed on, so they may repeat or be null. An empty table gives no rows. Other columns are ignored.
+    A null or empty text has no cue and thus the lowest score, below 0.5; long texts are read whole. Ids are
+    only passed on, so they may repeat or be null. An empty table gives no rows. Other columns are ignored.
     """
     scored = map_texts(
         texts_of(docs), lambda batch: [batch["doc_id"], model.probabilities(batch["text"])], "doc_id long, score double"
@@ -133,18 +135,21 @@ def fit_positive_unlabelled(
     is_toxic: np.ndarray,
     is_unlabelled: np.ndarray,
     prior: float,
-) -> np.ndarray:
-    """The weights, and last the bias, that minimise the non-negative risk under the sigmoid loss."""
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias that minimise the non-negative risk under the sigmoid loss."""
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        toxicity = sigmoid(np.bincount(text, values * weights[cue], len(is_toxic)) + weights[-1])
+        toxicity = sigmoid(np.bincount(text, values * weights[cue], len(is_toxic)) - weights[-1])
         clean_risk = (as_clean * toxicity).sum()
         pull = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * toxicity * (1 - toxicity)
-        return np.append(np.bincount(cue, values * pull[text], cues) + LASSO * prior, pull.sum())
+        return np.append(np.bincount(cue, values * pull[text], cues) + LASSO * prior, -pull.sum())
 
-    return descend(gradient, np.zeros(cues + 1), STEPS, RATE, lowest=np.append(np.zeros(cues), -np.inf))
+    # The last weight is the hurdle that cues must clear: the bias, negated.
+    lowest = np.append(np.zeros(cues), -HIGHEST_BIAS)
+    fitted = descend(gradient, lowest, STEPS, RATE, lowest)
+    return fitted[:-1], -fitted[-1]
 
 
 def _spellings(words: pa.Array) -> Iterator[pa.Array]:

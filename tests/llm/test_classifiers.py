@@ -87,8 +87,8 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark):
 def test_memorising_the_examples_cannot_drive_the_estimated_risk_below_zero():
     examples = np.arange(20)
     is_toxic = np.arange(220) < 20
-    *weights, bias = toxicity.fit_positive_unlabelled(examples, examples, np.ones(20), 20, is_toxic, ~is_toxic, 0.3)
-    assert sigmoid(bias) - 0.3 * sigmoid(np.array(weights) + bias).mean() > -0.01
+    weights, bias = toxicity.fit_positive_unlabelled(examples, examples, np.ones(20), 20, is_toxic, ~is_toxic, 0.3)
+    assert sigmoid(bias) - 0.3 * sigmoid(weights + bias).mean() > -0.01
 
 
 def test_without_confirmed_examples_nothing_is_toxic(spark, awkward):
