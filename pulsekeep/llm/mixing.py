@@ -1,4 +1,8 @@
-"""Mix sources to target weights, by repeating the documents of some and thinning out others."""
+"""Mix sources to target weights, by repeating the documents of some and thinning out others.
+
+Each source gets a repetition *rate*. A document appears ``floor(rate)`` times, and once more with the
+probability of the rate's fraction, decided by a hash of its id and a seed.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -13,57 +17,78 @@ from pulsekeep.runtime import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+SEEDS = range(16)
+
 
-def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: int = 3, seeds: Sequence[int] = SEEDS
+) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, unchanged, each as often as :func:`with_copies` draws it.
 
     See :func:`plan_mix` for the arguments. A null source is a source like any other, and a null or
     empty text has size 0 but is repeated like its neighbours. Repeated rows each count and are each
     repeated. An empty table stays empty. Other columns may have any names.
     """
-    plan = plan_mix(document_sizes(docs), weights, share, max_rate)
-    drawn = with_copies(wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source")), plan, seed)
+    plan = plan_mix(document_sizes(docs), weights, share, max_rate, seeds)
+    drawn = with_copies(wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source")), plan)
     return unwrapped(drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words."""
+    """A table of ``doc_id``, ``source`` and ``size``, the number of words in the whole text."""
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0))
-    return docs.select("doc_id", F.col("source").cast("string"), words.cast("long").alias("size"))
+    return materialize(docs.select("doc_id", F.col("source").cast("string"), words.cast("long").alias("size")))
 
 
-def plan_mix(sizes: DataFrame, weights: Weights, share: float = 1.0, max_rate: int = 3) -> DataFrame:
-    """One row per ``source`` with its ``source_size``, ``weight``, ``target`` size and repetition ``rate``.
+def plan_mix(
+    sizes: DataFrame, weights: Weights, share: float = 1.0, max_rate: int = 3, seeds: Sequence[int] = SEEDS
+) -> DataFrame:
+    """A table of each ``source`` with its ``source_size``, ``weight``, ``target`` size, ``rate`` and ``seed``.
 
     The sources divide ``share`` times the size of the corpus by weight. No target exceeds ``max_rate``
     times the size of its source; the excess goes to the others, again by weight.
 
     ``weights`` either names the sources, and the others weigh nothing, or is a list that repeats over
     the sources in code point order, null last. The sources stay in a table, so there may be any number.
+
+    By chance alone, a source of few documents can miss its target by half. Each source therefore takes
+    the one of ``seeds`` whose draw comes closest, the lowest on a tie. Give one seed to take any draw.
     """
     sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources = materialize(_weighted(sources, weights))
     size = F.col("source_size")
     offered = F.col("weight") * _size_per_weight(sources, share, max_rate)
     target = F.least(offered, size * float(max_rate))
-    return sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, size), F.lit(0.0))})
+    rates = sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, size), F.lit(0.0))})
+
+    def miss(seed: Column) -> Column:
+        return F.struct(F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")), seed.alias("seed"))
+
+    closest = F.array_min(F.array(*[miss(F.lit(seed).cast("long")) for seed in seeds]))["seed"]
+    return materialize(_with_source(sizes, rates).groupBy(*rates.columns).agg(closest.alias("seed")))
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Add the ``source_size``, ``target`` and ``rate`` of each row's source, and its number of ``copies``.
+def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the columns of each row's source in the plan, and the row's number of ``copies``.
 
-    That is the whole part of the rate, and one more with the probability of its fraction. The draw is
-    a hash of the seed and ``doc_id``, so reruns agree, and so do rows whose ids are equal or null.
-    A source that the plan lacks gets no copies. Columns with the added names are replaced.
+    Only the plan and ``doc_id`` decide, so reruns agree, and so do rows of one source whose ids are
+    equal or null. A source that the plan lacks gets no copies. Columns with the added names are replaced.
     """
+    return _with_source(docs, plan).withColumn("copies", F.coalesce(_copies(F.col("seed")), F.lit(0)))
+
+
+def _copies(seed: Column) -> Column:
+    whole = F.floor("rate")
+    has_extra = uniform(seed, F.col("doc_id").cast("long")) < F.col("rate") - whole
+    return (whole + has_extra.cast("int")).cast("int")
+
+
+def _with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
     # A digest keeps the rows of the lookup small, however long a source's name is.
-    source = F.sha2(F.col("source").cast("string"), 256)
-    rates = plan.select(source.alias("source"), "source_size", "target", "rate")
-    rows = look_up(wrapped(docs, id=F.col("doc_id").cast("long"), source=source), rates, ["source"], "left")
-    rate = F.coalesce("rate", F.lit(0.0))
-    has_extra = uniform(F.lit(seed), "id") < rate - F.floor(rate)
-    copies = (F.floor(rate) + has_extra.cast("int")).cast("int")
-    return unwrapped(rows, source_size=F.col("source_size"), target=F.col("target"), rate=rate, copies=copies)
+    digest = F.sha2(F.col("source").cast("string"), 256)
+    rows = wrapped(docs, id=F.col("doc_id").cast("long"), source=digest)
+    found = look_up(rows, sources.withColumn("source", digest), ["source"], "left")
+    return unwrapped(found, **{name: F.col(name) for name in sources.columns if name != "source"})
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

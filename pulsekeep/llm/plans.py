@@ -14,7 +14,6 @@ from pulsekeep.llm.lattice import Vocabulary
 from pulsekeep.llm.near_dedup import find_near_copies
 from pulsekeep.llm.sharding import shuffle_into_shards
 from pulsekeep.llm.tokens import tokenizer_file
-from pulsekeep.runtime import materialize
 
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -107,7 +106,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside the size and target of its source."""
-    sizes = materialize(mixing.document_sizes(read_documents(spark, data_dir)))
+    sizes = mixing.document_sizes(read_documents(spark, data_dir))
     drawn = mixing.with_copies(sizes, mixing.plan_mix(sizes, SOURCE_WEIGHTS, share=1.0, max_rate=MAX_REPEATS))
     taken = F.col("size") * F.col("copies")
     return drawn.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")

@@ -34,7 +34,7 @@ def test_the_excess_of_full_sources_goes_to_the_others_by_weight(spark, weights,
 def test_many_sources_and_a_hot_one_get_their_weights_and_come_near_their_targets(spark):
     rows = [(n, "hot" if n % 3 == 0 else f"s{n % 100:03d}", 1) for n in range(30_000)]
     sizes = frame(spark, rows, SIZES)
-    plan = plan_mix(sizes, (40, 2, 1, 1, 1, 1, 1, 1, 1, 1), share=1.2)
+    plan = plan_mix(sizes, (40, 2, 1, 1, 1, 1, 1, 1, 1, 1), share=1.2, seeds=[7])
     assert [row.weight for row in sorted(plan.collect())] == [40, 2, *[1] * 8] * 10 + [40]
     drawn = with_copies(sizes, plan).toPandas()
     assert ((drawn.copies - drawn.rate).abs() < 1).all() and drawn.copies.max() == 3
@@ -42,6 +42,14 @@ def test_many_sources_and_a_hot_one_get_their_weights_and_come_near_their_target
     assert hot.copies.sum() == pytest.approx(hot.target.iloc[0], rel=0.03) and hot.copies.nunique() == 2
 
 
+def test_a_small_source_takes_the_seed_whose_draw_comes_closest(spark):
+    sizes = frame(spark, [(n, "few", n * n) for n in range(1, 21)], SIZES).coalesce(1)
+    plan = plan_mix(sizes, [1], share=0.4, seeds=range(5))
+    draws = [with_copies(sizes, plan.withColumn("seed", F.lit(seed).cast("long"))).collect() for seed in range(5)]
+    misses = [abs(sum(row.size * row.copies for row in rows) - 0.4 * 2870) for rows in draws]
+    assert plan.first().seed == misses.index(min(misses)) and len(set(misses)) == 5
+
+
 def test_the_mix_repeats_awkward_rows_unchanged_and_reruns_agree(awkward):
     mixed = mix_sources(awkward, (5, 2, 1))
     assert mixed.columns == awkward.columns
