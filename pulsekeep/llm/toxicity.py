@@ -7,9 +7,14 @@ below zero is a sign of overfitting, and training then steps back.
 The classifier is linear in *cues*: words and word stems. A cue can only raise the score, so harmless
 text cannot vouch for abuse, and the model can be read as a weighted word list.
 
-See Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled learning with non-negative risk estimator", 2017.
+All unlabelled texts take part. They are dealt into random shards, a task fits one classifier to each
+shard and the confirmed examples, and the weights are averaged.
+
+See Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled learning with non-negative risk estimator",
+2017, and Mordelet and Vert, "A bagging SVM to learn from positive and unlabeled examples", 2014.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,19 +24,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.arrays import places_in, stretches
+from pulsekeep.llm.arrays import as_lists, places_in, stretches
 from pulsekeep.llm.fitting import descend, sample_ids, sampled_texts, sigmoid
 from pulsekeep.llm.frames import SLICE_BYTES, map_texts, readable_text, texts_of
 from pulsekeep.llm.words import Words, letter_words
-from pulsekeep.runtime import materialize
+from pulsekeep.runtime import materialize, shuffle_partitions
 
 # The lengths of stems. A stem is written with a star after it.
 STEM_LETTERS = (3, 4, 5, 6, 7)
 # A cue must occur in this many toxic examples, and be this much more frequent there than in general.
 MIN_CUE_TEXTS, MIN_CUE_LIFT = 2, 2.0
-# Counts of cues are divided by the root of a text's words plus this many, so that one word means little.
-PADDING_WORDS = 50
-
+# For each cue of the model, this many of the commonest words and stems of the examples are considered.
+CANDIDATES_PER_CUE = 64
+# A longer word can be a cue only through its stems.
+MAX_CUE_BYTES = 64
+# A cue counts half in a text of this many words, and repeating it beyond this value adds nothing.
+PASSAGE_WORDS, HIGHEST_VALUE = 500, 2.0
+
+# Unlabelled texts in a shard, on average at most.
+SHARD_TEXTS = 25_000
 STEPS, RATE = 400, 0.2
 # The price of a unit of weight, relative to the risk of finding nothing toxic. It keeps the list of cues short.
 LASSO = 3e-4
@@ -57,40 +68,38 @@ def toxic_share(labels: DataFrame) -> float:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_confirmed: int = 5000,
-    max_unlabelled: int = 20_000,
-    max_cues: int = 2048,
+    docs: DataFrame, confirmed: DataFrame, prior: float, max_confirmed: int = 5000, cues: int = 2048
 ) -> ToxicityModel:
-    """Fit on samples of at most ``max_confirmed`` toxic documents and ``max_unlabelled`` of all ``docs``.
+    """Fit the weights of so many ``cues`` to all ``docs`` and a sample of at most ``max_confirmed`` toxic ones.
 
     ``confirmed`` has the ``doc_id`` of toxic documents. Ids that are null or not in ``docs`` are skipped,
     and repeated ones count once. Without toxic examples, no text is found toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
-    present = docs.select("doc_id")
-    toxic_ids = sample_ids(confirmed.select("doc_id").join(present, "doc_id", "left_semi"), max_confirmed)[0]
-    any_ids = sample_ids(present, max_unlabelled)[0]
+    toxic_ids = sample_ids(confirmed.select("doc_id").join(docs.select("doc_id"), "doc_id", "semi"), max_confirmed)[0]
     if not len(toxic_ids) or not prior:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
 
-    ids = np.union1d(toxic_ids, any_ids)
-    sample = materialize(sampled_texts(docs, ids))
-    cues = _candidate_cues(sample, toxic_ids, any_ids, max_cues)
+    toxic, unlabelled, total = materialize(sampled_texts(docs, toxic_ids)), texts_of(docs), docs.count()
+    chosen = _telling_cues(toxic, unlabelled, len(toxic_ids), total, cues)
+    examples = _described(toxic, chosen).toArrow().sort_by("key")
 
-    def describe(batch: pa.RecordBatch) -> list:
-        text, cue, values = cue_features(batch["text"], cues)
-        return [np.searchsorted(ids, batch["doc_id"].to_numpy())[text], cue, values.astype(np.float32)]
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        texts = pa.concat_tables([examples, shard.drop_columns("shard").sort_by("key").cast(examples.schema)])
+        features = pc.list_parent_indices(texts["cues"]), *map(pc.list_flatten, texts.select(["cues", "values"]))
+        is_toxic = np.arange(len(texts)) < len(examples)
+        weights, bias = fit_positive_unlabelled(*map(np.asarray, features), len(chosen), is_toxic, ~is_toxic, prior)
+        return pa.table({"place": np.arange(len(chosen) + 1), "weight": np.append(weights, bias)})
 
-    features = map_texts(sample, describe, "text int, cue int, value float").toArrow()
-    features = [column.to_numpy() for column in features.sort_by([("text", "ascending"), ("cue", "ascending")])]
-    is_toxic, is_unlabelled = np.isin(ids, toxic_ids), np.isin(ids, any_ids)
-    weights, bias = fit_positive_unlabelled(*features, len(cues), is_toxic, is_unlabelled, prior)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(cues.take(used), weights[used], bias)
+    shards = math.ceil(total / SHARD_TEXTS)
+    dealt = _described(unlabelled, chosen).withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
+    # A set number of tasks, since the few bytes of a shard say nothing about the work in it.
+    dealt = dealt.repartitionById(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
+    fitted = dealt.groupBy("shard").applyInArrow(fit_shard, "place long, weight double")
+    averages = fitted.groupBy("place").avg("weight").toArrow().sort_by("place")[1].to_numpy()
+    used = np.flatnonzero(averages[:-1])
+    return ToxicityModel(chosen.take(used), averages[used], averages[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -119,12 +128,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def cue_features(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the cue and the value of every feature that is not zero."""
-    words, found = letter_words(texts), []
-    for spellings in _spellings(words.distinct):
-        found.append(_tally(words, places_in(spellings, cues), cues))
+    """The text, the cue and the value of every feature that is not zero.
+
+    The value is a cue's count in a short text and its density in a long one, so that weak cues cannot
+    add up to condemn a text by its sheer length.
+    """
+    words = letter_words(texts)
+    found = [_tally(words, places_in(spellings, cues), cues) for spellings in _spellings(words.distinct)]
     text, cue, counts = map(np.concatenate, zip(*found))
-    return text, cue, counts * np.sqrt(PADDING_WORDS / (words.lengths + PADDING_WORDS))[text]
+    return text, cue, np.minimum(counts / (1 + words.lengths[text] / PASSAGE_WORDS), HIGHEST_VALUE)
 
 
 def fit_positive_unlabelled(
@@ -136,7 +148,10 @@ def fit_positive_unlabelled(
     is_unlabelled: np.ndarray,
     prior: float,
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise the non-negative risk under the sigmoid loss."""
+    """The weights and the bias that minimise the non-negative risk under the sigmoid loss.
+
+    With mean scores ``t`` on toxic and ``u`` on unlabelled texts, it is ``prior * (1 - t) + max(0, u - prior * t)``.
+    """
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
 
@@ -168,20 +183,41 @@ def _tally(words: Words, cue_of_word: np.ndarray, cues: pa.Array) -> tuple[np.nd
     return as_cues.tally(np.arange(len(words.lengths)))
 
 
-def _candidate_cues(sample: DataFrame, toxic_ids: np.ndarray, any_ids: np.ndarray, limit: int) -> pa.Array:
-    """The words and stems that are most clearly more frequent in toxic texts than in texts at large."""
+def _described(texts: DataFrame, cues: pa.Array) -> DataFrame:
+    """Each text as a random ``key``, and the numbers of its ``cues`` with their ``values``."""
+
+    def describe(batch: pa.RecordBatch) -> list:
+        text, cue, values = cue_features(batch["text"], cues)
+        order, lengths = np.argsort(text, kind="stable"), np.bincount(text, minlength=len(batch))
+        return [batch["key"], as_lists(cue[order], lengths), as_lists(values[order], lengths)]
+
+    keyed = texts.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    return map_texts(keyed, describe, "key long, cues array<long>, values array<double>")
+
+
+def _telling_cues(toxic: DataFrame, unlabelled: DataFrame, examples: int, total: int, limit: int) -> pa.Array:
+    """The words and stems that are most clearly more frequent in the toxic ``examples`` than in all texts."""
 
-    def count_texts(batch: pa.RecordBatch) -> list:
+    def count_spellings(batch: pa.RecordBatch) -> list:
         words, found = letter_words(batch["text"]), []
-        sides = [np.isin(batch["doc_id"].to_numpy(), ids) for ids in (toxic_ids, any_ids)]
         for spellings in map(pc.dictionary_encode, _spellings(words.distinct)):
-            text, cue, _ = _tally(words, spellings.indices.fill_null(-1).to_numpy(), spellings.dictionary)
-            counts = [np.bincount(cue, is_in_side[text], len(spellings.dictionary)) for is_in_side in sides]
-            found.append([spellings.dictionary, *map(pa.array, counts)])
+            _, cue, _ = _tally(words, spellings.indices.fill_null(-1).to_numpy(), spellings.dictionary)
+            found.append([spellings.dictionary, pa.array(np.bincount(cue, minlength=len(spellings.dictionary)))])
         return [pa.concat_arrays(column) for column in zip(*found)]
 
-    counts = map_texts(sample, count_texts, "cue string, toxic double, unlabelled double")
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    lift = F.col("toxic") / len(toxic_ids) / ((F.col("unlabelled") + 1) / (len(any_ids) + 1))
-    telling = counts.where((F.col("toxic") >= MIN_CUE_TEXTS) & (lift >= MIN_CUE_LIFT))
-    return telling.orderBy(F.desc(F.col("toxic") * F.log(lift)), "cue").limit(limit).toArrow()["cue"].combine_chunks()
+    counts = map_texts(toxic, count_spellings, "cue string, texts long")
+    counts = counts.where(F.octet_length("cue") <= MAX_CUE_BYTES).groupBy("cue").agg(F.sum("texts").alias("texts"))
+    commonest = counts.where(F.col("texts") >= MIN_CUE_TEXTS).orderBy(F.desc("texts"), "cue")
+    candidates, in_toxic = (column.combine_chunks() for column in commonest.limit(CANDIDATES_PER_CUE * limit).toArrow())
+
+    def count_candidates(batch: pa.RecordBatch) -> list:
+        words, texts = letter_words(batch["text"]), np.zeros(len(candidates), np.int64)
+        for spellings in _spellings(words.distinct):
+            np.add.at(texts, _tally(words, places_in(spellings, candidates), candidates)[1], 1)
+        return [np.flatnonzero(texts), texts[texts > 0]]
+
+    found = map_texts(unlabelled, count_candidates, "cue int, texts long").groupBy("cue").sum("texts").toArrow()
+    in_all = np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(candidates))
+    lift = in_toxic.to_numpy() / examples / ((in_all + 1) / (total + 1))
+    ranking = np.argsort(-in_toxic.to_numpy() * np.log(lift), kind="stable")
+    return candidates.take(ranking[lift[ranking] >= MIN_CUE_LIFT][:limit])

@@ -68,7 +68,9 @@ def test_the_cut_keeps_equal_strengths_together(spark, quantile, failing):
     assert all(0 <= row.score <= 1 for row in verdicts)
 
 
-def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark):
+@pytest.mark.parametrize("shard_texts", [toxicity.SHARD_TEXTS, 250])
+def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark, monkeypatch, shard_texts):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", shard_texts)
     rows = [(seed, prose(seed) if seed % 5 else insulting(seed), None, None) for seed in range(100, 900)]
     confirmed = frame(spark, [(seed,) for seed in [*range(100, 700, 15), 100, None, 404_404]], "doc_id long")
     model = toxicity.train_toxicity(documents(spark, rows[:600] + AWKWARD).coalesce(2), confirmed, prior=0.2)
