@@ -7,10 +7,12 @@ of queries in one task. Nothing is broadcast, so both sides may be of any size.
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import expand, list_lengths
@@ -18,7 +20,7 @@ from pulsekeep.llm.bit_slices import Block, search_block, slice_block
 from pulsekeep.llm.frames import arrow_schema
 from pulsekeep.runtime import materialize
 
-INDEX_COLUMNS = "ids array<long>, lowest array<long>, depth int, slices binary"
+INDEX_COLUMNS = "turn long, ids array<long>, lowest array<long>, depth int, slices binary"
 HIT_COLUMNS = "query_id long, vec_id long, score long"
 
 # Components in a block of the index and in a group of queries, and blocks in a group.
@@ -42,15 +44,20 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
-    """The index of quantised vectors, one row per block. Write it to a table to keep it."""
+    """The index of quantised vectors, one row per block. Write it to a table to keep it.
+
+    Blocks are dealt to groups by their ``turn``, which counts on from the number of the task that made them.
+    """
     schema = arrow_schema(INDEX_COLUMNS)
 
     def slice_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = count(TaskContext.get().partitionId())
         for batch in batches:
             step = max(BLOCK_VALUES // list_lengths(batch["vector"]).max(initial=1), 1)
             for rows in (batch.slice(first, step) for first in range(0, len(batch), step)):
                 ids, lowest, slices = slice_block(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
-                yield pa.record_batch([[ids], [lowest], [slices.shape[1]], [slices.tobytes()]], schema=schema)
+                block = next(turns), ids, lowest, slices.shape[1], slices.tobytes()
+                yield pa.record_batch([[value] for value in block], schema=schema)
 
     return materialize(vectors.select("vec_id", "vector").mapInArrow(slice_blocks, INDEX_COLUMNS))
 
@@ -67,34 +74,34 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = T
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    count, widest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    query_groups = count * (widest or 1) // QUERY_GROUP_VALUES + 1
+    asked, widest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    query_groups = asked * (widest or 1) // QUERY_GROUP_VALUES + 1
     blocks = index.count()
     block_groups = max(blocks // GROUP_BLOCKS, min(blocks, 2 * index.sparkSession.sparkContext.defaultParallelism), 1)
 
-    def dealt(rows: DataFrame, block_group: Column, query_group: Column):
-        # An explicit number of tasks, since the few bytes of a group say nothing about the work in it.
+    def dealt(rows: DataFrame, block_group: Column, query_group: Column) -> GroupedData:
         keyed = rows.select("*", block_group.alias("block_group"), query_group.alias("query_group"))
-        tasks = min(2 * block_groups * query_groups, MAX_TASKS)
-        return keyed.repartition(tasks, "block_group", "query_group").groupBy("block_group", "query_group")
+        keyed = keyed.withColumn("meeting", F.col("block_group") * query_groups + F.col("query_group"))
+        # Each meeting gets a task of its own, since its few bytes say nothing about the work in it.
+        return keyed.repartitionById(min(block_groups * query_groups, MAX_TASKS), "meeting").groupBy("meeting")
 
-    def search_group(blocks: pa.Table, asked: pa.Table) -> pa.Table:
+    def search_group(own_blocks: pa.Table, own_queries: pa.Table) -> pa.Table:
         best = np.zeros((0, 3), np.int64)
-        if len(asked):
-            query_ids, weights = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
-            for block in _blocks(blocks):
+        if len(own_queries):
+            query_ids, weights = own_queries["vec_id"].to_numpy(), _matrix(own_queries["vector"].combine_chunks())
+            for block in _blocks(own_blocks):
                 best = _best(np.concatenate([best, search_block(block, query_ids, weights, k, skip_own)]), k)
         return pa.table(list(best.T), names=["query_id", "vec_id", "score"])
 
-    index_side = dealt(index, _one_of(block_groups, "ids"), _each_of(query_groups))
-    query_side = dealt(queries, _each_of(block_groups), _one_of(query_groups, "vec_id"))
+    index_side = dealt(index, _one_of(block_groups, F.col("turn")), _each_of(query_groups))
+    query_side = dealt(queries, _each_of(block_groups), _one_of(query_groups, F.xxhash64("vec_id")))
     hits = index_side.cogroup(query_side).applyInArrow(search_group, HIT_COLUMNS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _one_of(groups: int, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")
+def _one_of(groups: int, number: Column) -> Column:
+    return F.pmod(number, F.lit(groups)).cast("int")
 
 
 def _each_of(groups: int) -> Column:
