@@ -22,6 +22,7 @@ from pulsekeep.cli.options import (
     moment,
 )
 from pulsekeep.functions.json_text import unwrapped
+from pulsekeep.functions.times import as_utc
 from pulsekeep.jobs import archive, curated, dashboard, health, recovery, retention, storage
 from pulsekeep.jobs import ingest as intake
 from pulsekeep.operators.batches import as_requests
@@ -29,6 +30,7 @@ from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.schemas import KINDS, SERVICES, SUMMARY_TABLE, Kind
 from pulsekeep.sources import landing
 from pulsekeep.sources.dataset import Dataset
+from pulsekeep.sources.event_table import History
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.jdbc import JdbcTable
 from pulsekeep.sources.raw_zone import RawZone
@@ -130,8 +132,8 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
 def backfill_snapshots(spark: SparkSession, arguments: Namespace) -> None:
     """Write the end-of-day health snapshots of a past period."""
     store = Store(spark, arguments.store)
-    events = store.metrics.read(), store.incidents.read()
-    health.backfill_health_snapshots(store, *events, arguments.first_date, arguments.last_date)
+    samples, period = _complete_since(store, arguments.first_date), (arguments.first_date, arguments.last_date)
+    health.backfill_health_snapshots(store, samples.rows, store.incidents.read(), *period, samples.expired)
 
 
 @command(STORE)
@@ -147,7 +149,8 @@ def curate(spark: SparkSession, arguments: Namespace) -> None:
     """Publish daily health, the hourly rollup and the latency sketches for a range of dates."""
     store = Store(spark, arguments.store)
     in_range = F.col(DATE_COLUMN).between(arguments.first_date, arguments.last_date)
-    metrics, incidents = (table.read_with_origin().where(in_range) for table in (store.metrics, store.incidents))
+    metrics = _complete_since(store, arguments.first_date).rows.where(in_range)
+    incidents = store.incidents.read_with_origin().where(in_range)
     curated.publish_daily_health(store, metrics, incidents)
     curated.publish_hourly_rollup(store, metrics)
     curated.publish_latency_sketches(store, metrics)
@@ -215,6 +218,14 @@ def expire(spark: SparkSession, arguments: Namespace) -> None:
     deliver(retention.retention_report(store), arguments)
 
 
+def _complete_since(store: Store, first_date: date) -> History:
+    """The samples, provided that none from this date on has expired."""
+    samples = store.metrics.history()
+    if as_utc(first_date) < samples.cutoff:
+        raise SystemExit(f"the samples before {samples.cutoff} have expired; begin with a later date")
+    return samples
+
+
 def _landed(spark: SparkSession, arguments: Namespace) -> dict[Kind, DataFrame]:
     folders = {kind: getattr(arguments, kind.name) for kind in KINDS}
     return {kind: landing.read_payloads(spark, folder) for kind, folder in folders.items() if folder}

@@ -56,13 +56,19 @@ def payloads_to_health(store: Store, payloads: Mapping[Kind, DataFrame], batch:
 
 
 def backfill_health_snapshots(
-    store: Store, metrics: DataFrame, incidents: DataFrame, first_date: date, last_date: date
+    store: Store,
+    metrics: DataFrame,
+    incidents: DataFrame,
+    first_date: date,
+    last_date: date,
+    expired: DataFrame | None = None,
 ) -> DataFrame:
     """Write the snapshot of the end of each date of a period, and return the rows of all of them.
 
     A snapshot's clock is the midnight after its date. Snapshots of other times stay as they are.
+    ``expired`` has the totals of samples, none later than the first date, that are no longer in ``metrics``.
     """
-    staged = materialize(end_of_day_health(metrics, incidents, first_date, last_date), "as_of_date")
+    staged = materialize(end_of_day_health(metrics, incidents, first_date, last_date, expired), "as_of_date")
 
     def write(day: date) -> Snapshot:
         return store.snapshots.write(staged.where(F.col("as_of_date") == day), as_utc(day + timedelta(days=1)))

@@ -121,18 +121,22 @@ def daily_service_health(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
     return scored(event_totals(*dated, ["event_date", "service_name"])).select("event_date", *HEALTH_COLUMNS)
 
 
-def end_of_day_health(metrics: DataFrame, incidents: DataFrame, first_date: date, last_date: date) -> DataFrame:
+def end_of_day_health(
+    metrics: DataFrame, incidents: DataFrame, first_date: date, last_date: date, expired: DataFrame | None = None
+) -> DataFrame:
     """For each ``as_of_date`` of a period, the health and ``metric_count`` over all rows up to its end.
 
-    The tables are read once. Older rows count towards the first date, the daily totals are added up
-    along each service's dates, and each sum stands until the service's next date with events.
+    The tables are read once. Older rows, and the totals of ``expired`` ones, count towards the first
+    date. The daily totals are added up along each service's dates, and each sum stands until the
+    service's next date with events.
     """
     event_date = F.col("event_time").cast("date")
     dated = [
         rows.where(event_date <= last_date).withColumn("since", F.greatest(event_date, F.lit(first_date)))
         for rows in (metrics, incidents)
     ]
-    daily = event_totals(*dated, ["service_name", "since"]).drop("max_response_time_ms")
+    keys, earlier = ["service_name", "since"], expired and expired.withColumn("since", F.lit(first_date))
+    daily = add_totals(earlier, event_totals(*dated, keys), keys).drop("max_response_time_ms")
     dates = Window.partitionBy("service_name").orderBy("since")
     until = F.coalesce(F.date_sub(F.lead("since").over(dates), 1), F.lit(last_date))
     sums = {name: F.sum(name).over(dates) for name in daily.columns if name not in ("service_name", "since")}

@@ -22,12 +22,14 @@ _ORIGIN = [PAYLOAD_SCHEMA["seq"], PAYLOAD_SCHEMA["ingested_at"], StructField(DAT
 class History(NamedTuple):
     """One consistent view of a table up to the commit numbered ``position``.
 
-    ``expired`` is what was kept of the expired rows, if any, and none of those came after commit ``expired_until``.
+    ``expired`` is what was kept of the expired rows, if any. All of those were older than ``cutoff``,
+    and none came after the commit numbered ``expired_until``.
     """
 
     position: int
     rows: DataFrame
     expired: DataFrame | None
+    cutoff: datetime
     expired_until: int
 
 
@@ -75,7 +77,8 @@ class EventTable(AppendTable):
         if wanted and wanted[0].first <= after:
             rows = rows.where(F.col(COMMIT_COLUMN) > after)
         expired = self.expired.read_as_of(expiry) if expiry else None
-        return History(commits[-1].last if commits else 0, rows, expired, note.get("expired_until", 0))
+        cutoff = max((datetime.fromisoformat(text) for _, text in note.get("cutoffs", [])), default=datetime.min)
+        return History(commits[-1].last if commits else 0, rows, expired, cutoff, note.get("expired_until", 0))
 
     def expire(self, cutoff: datetime, condense: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
         """Take out the rows stored so far whose ``event_time`` is before the cutoff.

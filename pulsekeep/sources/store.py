@@ -82,10 +82,7 @@ class Store:
         return [*(table for table in vars(self).values() if isinstance(table, Table)), *quarantines]
 
     def superseded(self) -> list[Folder]:
-        """The folders whose data has been replaced, for a retention policy to clear when readers are done.
-
-        Until its table is compacted, the marker file in such a folder is all that remembers its batch.
-        """
+        """The folders that are no longer needed, for a retention policy to clear when readers are done."""
         archives = [folder for kind in EVENT_KINDS for folder in self.raw.commits(kind).replaced()]
         tables = [folder for table in self.datasets() for folder in table.superseded()]
         return tables + archives + self.dashboard.folders()[:-1]

@@ -167,7 +167,9 @@ class ReplacedTable(Table):
         return self._scan([latest.folder] if latest else []).drop(COMMIT_COLUMN)
 
     def superseded(self) -> list[Folder]:
-        return super().superseded() + self.commits.folders()[:-1]
+        """A commit that is all that remembers a batch is left out until compaction has taken that over."""
+        earlier = self.commits.finished()[:-1]
+        return super().superseded() + [commit.folder for commit in earlier if not (commit.batch or commit.is_fold)]
 
     def _worth_folding(self) -> list[Commit]:
         commits = self.commits.finished()

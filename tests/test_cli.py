@@ -93,6 +93,10 @@ def test_from_requests_to_reports(spark, cli, store, landed, tmp_path):
     assert "|alpha       |6            |0 " in cli(f"expire {at_store} --cutoff 2026-03-30")
     assert "scored 1 services" in cli(f"score {at_store}")
     assert "|alpha" in cli(f"run service_health --data {store.root.path}")
+    cli(f"backfill-snapshots {at_store} --first-date 2026-03-30 --last-date 2026-03-30")
+    assert store.snapshots.read().where("calculated_at LIKE '2026-03-31%'").first().total_requests == 6000
+    with pytest.raises(SystemExit, match="have expired"):
+        cli(f"curate {at_store} --first-date 2026-03-29 --last-date 2026-03-29")
 
 
 def test_no_date_is_assumed_and_intermediate_tables_stay_only_on_request(spark, cli, empty_data):

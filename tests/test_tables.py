@@ -86,6 +86,7 @@ def test_compaction_keeps_the_rows_batches_and_note_of_replaced_and_daily_tables
         rows = frame(spark, [(day, version) for day in days], "event_date date, version int")
         whole.replace(rows, f"v{version}", note={"version": version})
         daily.replace_dates(rows, f"v{version}", [WEDNESDAY], note={"version": version})
+    assert whole.superseded() == []
     for table in (whole, daily):
         before = sorted_rows(table.read())
         assert len(table.compact()) == 2
