@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from pulsekeep.llm import plans
+from pulsekeep.llm.__main__ import main
 from pulsekeep.llm.corpus import read_table
 from pulsekeep.runtime import materialize
 from tests.compare import assert_same_rows, sorted_rows
@@ -143,3 +144,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, corpus)
     assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == ids[4]
+
+
+def test_the_command_line_writes_the_result_of_a_plan(spark, awkward_corpus, tmp_path):
+    main(["shard_places", "--data", awkward_corpus, "--output", str(tmp_path / "places")])
+    assert spark.read.parquet(str(tmp_path / "places")).count() == len(AWKWARD)
