@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
-of the corpus. All but the last return rows of ``docs`` with their columns unchanged. An empty table
-stays empty throughout, and a null text counts as empty.
+of the corpus. All but the last return rows of ``docs`` with their columns unchanged, extra ones of any
+name included; the last ignores extra columns.
+
+In every stage an empty table stays empty, a null text counts as empty, and a long text is read whole.
+A row whose id, language or source is null takes part like any other, but of a group of copies a row
+with a null id stays only if no other has an id. Repeated rows are copies of each other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
