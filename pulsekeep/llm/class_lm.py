@@ -48,12 +48,13 @@ class Lexicon(NamedTuple):
     def items(self) -> int:
         return 1 + self.single_words + self.endings
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The item of each word, and its count if it is common, or else 0."""
-        rank = places_in(words, self.words)
-        by_ending = self.single_words + ending_buckets(words, self.endings)
-        items = 1 + np.where((rank >= 0) & (rank < self.single_words), rank, by_ending)
-        return items, np.append(self.counts, 0)[rank]
+    def items_of(self, words: pa.Array) -> np.ndarray:
+        rank = places_in(words, self.words[: self.single_words])
+        return 1 + np.where(rank >= 0, rank, self.single_words + ending_buckets(words, self.endings))
+
+    def counts_of(self, words: pa.Array) -> np.ndarray:
+        """The count of each word if it is common, or else 0."""
+        return np.append(self.counts, 0)[places_in(words, self.words)]
 
 
 class ClassModel(NamedTuple):
@@ -89,11 +90,11 @@ def train_class_model(
 
     def count_bigrams(batch: pa.RecordBatch) -> list:
         words = split_words(pc.ascii_lower(batch["text"]))
-        first, second = _bigrams(words, lexicon.look_up(words.distinct)[0])
+        first, second = _bigrams(words, lexicon.items_of(words.distinct))
         return list(np.unique(first * lexicon.items + second, return_counts=True))
 
     def count_item_words(batch: pa.RecordBatch) -> list:
-        return list(np.unique(lexicon.look_up(batch["text"])[0], return_counts=True))
+        return list(np.unique(lexicon.items_of(batch["text"]), return_counts=True))
 
     bigrams = map_texts(texts, count_bigrams, "pair long, count long")
     bigrams = bigrams.groupBy("pair").agg(F.sum("count").alias("count"))
@@ -173,7 +174,7 @@ def _score_common_words(docs: DataFrame, model: ClassModel, ends: int) -> DataFr
 
     def score(batch: pa.RecordBatch) -> list:
         words = split_words(pc.ascii_lower(batch["text"]))
-        items, counts = lexicon.look_up(words.distinct)
+        items, counts = lexicon.items_of(words.distinct), lexicon.counts_of(words.distinct)
         first_tokens = words.bounds[:-1] + np.arange(len(batch))
         step_logs = np.add.reduceat(log_steps[_bigrams(words, classes[items])], first_tokens)
         count_logs = words.totals(np.log10(counts + 1).take(words.codes)) + math.log10(ends + 1)

@@ -58,8 +58,11 @@ def word_lists(texts: pa.Array) -> pa.Array:
 def split_words(texts: pa.Array) -> Words:
     """The words between ASCII white space, as they are written."""
     lists = word_lists(texts)
-    coded = lists.flatten().dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), bounds_of(list_lengths(lists)))
+    coded, bounds = lists.flatten().dictionary_encode(), bounds_of(list_lengths(lists))
+    # Splitting takes several times the size of the texts, and numpy cannot use what Arrow holds on to.
+    del lists
+    pa.default_memory_pool().release_unused()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
 
 
 def letter_words(texts: pa.Array) -> Words:

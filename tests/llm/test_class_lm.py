@@ -24,7 +24,7 @@ def tokens(text):
 
 
 def classes_of(model, words):
-    return dict(zip(words, model.clustering.classes[model.lexicon.look_up(pa.array(words))[0]].tolist()))
+    return dict(zip(words, model.clustering.classes[model.lexicon.items_of(pa.array(words))].tolist()))
 
 
 def test_each_exchange_is_the_best_move_for_its_item():
