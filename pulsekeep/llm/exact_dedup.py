@@ -25,7 +25,7 @@ GROUP_COLUMNS = "digest binary, keep_id long, copies long"
 # What one filter holds, on average: shards become more numerous as the corpus grows, not larger.
 SHARD_BYTES = 8 << 20
 # At least this many shards go to a shuffle partition, so that all get a similar share.
-SHARDS_PER_PARTITION = 8
+SHARDS_PER_PARTITION = 64
 # What an entry takes in memory besides its content.
 ENTRY_BYTES = 300
 
