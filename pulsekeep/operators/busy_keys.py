@@ -9,10 +9,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekeep.runtime import shuffle_partitions
+from pulsekeep.runtime import materialize, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 PROBES_PER_SLICE = 32
@@ -28,6 +28,9 @@ MIN_SLICE_ROWS = 20_000
 MAX_BROADCAST_ROWS_SETTING = "spark.pulsekeep.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 100_000
 
+# Keys are sifted by their hash modulo this, which bounds the integers that are broadcast for it.
+SIEVE_BUCKETS = 1 << 20
+
 
 class BusyKeys(NamedTuple):
     """Each busy key with the sorted ``_cuts`` that divide it into slices, and the most cuts of any."""
@@ -36,6 +39,11 @@ class BusyKeys(NamedTuple):
     most_cuts: int
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a slice of their own."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+
+
 def find_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice: int = 1) -> BusyKeys | None:
     """The busy keys, cut along ``order``, or None if there are none.
 
@@ -44,8 +52,7 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
     spark = rows.sparkSession
     total = rows.count()
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(math.ceil(total / slices), smallest, min_slice)
+    slice_rows = max(math.ceil(total / slices), min_slice_rows(spark), min_slice)
     if total < 2 * slice_rows:
         return None
 
@@ -87,6 +94,16 @@ def look_up(
     return _join(left, right, on, how).select(*rows.columns, *added)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key`` occurs in ``wanted``, and the few others that share a hash bucket with one.
+
+    Unlike an exact semi-join, this never shuffles the rows, however many keys are wanted.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(SIEVE_BUCKETS))
+    occupied = materialize(wanted.select(bucket.alias("_bucket")).distinct())
+    return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "semi")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A null-safe join that keeps the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.decimals import exact_mean, summable
 from pulsekeep.functions.times import EPOCH, HOUR, MINUTE, as_utc, floor_to, from_micros, in_micros, shifted, to_micros
+from pulsekeep.operators.busy_keys import sift
 from pulsekeep.operators.ordered import as_of, ordered, with_chain
 from pulsekeep.operators.totals import MEASURES
 
@@ -119,7 +120,8 @@ def incident_metric_context(incidents: DataFrame, metrics: DataFrame) -> DataFra
     """Each incident with the last sample, by event time and then id, that its service sent up to its start."""
     sample = F.struct(F.col("event_time").alias("sampled_at"), F.col("id").alias("metric_id"), *MEASURES)
     asked = incidents.select("id", "service_name", "event_time")
-    return as_of(asked, metrics.withColumn("sample", sample), "service_name", "event_time", "id", "sample").select(
+    history = sift(metrics, incidents, "service_name").withColumn("sample", sample)
+    return as_of(asked, history, "service_name", "event_time", "id", "sample").select(
         F.col("id").alias("incident_id"),
         "service_name",
         "event_time",
@@ -128,9 +130,11 @@ def incident_metric_context(incidents: DataFrame, metrics: DataFrame) -> DataFra
 
 
 def span_sums(
-    incidents: DataFrame, metrics: DataFrame, marks: dict[str, Column], spans: dict[
-        str, tuple[str, str]
-    ], **values: Column
+    incidents: DataFrame,
+    metrics: DataFrame,
+    marks: dict[str, Column],
+    spans: dict[str, tuple[str, str]],
+    **values: Column,
 ) -> DataFrame:
     """Sum sample ``values`` over spans of time around each incident, for its own service.
 
@@ -145,7 +149,7 @@ def span_sums(
     asked = incidents.select("service_name", "id", F.inline(places)).withColumns(
         {"is_sample": F.lit(False), **{name: F.lit(0).cast("tinyint") for name in values}}
     )
-    samples = metrics.select(
+    samples = sift(metrics, incidents, "service_name").select(
         "service_name",
         "id",
         to_micros(F.col("event_time")).alias("at"),

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekeep import runtime
-from pulsekeep.operators.busy_keys import look_up
+from pulsekeep.operators import busy_keys
+from pulsekeep.operators.busy_keys import look_up, sift
 from pulsekeep.operators.validation import accepted_payloads
 from pulsekeep.plans.index import PLANS
 from pulsekeep.runtime import CHECKPOINT_SETTING, materialize, shared_folder
@@ -71,6 +72,15 @@ def test_a_lookup_spreads_a_key_with_half_of_the_rows_over_many_tasks(spark, how
     assert joined.task.value_counts().max() < rows / 10
 
 
+def test_sifting_keeps_every_wanted_key_and_shuffles_no_row(spark, physical_plan, monkeypatch):
+    monkeypatch.setattr(busy_keys, "SIEVE_BUCKETS", 128)
+    rows = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("key"))
+    sifted = sift(rows, rows.where("key IS NULL OR key < 10"), "key")
+    assert "hashpartitioning" not in physical_plan(sifted)
+    kept = [row.key for row in sifted.collect()]
+    assert {None, *range(1, 10)} <= set(kept) and len(set(kept)) == len(kept) < 150
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(Path(folder).name in Path(file).parts for file in materialize(spark.range(3)).inputFiles())
