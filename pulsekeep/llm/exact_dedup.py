@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.cuckoo import CuckooFilter, Entry
-from pulsekeep.llm.frames import arrow_schema, keep_rows, map_texts, row_key, text_slices, texts_of
+from pulsekeep.llm.frames import arrow_schema, keep_rows, map_texts, row_key, row_salt, text_slices, texts_of
 from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.runtime import materialize, shuffle_partitions
 
@@ -63,7 +63,7 @@ def _verdicts(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     columns = "id long, row_key string, digest binary, bytes long"
     digests = materialize(map_texts(texts_of(docs, row_key()), _digest_slice, columns))
     groups = _live_entries(_entries(docs), _footprint(digests, F.col("bytes")), index, GROUP_COLUMNS)
-    rows = look_up(digests, materialize(groups.where(F.col("copies") > 1)), ["digest"], "left")
+    rows = look_up(digests, materialize(groups.where(F.col("copies") > 1)), ["digest"], "left", row_salt())
     keep_id = F.coalesce("keep_id", "id")
     return rows.select(
         F.col("id").alias("doc_id"),

@@ -10,12 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsekeep.llm.arrays import stretches
+from pulsekeep.operators.busy_keys import min_slice_rows
+from pulsekeep.runtime import materialize, shuffle_partitions
 
 # Tasks work on about this much text at a time, which bounds their memory. A text is never cut.
 SLICE_BYTES = 8 << 20
 
 # Rows are numbered in at most this many lanes, which bounds the table of where each lane starts.
 MAX_LANES = 16_384
+# A lane with more than this share of all rows is cut into parts.
+CROWDED_SHARE = 8 / MAX_LANES
 
 
 def readable_text() -> Column:
@@ -73,8 +77,14 @@ def row_key() -> Column:
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each :func:`row_key` that is ``chosen``."""
-    rows = wrapped(docs, row_key=row_key()).join(chosen.select("row_key"), "row_key", "left_semi")
-    return unwrapped(rows.dropDuplicates(["row_key"]))
+    # Tasks fold repeated rows before they shuffle, and the join then reuses that shuffle.
+    rows = wrapped(docs, row_key=row_key()).dropDuplicates(["row_key"])
+    return unwrapped(rows.join(chosen.select("row_key"), "row_key", "left_semi"))
+
+
+def row_salt() -> Column:
+    """What spreads the rows of a busy key: their ``id``, and their partition in case the id is the same too."""
+    return F.xxhash64("id", F.spark_partition_id())
 
 
 def uniform(*inputs: Column | str) -> Column:
@@ -85,15 +95,16 @@ def uniform(*inputs: Column | str) -> Column:
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add a gapless ``number`` from 0, by ``lane`` and then by ``order``.
 
-    Lanes are sorted in parallel. The caller makes at most a few times ``MAX_LANES`` of them. The rows
-    are read twice and must be the same both times; rows that tie must be interchangeable.
+    Lanes are sorted in parallel, and a crowded one in several parts, which changes no number. The caller
+    makes at most a few times ``MAX_LANES`` of them. The rows are read more than once and must be the
+    same each time; rows that tie must be interchangeable.
     """
-    earlier = Window.orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum("count").over(earlier) - F.col("count")
-    starts = rows.groupBy("lane").count().select("lane", start.alias("_start"))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("lane").orderBy(*order)))
+    parts, sizes = _lane_parts(rows, order)
+    earlier = Window.orderBy("lane", "_part").rowsBetween(Window.unboundedPreceding, 0)
+    starts = sizes.select("lane", "_part", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
+    ranked = parts.withColumn("_rank", F.row_number().over(Window.partitionBy("lane", "_part").orderBy(*order)))
     number = F.col("_start") + F.col("_rank") - 1
-    return ranked.join(F.broadcast(starts), "lane").select(*rows.columns, number.alias("number"))
+    return ranked.join(F.broadcast(starts), ["lane", "_part"]).select(*rows.columns, number.alias("number"))
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -101,3 +112,27 @@ def row_hash(rows: DataFrame) -> Column:
     unhashable = ("map<", "variant")
     fields = [f for f in rows.schema["row"].dataType if not any(t in f.dataType.simpleString() for t in unhashable)]
     return F.xxhash64(*[F.col("row").getField(field.name) for field in fields])
+
+
+def _lane_parts(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``_part`` of their lane that they are in, and the ``count`` of each part.
+
+    Parts follow the order. There is at most one for each lane and one more for each shuffle partition.
+    """
+    parts = rows.withColumn("_part", F.lit(0))
+    sizes = materialize(parts.groupBy("lane", "_part").count())
+    total, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
+    limit = max(total * CROWDED_SHARE, min_slice_rows(rows.sparkSession))
+    if largest <= limit:
+        return parts, sizes
+
+    crowded = F.broadcast(sizes.where(F.col("count") > limit).select("lane"))
+    # The partition that a row comes from lets cuts fall between rows that tie.
+    in_crowd = rows.join(crowded, "lane", "semi").withColumn("_origin", F.spark_partition_id())
+    ranges = in_crowd.repartitionByRange(shuffle_partitions(rows.sparkSession), "lane", *order, "_origin")
+    # Every job would draw other ranges, so one division is written down.
+    cut = materialize(ranges.select(*rows.columns, F.spark_partition_id().alias("_part")))
+    return (
+        parts.join(crowded, "lane", "anti").unionByName(cut),
+        sizes.where(F.col("count") <= limit).unionByName(cut.groupBy("lane", "_part").count()),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import bounds_of, expand, list_lengths, raw_bytes
-from pulsekeep.llm.frames import keep_rows, map_texts, row_key, texts_of
+from pulsekeep.llm.frames import keep_rows, map_texts, row_key, row_salt, texts_of
 from pulsekeep.llm.hamming import hamming_links
 from pulsekeep.llm.words import word_lists
 from pulsekeep.operators.busy_keys import look_up
@@ -33,7 +33,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """
     members = _members(docs, shingle_words, max_distance)
     groups = members.groupBy("component").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-    named = look_up(members, materialize(groups.where(F.col("size") > 1)), ["component"], "left")
+    named = look_up(members, materialize(groups.where(F.col("size") > 1)), ["component"], "left", row_salt())
     return named.select(F.col("id").alias("doc_id"), "fingerprint", F.coalesce("first_id", "id").alias("component_id"))
 
 
@@ -79,5 +79,5 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
     prints = materialize(map_texts(texts_of(docs, row_key()), fingerprint, "id long, row_key string, fingerprint long"))
     labels = connected_components(hamming_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = look_up(prints, labels, ["fingerprint"], "left")
+    members = look_up(prints, labels, ["fingerprint"], "left", row_salt())
     return materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))

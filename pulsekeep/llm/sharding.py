@@ -20,8 +20,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     slots are gapless from 0. The rows and the seed decide the result; partitioning does not. Another
     epoch needs no new numbering: apply :func:`permuted` to ``row_number`` with another seed.
 
-    Every row gets a place of its own, also with a null or repeated ``doc_id``; texts play no part,
-    whatever their length. An empty table stays empty. Columns with the added names are replaced.
+    Every row gets a place of its own, also with a null or repeated ``doc_id``, and an id with very many
+    rows is shared between tasks. Texts, of any length or null, only order the rows of one id. An empty
+    table stays empty. Columns with the added names are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -23,7 +23,7 @@ INSULTS = ["grobnik", "fuzzwit", "snarglepus"]
 # Names that the operators use for results or for their own work, and one that needs quoting.
 CLASHING = """
     row row_key id number lane count size length score copies rate digest fingerprint component shard slot
-    position spread word _salt _rank a.b
+    position spread ticket word _salt _rank _part _origin a.b
 """.split()
 
 
