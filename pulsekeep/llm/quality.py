@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import as_lists, raw_bytes
@@ -90,11 +90,14 @@ def rank_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     """The quantile of all strengths at which a cut agrees with the most ``quality`` labels; 0 if none is poor.
 
-    Of equally good cuts, it is the one in the widest gap between strengths.
+    Of equally good cuts, it is the one in the widest gap between strengths. Where an id repeats, each of
+    its labels counts for each of its rows.
     """
-    verdicts = ranked.join(labels.select("doc_id", "quality"), "doc_id").where(F.col("quality").isin(0, 1))
-    votes = verdicts.select("strength", F.lit(0).alias("texts"), (1 - 2 * F.col("quality")).alias("votes"))
-    bins, texts, votes = _running_totals(votes.unionByName(_counted(ranked).withColumn("votes", F.lit(0))))
+    against = F.sum(1 - 2 * F.col("quality")).alias("against")
+    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(against)
+    judged = ranked.groupBy("doc_id", _strength_bin()).count().join(verdicts, "doc_id", "left")
+    net_votes = F.col("count") * F.coalesce("against", F.lit(0))
+    bins, texts, votes = _running_totals(judged.select("bin", "count", net_votes.alias("votes")))
     if votes.max() == 0:
         return 0.0
     gaps = np.diff(bins, prepend=bins[0], append=bins[-1])
@@ -107,7 +110,7 @@ def cut_at_quantile(ranked: DataFrame, quantile: float, pass_mark: float = 0.7)
     The score is the probability of beating a rival that a text at the cut beats with probability
     ``pass_mark``. Equal strengths stay together, on the side that comes closer to the quantile.
     """
-    bins, texts = _running_totals(_counted(ranked))
+    bins, texts = _running_totals(ranked.select(_strength_bin(), F.lit(1).alias("count")))
     failing = np.abs(texts - quantile * texts[-1]).argmin()
     centres = (np.concatenate([bins[:1] - 2, bins, bins[-1:] + 2]) + 0.5) * BIN_WIDTH
     cut = float(centres[failing : failing + 2].sum() / 2)
@@ -151,13 +154,12 @@ def _repeated_phrases(words: Words, length: int) -> np.ndarray:
     return np.bincount(repeated.astype(np.int64), minlength=len(words.bounds) - 1)
 
 
-def _counted(ranked: DataFrame) -> DataFrame:
-    return ranked.select("strength", F.lit(1).alias("texts"))
+def _strength_bin() -> Column:
+    number = F.floor(F.col("strength") / BIN_WIDTH)
+    return F.greatest(F.lit(-OUTERMOST_BIN), F.least(number, F.lit(OUTERMOST_BIN))).alias("bin")
 
 
 def _running_totals(rows: DataFrame) -> list[np.ndarray]:
-    """The occupied bins of ``strength`` in order, and each other column's total below every bin and over all."""
-    bin_number = F.floor(F.col("strength") / BIN_WIDTH)
-    bin_number = F.greatest(F.lit(-OUTERMOST_BIN), F.least(bin_number, F.lit(OUTERMOST_BIN)))
-    bins, *totals = rows.groupBy(bin_number.alias("bin")).sum(*rows.columns[1:]).toArrow().sort_by("bin")
+    """The occupied values of ``bin`` in order, and each other column's total below every bin and over all."""
+    bins, *totals = rows.groupBy("bin").sum(*rows.columns[1:]).toArrow().sort_by("bin")
     return [bins.to_numpy(), *(np.cumsum([0, *total.to_numpy()]) for total in totals)]

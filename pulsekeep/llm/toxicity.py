@@ -77,7 +77,8 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
-    toxic_ids = sample_ids(confirmed.select("doc_id").join(docs.select("doc_id"), "doc_id", "semi"), max_confirmed)[0]
+    confirmed_ids, present_ids = (rows.select("doc_id").distinct() for rows in (confirmed, docs))
+    toxic_ids = sample_ids(confirmed_ids.join(present_ids, "doc_id", "semi"), max_confirmed)[0]
     if not len(toxic_ids) or not prior:
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
 

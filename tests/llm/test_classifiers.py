@@ -68,6 +68,13 @@ def test_the_cut_keeps_equal_strengths_together(spark, quantile, failing):
     assert all(0 <= row.score <= 1 for row in verdicts)
 
 
+def test_each_label_of_a_repeated_id_counts_for_each_of_its_rows(spark):
+    ranked = frame(spark, [(1, -2.0), *[(2, -1.0)] * 3, (3, 1.0)], "doc_id long, strength double")
+    for praise, quantile in [(5, 0.8), (7, 0.0)]:
+        labels = frame(spark, [(1, 1)] * praise + [(2, 0), (2, 0), (3, 1)], "doc_id long, quality int")
+        assert quality.best_quantile(ranked, labels) == quantile
+
+
 @pytest.mark.parametrize("shard_texts", [toxicity.SHARD_TEXTS, 250])
 def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark, monkeypatch, shard_texts):
     monkeypatch.setattr(toxicity, "SHARD_TEXTS", shard_texts)
