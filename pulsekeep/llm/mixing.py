@@ -1,7 +1,7 @@
 """Mix sources to target weights, by repeating the documents of some and thinning out others.
 
 Each source gets a repetition *rate*. A document appears ``floor(rate)`` times, and once more with the
-probability of the rate's fraction, decided by a hash of its id and a seed.
+probability of the rate's fraction, decided by a hash of its id, its text and a seed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.frames import uniform, unwrapped, wrapped
+from pulsekeep.llm.frames import row_key, row_salt, uniform, unwrapped, wrapped
 from pulsekeep.llm.words import WORD_PATTERN
 from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.operators.ordered import ordered
@@ -30,14 +30,15 @@ def mix_sources(
     repeated. An empty table stays empty. Other columns may have any names.
     """
     plan = plan_mix(document_sizes(docs), weights, share, max_rate, seeds)
-    drawn = with_copies(wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source")), plan)
+    drawn = with_copies(wrapped(docs, ticket=_ticket(), source=F.col("source")), plan)
     return unwrapped(drawn.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """A table of ``doc_id``, ``source`` and ``size``, the number of words in the whole text."""
+    """A table of ``doc_id``, ``source``, the ``size`` of the whole text in words, and a ``ticket`` for the draw."""
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0))
-    return materialize(docs.select("doc_id", F.col("source").cast("string"), words.cast("long").alias("size")))
+    size, ticket = words.cast("long").alias("size"), _ticket().alias("ticket")
+    return materialize(docs.select("doc_id", F.col("source").cast("string"), size, ticket))
 
 
 def plan_mix(
@@ -71,23 +72,30 @@ def plan_mix(
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the columns of each row's source in the plan, and the row's number of ``copies``.
 
-    Only the plan and ``doc_id`` decide, so reruns agree, and so do rows of one source whose ids are
-    equal or null. A source that the plan lacks gets no copies. Columns with the added names are replaced.
+    The rows are documents or their :func:`document_sizes`. Only the plan and a ``ticket`` made of id and
+    text decide, so reruns and repeated rows agree, while different texts are drawn independently even if
+    their ids are equal or null. A source that the plan lacks gets no copies. Columns with the added names
+    are replaced.
     """
-    return _with_source(docs, plan).withColumn("copies", F.coalesce(_copies(F.col("seed")), F.lit(0)))
+    entered = docs.withColumn("ticket", _ticket()) if "text" in docs.columns else docs
+    return _with_source(entered, plan).withColumn("copies", F.coalesce(_copies(F.col("seed")), F.lit(0)))
+
+
+def _ticket() -> Column:
+    return F.xxhash64(row_key())
 
 
 def _copies(seed: Column) -> Column:
     whole = F.floor("rate")
-    has_extra = uniform(seed, F.col("doc_id").cast("long")) < F.col("rate") - whole
+    has_extra = uniform(seed, "ticket") < F.col("rate") - whole
     return (whole + has_extra.cast("int")).cast("int")
 
 
 def _with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
     # A digest keeps the rows of the lookup small, however long a source's name is.
     digest = F.sha2(F.col("source").cast("string"), 256)
-    rows = wrapped(docs, id=F.col("doc_id").cast("long"), source=digest)
-    found = look_up(rows, sources.withColumn("source", digest), ["source"], "left")
+    rows = wrapped(docs, id=F.col("ticket"), source=digest)
+    found = look_up(rows, sources.withColumn("source", digest), ["source"], "left", row_salt())
     return unwrapped(found, **{name: F.col(name) for name in sources.columns if name != "source"})
 
 

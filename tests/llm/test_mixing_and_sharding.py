@@ -14,7 +14,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpora import AWKWARD, documents
 
-SIZES = "doc_id long, source string, size long"
+SIZES = "ticket long, source string, size long"
 
 
 @pytest.mark.parametrize(
@@ -50,6 +50,12 @@ def test_a_small_source_takes_the_seed_whose_draw_comes_closest(spark):
     assert plan.first().seed == misses.index(min(misses)) and len(set(misses)) == 5
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_are_drawn_independently(spark, doc_id):
+    docs = documents(spark, [(doc_id, f"text {n}") for n in range(400)]).coalesce(2)
+    assert mix_sources(docs, [1], share=0.5).count() == pytest.approx(200, abs=5)
+
+
 def test_the_mix_repeats_awkward_rows_unchanged_and_reruns_agree(awkward):
     mixed = mix_sources(awkward, (5, 2, 1))
     assert mixed.columns == awkward.columns
