@@ -5,7 +5,7 @@ import pytest
 from pulsekeep.cli import main
 from pulsekeep.models.registry import ModelRegistry
 from pulsekeep.operators.health import HEALTH_COLUMNS, service_health
-from pulsekeep.runtime import shared_folder
+from pulsekeep.runtime import work_folder
 from pulsekeep.sources.files import Folder
 from pulsekeep.sources.jdbc import JdbcTable, embedded_database
 from pulsekeep.sources.store import Store
@@ -99,15 +99,16 @@ def test_from_requests_to_reports(spark, cli, store, landed, tmp_path):
         cli(f"curate {at_store} --first-date 2026-03-29 --last-date 2026-03-29")
 
 
-def test_no_date_is_assumed_and_intermediate_tables_stay_only_on_request(spark, cli, empty_data):
+def test_no_date_is_assumed_and_intermediate_tables_stay_only_on_request(spark, cli, empty_data, monkeypatch):
     with pytest.raises(SystemExit, match="needs --set first_date=... last_date=..."):
         cli(f"run service_availability --data {empty_data}")
-    shared = Folder(spark, shared_folder(spark))
-    before = shared.find("*")
+    # Other sessions may write to the shared folder meanwhile, so the commands get a part of it to themselves.
+    shared = Folder(spark, work_folder(spark, "commands"))
+    monkeypatch.setattr("pulsekeep.runtime.shared_folder", lambda _: shared.path)
     cli(f"run health_report --data {empty_data}")
-    assert shared.find("*") == before
+    assert shared.find("*") == []
     kept = cli(f"run health_report --data {empty_data} --keep-work").splitlines()[0].split()[-1]
-    assert Folder(spark, kept).find("store-*")
+    assert Folder(spark, kept).find("store-*") and shared.find("*") == [kept.rpartition("/")[2]]
 
 
 def test_looking_after_the_raw_zone(cli, store):
