@@ -1,16 +1,17 @@
 """A class-based bigram language model: P(word | previous) = P(class | previous class) × P(word | class).
 
 A text is its words, after lower-casing A-Z, and one end token. Exchange clustering
-(:mod:`pulsekeep.llm.exchange`) finds the classes. The most frequent words move between classes one
-by one; the others, and unseen ones, move together with all words of the same ending.
+(:mod:`pulsekeep.llm.exchange`) finds the class of every training word from its own bigrams. An unseen
+word has none, and takes the class that most training words of its ending have.
 
-Every word keeps its exact count in a table that grows with the corpus. Tasks carry a bounded part of
-it, the common words, and get the count of any other word by a join.
+Every word keeps its exact count and its class in a table that grows with the corpus. Tasks carry a
+bounded part of it, the common words, and get any other word by a join.
 
 See Brown, Della Pietra, deSouza, Lai and Mercer, "Class-based n-gram models of natural language", 1992.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,51 +20,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.arrays import as_lists, places_in
-from pulsekeep.llm.exchange import BOUNDARY, Clustering, cluster
-from pulsekeep.llm.frames import map_texts, texts_of
+from pulsekeep.llm.arrays import as_lists, bounds_of, expand, list_lengths, places_in
+from pulsekeep.llm.exchange import BOUNDARY, Clustering, Layout, cluster
+from pulsekeep.llm.frames import MAX_LANES, arrow_schema, map_texts, numbered, text_slices, texts_of
+from pulsekeep.llm.packets import map_to_packets, pack, unpack
 from pulsekeep.llm.words import Words, ending_buckets, split_words
 from pulsekeep.operators.busy_keys import look_up
-from pulsekeep.runtime import concurrently, materialize
+from pulsekeep.runtime import materialize
 
-# The bounds on the common words that every task carries. Their counts are the same either way.
+# The bounds on the common words that every task carries. Other words are counted and clustered all the same.
 MAX_COMMON_WORDS = 1 << 18
 MAX_COMMON_BYTES = 64
 # Counts are told apart in this many steps per doubling when the common words are chosen.
 LEVELS_PER_DOUBLING = 8
+# Stands for the class of a word that is not common until the join has been made.
+PENDING = -1
 
+_SCORE_COLUMNS = "doc_id long, n_tokens long, known long, step_logs double, count_logs double"
 
-class Lexicon(NamedTuple):
-    """The common words, most frequent first, and how words map to the items that are clustered.
 
-    After the boundary, the items are the first ``single_words`` words and then the ``endings``.
-    """
+class Lexicon(NamedTuple):
+    """The common words, most frequent first. After the boundary, they are the first items that are clustered."""
 
     words: pa.Array
     counts: np.ndarray
-    single_words: int
-    endings: int
-
-    @property
-    def items(self) -> int:
-        return 1 + self.single_words + self.endings
-
-    def items_of(self, words: pa.Array) -> np.ndarray:
-        rank = places_in(words, self.words[: self.single_words])
-        return 1 + np.where(rank >= 0, rank, self.single_words + ending_buckets(words, self.endings))
-
-    def counts_of(self, words: pa.Array) -> np.ndarray:
-        """The count of each word if it is common, or else 0."""
-        return np.append(self.counts, 0)[places_in(words, self.words)]
 
 
 class ClassModel(NamedTuple):
-    """The ``count`` of every ``word``, the classes, and the number of distinct words in each class."""
+    """The ``count`` and ``class`` of every ``word``, how many words each class has, and each ending's class."""
 
     vocabulary: DataFrame
     lexicon: Lexicon
     clustering: Clustering
     class_words: np.ndarray
+    ending_classes: np.ndarray
 
     def log_steps(self) -> np.ndarray:
         """The log10 probability of a token, by the class before it and its own, without the factor (count + 1).
@@ -75,39 +65,30 @@ class ClassModel(NamedTuple):
         return np.log10((transitions + 1) / (transitions + 1).sum(axis=1, keepdims=True) / emitted)
 
 
-def train_class_model(
-    docs: DataFrame, classes: int = 64, single_words: int = 4096, endings: int = 1024, rounds: int = 5
-) -> ClassModel:
-    """Count all words and bigrams of all documents, and cluster them in at most ``rounds`` of exchange.
+def train_class_model(docs: DataFrame, classes: int = 64, endings: int = 1024, rounds: int = 5) -> ClassModel:
+    """Count all words and bigrams of all documents, and cluster all words in at most ``rounds`` of exchange.
 
-    A null or empty text is the end token alone, and repeated rows each count.
+    Unseen words are told apart by so many ``endings``. A null or empty text is the end token alone,
+    and repeated rows each count.
     """
     texts = texts_of(docs)
     counts = map_texts(texts, _count_words, "word string, count long")
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    words, word_counts = _common_words(vocabulary)
-    lexicon = Lexicon(words, word_counts, min(single_words, len(words)), endings)
+    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    lexicon = Lexicon(*_common_words(counts))
+    words, tokens = counts.agg(F.count("*"), F.sum("count")).first()
+    layout = Layout(1 + words, 1 + len(lexicon.words), tokens or 0, classes)
 
-    def count_bigrams(batch: pa.RecordBatch) -> list:
-        words = split_words(pc.ascii_lower(batch["text"]))
-        first, second = _bigrams(words, lexicon.items_of(words.distinct))
-        return list(np.unique(first * lexicon.items + second, return_counts=True))
-
-    def count_item_words(batch: pa.RecordBatch) -> list:
-        return list(np.unique(lexicon.items_of(batch["text"]), return_counts=True))
-
-    bigrams = map_texts(texts, count_bigrams, "pair long, count long")
-    bigrams = bigrams.groupBy("pair").agg(F.sum("count").alias("count"))
-    first, second = F.floor(F.col("pair") / lexicon.items), F.col("pair") % lexicon.items
-    bigrams = bigrams.select(first.cast("int").alias("first"), second.cast("int").alias("second"), "count")
-    item_words = map_texts(vocabulary.select(F.col("word").alias("text")), count_item_words, "item int, words long")
-    clustering, item_words = concurrently(
-        docs.sparkSession,
-        lambda: cluster(bigrams, lexicon.items, classes, rounds),
-        item_words.groupBy("item").sum("words").toArrow,
-    )
-    class_words = np.bincount(clustering.classes[item_words[0].to_numpy()], item_words[1].to_numpy(), classes + 1)
-    return ClassModel(vocabulary, lexicon, clustering, class_words)
+    items = _numbered_words(counts, lexicon, endings)
+    clustering = cluster(_links(texts, items, lexicon, layout), layout, rounds)
+    vocabulary = materialize(items.join(clustering.classes, "item").drop("item"))
+
+    found = vocabulary.groupBy("ending", "class").count().toArrow()
+    by_ending = np.zeros((endings, classes + 1))
+    by_ending[found["ending"].to_numpy(), found["class"].to_numpy()] = found["count"].to_numpy()
+    class_words = by_ending.sum(axis=0)
+    by_ending[~by_ending.any(axis=1)] = class_words
+    by_ending[:, BOUNDARY] = -1
+    return ClassModel(vocabulary.drop("ending"), lexicon, clustering, class_words, by_ending.argmax(axis=1))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -125,19 +106,14 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     distinct_tokens = int(model.class_words.sum()) + (ends > 0)
 
     partial = materialize(_score_common_words(docs, model, ends).withColumn("id", F.monotonically_increasing_id()))
-    rare = partial.select("id", F.inline(F.arrays_zip("word", "repeats")))
-    # A digest stands for a long word, so that the rows of the lookup are small.
-    short = F.when(F.octet_length("word") > MAX_COMMON_BYTES, F.concat(F.lit(" "), F.sha2("word", 256)))
-    rare, vocabulary = (rows.withColumn("word", F.coalesce(short, "word")) for rows in (rare, model.vocabulary))
-    rare_logs = F.sum(F.col("repeats") * F.log10(F.col("count") + 1)).alias("rare_logs")
-    rare_sums = look_up(rare, vocabulary, ["word"]).groupBy("id").agg(F.sum("repeats").alias("rare_known"), rare_logs)
+    scored = _score_rare_words(_with_entries(partial, model.vocabulary, "class", "count"), model.log_steps())
 
-    count_logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0))
+    count_logs = F.col("count_logs")
     score = count_logs + F.col("step_logs")
-    return partial.join(rare_sums, "id", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.col("known").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (count_logs - F.col("n_tokens") * math.log10(train_tokens + distinct_tokens + 1)).alias("base_score"),
         score.alias("score"),
@@ -168,24 +144,111 @@ def _bigrams(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tokens[:-1], tokens[1:]
 
 
+def _numbered_words(counts: DataFrame, lexicon: Lexicon, endings: int) -> DataFrame:
+    """Each ``word`` with its ``count``, its ``ending`` and a gapless ``item`` from 1, the common words first."""
+
+    def describe(batch: pa.RecordBatch) -> list:
+        words = batch["text"]
+        return [words, batch["count"], ending_buckets(words, endings), places_in(words, lexicon.words)]
+
+    columns = "word string, count long, ending long, rank long"
+    words = materialize(map_texts(counts.withColumnRenamed("word", "text"), describe, columns))
+    common = words.where(F.col("rank") >= 0).withColumn("item", F.col("rank") + 1)
+    rare = numbered(words.where(F.col("rank") < 0).withColumn("lane", F.pmod(F.xxhash64("word"), MAX_LANES)), "word")
+    rare = rare.withColumn("item", F.col("number") + 1 + len(lexicon.words)).select(*common.columns)
+    return materialize(common.union(rare).drop("rank"))
+
+
+def _with_entries(rows: DataFrame, vocabulary: DataFrame, *columns: str) -> DataFrame:
+    """Replace the list of ``words`` of each ``id`` by ``entries``: the ``place`` and ``columns`` of the known ones."""
+    wanted = rows.select("id", F.posexplode("words").alias("place", "word"))
+    # A digest stands for a long word, so that the rows of the lookup are small.
+    short = F.when(F.octet_length("word") > MAX_COMMON_BYTES, F.concat(F.lit(" "), F.sha2("word", 256)))
+    wanted, vocabulary = (side.withColumn("word", F.coalesce(short, "word")) for side in (wanted, vocabulary))
+    found = look_up(wanted, vocabulary.select("word", *columns), ["word"], spread_by=F.xxhash64("id", "place"))
+    entries = found.groupBy("id").agg(F.collect_list(F.struct("place", *columns)).alias("entries"))
+    return rows.drop("words").join(entries, "id", "left")
+
+
+def _links(texts: DataFrame, items: DataFrame, lexicon: Lexicon, layout: Layout) -> DataFrame:
+    """The links of all bigrams. Those of two common words go straight on; the others wait for a join."""
+
+    def count_pairs(batch: pa.RecordBatch, both_common: bool) -> tuple[pa.Array, int, np.ndarray, np.ndarray]:
+        words = split_words(pc.ascii_lower(batch["text"]))
+        labels = 1 + places_in(words.distinct, lexicon.words).astype(np.int64)
+        rare = np.flatnonzero(labels == 0)
+        labels[rare], width = layout.common + np.arange(len(rare)), layout.common + len(rare)
+        first, second = _bigrams(words, labels)
+        pairs = (first * width + second)[(np.maximum(first, second) < layout.common) == both_common]
+        return words.distinct.take(rare), width, *np.unique(pairs, return_counts=True)
+
+    def link_common(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices([batch]):
+            _, width, pairs, counts = count_pairs(rows, both_common=True)
+            yield from layout.links(*np.divmod(pairs, width), counts)
+
+    def set_aside(batch: pa.RecordBatch) -> list:
+        rare, width, pairs, counts = count_pairs(batch, both_common=False)
+        return [as_lists(rare, [len(rare)]), [width], [pack(pairs, counts)]]
+
+    def link_rare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for width, packed, entries in zip(batch["width"].to_pylist(), batch["packed"], batch["entries"]):
+            if entries.is_valid:
+                places, found = (column.to_numpy() for column in entries.values.flatten())
+                item_of, (pairs, counts) = np.arange(width), unpack(packed.as_py())
+                item_of[layout.common + places] = found
+                yield from layout.links(item_of[pairs // width], item_of[pairs % width], counts)
+
+    waiting = map_texts(texts, set_aside, "words array<string>, width long, packed binary")
+    waiting = _with_entries(materialize(waiting.withColumn("id", F.monotonically_increasing_id())), items, "item")
+    return map_to_packets(texts, link_common).union(map_to_packets(waiting, link_rare))
+
+
 def _score_common_words(docs: DataFrame, model: ClassModel, ends: int) -> DataFrame:
-    """All that a task can tell about each text, and its other words with their ``repeats``."""
-    lexicon, classes, log_steps = model.lexicon, model.clustering.classes, model.log_steps()
+    """All that a task can tell about each text, and its other ``words`` in their order.
+
+    Each of those comes with the classes ``before`` and ``after`` it, and the class it has if it is ``unseen``.
+    """
+    lexicon, ending_classes = model.lexicon, model.ending_classes
+    class_of_rank = np.append(model.clustering.common_classes[BOUNDARY + 1 :], PENDING)
+    # The added last row and column leave out the steps from and to a pending class.
+    count_of_rank, log_steps = np.append(lexicon.counts, 0), np.pad(model.log_steps(), (0, 1))
 
     def score(batch: pa.RecordBatch) -> list:
         words = split_words(pc.ascii_lower(batch["text"]))
-        items, counts = lexicon.items_of(words.distinct), lexicon.counts_of(words.distinct)
-        first_tokens = words.bounds[:-1] + np.arange(len(batch))
-        step_logs = np.add.reduceat(log_steps[_bigrams(words, classes[items])], first_tokens)
-        count_logs = words.totals(np.log10(counts + 1).take(words.codes)) + math.log10(ends + 1)
-
-        rare_places = np.flatnonzero((counts == 0).take(words.codes))
-        rare = Words(words.distinct, words.codes[rare_places], np.searchsorted(rare_places, words.bounds))
-        text, word, repeats = rare.tally(np.arange(len(batch)))
-        listed = np.bincount(text, minlength=len(batch))
-        known = words.lengths - rare.lengths + (ends > 0)
-        lists = as_lists(words.distinct.take(word), listed), as_lists(repeats, listed)
-        return [batch["doc_id"], words.lengths + 1, known, step_logs, count_logs, *lists]
-
-    columns = "doc_id long, n_tokens long, known long, step_logs double, count_logs double"
-    return map_texts(texts_of(docs), score, f"{columns}, word array<string>, repeats array<long>")
+        ranks = places_in(words.distinct, lexicon.words)
+        before, own = _bigrams(words, class_of_rank[ranks])
+        step_logs = np.add.reduceat(log_steps[before, own], words.bounds[:-1] + np.arange(len(batch)))
+        count_logs = words.totals(np.log10(count_of_rank[ranks] + 1).take(words.codes)) + math.log10(ends + 1)
+
+        rare_places, rare_tokens = np.flatnonzero((ranks < 0).take(words.codes)), np.flatnonzero(own == PENDING)
+        rare = words.distinct.take(words.codes[rare_places])
+        unseen = ending_classes[ending_buckets(rare, len(ending_classes))]
+        listed = np.diff(np.searchsorted(rare_places, words.bounds))
+        lists = [as_lists(values, listed) for values in (rare, before[rare_tokens], own[rare_tokens + 1], unseen)]
+        return [batch["doc_id"], words.lengths + 1, words.lengths - listed + (ends > 0), step_logs, count_logs, *lists]
+
+    lists = "words array<string>, before array<int>, after array<int>, unseen array<int>"
+    return map_texts(texts_of(docs), score, f"{_SCORE_COLUMNS}, {lists}")
+
+
+def _score_rare_words(partial: DataFrame, log_steps: np.ndarray) -> DataFrame:
+    """Add what :func:`_score_common_words` left out, given the ``entries`` of the words seen in training."""
+    schema = arrow_schema(_SCORE_COLUMNS)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed, known = list_lengths(batch["unseen"]), list_lengths(batch["entries"])
+            before, after, own = (np.array(batch[name].flatten()) for name in ("before", "after", "unseen"))
+            places, classes, counts = (column.to_numpy() for column in batch["entries"].flatten().flatten())
+            owners = expand(known)[0]
+            own[bounds_of(listed)[owners] + places] = classes
+            # A step between two rare words is counted at the second of them.
+            steps = log_steps[np.where(before == PENDING, np.roll(own, 1), before), own]
+            steps += np.where(after == PENDING, 0, log_steps[own, after])
+            step_logs = batch["step_logs"].to_numpy() + np.bincount(expand(listed)[0], steps, len(batch))
+            count_logs = batch["count_logs"].to_numpy() + np.bincount(owners, np.log10(counts + 1), len(batch))
+            sums = batch["known"].to_numpy() + known, step_logs, count_logs
+            yield pa.record_batch([batch["doc_id"], batch["n_tokens"], *sums], schema=schema)
+
+    return partial.mapInArrow(score, _SCORE_COLUMNS)

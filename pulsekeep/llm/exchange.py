@@ -1,14 +1,16 @@
 """Exchange clustering: move each item to the class where the class bigram likelihood gains most.
 
-The bigram counts stay in a table, one row per item. In each round Spark sums every item's neighbours
-by class. The items then move one at a time, each seeing the moves before it in the class totals;
-as neighbours, they change class when the next round begins.
+The bigram counts, the class of each item and its neighbours by class are all tables. In each round
+Spark sums every item's neighbours by class, and tasks then move the items, shard by shard, against the
+small matrix of class totals. An item sees the earlier moves of its shard in those totals; it sees the
+moves of other shards, and the new classes of its neighbours, when the next round begins.
 
 See Kneser and Ney, "Improved clustering techniques for class-based statistical language modelling",
 1993, and Uszkoreit and Brants, "Distributed word clustering for large scale class-based language
 modeling in machine translation", ACL 2008.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,16 +19,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.llm.arrays import as_lists, bounds_of, stretches
+from pulsekeep.llm.frames import arrow_schema
+from pulsekeep.llm.packets import PACKET_COLUMNS, by_part, deal, map_to_packets, opened, pack, summed
 from pulsekeep.runtime import materialize
 
 # Item 0 marks the edges of texts. It has class 0 to itself.
 BOUNDARY = 0
 
+# A task holds the classes and profiles of this many consecutive items at a time.
+SHARD_ITEMS = 1 << 16
+# The neighbours of the common items are summed in one bucket for every so many tokens.
+BUCKET_TOKENS = 1 << 21
+# The class totals are brought up to date whenever items with this share of all tokens have chosen their classes,
+# or sooner if their profiles have this many entries.
+STEP_SHARE, STEP_ENTRIES = 1 / 4096, 4096
+
+
+class Layout(NamedTuple):
+    """The number of ``items`` and of ``tokens``. Every task carries the classes of the first ``common`` items.
+
+    A *link* counts how often a neighbour comes after an item or before it, which are its *sides* ``2 * item``
+    and ``2 * item + 1``. A link to a common neighbour is kept with the item. Any other is kept in the
+    part ``-1 - shard`` of the neighbour, where a join finds that neighbour's class.
+    """
+
+    items: int
+    common: int
+    tokens: int
+    classes: int
+    shard_items: int = SHARD_ITEMS
+    bucket_tokens: int = BUCKET_TOKENS
+
+    @property
+    def labels(self) -> int:
+        """Links kept with an item name a common neighbour or, numbered from ``common`` on, a neighbour's class."""
+        return self.common + self.classes + 1
+
+    def links(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Packets with both links of each bigram."""
+        sides, others = np.concatenate([2 * first, 2 * second + 1]), np.concatenate([second, first])
+        counts, is_common = np.tile(counts, 2), others < self.common
+        yield self.with_items(sides[is_common], others[is_common], counts[is_common])
+        shards, places = np.divmod(others[~is_common], self.shard_items)
+        yield deal(-1 - shards, places * 2 * self.items + sides[~is_common], counts[~is_common])
+
+    def with_items(self, sides: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Packets of links that are kept with their items. Common items have many, and are dealt out in turn."""
+        items, buckets = sides // 2, 1 + self.tokens // self.bucket_tokens
+        parts = np.where(items < self.common, items % buckets, buckets + items // self.shard_items)
+        return deal(parts, sides * self.labels + labels, counts)
+
 
 class Clustering(NamedTuple):
-    """The class of each item, and how often each class is followed by each."""
+    """The ``class`` of every ``item``, those of the common items once more, and how often each class follows each."""
 
-    classes: np.ndarray
+    classes: DataFrame
+    common_classes: np.ndarray
     transitions: np.ndarray
 
     @property
@@ -35,46 +84,66 @@ class Clustering(NamedTuple):
         return _n_log_n(self.transitions).sum() - 2 * _n_log_n(self.transitions.sum(axis=1)).sum()
 
 
-def cluster(bigrams: DataFrame, items: int, classes: int, rounds: int) -> Clustering:
-    """Sort items into ``classes`` besides the boundary's, given the ``count`` of each ``first`` and ``second``.
+def cluster(links: DataFrame, layout: Layout, rounds: int) -> Clustering:
+    """Sort all items into classes besides the boundary's, given the :meth:`Layout.links` of all bigrams.
 
     Items are numbered with the frequent ones first, and each is followed as often as it is preceded.
     The first few begin in classes of their own and the rest together. The best round is returned.
     """
-    neighbours = materialize(_neighbours(bigrams, items))
-    assigned, tried = np.minimum(np.arange(items), classes), []
+    links, tried, start = materialize(summed(links)), [], F.col("part") * layout.shard_items
+    own_items = F.sequence(start, F.least(start + layout.shard_items, F.lit(layout.items)) - 1)
+    shards = links.sparkSession.range(math.ceil(layout.items / layout.shard_items)).toDF("part")
+    shards = shards.withColumn("classes", F.transform(own_items, lambda item: F.least(item, F.lit(layout.classes))))
+    common_classes = np.minimum(np.arange(layout.common), layout.classes)
     while True:
-        profiles = _profiles(neighbours, assigned, classes + 1)
-        tried.append(Clustering(assigned, _class_totals(profiles, assigned)[:, : classes + 1]))
-        if len(tried) > rounds or np.array_equal(assigned, moved := exchange(profiles, assigned)):
-            return max(tried, key=lambda clustering: clustering.log_likelihood)
-        assigned = moved
-
-
-def exchange(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    """Take each item out of its class in turn and put it where the likelihood gains most; on a tie, back.
+        profiles = materialize(_profiles(links, shards, common_classes, layout))
+        classes = shards.select("part", F.posexplode("classes").alias("place", "class"))
+        classes = classes.select((start + F.col("place")).alias("item"), "class")
+        tried.append(Clustering(classes, common_classes, _transitions(profiles, layout.classes + 1)))
+        if len(tried) > rounds:
+            break
+        shards = materialize(_moved(profiles, tried[-1].transitions))
+        if shards.where("has_moved").isEmpty():
+            break
+        leading = shards.where(start < layout.common).toArrow().sort_by("part")
+        common_classes = leading["classes"].combine_chunks().flatten().to_numpy()[: layout.common]
+    return max(tried, key=lambda clustering: clustering.log_likelihood)
+
+
+def exchange(profiles: np.ndarray, assigned: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
+    """Take each item out of its class and put it where the likelihood gains most; on a tie, back.
 
     Row ``i`` of ``profiles`` counts the classes that follow item ``i``, and then those that precede it.
+    If there are more items than these, ``totals`` are the sums of all profiles by class. Items go in
+    order, in steps of ``STEP_SHARE`` of the tokens: rare ones share a step, but each chooses for itself.
     """
-    assigned, totals = assigned.copy(), _class_totals(profiles, assigned)
-    sizes = totals.sum(axis=1) / 2
-    for item in range(BOUNDARY + 1, len(assigned)):
-        home, seen = assigned[item], np.flatnonzero(profiles[item])
-        counts = profiles[item, seen]
-        totals[home] -= profiles[item]
-        sizes[home] -= (size := counts.sum() / 2)
-        gains = _growth(totals[:, seen], counts).sum(axis=1) - 2 * _growth(sizes, size)
+    assigned, totals = assigned.copy(), _class_totals(profiles, assigned) if totals is None else totals.copy()
+    sizes, item_sizes, entries = totals.sum(axis=1) / 2, profiles.sum(axis=1) / 2, np.count_nonzero(profiles, axis=1)
+    movable = np.flatnonzero((assigned != BOUNDARY) & (entries > 0))
+    shares = np.ceil(item_sizes[movable] / sizes.sum() / STEP_SHARE * STEP_ENTRIES).astype(np.int64)
+    for step in stretches(np.maximum(shares, entries[movable]), STEP_ENTRIES):
+        items = movable[step]
+        own, homes, size, each = profiles[items], assigned[items], item_sizes[items], np.arange(len(items))
+        owners, seen = np.nonzero(own)
+        counts, starts = own[owners, seen], bounds_of(entries[items])[:-1]
+        # Rare items have the same few entries over and over, so each is worked out once.
+        _, distinct, codes = np.unique(counts * own.shape[1] + seen, return_index=True, return_inverse=True)
+        growth = _growth(totals[:, seen[distinct]], counts[distinct])
+        distinct_sizes, size_codes = np.unique(size, return_inverse=True)
+        gains = np.add.reduceat(growth.take(codes, axis=1), starts, axis=1)
+        gains -= 2 * _growth(sizes[:, None], distinct_sizes).take(size_codes, axis=1)
+        at_home = np.add.reduceat(_growth(totals[homes[owners], seen] - counts, counts), starts)
+        gains[homes, each] = at_home - 2 * _growth(sizes[homes] - size, size)
         gains[BOUNDARY] = -np.inf
-        assigned[item] = best = gains.argmax() if gains.max() > gains[home] else home
-        totals[best] += profiles[item]
-        sizes[best] += size
+        assigned[items] = best = np.where(gains.max(axis=0) > gains[homes, each], gains.argmax(axis=0), homes)
+        for classes, sign in ((homes, -1), (best, 1)):
+            np.add.at(totals, (classes[owners], seen), sign * counts)
+            np.add.at(sizes, classes, sign * size)
     return assigned
 
 
 def _class_totals(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    totals = np.zeros((profiles.shape[1] // 2, profiles.shape[1]))
-    np.add.at(totals, assigned, profiles)
-    return totals
+    return np.array([profiles[assigned == number].sum(axis=0) for number in range(profiles.shape[1] // 2)])
 
 
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
@@ -85,28 +154,62 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(bigrams: DataFrame, items: int) -> DataFrame:
-    """Each ``item`` with its at most ``2 * items`` neighbours. Those before it are numbered from ``items`` on."""
-    sides = F.array(
-        F.struct(F.col("first").alias("item"), F.col("second").alias("other")),
-        F.struct(F.col("second").alias("item"), (F.col("first") + items).alias("other")),
-    )
-    both_ways = bigrams.select(F.inline(sides), "count").repartition("item")
-    lists = F.collect_list("other").alias("others"), F.collect_list("count").alias("counts")
-    return both_ways.groupBy("item").agg(*lists)
+def _profiles(links: DataFrame, shards: DataFrame, common_classes: np.ndarray, layout: Layout) -> DataFrame:
+    """Each shard with its ``classes``, its share of the ``transitions``, and its items' ``packed`` profiles."""
+    width, columns = layout.classes + 1, "part long, classes array<long>, transitions array<long>, packed binary"
+    packet_schema, schema = arrow_schema(PACKET_COLUMNS), arrow_schema(columns)
+    class_of_label = np.concatenate([common_classes, np.arange(width)]).astype(np.min_scalar_type(width))
+
+    def tell_classes(received: pa.Table, shard: pa.Table) -> pa.Table:
+        assigned, told = shard["classes"][0].values.to_numpy(), []
+        for _, keys, counts in opened(received.to_batches()):
+            places, sides = np.divmod(keys, 2 * layout.items)
+            told.append(layout.with_items(sides, layout.common + assigned[places], counts))
+        return pa.Table.from_batches(told, packet_schema)
+
+    def sum_by_class(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for _, keys, counts in opened([batch]):
+            sides, labels = np.divmod(keys, layout.labels)
+            parts, places = np.divmod(sides, 2 * layout.shard_items)
+            yield deal(parts, places * width + class_of_label[labels], counts)
+
+    def gather(received: pa.Table, shard: pa.Table) -> pa.Table:
+        assigned = shard["classes"][0].values.to_numpy()
+        cells = np.zeros(len(assigned) * 2 * width, np.int64)
+        for _, keys, counts in opened(received.to_batches()):
+            cells[keys] += counts
+        transitions, keys = _class_totals(cells.reshape(-1, 2 * width), assigned)[:, :width], np.flatnonzero(cells)
+        shard = shard.append_column("transitions", pa.array([transitions.ravel()]))
+        return shard.append_column("packed", pa.array([pack(keys, cells[keys])])).cast(schema)
+
+    def beside_classes(packets: DataFrame):
+        return by_part(packets).groupBy("part").cogroup(by_part(shards.select("part", "classes")).groupBy("part"))
+
+    with_neighbours = links.where(F.col("part") < 0).withColumn("part", -1 - F.col("part"))
+    labelled = links.where(F.col("part") >= 0)
+    if layout.items > layout.common:
+        labelled = labelled.union(summed(beside_classes(with_neighbours).applyInArrow(tell_classes, PACKET_COLUMNS)))
+    return beside_classes(map_to_packets(labelled, sum_by_class)).applyInArrow(gather, columns)
+
+
+def _transitions(profiles: DataFrame, width: int) -> np.ndarray:
+    cells = profiles.select(F.posexplode("transitions")).groupBy("pos").sum("col").toArrow().sort_by("pos")
+    return cells[1].to_numpy().reshape(width, width).astype(float)
 
 
-def _profiles(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """For each item: how often each class comes after it, and how often each comes before it."""
-    width, column_of = 2 * classes, np.concatenate([assigned, assigned + classes])
+def _moved(profiles: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """Each shard with its ``classes`` after one round, and whether any item ``has_moved``."""
+    totals, columns = np.hstack([transitions, transitions.T]), "part long, classes array<long>, has_moved boolean"
+    schema = arrow_schema(columns)
 
-    def sum_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["others"], batch["counts"])
-            sums = [np.bincount(column_of[others.values], counts.values, width) for others, counts in rows]
-            yield pa.record_batch([batch["item"], pa.array(sums, pa.list_(pa.float64()))], ["item", "sums"])
-
-    found = neighbours.mapInArrow(sum_by_class, "item int, sums array<double>").toArrow()
-    profiles = np.zeros((len(assigned), width))
-    profiles[found["item"].to_numpy()] = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return profiles
+            for (part, keys, counts), classes in zip(opened([batch]), batch["classes"]):
+                assigned = classes.values.to_numpy()
+                own = np.zeros((len(assigned), totals.shape[1]))
+                own.put(keys, counts)
+                moved = exchange(own, assigned, totals)
+                has_moved = not np.array_equal(moved, assigned)
+                yield pa.record_batch([[part], as_lists(moved, [len(moved)]), [has_moved]], schema=schema)
+
+    return profiles.drop("transitions").mapInArrow(move, columns)

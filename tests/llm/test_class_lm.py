@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,8 @@ import pytest
 
 from pulsekeep.llm import class_lm
 from pulsekeep.llm.class_lm import score_texts, train_class_model
-from pulsekeep.llm.exchange import exchange
+from pulsekeep.llm.exchange import Layout, exchange
+from pulsekeep.llm.words import ending_buckets
 from tests.compare import assert_same_rows, sorted_rows
 from tests.llm.corpora import AWKWARD, documents, prose
 
@@ -24,7 +26,9 @@ def tokens(text):
 
 
 def classes_of(model, words):
-    return dict(zip(words, model.clustering.classes[model.lexicon.items_of(pa.array(words))].tolist()))
+    trained = {row.word: row["class"] for row in model.vocabulary.collect()}
+    by_ending = model.ending_classes[ending_buckets(pa.array(words), len(model.ending_classes))]
+    return {word: trained.get(word, unseen) for word, unseen in zip(words, by_ending.tolist())}
 
 
 def test_each_exchange_is_the_best_move_for_its_item():
@@ -55,11 +59,25 @@ def test_exchange_finds_the_parts_of_speech_and_the_model_prefers_their_order(sp
     assert fluent.score > fluent.base_score > jumbled.score
 
 
+@pytest.mark.parametrize("common_words", [class_lm.MAX_COMMON_WORDS, 2])
+def test_rare_words_of_one_ending_get_their_classes_from_their_own_contexts(spark, monkeypatch, common_words):
+    monkeypatch.setattr(class_lm, "MAX_COMMON_WORDS", common_words)
+    nouns, verbs = ([f"{number}{kind}ing" for number in range(3000)] for kind in "nv")
+    texts = [f"the {noun}" for noun in nouns] + [f"{verb} it" for verb in verbs]
+    model = train_class_model(documents(spark, enumerate(texts)).coalesce(2), classes=4)
+    noun_classes, verb_classes = (set(classes_of(model, words).values()) for words in (nouns, verbs))
+    assert not noun_classes & verb_classes
+
+    fluent, jumbled = sorted(score_texts(documents(spark, [(1, "999ving it"), (2, "999ning it")]), model).collect())
+    assert fluent.score > jumbled.score
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_counts_and_scores_are_exact_although_most_words_need_the_join(spark, awkward, monkeypatch):
     monkeypatch.setattr(class_lm, "MAX_COMMON_WORDS", 20)
+    monkeypatch.setattr(class_lm, "Layout", partial(Layout, shard_items=16, bucket_tokens=9000))
     training = [row for row in AWKWARD if row[0] != 3] + [(20, prose(20, 30, "bb"))]
-    model = train_class_model(documents(spark, training).coalesce(3), classes=4, single_words=5, endings=8, rounds=2)
+    model = train_class_model(documents(spark, training).coalesce(3), classes=4, endings=8, rounds=2)
     assert 5 <= len(model.lexicon.words) <= 20
 
     counts = Counter(token for row in training for token in tokens(row[1]))
