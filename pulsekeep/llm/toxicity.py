@@ -28,14 +28,13 @@ from pulsekeep.llm.arrays import as_lists, places_in, stretches
 from pulsekeep.llm.fitting import descend, sample_ids, sampled_texts, sigmoid
 from pulsekeep.llm.frames import SLICE_BYTES, map_texts, readable_text, texts_of
 from pulsekeep.llm.words import Words, letter_words
+from pulsekeep.operators.busy_keys import sift
 from pulsekeep.runtime import materialize, shuffle_partitions
 
 # The lengths of stems. A stem is written with a star after it.
 STEM_LETTERS = (3, 4, 5, 6, 7)
 # A cue must occur in this many toxic examples, and be this much more frequent there than in general.
 MIN_CUE_TEXTS, MIN_CUE_LIFT = 2, 2.0
-# For each cue of the model, this many of the commonest words and stems of the examples are considered.
-CANDIDATES_PER_CUE = 64
 # A longer word can be a cue only through its stems.
 MAX_CUE_BYTES = 64
 # A cue counts half in a text of this many words, and repeating it beyond this value adds nothing.
@@ -197,7 +196,10 @@ def _described(texts: DataFrame, cues: pa.Array) -> DataFrame:
 
 
 def _telling_cues(toxic: DataFrame, unlabelled: DataFrame, examples: int, total: int, limit: int) -> pa.Array:
-    """The words and stems that are most clearly more frequent in the toxic ``examples`` than in all texts."""
+    """The words and stems that are most clearly more frequent in the toxic ``examples`` than in all texts.
+
+    All spellings are ranked, by the log of their lift times the number of examples that show it.
+    """
 
     def count_spellings(batch: pa.RecordBatch) -> list:
         words, found = letter_words(batch["text"]), []
@@ -206,19 +208,13 @@ def _telling_cues(toxic: DataFrame, unlabelled: DataFrame, examples: int, total:
             found.append([spellings.dictionary, pa.array(np.bincount(cue, minlength=len(spellings.dictionary)))])
         return [pa.concat_arrays(column) for column in zip(*found)]
 
-    counts = map_texts(toxic, count_spellings, "cue string, texts long")
-    counts = counts.where(F.octet_length("cue") <= MAX_CUE_BYTES).groupBy("cue").agg(F.sum("texts").alias("texts"))
-    commonest = counts.where(F.col("texts") >= MIN_CUE_TEXTS).orderBy(F.desc("texts"), "cue")
-    candidates, in_toxic = (column.combine_chunks() for column in commonest.limit(CANDIDATES_PER_CUE * limit).toArrow())
-
-    def count_candidates(batch: pa.RecordBatch) -> list:
-        words, texts = letter_words(batch["text"]), np.zeros(len(candidates), np.int64)
-        for spellings in _spellings(words.distinct):
-            np.add.at(texts, _tally(words, places_in(spellings, candidates), candidates)[1], 1)
-        return [np.flatnonzero(texts), texts[texts > 0]]
-
-    found = map_texts(unlabelled, count_candidates, "cue int, texts long").groupBy("cue").sum("texts").toArrow()
-    in_all = np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(candidates))
-    lift = in_toxic.to_numpy() / examples / ((in_all + 1) / (total + 1))
-    ranking = np.argsort(-in_toxic.to_numpy() * np.log(lift), kind="stable")
-    return candidates.take(ranking[lift[ranking] >= MIN_CUE_LIFT][:limit])
+    def spellings_in(texts: DataFrame) -> DataFrame:
+        return map_texts(texts, count_spellings, "cue string, texts long").where(F.octet_length("cue") <= MAX_CUE_BYTES)
+
+    in_toxic = spellings_in(toxic).groupBy("cue").agg(F.sum("texts").alias("in_toxic"))
+    in_toxic = materialize(in_toxic.where(F.col("in_toxic") >= MIN_CUE_TEXTS))
+    in_all = sift(spellings_in(unlabelled), in_toxic, "cue").groupBy("cue").agg(F.sum("texts").alias("in_all"))
+    lift = F.col("in_toxic") / examples / ((F.col("in_all") + 1) / (total + 1))
+    telling = in_toxic.join(in_all, "cue").where(lift >= MIN_CUE_LIFT)
+    ranked = telling.orderBy(F.desc(F.col("in_toxic") * F.log(lift)), F.desc("in_toxic"), "cue")
+    return ranked.limit(limit).toArrow()["cue"].combine_chunks()

@@ -93,6 +93,15 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark, mon
     assert Counter(row.doc_id for row in kept.collect()) == AWKWARD_IDS + Counter(r[0] for r in rows if r[0] % 5)
 
 
+def test_a_rare_insult_becomes_a_cue_however_many_ordinary_words_are_commoner(spark):
+    ordinary = prose(0, 400)
+    docs = documents(spark, [(number, ordinary + " grobnik" * (number < 4)) for number in range(40)]).coalesce(2)
+    confirmed = frame(spark, [(number,) for number in range(5)], "doc_id long")
+    model = toxicity.train_toxicity(docs, confirmed, prior=0.125, cues=1)
+    assert model.cues.to_pylist() == ["gro*"]
+    assert sorted(row.doc_id for row in toxicity.score_toxicity(docs, model).collect() if row.predicted) == [0, 1, 2, 3]
+
+
 def test_memorising_the_examples_cannot_drive_the_estimated_risk_below_zero():
     examples = np.arange(20)
     is_toxic = np.arange(220) < 20
