@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pulsekeep.llm.arrays import as_lists, bounds_of, expand, list_lengths, places_in
 from pulsekeep.llm.exchange import BOUNDARY, Clustering, Layout, cluster
 from pulsekeep.llm.frames import MAX_LANES, arrow_schema, map_texts, numbered, text_slices, texts_of
-from pulsekeep.llm.packets import map_to_packets, pack, unpack
+from pulsekeep.llm.packets import map_to_packets, pack, split_keys, unpack
 from pulsekeep.llm.words import Words, ending_buckets, split_words
 from pulsekeep.operators.busy_keys import look_up
 from pulsekeep.runtime import materialize
@@ -35,6 +35,9 @@ MAX_COMMON_BYTES = 64
 LEVELS_PER_DOUBLING = 8
 # Stands for the class of a word that is not common until the join has been made.
 PENDING = -1
+# Spark takes exploded lists to be as small as their files, which may hold a word in less than a byte. Left to
+# choose how to join them, it would collect many millions of rows in one process to broadcast them.
+LIST_JOIN = "merge"
 
 _SCORE_COLUMNS = "doc_id long, n_tokens long, known long, step_logs double, count_logs double"
 
@@ -80,7 +83,7 @@ def train_class_model(docs: DataFrame, classes: int = 64, endings: int = 1024, r
 
     items = _numbered_words(counts, lexicon, endings)
     clustering = cluster(_links(texts, items, lexicon, layout), layout, rounds)
-    vocabulary = materialize(items.join(clustering.classes, "item").drop("item"))
+    vocabulary = materialize(items.join(clustering.classes.hint(LIST_JOIN), "item").drop("item"))
 
     found = vocabulary.groupBy("ending", "class").count().toArrow()
     by_ending = np.zeros((endings, classes + 1))
@@ -165,7 +168,8 @@ def _with_entries(rows: DataFrame, vocabulary: DataFrame, *columns: str) -> Data
     # A digest stands for a long word, so that the rows of the lookup are small.
     short = F.when(F.octet_length("word") > MAX_COMMON_BYTES, F.concat(F.lit(" "), F.sha2("word", 256)))
     wanted, vocabulary = (side.withColumn("word", F.coalesce(short, "word")) for side in (wanted, vocabulary))
-    found = look_up(wanted, vocabulary.select("word", *columns), ["word"], spread_by=F.xxhash64("id", "place"))
+    known = vocabulary.select("word", *columns)
+    found = look_up(wanted, known, ["word"], spread_by=F.xxhash64("id", "place"), strategy=LIST_JOIN)
     entries = found.groupBy("id").agg(F.collect_list(F.struct("place", *columns)).alias("entries"))
     return rows.drop("words").join(entries, "id", "left")
 
@@ -173,23 +177,20 @@ def _with_entries(rows: DataFrame, vocabulary: DataFrame, *columns: str) -> Data
 def _links(texts: DataFrame, items: DataFrame, lexicon: Lexicon, layout: Layout) -> DataFrame:
     """The links of all bigrams. Those of two common words go straight on; the others wait for a join."""
 
-    def count_pairs(batch: pa.RecordBatch, both_common: bool) -> tuple[pa.Array, int, np.ndarray, np.ndarray]:
+    def count_pairs(batch: pa.RecordBatch) -> list:
         words = split_words(pc.ascii_lower(batch["text"]))
         labels = 1 + places_in(words.distinct, lexicon.words).astype(np.int64)
         rare = np.flatnonzero(labels == 0)
         labels[rare], width = layout.common + np.arange(len(rare)), layout.common + len(rare)
         first, second = _bigrams(words, labels)
-        pairs = (first * width + second)[(np.maximum(first, second) < layout.common) == both_common]
-        return words.distinct.take(rare), width, *np.unique(pairs, return_counts=True)
+        pairs, is_common = first * width + second, (first < layout.common) & (second < layout.common)
+        packed = ([pack(*np.unique(pairs[chosen], return_counts=True))] for chosen in (is_common, ~is_common))
+        return [as_lists(words.distinct.take(rare), [len(rare)]), [width], *packed]
 
     def link_common(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices([batch]):
-            _, width, pairs, counts = count_pairs(rows, both_common=True)
-            yield from layout.links(*np.divmod(pairs, width), counts)
-
-    def set_aside(batch: pa.RecordBatch) -> list:
-        rare, width, pairs, counts = count_pairs(batch, both_common=False)
-        return [as_lists(rare, [len(rare)]), [width], [pack(pairs, counts)]]
+        for width, packed in zip(batch["width"].to_pylist(), batch["common"]):
+            pairs, counts = unpack(packed.as_py())
+            yield from layout.links(*split_keys(pairs, width), counts)
 
     def link_rare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for width, packed, entries in zip(batch["width"].to_pylist(), batch["packed"], batch["entries"]):
@@ -197,11 +198,12 @@ def _links(texts: DataFrame, items: DataFrame, lexicon: Lexicon, layout: Layout)
                 places, found = (column.to_numpy() for column in entries.values.flatten())
                 item_of, (pairs, counts) = np.arange(width), unpack(packed.as_py())
                 item_of[layout.common + places] = found
-                yield from layout.links(item_of[pairs // width], item_of[pairs % width], counts)
+                yield from layout.links(*map(item_of.take, split_keys(pairs, width)), counts)
 
-    waiting = map_texts(texts, set_aside, "words array<string>, width long, packed binary")
-    waiting = _with_entries(materialize(waiting.withColumn("id", F.monotonically_increasing_id())), items, "item")
-    return map_to_packets(texts, link_common).union(map_to_packets(waiting, link_rare))
+    counted = map_texts(texts, count_pairs, "words array<string>, width long, common binary, packed binary")
+    counted = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    waiting = _with_entries(counted.drop("common"), items, "item")
+    return map_to_packets(counted.select("width", "common"), link_common).union(map_to_packets(waiting, link_rare))
 
 
 def _score_common_words(docs: DataFrame, model: ClassModel, ends: int) -> DataFrame:

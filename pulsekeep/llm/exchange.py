@@ -12,6 +12,7 @@ modeling in machine translation", ACL 2008.
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,18 @@ from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import as_lists, bounds_of, stretches
 from pulsekeep.llm.frames import arrow_schema
-from pulsekeep.llm.packets import PACKET_COLUMNS, by_part, deal, map_to_packets, opened, pack, summed
+from pulsekeep.llm.packets import (
+    PACKET_COLUMNS,
+    by_part,
+    deal,
+    map_to_packets,
+    map_totals,
+    opened,
+    pack,
+    split_keys,
+    summed,
+    total_of,
+)
 from pulsekeep.runtime import materialize
 
 # Item 0 marks the edges of texts. It has class 0 to itself.
@@ -61,13 +73,13 @@ class Layout(NamedTuple):
         sides, others = np.concatenate([2 * first, 2 * second + 1]), np.concatenate([second, first])
         counts, is_common = np.tile(counts, 2), others < self.common
         yield self.with_items(sides[is_common], others[is_common], counts[is_common])
-        shards, places = np.divmod(others[~is_common], self.shard_items)
+        shards, places = split_keys(others[~is_common], self.shard_items)
         yield deal(-1 - shards, places * 2 * self.items + sides[~is_common], counts[~is_common])
 
     def with_items(self, sides: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Packets of links that are kept with their items. Common items have many, and are dealt out in turn."""
         items, buckets = sides // 2, 1 + self.tokens // self.bucket_tokens
-        parts = np.where(items < self.common, items % buckets, buckets + items // self.shard_items)
+        parts = np.where(items < self.common, split_keys(items, buckets)[1], buckets + items // self.shard_items)
         return deal(parts, sides * self.labels + labels, counts)
 
 
@@ -117,33 +129,57 @@ def exchange(profiles: np.ndarray, assigned: np.ndarray, totals: np.ndarray | No
     If there are more items than these, ``totals`` are the sums of all profiles by class. Items go in
     order, in steps of ``STEP_SHARE`` of the tokens: rare ones share a step, but each chooses for itself.
     """
-    assigned, totals = assigned.copy(), _class_totals(profiles, assigned) if totals is None else totals.copy()
-    sizes, item_sizes, entries = totals.sum(axis=1) / 2, profiles.sum(axis=1) / 2, np.count_nonzero(profiles, axis=1)
-    movable = np.flatnonzero((assigned != BOUNDARY) & (entries > 0))
-    shares = np.ceil(item_sizes[movable] / sizes.sum() / STEP_SHARE * STEP_ENTRIES).astype(np.int64)
-    for step in stretches(np.maximum(shares, entries[movable]), STEP_ENTRIES):
-        items = movable[step]
-        own, homes, size, each = profiles[items], assigned[items], item_sizes[items], np.arange(len(items))
-        owners, seen = np.nonzero(own)
-        counts, starts = own[owners, seen], bounds_of(entries[items])[:-1]
+    keys = np.flatnonzero(profiles)
+    counts = profiles.take(keys).astype(np.int64)
+    totals = _class_totals(keys, counts, assigned, profiles.shape[1] // 2) if totals is None else totals
+    return _exchange_entries(keys, counts, assigned, totals)
+
+
+def _exchange_entries(keys: np.ndarray, values: np.ndarray, assigned: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """:func:`exchange`, given only the cells of the profiles that are not zero: their sorted places and values."""
+    assigned, sizes, by_seen = assigned.copy(), totals.sum(axis=1) / 2, totals.T.copy()
+    is_movable = assigned[keys // len(by_seen)] != BOUNDARY
+    (rows, columns), values = split_keys(keys[is_movable], len(by_seen)), values[is_movable]
+    movable, entries = np.unique(rows, return_counts=True)
+    bounds, item_sizes = bounds_of(entries), np.bincount(rows, values)[movable] / 2
+    shares = np.ceil(item_sizes / sizes.sum() / STEP_SHARE * STEP_ENTRIES).astype(np.int64)
+    for step in stretches(np.maximum(shares, entries), STEP_ENTRIES):
+        items, size, own = movable[step], item_sizes[step], slice(bounds[step.start], bounds[step.stop])
+        homes, seen, counts, each = assigned[items], columns[own], values[own], np.arange(len(items))
+        owners = np.repeat(each, entries[step])
         # Rare items have the same few entries over and over, so each is worked out once.
-        _, distinct, codes = np.unique(counts * own.shape[1] + seen, return_index=True, return_inverse=True)
-        growth = _growth(totals[:, seen[distinct]], counts[distinct])
+        distinct, codes = np.unique(counts * len(by_seen) + seen, return_inverse=True)
+        added, added_to = split_keys(distinct, len(by_seen))
+        growth = by_seen.take(added_to, axis=0)
+        growth += added.astype(float)[:, None]
+        growth *= np.log(growth)
+        growth -= _n_log_n(by_seen).take(added_to, axis=0)
         distinct_sizes, size_codes = np.unique(size, return_inverse=True)
-        gains = np.add.reduceat(growth.take(codes, axis=1), starts, axis=1)
-        gains -= 2 * _growth(sizes[:, None], distinct_sizes).take(size_codes, axis=1)
-        at_home = np.add.reduceat(_growth(totals[homes[owners], seen] - counts, counts), starts)
-        gains[homes, each] = at_home - 2 * _growth(sizes[homes] - size, size)
-        gains[BOUNDARY] = -np.inf
-        assigned[items] = best = np.where(gains.max(axis=0) > gains[homes, each], gains.argmax(axis=0), homes)
-        for classes, sign in ((homes, -1), (best, 1)):
-            np.add.at(totals, (classes[owners], seen), sign * counts)
+        gains = _sum_runs(growth, codes, entries[step])
+        gains -= (2 * _growth(sizes, distinct_sizes[:, None])).take(size_codes, axis=0)
+        at_home = np.bincount(owners, _growth(by_seen[seen, homes[owners]] - counts, counts))
+        gains[each, homes] = at_home - 2 * _growth(sizes[homes] - size, size)
+        gains[:, BOUNDARY] = -np.inf
+        best = gains.argmax(axis=1)
+        assigned[items] = best = np.where(gains[each, best] > gains[each, homes], best, homes)
+        for classes, sign in ((homes, -1.0), (best, 1.0)):
+            np.add.at(by_seen.ravel(), seen * len(sizes) + classes[owners], sign * counts)
             np.add.at(sizes, classes, sign * size)
     return assigned
 
 
-def _class_totals(profiles: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    return np.array([profiles[assigned == number].sum(axis=0) for number in range(profiles.shape[1] // 2)])
+def _sum_runs(rows: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of ``rows[codes]`` over consecutive runs of these lengths. Runs of one length are summed together."""
+    starts, sums = bounds_of(lengths), np.empty((len(lengths), rows.shape[1]))
+    for length in np.flatnonzero(np.bincount(lengths)):
+        runs = np.flatnonzero(lengths == length)
+        sums[runs] = rows.take(codes[np.arange(length)[:, None] + starts[runs]], axis=0).sum(axis=0)
+    return sums
+
+
+def _class_totals(keys: np.ndarray, counts: np.ndarray, assigned: np.ndarray, width: int) -> np.ndarray:
+    items, seen = split_keys(keys, 2 * width)
+    return np.bincount(assigned[items] * 2 * width + seen, counts, 2 * width * width).reshape(width, -1)
 
 
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
@@ -163,33 +199,30 @@ def _profiles(links: DataFrame, shards: DataFrame, common_classes: np.ndarray, l
     def tell_classes(received: pa.Table, shard: pa.Table) -> pa.Table:
         assigned, told = shard["classes"][0].values.to_numpy(), []
         for _, keys, counts in opened(received.to_batches()):
-            places, sides = np.divmod(keys, 2 * layout.items)
+            places, sides = split_keys(keys, 2 * layout.items)
             told.append(layout.with_items(sides, layout.common + assigned[places], counts))
         return pa.Table.from_batches(told, packet_schema)
 
-    def sum_by_class(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for _, keys, counts in opened([batch]):
-            sides, labels = np.divmod(keys, layout.labels)
-            parts, places = np.divmod(sides, 2 * layout.shard_items)
-            yield deal(parts, places * width + class_of_label[labels], counts)
+    def sum_by_class(_: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        sides, labels = split_keys(keys, layout.labels)
+        parts, places = split_keys(sides, 2 * layout.shard_items)
+        return deal(parts, places * width + class_of_label[labels], counts)
 
     def gather(received: pa.Table, shard: pa.Table) -> pa.Table:
-        assigned = shard["classes"][0].values.to_numpy()
-        cells = np.zeros(len(assigned) * 2 * width, np.int64)
-        for _, keys, counts in opened(received.to_batches()):
-            cells[keys] += counts
-        transitions, keys = _class_totals(cells.reshape(-1, 2 * width), assigned)[:, :width], np.flatnonzero(cells)
-        shard = shard.append_column("transitions", pa.array([transitions.ravel()]))
-        return shard.append_column("packed", pa.array([pack(keys, cells[keys])])).cast(schema)
+        keys, counts = total_of(opened(received.to_batches()))
+        transitions = _class_totals(keys, counts, shard["classes"][0].values.to_numpy(), width)[:, :width]
+        shard = shard.append_column("transitions", pa.array([transitions.astype(np.int64).ravel()]))
+        return shard.append_column("packed", pa.array([pack(keys, counts)])).cast(schema)
 
     def beside_classes(packets: DataFrame):
         return by_part(packets).groupBy("part").cogroup(by_part(shards.select("part", "classes")).groupBy("part"))
 
     with_neighbours = links.where(F.col("part") < 0).withColumn("part", -1 - F.col("part"))
-    labelled = links.where(F.col("part") >= 0)
+    by_class = map_to_packets(links.where(F.col("part") >= 0), lambda batch: starmap(sum_by_class, opened([batch])))
     if layout.items > layout.common:
-        labelled = labelled.union(summed(beside_classes(with_neighbours).applyInArrow(tell_classes, PACKET_COLUMNS)))
-    return beside_classes(map_to_packets(labelled, sum_by_class)).applyInArrow(gather, columns)
+        labelled = beside_classes(with_neighbours).applyInArrow(tell_classes, PACKET_COLUMNS)
+        by_class = by_class.union(map_totals(labelled, sum_by_class))
+    return beside_classes(by_class).applyInArrow(gather, columns)
 
 
 def _transitions(profiles: DataFrame, width: int) -> np.ndarray:
@@ -206,9 +239,7 @@ def _moved(profiles: DataFrame, transitions: np.ndarray) -> DataFrame:
         for batch in batches:
             for (part, keys, counts), classes in zip(opened([batch]), batch["classes"]):
                 assigned = classes.values.to_numpy()
-                own = np.zeros((len(assigned), totals.shape[1]))
-                own.put(keys, counts)
-                moved = exchange(own, assigned, totals)
+                moved = _exchange_entries(keys, counts, assigned, totals)
                 has_moved = not np.array_equal(moved, assigned)
                 yield pa.record_batch([[part], as_lists(moved, [len(moved)]), [has_moved]], schema=schema)
 

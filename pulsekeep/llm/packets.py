@@ -23,22 +23,38 @@ WAITING_KEYS = 1 << 21
 
 def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys and their counts. Gaps and counts are small, so their bytes compress well when grouped by place."""
-    planes = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8").view(np.uint8).reshape(-1, 8).T.copy()
-    return planes.size.to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+    columns = np.diff(keys, prepend=0), counts
+    widths = [int(column.max(initial=0)).bit_length() // 8 + 1 for column in columns]
+    planes = np.empty((sum(widths), len(keys)), np.uint8)
+    for column, own in zip(columns, (planes[: widths[0]], planes[widths[0] :])):
+        own[:] = np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T[: len(own)]
+    return bytes(widths) + planes.size.to_bytes(6) + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts that were given to :func:`pack`."""
-    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8)
-    gaps, counts = np.stack(list(planes.reshape(8, -1)), axis=1).view("<i8").reshape(2, -1)
-    return np.cumsum(gaps), counts
+    widths, size = packed[:2], int.from_bytes(packed[2:8])
+    planes = iter(np.frombuffer(pa.decompress(packed[8:], size, "zstd"), np.uint8).reshape(sum(widths), -1))
+    columns = np.zeros((2, size // sum(widths)), "<i8")
+    for column, width in zip(columns, widths):
+        for place in range(width):
+            column.view(np.uint8)[place::8] = next(planes)
+    return np.cumsum(columns[0], out=columns[0]), columns[1]
+
+
+def split_keys(keys: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.divmod``, several times faster, since numpy vectorises the quotient but not the remainder."""
+    high = keys // base
+    return high, keys - high * base
 
 
 def deal(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Packets with the total count of each key of each part."""
-    order = np.argsort(parts, kind="stable")
+    # Narrow integers are sorted by radix, which is several times faster.
+    narrow = parts - parts.min(initial=0)
+    order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max(initial=0))), kind="stable")
     runs = (order[run] for run in equal_runs(parts[order]))
-    return _packets((parts[run[0]], *_add_up([(keys[run], counts[run])])) for run in runs)
+    return _packets((parts[run[0]], *_add_up(keys[run], counts[run])) for run in runs)
 
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -60,24 +76,48 @@ def by_part(rows: DataFrame) -> DataFrame:
 
 def summed(packets: DataFrame) -> DataFrame:
     """Packets that hold each key of each part once, with its total count."""
+    return map_totals(packets, lambda *tally: _packets([tally]))
+
+
+def map_totals(packets: DataFrame, compute: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """The packets that ``compute`` makes of each part, its keys and their total counts.
+
+    Mapping over :func:`summed` instead would take a second Python process for every task.
+    """
 
     def sum_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, received in groupby(opened(batches), itemgetter(0)):
-            held, waiting = [], 0
-            for _, keys, counts in received:
-                held.append((keys, counts))
-                if (waiting := waiting + len(keys)) > max(WAITING_KEYS, len(held[0][0])):
-                    held, waiting = [_add_up(held)], 0
-            yield _packets([(part, *_add_up(held))])
+            yield compute(part, *total_of(received))
 
     return by_part(packets).sortWithinPartitions("part").mapInArrow(sum_parts, PACKET_COLUMNS)
 
 
-def _add_up(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+def total_of(received: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of some :func:`opened` packets, each once, and their total counts."""
+    held, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for _, keys, counts in received:
+        held.append((keys, counts))
+        if (waiting := waiting + len(keys)) > max(WAITING_KEYS, len(held[0][0])):
+            held, waiting = [_add_up(*map(np.concatenate, zip(*held)))], 0
+    return _add_up(*map(np.concatenate, zip(*held))) if waiting else held[0]
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    count_bits = int(counts.max()).bit_length()
+    if int(keys.max()).bit_length() + count_bits < 64:
+        # Sorting a key and its count as one number is much faster than finding the order of the keys.
+        keys = np.left_shift(keys, count_bits, dtype=np.int64)
+        keys |= counts
+        keys.sort()
+        counts = keys & ((1 << count_bits) - 1)
+        keys >>= count_bits
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]), len(keys) - 1)
+    totals = np.cumsum(counts, out=counts)[ends]
+    totals[1:] -= totals[:-1]
+    return keys[ends], totals
 
 
 def _packets(tallies: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:

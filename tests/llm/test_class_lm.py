@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from functools import partial
 from itertools import pairwise
@@ -13,6 +14,7 @@ import pytest
 from pulsekeep.llm import class_lm
 from pulsekeep.llm.class_lm import score_texts, train_class_model
 from pulsekeep.llm.exchange import Layout, exchange
+from pulsekeep.llm.packets import deal, opened, total_of
 from pulsekeep.llm.words import ending_buckets
 from tests.compare import assert_same_rows, sorted_rows
 from tests.llm.corpora import AWKWARD, documents, prose
@@ -102,6 +104,24 @@ def test_counts_and_scores_are_exact_although_most_words_need_the_join(spark, aw
     assert 0.9 < sum(probability("ka", token) for token in counts) < 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_neither_the_classes_nor_the_words_to_look_up_are_broadcast(spark, monkeypatch, capsys):
+    materialize = class_lm.materialize
+    monkeypatch.setattr(class_lm, "MAX_COMMON_WORDS", 2)
+    monkeypatch.setattr(class_lm, "materialize", lambda rows: rows.explain() or materialize(rows))
+    docs = documents(spark, [(number, f"the w{number} w{number + 1}") for number in range(50)]).coalesce(1)
+    score_texts(docs, train_class_model(docs, classes=3, rounds=1)).explain()
+    joins = re.findall(r"(\w+Join) \[(?:coalesce\()?(item|word)#.*Inner", capsys.readouterr().out)
+    assert set(joins) == {("SortMergeJoin", "item"), ("SortMergeJoin", "word")}
+
+
+@pytest.mark.parametrize("key", [9, (1 << 60) - 1, 1 << 60, (1 << 63) - 1])
+def test_counts_add_up_exactly_however_wide_their_keys_are(key):
+    packets = deal(np.array([-300, 2, -300, 2]), np.array([key, 0, key, key]), np.array([7, 1, 5, 2]))
+    assert packets["part"].to_pylist() == [-300, 2]
+    assert [values.tolist() for values in total_of(opened([packets]))] == [[0, key], [1, 14]]
+
+
 def test_a_model_that_saw_no_text_finds_all_classes_equally_likely(spark):
     model = train_class_model(documents(spark, []), classes=9, endings=2)
     row = score_texts(documents(spark, [(1, "two words")]), model).first()
