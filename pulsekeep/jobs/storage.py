@@ -12,11 +12,14 @@ from pulsekeep.operators.health import health_report
 from pulsekeep.operators.summaries import table_counts
 from pulsekeep.runtime import concurrently, materialize
 from pulsekeep.schemas import EVENT_KINDS, SERVICES, SUMMARY_TABLE
+from pulsekeep.sources.event_table import EventTable
 from pulsekeep.sources.object_tree import list_tree
 from pulsekeep.sources.store import Store
 
 LOAD_BATCH = "_load"
 SAMPLE_KEYS = 10
+# Loaded events are shuffled by date if their files would otherwise have fewer rows than this on average.
+MIN_FILE_ROWS = 32_768
 
 
 def init_tables(store: Store) -> None:
@@ -38,8 +41,8 @@ def load_tables(
     loads = []
     for table, write, rows in (
         (store.services, store.services.replace, services),
-        (store.metrics, partial(store.metrics.append, rebalance=True), metrics),
-        (store.incidents, partial(store.incidents.append, rebalance=True), incidents),
+        (store.metrics, partial(_load_events, store.metrics), metrics),
+        (store.incidents, partial(_load_events, store.incidents), incidents),
     ):
         if rows is None or table.has_batch(LOAD_BATCH):
             continue
@@ -116,3 +119,9 @@ def zone_sizes(store: Store, zone: str, prefixes: Sequence[str]) -> DataFrame:
 
 def _texts(store: Store, values: list[str], column: str) -> DataFrame:
     return store.spark.tvf.explode(F.lit(values).cast("array<string>")).toDF(column)
+
+
+def _load_events(table: EventTable, rows: DataFrame, batch: str) -> None:
+    files = rows.select(F.spark_partition_id().alias("task"), F.col("event_time").cast("date").alias("date"))
+    file_rows = files.groupBy("task", "date").count().agg(F.avg("count")).first()[0]
+    table.append(rows, batch, rebalance=(file_rows or 0) < MIN_FILE_ROWS)

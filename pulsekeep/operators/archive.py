@@ -4,18 +4,19 @@ A row and an object match if they are equal in every stored value. Repeats match
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.keys import body_size, key_folder
-from pulsekeep.operators.busy_keys import look_up
+from pulsekeep.functions.times import HOUR, to_micros
+from pulsekeep.operators.busy_keys import SIEVE_BUCKETS
 from pulsekeep.operators.envelopes import EVENT_FIELDS, OK, check_objects
 from pulsekeep.operators.ordered import ordered
-from pulsekeep.runtime import materialize
-from pulsekeep.schemas import INCIDENTS, METRICS
+from pulsekeep.runtime import concurrently, materialize
+from pulsekeep.schemas import INCIDENTS, METRICS, Kind
 
 _CONTENT = ["event_type", *(field.column for field in EVENT_FIELDS)]
 
@@ -100,16 +101,30 @@ def reconcile(metrics: DataFrame, incidents: DataFrame, objects: DataFrame) -> D
 def uncovered_rows(metrics: DataFrame, incidents: DataFrame, objects: DataFrame) -> DataFrame:
     """``id``, ``event_type`` and values of the rows without an object. Of equal rows, low ids are covered first.
 
-    Content that is stored once is settled by the counts alone. Only the rest is looked up and ranked.
+    No object can cover a row from an hour in which no archived event lies, so only the other rows are
+    shuffled, once, to meet the objects of their content.
     """
-    stored = _stored_events(metrics, incidents)
-    short = materialize(_balance(stored, objects).where(F.col("stored") > F.col("archived")))
-    single = short.where(F.col("stored") == 1).select(F.col("lowest_id").alias("id"), *_CONTENT)
+    archived = materialize(_archived_events(objects), "event_type")
+    searches = [partial(_uncovered, METRICS, metrics, archived), partial(_uncovered, INCIDENTS, incidents, archived)]
+    return _stored_events(*concurrently(objects.sparkSession, *searches)).select("id", *_CONTENT)
 
-    copies = materialize(look_up(stored, short.where(F.col("stored") > 1), _CONTENT))
-    ranked = ordered(copies, ["event_type", "lowest_id"], ["id"]).running_sum(place=F.lit(1)).rows
-    beyond_cover = materialize(ranked.where(F.col("place") > F.col("archived")).select("id", *_CONTENT))
-    return single.unionByName(beyond_cover)
+
+def _uncovered(kind: Kind, stored: DataFrame, archived: DataFrame) -> DataFrame:
+    values = [field.column for field in kind.fields]
+    stored, archived = stored.select("id", *values), archived.where(F.col("event_type") == kind.name).select(*values)
+    hour = F.pmod(F.floor(to_micros(F.col("event_time")) / HOUR), F.lit(SIEVE_BUCKETS))
+    hours = F.broadcast(materialize(archived.select(hour.alias("hour")).distinct()))
+    in_doubt, never_archived = (stored.join(hours, hour == F.col("hour"), how) for how in ("semi", "anti"))
+
+    # Objects sort first and each cancels one row. Their partition, as an id, lets many equal ones be sliced.
+    covers = archived.withColumns({"id": F.spark_partition_id(), "weight": F.lit(-1)})
+    entries = in_doubt.withColumn("weight", F.lit(1)).unionByName(covers)
+    tallied = ordered(entries, values, ["weight", "id"]).running_sum(surplus=F.col("weight")).rows
+    return never_archived.unionByName(materialize(tallied.where(F.col("surplus") > 0).select("id", *values)))
+
+
+def _archived_events(objects: DataFrame) -> DataFrame:
+    return check_objects(objects).where(F.col("status") == OK).select(*_CONTENT)
 
 
 def _stored_events(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -119,14 +134,9 @@ def _stored_events(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def _balance(stored: DataFrame, objects: DataFrame) -> DataFrame:
-    """For each distinct content, how often it is ``stored`` and ``archived``, and its ``lowest_id``."""
-    archived = check_objects(objects).where(F.col("status") == OK).select(*_CONTENT)
+    """For each distinct content, how often it is ``stored`` and ``archived``."""
     return (
-        stored.unionByName(archived, allowMissingColumns=True)
+        stored.unionByName(_archived_events(objects), allowMissingColumns=True)
         .groupBy(*_CONTENT)
-        .agg(
-            F.count("id").alias("stored"),
-            F.count_if(F.col("id").isNull()).alias("archived"),
-            F.min("id").alias("lowest_id"),
-        )
+        .agg(F.count("id").alias("stored"), F.count_if(F.col("id").isNull()).alias("archived"))
     )

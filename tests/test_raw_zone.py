@@ -6,15 +6,18 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from pulsekeep.jobs import storage
 from pulsekeep.jobs.archive import compact_raw_zone, repair_raw_zone, restore_from_raw_zone
 from pulsekeep.jobs.ingest import ingest_all
 from pulsekeep.jobs.storage import load_tables
-from pulsekeep.operators.archive import list_objects, reconcile, usage_by_prefix
+from pulsekeep.operators.archive import list_objects, reconcile, uncovered_rows, usage_by_prefix
 from pulsekeep.operators.envelopes import raw_events
 from pulsekeep.operators.validation import error_text
+from pulsekeep.runtime import job_folder
 from pulsekeep.schemas import INCIDENTS, METRICS
 from pulsekeep.sources import object_tree
 from pulsekeep.sources.dataset import Dataset
+from pulsekeep.sources.files import Folder
 from pulsekeep.sources.object_tree import list_tree
 from pulsekeep.sources.store import Store
 from tests.builders import (
@@ -25,6 +28,8 @@ from tests.builders import (
     body,
     envelope,
     files_in,
+    incident,
+    incidents,
     objects,
     payloads,
     sample,
@@ -172,6 +177,33 @@ def test_after_a_repair_every_row_is_covered_and_a_second_run_writes_nothing(spa
     assert files_in(store.root.path) == after
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_objects_cover_the_lowest_ids_of_many_equal_rows(spark):
+    archived = sample(minute=150, cpu="10.5", memory="20.25", requests=1000)
+    metrics = samples(spark, *[archived] * 60, sample(minute=150), sample(minute=-5000))
+    copies = objects(spark, {f"{number}.json": envelope("metrics", METRIC) for number in range(45)})
+    uncovered = uncovered_rows(metrics, incidents(spark, incident(minute=150)), copies).select("event_type", "id")
+    assert sorted(rows_of(uncovered)) == [("incidents", 1), *[("metrics", number) for number in range(46, 63)]]
+
+
+def test_repairing_a_long_gap_takes_few_bytes_for_each_row(spark, store):
+    count = 5000
+    load_tables(store, metrics=samples(spark, *[sample(minute=n / 7, ms=n) for n in range(count)]))
+    with job_folder(spark) as work:
+        assert repair_raw_zone(store, START).count() == store.raw.archived().count() == count
+        assert store.raw.folder.size() < 60 * count
+        assert Folder(spark, work).size() < 2 * count
+
+
+@pytest.mark.parametrize("min_file_rows, files", [(10, 2), (1000, 1)])
+def test_a_load_is_shuffled_only_to_avoid_small_files(spark, store, monkeypatch, min_file_rows, files):
+    monkeypatch.setattr(storage, "MIN_FILE_ROWS", min_file_rows)
+    metrics = samples(spark, *[sample(minute=minute) for minute in range(100)]).repartition(2)
+    load_tables(store, metrics=metrics.checkpoint())
+    assert len(store.metrics.read().inputFiles()) == files
+    assert sorted_rows(store.metrics.read()) == sorted_rows(metrics)
+
+
 def test_packing_loses_nothing_and_repeats_nothing(spark, store, odd_data):
     source = Dataset(spark, odd_data).raw_objects
     compact_raw_zone(store, source.where("object_key < 'metrics/2026/03/29/5'"))
