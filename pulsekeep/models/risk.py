@@ -5,15 +5,16 @@ before, with that service's own past, so the model carries over to services it h
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.times import HOUR, floor_to, from_micros, instant, to_micros
 from pulsekeep.models.registry import ModelRegistry, Run
 from pulsekeep.models.signals import SIGNALS, signal_values
-from pulsekeep.runtime import concurrently
+from pulsekeep.operators.ordered import ordered
+from pulsekeep.runtime import cached, concurrently, materialize
 from pulsekeep.sources.store import Store
 
 RISK_MODEL = "service_risk"
@@ -32,6 +34,9 @@ RECENT_HOURS = 4
 
 # The risk that is given when there were no cases to learn from.
 UNINFORMED_RISK = 0.5
+# Each fit caches its own copy of the cases, some 200 bytes for each. Fits run side by side while their
+# copies add up to no more than this.
+CACHED_CASES_PER_CORE = 4_000_000
 
 _RESULT_SCHEMA = """
     run_name string, algorithm string, settings string, training_cases bigint, validation_auc double,
@@ -47,8 +52,8 @@ class Candidate:
     algorithm: type
     parameters: dict[str, Any] = field(default_factory=dict)
 
-    def fit(self, cases: DataFrame) -> Model | None:
-        return None if cases.isEmpty() else self.algorithm(**self.parameters).fit(_as_examples(cases))
+    def fit(self, examples: DataFrame) -> Model:
+        return self.algorithm(**self.parameters).fit(examples)
 
 
 LOGISTIC = Candidate("logistic", LogisticRegression, {"regParam": 0.005, "maxIter": 50})
@@ -116,14 +121,16 @@ def train_risk_model(
 ) -> Run:
     """Learn from events before ``cutoff``, measure on the cases from there to ``end``, and save both."""
     training = settled_between(cases, datetime.min, cutoff)
-    model = candidate.fit(training)
-    quality = {"test": _quality(model, settled_between(cases, cutoff, end))}
-    return ModelRegistry(store, RISK_MODEL).save(model, _settings(candidate, training, cutoff), quality)
+    count = training.count()
+    model = candidate.fit(_as_examples(training)) if count else None
+    (quality,) = _qualities([model], {"test": settled_between(cases, cutoff, end)})
+    return ModelRegistry(store, RISK_MODEL).save(model, _settings(candidate, training, count, cutoff), quality)
 
 
 def predict_risk(store: Store, cases: DataFrame) -> DataFrame:
     """The ``risk`` of each case according to the model that was saved last."""
-    return _with_risk(ModelRegistry(store, RISK_MODEL).latest().load_model(), cases)
+    scored = _with_risk(ModelRegistry(store, RISK_MODEL).latest().load_model(), _as_examples(cases), "risk")
+    return scored.select("service_name", "hour_start", "had_incident", "risk")
 
 
 def run_risk_experiments(
@@ -145,13 +152,15 @@ def run_risk_experiments(
         "test": settled_between(cases, test_start, end),
     }
 
-    def experiment(candidate: Candidate) -> Run:
-        model = candidate.fit(training)
-        quality = {name: _quality(model, held_out) for name, held_out in periods.items()}
+    count = training.count()
+    models = _fit_all(candidates, training, count) if count else [None] * len(candidates)
+
+    def record(candidate: Candidate, model: Model | None, quality: dict[str, Any]) -> Run:
         registry = ModelRegistry(store, f"{EXPERIMENTS}/{candidate.name}")
-        return registry.save(model, _settings(candidate, training, validation_start), quality)
+        return registry.save(model, _settings(candidate, training, count, validation_start), quality)
 
-    runs = concurrently(store.spark, *[partial(experiment, candidate) for candidate in candidates])
+    measured = zip(candidates, models, _qualities(models, periods))
+    runs = concurrently(store.spark, *[partial(record, *experiment) for experiment in measured])
     best = max(runs, key=lambda run: run.quality["validation"]["auc"] or 0)
     ModelRegistry(store, RISK_MODEL).save(best.load_model(), best.settings, best.quality)
     results = [
@@ -174,25 +183,59 @@ def _as_examples(cases: DataFrame) -> DataFrame:
     return cases.withColumns({"features": vector, "label": F.col("had_incident").cast("double")})
 
 
-def _with_risk(model: Model | None, cases: DataFrame) -> DataFrame:
+def _fit_all(candidates: Sequence[Candidate], training: DataFrame, count: int) -> list[Model]:
+    """Fit the candidates to vectors that are built once, and as many at a time as the cases leave room for."""
+    spark = training.sparkSession
+    at_once = max(1, CACHED_CASES_PER_CORE * spark.sparkContext.defaultParallelism // count)
+    with cached(_as_examples(training).select("features", "label")) as examples:
+        fits = [partial(candidate.fit, examples) for candidate in candidates]
+        return [model for group in batched(fits, at_once) for model in concurrently(spark, *group)]
+
+
+def _with_risk(model: Model | None, examples: DataFrame, name: str) -> DataFrame:
     if model is None:
-        scored = cases.withColumn("risk", F.lit(UNINFORMED_RISK))
-    else:
-        scored = model.transform(_as_examples(cases)).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select("service_name", "hour_start", "had_incident", "risk")
+        return examples.withColumn(name, F.lit(UNINFORMED_RISK))
+    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _qualities(models: Sequence[Model | None], periods: dict[str, DataFrame]) -> list[dict[str, Any]]:
+    """The quality of each model in each period. All models score a case as it is read, once."""
+    held_out = [cases.withColumn("period", F.lit(number)) for number, cases in enumerate(periods.values())]
+    scored, risks = _as_examples(reduce(DataFrame.union, held_out)), [f"risk_{run}" for run in range(len(models))]
+    for model, name in zip(models, risks):
+        scored = _with_risk(model, scored, name)
+    levels = materialize(
+        scored.select("period", "had_incident", F.posexplode(F.array(*risks)).alias("run", "risk"))
+        .groupBy("run", "period", "risk")
+        .agg(F.count_if("had_incident").alias("positives"), F.count_if(~F.col("had_incident")).alias("negatives"))
+    )
+
+    risk, positives, negatives = F.col("risk"), F.col("positives"), F.col("negatives")
+    ranked = ordered(levels, ["run", "period"], ["risk"]).running_sum(negatives_so_far=negatives).rows
+    sums = ranked.groupBy("run", "period").agg(
+        F.sum(positives),
+        F.sum(negatives),
+        F.sum(positives * (F.col("negatives_so_far") - negatives / 2)),
+        F.sum(positives * (1 - risk) * (1 - risk) + negatives * risk * risk),
+    )
+    found = {(run, period): totals for run, period, *totals in sums.collect()}
+    return [
+        {name: _quality(*found.get((run, period), (0, 0, 0, 0))) for period, name in enumerate(periods)}
+        for run in range(len(models))
+    ]
 
 
-def _quality(model: Model | None, cases: DataFrame) -> dict[str, Any]:
-    """The area under the ROC curve, if both outcomes occur, and the mean squared error of the risk."""
-    scored = _with_risk(model, cases).withColumn("label", F.col("had_incident").cast("double"))
-    squared_error = (F.col("risk") - F.col("label")) ** 2
-    count, positives, brier = scored.agg(F.count("*"), F.count_if("had_incident"), F.avg(squared_error)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
-    auc = evaluator.evaluate(scored) if 0 < positives < count else None
-    return {"cases": count, "with_incident": positives, "auc": auc, "brier": brier}
+def _quality(positives: int, negatives: int, pairs_in_order: float, squared_error: float) -> dict[str, Any]:
+    """The area under the ROC curve, if both outcomes occur, and the mean squared error of the risk.
+
+    That area is the share of pairs in which the case with an incident has the higher risk; a tie counts half.
+    """
+    count = positives + negatives
+    auc = pairs_in_order / (positives * negatives) if positives and negatives else None
+    return {"cases": count, "with_incident": positives, "auc": auc, "brier": squared_error / count if count else None}
 
 
-def _settings(candidate: Candidate, training: DataFrame, cutoff: datetime) -> dict[str, Any]:
+def _settings(candidate: Candidate, training: DataFrame, count: int, cutoff: datetime) -> dict[str, Any]:
     return {
         "name": candidate.name,
         "algorithm": candidate.algorithm.__name__,
@@ -200,5 +243,5 @@ def _settings(candidate: Candidate, training: DataFrame, cutoff: datetime) -> di
         "features": training.schema["features"].dataType.names,
         "horizon_hours": HORIZON_HOURS,
         "trained_before": cutoff.isoformat(),
-        "training_cases": training.count(),
+        "training_cases": count,
     }

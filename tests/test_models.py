@@ -1,5 +1,6 @@
 """Held-out quality of the models, and that none of them sees the future."""
 
+import time
 from datetime import date, datetime
 
 import numpy as np
@@ -71,6 +72,29 @@ def test_experiments_are_recorded_and_the_best_on_validation_is_put_to_use(spark
     assert area_under_curve(in_use) == pytest.approx(best.test_auc)
 
 
+def test_large_fits_take_turns_on_shared_vectors_and_tied_risks_count_half(spark, store, monkeypatch):
+    hours = range(-100, 100)
+    rows = [("alpha", at(60 * hour), hour % 5 < hour % 3, {"load": float(hour % 3)}) for hour in hours]
+    columns = "service_name string, hour_start timestamp_ntz, had_incident boolean, features struct<load: double>"
+    cases, fit, fits = frame(spark, rows, columns).coalesce(1), risk.Candidate.fit, []
+
+    def timed_fit(candidate, examples):
+        start, model = time.monotonic(), fit(candidate, examples)
+        fits.append((start, time.monotonic(), examples.is_cached))
+        return model
+
+    monkeypatch.setattr(risk.Candidate, "fit", timed_fit)
+    monkeypatch.setattr(risk, "CACHED_CASES_PER_CORE", 0)
+    runs = risk.run_risk_experiments(store, cases, at(0), at(3000), at(6000), risk.CANDIDATES[:2]).collect()
+    first, second = sorted(fits)
+    assert first[1] <= second[0] and first[2] and second[2]
+
+    (best,) = [run for run in runs if run.is_best]
+    in_use = risk.predict_risk(store, risk.settled_between(cases, at(3000), at(6000)))
+    assert best.test_auc == pytest.approx(area_under_curve(in_use))
+    assert best.test_brier == pytest.approx(np.mean([(row.risk - row.had_incident) ** 2 for row in in_use.collect()]))
+
+
 def test_suggested_types_beat_the_commonest_type(spark, medium_data):
     suggestions = plans.incident_type_prediction(spark, medium_data)
     later = "SELECT id AS incident_id, incident_type AS actual_type FROM incidents WHERE event_time >= '2026-03-30'"
